@@ -1,5 +1,7 @@
 """Small general-purpose column helpers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,3 +18,8 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def one_row_each(rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+    """One row per struct of aggregates over all rows, even if there are none."""
+    return rows.agg(F.array(*aggregates).alias("results")).select(F.inline("results"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
-_NON_FINITE = ('"NaN"', '"Infinity"', '"-Infinity"')
+_NON_FINITE = ("NaN", "Infinity", "-Infinity")
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 
@@ -32,14 +32,18 @@ def is_blank(text: Column) -> Column:
 
 def json_double(value: Column) -> Column:
     """A variant as a double: numbers, and NaN or the infinities, bare or quoted. Else null."""
-    text = F.to_json(value)
-    unquoted = F.when(text.isin(*_NON_FINITE), F.btrim(text, F.lit('"'))).otherwise(text)
-    return unquoted.try_cast("double")
+    readable = _may_be_number(value) | value.cast("string").isin(*_NON_FINITE)
+    return F.when(readable, value.try_cast("double"))
 
 
 def json_integer(value: Column) -> Column:
     """A variant as a bigint: any finite number that fits, with its fraction cut. Else null."""
-    return F.when(F.to_json(value).rlike(r"\A-?\d"), value.try_cast("bigint"))
+    return F.when(_may_be_number(value), value.try_cast("bigint"))
+
+
+def _may_be_number(value: Column) -> Column:
+    """False for strings and booleans, which a cast would turn into numbers."""
+    return ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
 
 
 def is_present(value: Column) -> Column:
@@ -48,32 +52,20 @@ def is_present(value: Column) -> Column:
 
 
 def parse_members(text: Column) -> Column:
-    """Parse a payload of unknown keys. Store the result and pass it to `member_kinds`.
+    """Like `parse_payload`, for unknown keys. The object is a map of marked keys and values.
 
-    Values are read as text, which would make `"7"` and `7` alike, so strings are marked first.
+    Values are read as text, which would make `"7"` and `7` alike, so every string is marked first.
     """
     marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
     return parse_payload(marked, "map<string,string>")
 
 
-def member_kinds(parsed: Column) -> Column:
-    """The `json_key` and `value_kind` of each top-level key; of a repeated key the last counts."""
-    members = parsed_object(parsed)
-    keys, newest_first = F.map_keys(members), F.reverse(F.map_entries(members))
-    last_of_each = F.filter(
-        newest_first, lambda entry, i: F.array_position(F.reverse(keys), entry["key"]) == i + 1
-    )
-    entries = F.when(F.size(F.array_distinct(keys)) == F.size(keys), newest_first)
-    return F.transform(
-        entries.otherwise(last_of_each),
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("json_key"),
-            _kind(entry["value"]).alias("value_kind"),
-        ),
-    )
+def member_key(marked_key: Column) -> Column:
+    return F.substr(marked_key, F.lit(len(_STRING_MARK) + 1))
 
 
-def _kind(marked_value: Column) -> Column:
+def member_kind(marked_value: Column) -> Column:
+    """Which of JSON's six kinds of value a member holds."""
     return (
         F.when(marked_value.isNull(), "null")
         .when(marked_value.startswith(_STRING_MARK), "string")

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import sum_or_zero
-from paysieve.functions.times import utc_date
+from paysieve.functions.times import DAY, utc_date
 from paysieve.operators.alerts import raise_alerts
 from paysieve.operators.messages import decode_pooled
 from paysieve.operators.screening import is_rejected, screen
 from paysieve.operators.windows import window_statistics
 from paysieve.records import ARRIVAL, LEDGER_ROW, STATISTICS, WINDOW, ddl
 from paysieve.rules import DEFAULT_RULES, Rules
-from paysieve.sources.files import Folder
+from paysieve.sources.files import Folder, Series
 from paysieve.sources.tables import no_rows
 
 _DAY = {"event_date": "date"}
@@ -38,6 +38,10 @@ class History:
 
     path: str
 
+    @property
+    def runs(self) -> Series:
+        return Series(self.path, "run=")
+
     def rebuild(
         self,
         topics: Mapping[str, DataFrame],
@@ -49,25 +53,28 @@ class History:
         `days` restricts the rebuild to some dates. Messages without an event time are a day of
         their own. Nothing is late and no window stays open.
         """
-        screened = screen(decode_pooled(topics), rules).withColumn("event_date", utc_date("event_time"))
+        if DAY % rules.window:
+            raise ValueError(f"windows of {rules.window} would straddle days")
+        screened = _dated(screen(decode_pooled(topics), rules), "event_time")
         if days is not None:
             screened = screened.where(F.col("event_date").isin(list(days)))
         spark = screened.sparkSession
-        with Folder(spark, self.path).next_numbered("run=") as run:
+        with self.runs.adding(spark, after=self.runs.last_number(spark)) as run:
             _write(screened, run, "transactions")
             stored = _read(spark, run, "transactions", _days_in(run, "transactions"))
-            statistics = window_statistics(stored, rules).withColumn("event_date", utc_date("window_start"))
+            statistics = _dated(window_statistics(stored, rules), "window_start")
             _write(statistics.hint("rebalance", "event_date"), run, "statistics")
             stored = _read(spark, run, "statistics", _days_in(run, "statistics"))
             _write(raise_alerts(stored, rules), run, "alerts")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """One of the three tables. A filter on `event_date` reads only those days."""
-        root = Folder(spark, self.path)
         folders: dict[str, str | None] = {}
-        for run in (root / name for name in root.names("run=")):
+        for number in self.runs.numbers(spark):
+            run = self.runs.folder(spark, number)
             folders |= dict.fromkeys(_days_in(run, "transactions")) | _days_in(run, table)
-        return _read(spark, root, table, {day: path for day, path in folders.items() if path})
+        stored = {day: path for day, path in folders.items() if path}
+        return _read(spark, Folder(spark, self.path), table, stored)
 
     def daily_totals(self, spark: SparkSession) -> DataFrame:
         """What the tables hold per day: messages, rejections, windows and alerts."""
@@ -85,13 +92,18 @@ class History:
         return stacked.groupBy("event_date").agg(*totals)
 
 
+def _dated(rows: DataFrame, moment: str) -> DataFrame:
+    return rows.withColumn("event_date", utc_date(moment))
+
+
 def _days_in(run: Folder, table: str) -> dict[str, str]:
     folder = run / f"table={table}"
     return {day: f"{folder.path}/{day}" for day in folder.names("event_date=")}
 
 
 def _write(rows: DataFrame, run: Folder, table: str) -> None:
-    rows.select(*_TABLES[table]).write.parquet(f"{run.path}/table={table}", partitionBy="event_date")
+    writer = rows.select(*_TABLES[table]).write.partitionBy("event_date")
+    writer.parquet(f"{run.path}/table={table}")
 
 
 def _read(spark: SparkSession, base: Folder, table: str, days: Mapping[str, str]) -> DataFrame:

@@ -1,10 +1,23 @@
 """Train the fraud model and report how it does on verdicts that it has not seen."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.models.evaluation import compare_with_limit
-from paysieve.models.scorecard import Scorecard
+from paysieve.models.scorecard import INPUTS, Scorecard
+from paysieve.operators.ledger import current_ledger
+from paysieve.operators.verdicts import with_labels
+from paysieve.rules import DEFAULT_RULES, Rules
+
+
+def labelled_ledger(
+    archive: DataFrame, verdicts: DataFrame, held_out_from: datetime, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The ledger's rows with the model's inputs, their `label` and their `split`."""
+    ledger = current_ledger(archive, rules).select("seq", "id", "status", *INPUTS)
+    return with_labels(ledger, verdicts, held_out_from)
 
 
 def train_and_evaluate(labelled: DataFrame, path: str) -> Scorecard:

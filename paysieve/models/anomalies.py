@@ -14,21 +14,13 @@ from paysieve.sources.scratch import materialize
 # The distance that one in a thousand normal points in five dimensions exceeds.
 ANOMALY_SCORE = 4.53
 
+_AMOUNTS = ("avg_amount", "min_amount", "max_amount")
+_MEASURES = ("total_transactions", "rejection_rate", *_AMOUNTS)
 _SATURDAY = 5
 # Keeps the distance defined when a measure never varies or follows from the others.
 _LEAST_VARIANCE = 1e-4
 
 
-def _measures() -> dict[str, Column]:
-    """Window statistics on scales where a change by some factor weighs the same everywhere."""
-    sizes = {name: F.asinh(finite(F.col(name))) for name in ("avg_amount", "min_amount", "max_amount")}
-    return {
-        "total_transactions": F.log1p("total_transactions"),
-        "rejection_rate": F.try_divide("rejected_count", "total_transactions"),
-        **sizes,
-    }
-
-
 def score_windows(statistics: DataFrame, anomalous_from: float = ANOMALY_SCORE) -> DataFrame:
     """Score each window by how far its statistics lie from what is normal at that time.
 
@@ -37,13 +29,12 @@ def score_windows(statistics: DataFrame, anomalous_from: float = ANOMALY_SCORE)
     spread is learned twice, the second time without the outliers that would hide each other.
     `oddest_measure` names the figure that is furthest off by itself.
     """
-    names = list(_measures())
-    windows = _deviations(statistics)
-    rough = _covariance(windows, len(names))
-    covariance = _covariance(windows.where(_distance(rough) < ANOMALY_SCORE), len(names))
+    windows = _with_deviations(statistics)
+    ordinary = windows.where(_distance(_covariance(windows)) < ANOMALY_SCORE)
+    covariance = _covariance(ordinary)
     oddness = (
-        F.struct((F.abs(_deviation(index)) / float(spread)).alias("size"), F.lit(name).alias("name"))
-        for index, (name, spread) in enumerate(zip(names, np.sqrt(covariance.diagonal())))
+        F.struct((F.abs(_deviation(name)) / float(spread)).alias("size"), F.lit(name).alias("name"))
+        for name, spread in zip(_MEASURES, np.sqrt(covariance.diagonal()))
     )
     return windows.withColumn("score", _distance(covariance)).select(
         "window_start",
@@ -54,35 +45,46 @@ def score_windows(statistics: DataFrame, anomalous_from: float = ANOMALY_SCORE)
     )
 
 
-def _deviations(statistics: DataFrame) -> DataFrame:
-    """Each measure less its mean at that time of the week. A missing measure deviates by 0."""
-    measures = {f"measure_{index}": value for index, value in enumerate(_measures().values())}
+def _with_deviations(statistics: DataFrame) -> DataFrame:
+    """Add each measure less its mean at that time of the week. A missing measure deviates by 0."""
+    # On these scales a change by some factor weighs the same in quiet and in busy windows.
+    measured = F.struct(
+        F.log1p("total_transactions").alias("total_transactions"),
+        F.try_divide("rejected_count", "total_transactions").alias("rejection_rate"),
+        *(F.asinh(finite(F.col(name))).alias(name) for name in _AMOUNTS),
+    ).alias("measured")
     weekend = F.weekday(utc_date("window_start")) >= _SATURDAY
     slot = (2 * utc_hour("window_start") + weekend.cast("int")).alias("slot")
-    windows = materialize(statistics.withColumns(measures).select("window_start", *COUNTS, slot, *measures))
-    usual = windows.groupBy("slot").agg(*(F.avg(name).alias(f"usual_{name}") for name in measures))
-    deviations = {name: F.coalesce(F.col(name) - F.col(f"usual_{name}"), F.lit(0.0)) for name in measures}
+    windows = materialize(statistics.select("window_start", *COUNTS, slot, measured))
+
+    def value(name: str) -> Column:
+        return finite(F.col("measured")[name])
+
+    means = F.struct(*(F.avg(value(name)).alias(name) for name in _MEASURES))
+    usual = windows.groupBy("slot").agg(means.alias("usual"))
+    off = (F.zeroifnull(value(name) - F.col("usual")[name]).alias(name) for name in _MEASURES)
     # There are 48 slots.
-    return windows.join(F.broadcast(usual), "slot").withColumns(deviations)
+    return windows.join(F.broadcast(usual), "slot").withColumn("deviation", F.struct(*off))
 
 
-def _deviation(index: int) -> Column:
-    return F.col(f"measure_{index}")
+def _deviation(name: str) -> Column:
+    return F.col("deviation")[name]
 
 
-def _covariance(windows: DataFrame, size: int) -> np.ndarray:
+def _covariance(windows: DataFrame) -> np.ndarray:
+    size = len(_MEASURES)
     pairs = list(combinations_with_replacement(range(size), 2))
-    moments = windows.agg(*(F.avg(_deviation(i) * _deviation(j)) for i, j in pairs)).first()
+    products = (_deviation(_MEASURES[i]) * _deviation(_MEASURES[j]) for i, j in pairs)
     covariance = np.zeros((size, size))
-    for (i, j), moment in zip(pairs, moments):
+    for (i, j), moment in zip(pairs, windows.agg(*map(F.avg, products)).first()):
         covariance[i, j] = covariance[j, i] = moment or 0.0
     return covariance + _LEAST_VARIANCE * np.eye(size)
 
 
 def _distance(covariance: np.ndarray) -> Column:
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
+    whitening = np.tril(np.linalg.inv(np.linalg.cholesky(covariance)))
     axes = (
-        sum(_deviation(index) * float(weight) for index, weight in enumerate(row) if weight)
-        for row in np.tril(whitening)
+        sum(_deviation(name) * float(weight) for name, weight in zip(_MEASURES, row) if weight)
+        for row in whitening
     )
     return F.sqrt(sum(axis**2 for axis in axes))

@@ -25,10 +25,11 @@ def compare_with_limit(scored: DataFrame, flag_from: float = 0.5) -> DataFrame:
     frauds, honest = F.col("frauds"), F.col("honest")
     outranked = frauds * (F.col("honest_so_far") - honest / 2)
     flagged = (F.col("level") >= flag_from).cast("int")
+    caught = F.sum(frauds * flagged)
     return ranked.groupBy("method").agg(
         F.sum(frauds).alias("frauds"),
         F.sum(honest).alias("honest"),
         F.try_divide(F.sum(outranked), F.sum(frauds).cast("double") * F.sum(honest)).alias("auc"),
-        F.try_divide(F.sum(frauds * flagged), F.sum((frauds + honest) * flagged)).alias("precision"),
-        F.try_divide(F.sum(frauds * flagged), F.sum(frauds)).alias("recall"),
+        F.try_divide(caught, F.sum((frauds + honest) * flagged)).alias("precision"),
+        F.try_divide(caught, F.sum(frauds)).alias("recall"),
     )

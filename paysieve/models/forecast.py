@@ -36,6 +36,7 @@ def forecast_hourly_volume(
     )
     training = counts.where(hour < split)
 
+    # One figure per training hour, however many banks and transactions there are.
     totals = np.zeros((training_days, _HOURS))
     for number, count in training.groupBy("hour").agg(F.sum("count")).collect():
         totals[divmod(number, _HOURS)] = count
@@ -52,13 +53,10 @@ def forecast_hourly_volume(
         (rows / training_days).alias("daily"), F.array(*shares).alias("shares")
     )
     day = F.floor((hour - split) / _HOURS).cast("int")
+    forecast = F.col("daily") * F.get(busyness, day) * F.get("shares", hour % _HOURS)
     return (
         banks.withColumn("hour", F.explode(F.sequence(F.lit(split), F.lit(end - 1))))
-        .select(
-            "source_entity",
-            "hour",
-            (F.col("daily") * F.get(busyness, day) * F.get("shares", hour % _HOURS)).alias("forecast"),
-        )
+        .select("source_entity", "hour", forecast.alias("forecast"))
         .join(counts.where(hour >= split), ["source_entity", "hour"], "left")
         .select(
             "source_entity",

@@ -19,6 +19,8 @@ from paysieve.functions.times import utc_hour
 from paysieve.sources.files import Folder
 from paysieve.sources.scratch import materialize
 
+INPUTS = ("event_time", "amount", "transaction_type", "source_entity", "destination_entity")
+
 _BINS = 2_048
 # Each bin starts out with this many made-up transactions of average risk.
 _PRIOR_ROWS = 4.0
@@ -86,7 +88,8 @@ class Scorecard:
         """Add `score`, the chance of fraud. It is never null, whatever the fields hold."""
         traits = _traits()
         earned = (_look_up(points, traits[name]) for name, points in self.points.items())
-        return transactions.withColumn("score", 1 / (1 + F.exp(-sum(earned, F.lit(self.intercept)))))
+        log_odds = sum(earned, F.lit(self.intercept))
+        return transactions.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a folder that does not hold one yet."""

@@ -1,8 +1,11 @@
 """Peer groups of customers."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.money import is_payment
@@ -11,6 +14,7 @@ from paysieve.sources.scratch import cached, materialize
 
 _TRAITS = ("log_count", "log_amount", "rejection_rate")
 _ROWS_PER_TASK = 50_000
+_MAX_TASKS = 8_192
 _TOLERANCE = 0.01
 _MAX_ITERATIONS = 50
 # Differences finer than this come from the order of floating-point sums, not from the customers.
@@ -37,19 +41,32 @@ def segment_customers(ledger: DataFrame, segments: int = 5, restarts: int = 3) -
     if count == 0:
         return customers.withColumn("segment", F.lit(0))
 
-    standardised = (
-        F.round((F.col(name) - mean) / deviation, _DIGITS) if round(deviation, _DIGITS) else F.lit(0.0)
-        for name, (mean, deviation) in zip(_TRAITS, spreads)
-    )
-    points = customers.withColumn("features", array_to_vector(F.array(*standardised)))
-    # Starting centres are sampled per partition, so the layout must follow from the data alone.
-    laid_out = points.repartition(count // _ROWS_PER_TASK + 1, "customer").sortWithinPartitions("customer")
-    learner = KMeans(k=segments, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
-    with cached(laid_out.select("features")) as features:
-        fits = [learner.setSeed(seed).fit(features) for seed in range(restarts)]
-    best = min(fits, key=lambda fit: round(fit.summary.trainingCost / count, _DIGITS))
+    traits = (_standardised(name, *spread) for name, spread in zip(_TRAITS, spreads))
+    points = customers.withColumn("features", array_to_vector(F.array(*traits)))
+    best = _tightest_clustering(points, count, segments, restarts)
 
     centres = [tuple(centre.round(_DIGITS)) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     segment = F.get(numbers, "prediction").alias("segment")
     return best.transform(points).select("customer", *_TRAITS, segment)
+
+
+def _standardised(name: str, mean: float, deviation: float) -> Column:
+    if not round(deviation, _DIGITS):
+        return F.lit(0.0)
+    return F.round((F.col(name) - mean) / deviation, _DIGITS)
+
+
+def _tightest_clustering(points: DataFrame, count: int, size: int, restarts: int) -> KMeansModel:
+    # Starting centres are sampled per partition, so the layout must follow from the data alone.
+    tasks = min(count // _ROWS_PER_TASK + 1, _MAX_TASKS)
+    features = points.repartition(tasks, "customer").sortWithinPartitions("customer")
+    features = features.select("features")
+
+    @inheritable_thread_target(points.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=size, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS).fit(features)
+
+    with cached(features), ThreadPoolExecutor(restarts) as side_by_side:
+        fits = list(side_by_side.map(fit, range(restarts)))
+    return min(fits, key=lambda model: round(model.summary.trainingCost / count, _DIGITS))

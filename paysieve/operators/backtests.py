@@ -1,165 +1,106 @@
-"""What the live statistics missed or overstated, and what other settings would have given."""
+"""History replayed under other settings, to choose the amount limit and the alert threshold.
+
+Each setting is a column of the same aggregates, so more settings mean no more rows to shuffle.
+"""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.columns import sum_or_zero
+from paysieve.functions.columns import one_row_each, sum_or_zero
 from paysieve.functions.money import exceeds
-from paysieve.functions.times import MINUTE, SECOND, period_number, period_start, shifted, utc_date
-from paysieve.operators.alerts import is_alerting
-from paysieve.operators.ordered import EarlierMax, Previous, over_groups
-from paysieve.operators.screening import is_rejected
-from paysieve.operators.windows import window_statistics
-from paysieve.records import COUNTS, WINDOW
+from paysieve.functions.times import period_start, utc_date
 from paysieve.rules import DEFAULT_RULES, Rules
-from paysieve.sources.scratch import materialize
 
-DELAYS_SECONDS = (0, 10, 30, 60, 300, 3600)
 AMOUNT_LIMITS = (1_000, 5_000, 10_000, 20_000, 50_000)
 ALERT_THRESHOLDS = (3, 5, 10, 20)
 
 
-def late_rows(screened: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Rows whose window earlier arrivals had already closed, so that a stream may have lost them.
-
-    `seen_until` is the greatest event time among rows with a smaller `seq`.
-    """
-    shown = ["seq", "id", "source_entity", "event_time", "status"]
-    rows = _with_progress(screened.select(shown), rules)
-    return rows.where(_is_late(rules, rules.delay)).select(*shown, "window_start", "seen_until")
+def compare_thresholds(
+    screened: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    amount_limits: Sequence[int] = AMOUNT_LIMITS,
+    alert_thresholds: Sequence[int] = ALERT_THRESHOLDS,
+) -> DataFrame:
+    """Rejections, customers affected and alerts under every pair of amount limit and threshold."""
+    at_stake = screened.where(_is_over(min(amount_limits)))
+    alerts = _alerts_by_setting(at_stake, rules, amount_limits, alert_thresholds)
+    return alerts.join(_customers_by_limit(at_stake, amount_limits), "amount_limit").select(
+        "amount_limit",
+        "max_rejections",
+        "rejected_count",
+        "customers_affected",
+        "alerts",
+        "alert_days",
+    )
 
 
-def compare_delays(
-    screened: DataFrame, rules: Rules = DEFAULT_RULES, delays_seconds: Sequence[int] = DELAYS_SECONDS
+def compare_limits_with_verdicts(
+    labelled: DataFrame, amount_limits: Sequence[int] = AMOUNT_LIMITS
 ) -> DataFrame:
-    """For each watermark delay, the rows and alerts that it would have lost at worst."""
-    rows = _with_progress(screened.select("seq", "event_time", "status"), rules)
+    """How each amount limit treats transactions with a `label`: 1 for fraud, 0 for honest.
 
-    def losses(seconds: int) -> Column:
-        late = _is_late(rules, seconds * SECOND)
-        return F.struct(
-            F.lit(seconds).alias("delay_seconds"),
-            F.count_if(late).alias("late_rows"),
-            F.count_if(late & is_rejected()).alias("late_rejected"),
-        )
-
-    windows = rows.groupBy("window_start").agg(
-        F.count_if(is_rejected()).alias("rejected_count"),
-        F.array(*map(losses, delays_seconds)).alias("losses"),
-    )
+    `recall` is the share of frauds that it rejects, and `precision` the share of its rejections
+    that are frauds; null where there are none.
+    """
+    fraud, honest = F.col("label") == 1, F.col("label") == 0
 
-    def outcome(index: int, seconds: int) -> Column:
-        lost = F.col("losses")[index]
-        kept = F.col("rejected_count") - lost["late_rejected"] > rules.max_rejections
+    def outcome(limit: int) -> Column:
+        stopped, blocked = (F.count_if(kind & _is_over(limit)) for kind in (fraud, honest))
         return F.struct(
-            F.lit(seconds).alias("delay_seconds"),
-            sum_or_zero(lost["late_rows"]).alias("late_rows"),
-            sum_or_zero(lost["late_rejected"]).alias("late_rejected"),
-            F.count_if(kept).alias("alerts_kept"),
-            F.count_if(is_alerting(rules) & ~kept).alias("alerts_lost"),
+            F.lit(limit).alias("amount_limit"),
+            stopped.alias("frauds_rejected"),
+            (F.count_if(fraud) - stopped).alias("frauds_accepted"),
+            blocked.alias("honest_rejected"),
+            (F.count_if(honest) - blocked).alias("honest_accepted"),
+            F.try_divide(stopped, stopped + blocked).alias("precision"),
+            F.try_divide(stopped, F.count_if(fraud)).alias("recall"),
         )
 
-    return _one_row_each(windows, [outcome(*each) for each in enumerate(delays_seconds)])
+    return one_row_each(labelled, [outcome(limit) for limit in amount_limits])
 
 
-def _with_progress(screened: DataFrame, rules: Rules) -> DataFrame:
-    rows = over_groups(screened, [], ["seq"], seen_until=EarlierMax(F.col("event_time")))
-    timed = rows.dropna(subset=["event_time"])
-    return timed.withColumn("window_start", period_start("event_time", rules.window))
+def _is_over(limit: int) -> Column:
+    return exceeds(F.col("amount"), limit)
 
 
-def _is_late(rules: Rules, delay: timedelta) -> Column:
-    return shifted("window_start", rules.window + delay) <= F.col("seen_until")
+def _customers_by_limit(rows: DataFrame, limits: Sequence[int]) -> DataFrame:
+    def affected(limit: int) -> Column:
+        customers = F.count_if(_is_over(limit)).alias("customers_affected")
+        return F.struct(F.lit(limit).alias("amount_limit"), customers)
 
+    named = rows.dropna(subset=["customer"])
+    largest = named.groupBy("customer").agg(F.max("amount").alias("amount"))
+    return one_row_each(largest, [affected(limit) for limit in limits])
 
-def compare_thresholds(
-    screened: DataFrame,
-    rules: Rules = DEFAULT_RULES,
-    amount_limits: Sequence[int] = AMOUNT_LIMITS,
-    alert_thresholds: Sequence[int] = ALERT_THRESHOLDS,
-) -> DataFrame:
-    """Rejections, customers affected and alerts under every pair of amount limit and threshold.
 
-    Each limit is a column of the same two aggregates, so more settings mean no more rows.
-    """
-    over = {limit: exceeds(F.col("amount"), limit) for limit in amount_limits}
-    at_stake = screened.where(over[min(amount_limits)])
+def _alerts_by_setting(
+    rows: DataFrame, rules: Rules, limits: Sequence[int], thresholds: Sequence[int]
+) -> DataFrame:
+    """Aggregate by window, then by day, then in total. Rows without a time are a null window."""
+    settings = list(product(limits, thresholds))
 
-    largest = at_stake.dropna(subset=["customer"]).groupBy("customer").agg(F.max("amount").alias("amount"))
-    customers = [
-        F.struct(F.lit(limit).alias("amount_limit"), F.count_if(is_over).alias("customers_affected"))
-        for limit, is_over in over.items()
-    ]
+    def of_day(limit: int, threshold: int) -> Column:
+        rejected = F.col("rejected")[limits.index(limit)]
+        alerts = F.count_if(F.col("window_start").isNotNull() & (rejected > threshold))
+        return F.struct(F.sum(rejected).alias("rejected"), alerts.alias("alerts"))
 
-    windows = at_stake.groupBy(period_start("event_time", rules.window).alias("window_start")).agg(
-        F.array(*map(F.count_if, over.values())).alias("rejected")
-    )
-    rejected = {limit: F.col("rejected")[index] for index, limit in enumerate(over)}
-    settings = [(limit, threshold) for limit in over for threshold in alert_thresholds]
-    timed = F.col("window_start").isNotNull()
-    daily = [
-        F.struct(
-            F.sum(rejected[limit]).alias("rejected"),
-            F.count_if(timed & (rejected[limit] > threshold)).alias("alerts"),
-        )
-        for limit, threshold in settings
-    ]
-    days = windows.groupBy(utc_date("window_start")).agg(F.array(*daily).alias("day"))
-    totals = [
-        F.struct(
+    def in_total(limit: int, threshold: int) -> Column:
+        day = F.col("settings")[settings.index((limit, threshold))]
+        return F.struct(
             F.lit(limit).alias("amount_limit"),
             F.lit(threshold).alias("max_rejections"),
-            sum_or_zero(F.col("day")[index]["rejected"]).alias("rejected_count"),
-            sum_or_zero(F.col("day")[index]["alerts"]).alias("alerts"),
-            F.count_if(F.col("day")[index]["alerts"] > 0).alias("alert_days"),
+            sum_or_zero(day["rejected"]).alias("rejected_count"),
+            sum_or_zero(day["alerts"]).alias("alerts"),
+            F.count_if(day["alerts"] > 0).alias("alert_days"),
         )
-        for index, (limit, threshold) in enumerate(settings)
-    ]
-    return (
-        _one_row_each(days, totals)
-        .join(_one_row_each(largest, customers), "amount_limit")
-        .select("amount_limit", "max_rejections", "rejected_count", "customers_affected", "alerts", "alert_days")
-    )
-
-
-def _one_row_each(rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-    """One row per struct of aggregates over all rows, even if there are none."""
-    return rows.agg(F.array(*aggregates).alias("results")).select(F.inline("results"))
 
-
-def restated_windows(
-    screened: DataFrame, ledger: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Windows whose live counts were inflated by resends and corrections, next to the ledger's."""
-
-    def counts(rows: DataFrame, name: str) -> DataFrame:
-        statistics = window_statistics(rows, rules).select("window_start", *COUNTS)
-        return statistics.toDF("window_start", f"{name}_count", f"{name}_rejected")
-
-    withdrawn = is_alerting(rules, "streamed_rejected") & ~is_alerting(rules, "ledger_rejected")
-    return (
-        counts(screened, "streamed")
-        .join(counts(ledger, "ledger"), "window_start", "left")
-        .fillna(0, ["ledger_count", "ledger_rejected"])
-        .where(F.col("streamed_count") != F.col("ledger_count"))
-        .withColumn("alert_withdrawn", withdrawn)
-    )
-
-
-def silent_spells(statistics: DataFrame, at_least: timedelta = 5 * MINUTE) -> DataFrame:
-    """Outages: stretches without any window that lie between two windows with traffic."""
-    busy = materialize(statistics.select(*WINDOW, "total_transactions"))
-    linked = over_groups(
-        busy, [], ["window_start"], before=Previous(F.struct("window_end", "total_transactions"))
-    )
-    minutes = period_number("window_start", MINUTE) - period_number("before.window_end", MINUTE)
-    return linked.where(shifted("before.window_end", at_least) <= F.col("window_start")).select(
-        F.col("before.window_end").alias("gap_start"),
-        F.col("window_start").alias("gap_end"),
-        minutes.alias("empty_minutes"),
-        F.col("before.total_transactions").alias("transactions_before"),
-        F.col("total_transactions").alias("transactions_after"),
+    days = (
+        rows.groupBy(period_start("event_time", rules.window).alias("window_start"))
+        .agg(F.array(*(F.count_if(_is_over(limit)) for limit in limits)).alias("rejected"))
+        .groupBy(utc_date("window_start"))
+        .agg(F.array(*(of_day(*setting) for setting in settings)).alias("settings"))
     )
+    return one_row_each(days, [in_total(*setting) for setting in settings])

@@ -7,7 +7,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.operators.ordered import SLICE, Ordering, Previous, join_slices, slice_large_groups
+from paysieve.operators.ordered import (
+    SLICE,
+    Ordering,
+    Previous,
+    is_sliced,
+    join_slices,
+    slice_large_groups,
+    without_slices,
+)
 
 State = tuple[int | None, ...]
 
@@ -42,11 +50,11 @@ def fold_groups(
     groups = Ordering(keys, order_by)
     blank = {name: F.lit(None).cast("bigint") for name in fold.state}
     sliced = slice_large_groups(rows, groups)
-    if sliced is None:
+    if not is_sliced(sliced):
         return _run(rows.withColumns(blank), groups, fold)
 
     large = sliced.where(F.col(SLICE).isNotNull())
-    decisive = fold.decisive(large.withColumnRenamed(SLICE, "_home"))
+    decisive = fold.decisive(without_slices(large.withColumn("_home", F.col(SLICE))))
     changes = _run(decisive.withColumns(blank), groups, fold).select(
         *keys, *order_by, F.col("_home").alias(SLICE), F.struct(*fold.state).alias("_state")
     )
@@ -59,7 +67,7 @@ def fold_groups(
         .select(*keys, SLICE, "_state.*")
     )
     slices = Ordering([*keys, SLICE], order_by)
-    return _run(join_slices(sliced, openings, keys), slices, fold).drop(SLICE)
+    return without_slices(_run(join_slices(sliced, openings, keys), slices, fold))
 
 
 def _run(rows: DataFrame, groups: Ordering, fold: Fold) -> DataFrame:

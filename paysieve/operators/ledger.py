@@ -9,11 +9,18 @@ from paysieve.functions.columns import sum_or_zero
 from paysieve.functions.money import finite
 from paysieve.functions.times import DAY, parse_instant, period_number
 from paysieve.operators.latest import keyless_identity, latest_by_key
-from paysieve.operators.ordered import GroupSum, Next, Previous, RunningSum, over_groups
+from paysieve.operators.ordered import (
+    GroupSum,
+    Next,
+    Ordering,
+    Previous,
+    RunningSum,
+    over_slices,
+    slice_large_groups,
+)
 from paysieve.operators.screening import classify, is_rejected
 from paysieve.records import ARRIVAL, DIALECTS, LEDGER_ROW, MESSAGE_KEY, TRANSACTION
 from paysieve.rules import DEFAULT_RULES, Rules
-from paysieve.sources.scratch import materialize
 
 _DETAILS = [name for name in TRANSACTION if name != "id"]
 
@@ -45,24 +52,20 @@ def version_history(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
     A row starts a version if it differs from its id's previous row; plain resends are `copies`.
     """
-    rows = classify(archive.dropna(subset=["id"]), rules)
+    per_id = Ordering(["id"], ["seq"])
     content = F.struct(*_DETAILS, "status")
-    compared = over_groups(
-        rows,
-        ["id"],
-        ["seq"],
+    compared = over_slices(
+        slice_large_groups(classify(archive.where(F.col("id").isNotNull()), rules), per_id),
+        per_id,
         previous=Previous(content),
         number=RunningSum(F.lit(1)),
         all_rows=GroupSum(F.lit(1)),
     )
     reversal = F.coalesce(F.col("status") != F.col("previous.status"), F.lit(False))
-    starts = compared.where(~content.eqNullSafe(F.col("previous"))).select(
-        "id", "seq", "arrived_at", "amount", "status", "number", "all_rows", reversal.alias("status_changed")
-    )
-    versions = over_groups(
-        materialize(starts),
-        ["id"],
-        ["seq"],
+    starts = compared.where(~content.eqNullSafe(F.col("previous")))
+    versions = over_slices(
+        starts.withColumn("status_changed", reversal),
+        per_id,
         version=RunningSum(F.lit(1)),
         following=Next(F.struct("arrived_at", "number")),
     )
@@ -113,8 +116,8 @@ def daily_closes(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def _holding_spans(archive: DataFrame, rules: Rules) -> DataFrame:
     """Totals of the versions that held from the close of day `since` to just before day `until`."""
-    arrivals = archive.select("id", "seq", "amount", period_number("arrived_at", DAY).alias("since"))
-    daily = latest_by_key(arrivals, ["id", "since"], ["seq"])
+    since = period_number("arrived_at", DAY).alias("since")
+    daily = latest_by_key(archive.select("id", "seq", "amount", since), ["id", "since"], ["seq"])
     days_of_id = Window.partitionBy("id", keyless_identity(["id"], ["seq"])).orderBy("since")
     versions = daily.select(
         "since",

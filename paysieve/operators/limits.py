@@ -12,7 +12,7 @@ from paysieve.operators.ordered import EarlierMax, RunningSum, over_groups
 from paysieve.operators.screening import is_rejected
 from paysieve.rules import ACCEPTED, DEFAULT_RULES, REJECTED, Rules
 
-CUSTOMER_DAY = ["customer", "event_date"]
+CUSTOMER_DAY = ["event_date", "customer"]
 ALERT_PAUSE = 10 * MINUTE
 
 
@@ -27,7 +27,9 @@ def daily_payments(screened: DataFrame) -> DataFrame:
     )
 
 
-def apply_daily_limit(payments: DataFrame, spent: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def apply_daily_limit(
+    payments: DataFrame, spent: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Accept, in `seq` order, each payment that still fits its customer's limit for the day.
 
     A rejected payment adds nothing, so a smaller one may pass after it. `spent` gives the
@@ -40,7 +42,7 @@ def apply_daily_limit(payments: DataFrame, spent: DataFrame, rules: Rules = DEFA
         return (total + amount, 1) if total + amount <= limit else (total, 0)
 
     def may_fit(rows: DataFrame) -> DataFrame:
-        """Once an amount is rejected it always is, so only its first `limit / amount` uses count."""
+        """An amount that fails once always does, so only its first `limit / amount` uses count."""
         costly = rows.where(F.col("cents") > 0)
         same_amount = RunningSum(F.col("cents"))
         summed = over_groups(costly, [*CUSTOMER_DAY, "cents"], order, _needed=same_amount)
@@ -48,14 +50,16 @@ def apply_daily_limit(payments: DataFrame, spent: DataFrame, rules: Rules = DEFA
 
     # What was spent before enters as one payment that precedes all others.
     order = ["_is_new", "seq"]
-    carried = spent.select(*CUSTOMER_DAY, F.lit(0).alias("seq"), F.col("spent_cents").alias("cents"))
+    carried = spent.withColumnRenamed("spent_cents", "cents").withColumn("seq", F.lit(0))
     fold = Fold(["cents"], ["spent_cents", "_accepted"], step, may_fit)
     decided = fold_groups(_after(carried, payments), CUSTOMER_DAY, order, fold).where("_is_new")
     status = F.when(F.col("_accepted") == 1, ACCEPTED).otherwise(REJECTED).alias("status")
     return decided.select(*payments.columns, status, "spent_cents")
 
 
-def apply_cooldown(alerts: DataFrame, last_notified: DataFrame, pause: timedelta = ALERT_PAUSE) -> DataFrame:
+def apply_cooldown(
+    alerts: DataFrame, last_notified: DataFrame, pause: timedelta = ALERT_PAUSE
+) -> DataFrame:
     """Notify of a monitor's alert only if its window starts `pause` after the last notified one.
 
     Each partition is one monitor, taken in offset order. Muted alerts do not extend the pause.
@@ -69,7 +73,8 @@ def apply_cooldown(alerts: DataFrame, last_notified: DataFrame, pause: timedelta
     def may_notify(rows: DataFrame) -> DataFrame:
         """An alert is muted for certain unless its window is later than all before it."""
         seen = over_groups(rows, ["msg_partition"], order, _seen=EarlierMax(F.col("_start")))
-        return seen.where(F.col("_seen").isNull() | (F.col("_start") > F.col("_seen"))).drop("_seen")
+        is_latest = F.col("_seen").isNull() | (F.col("_start") > F.col("_seen"))
+        return seen.where(is_latest).drop("_seen")
 
     order = ["_is_new", "msg_offset"]
     rows = _after(last_notified.select(alerts.columns), alerts)

@@ -45,7 +45,7 @@ class IdFilter:
         return cls(spark.read.parquet(path), note["block_count"])
 
     def probe(self, rows: DataFrame) -> DataFrame:
-        """Add `maybe_known` to rows of distinct ids. It is true for every id that the filter holds."""
+        """Add `maybe_known` to rows of distinct ids. It is true for every id in the filter."""
         all_set = (F.col(word).bitwiseAND(_mask(word)) == _mask(word) for word in _WORDS)
         maybe_known = F.coalesce(reduce(and_, all_set), F.lit(False)).alias("maybe_known")
         located = rows.select("*", _block(self.block_count))

@@ -1,4 +1,4 @@
-"""Between JSON messages and typed rows. Works on tables and on streams, and never fails on a row."""
+"""Between JSON messages and typed rows, on tables and on streams. No row can make it fail."""
 
 from collections.abc import Mapping
 from functools import reduce

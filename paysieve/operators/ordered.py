@@ -21,6 +21,7 @@ from paysieve.functions.times import micros
 from paysieve.session import shuffle_partitions
 
 SLICE = "_slice"
+_SALT = "_salt"
 
 # Groups smaller than this are never cut.
 MIN_SLICE_ROWS_SETTING = "spark.paysieve.minSliceRows"
@@ -125,6 +126,19 @@ class EarlierMax(Measure):
         return F.greatest(local, carried)
 
 
+class LaterMin(Measure):
+    """The least value among later rows. The order must have no ties."""
+
+    def over(self, rows: Ordering) -> Column:
+        return F.min(self.value).over(rows.after)
+
+    def summary(self, rows: Ordering) -> Column:
+        return F.min(self.value)
+
+    def merge(self, local: Column, carried: Column) -> Column:
+        return F.least(local, carried)
+
+
 class RunningSum(Measure):
     """The sum of non-null values up to the current row. Rows that tie all include each other."""
 
@@ -164,37 +178,37 @@ def over_groups(
     shuffled once but read several times, so pass a scan or a materialized table.
     """
     groups = Ordering(keys, order_by)
-    sliced = slice_large_groups(rows, groups)
-    if sliced is None:
-        return rows.withColumns({name: each.over(groups) for name, each in measures.items()})
+    return without_slices(over_slices(slice_large_groups(rows, groups), groups, **measures))
+
+
+def over_slices(sliced: DataFrame, groups: Ordering, **measures: Measure) -> DataFrame:
+    """Add measures to the result of `slice_large_groups`.
+
+    The slices are kept, so the rows can be filtered and measured again without another shuffle.
+    """
+    if not is_sliced(sliced):
+        return sliced.withColumns({name: each.over(groups) for name, each in measures.items()})
 
-    slices = Ordering(keys, [SLICE])
+    slices = Ordering(groups.keys, [SLICE])
     carried = (
         sliced.where(F.col(SLICE).isNotNull())
-        .groupBy(*keys, SLICE)
+        .groupBy(*groups.keys, SLICE)
         .agg(*(each.summary(groups).alias(name) for name, each in measures.items()))
         .withColumns({name: each.carried(F.col(name), slices) for name, each in measures.items()})
-        .select(*keys, SLICE, F.struct(*measures).alias("_carried"))
+        .select(*groups.keys, SLICE, F.struct(*measures).alias("_carried"))
     )
-    # Rows on a cut all tie and take their result from the summaries alone, so they can be spread.
-    spread = F.pmod(F.xxhash64(*rows.columns), F.lit(_MAX_CUTS))
-    local = Ordering([*keys, SLICE, "_salt"], order_by)
+    local = Ordering([*groups.keys, SLICE, _SALT], groups.order_by)
     results = {
         name: each.merge(each.over(local), F.col("_carried")[name])
         for name, each in measures.items()
     }
-    return (
-        join_slices(sliced, carried, keys)
-        .withColumn("_salt", F.when(_on_cut(), spread))
-        .withColumns(results)
-        .drop(SLICE, "_carried", "_salt")
-    )
+    return join_slices(sliced, carried, groups.keys).withColumns(results).drop("_carried")
 
 
 def trailing_sums(
     rows: DataFrame, keys: Sequence[str], span: timedelta, **terms: Column
 ) -> DataFrame:
-    """Sum integer terms over each row's group, for event times in `(event_time - span, event_time]`.
+    """Sum integer terms over the rows of each row's group in `(event_time - span, event_time]`.
 
     A sliding frame would add up the whole span again for every row. Instead each row enters at its
     event time and leaves `span` later, and one running sum over both gives every result.
@@ -213,33 +227,46 @@ def trailing_sums(
     return summed.where(F.col("_row").isNotNull()).select(*keys, "_row.*", *terms)
 
 
-def slice_large_groups(rows: DataFrame, groups: Ordering) -> DataFrame | None:
+def slice_large_groups(rows: DataFrame, groups: Ordering) -> DataFrame:
     """Add `SLICE`, which rises along each large group and is null in the others.
 
     Rows between two cuts get an even number, and rows exactly on a cut the odd one in between.
-    Returns None if no group is large.
+    If no group is large, the rows come back as they are.
     """
     position = F.struct(F.xxhash64(F.lit(0), *groups.keys).alias("_group"), *groups.order_by)
     found = _find_cuts(rows.select(position.alias("position")))
     if found is None:
-        return None
+        return rows
     cuts, count = found
 
     # A binary search, one projection per step, for the number of cuts at or before the row.
     here, passed = F.col("_position"), F.col("_passed")
-    rows = rows.withColumns({"_position": position, "_passed": F.lit(0)})
+    placed = rows.withColumns({"_position": position, "_passed": F.lit(0)})
     for step in (1 << power for power in reversed(range(count.bit_length()))):
         reached = F.get(cuts, passed + step - 1) <= here
-        rows = rows.withColumn("_passed", F.when(reached, passed + step).otherwise(passed))
+        placed = placed.withColumn("_passed", F.when(reached, passed + step).otherwise(passed))
 
     behind, ahead = F.get(cuts, passed - 1), F.get(cuts, passed)
     is_cut = (behind["_group"] == here["_group"]) | (ahead["_group"] == here["_group"])
     number = F.when(is_cut, 2 * passed - behind.eqNullSafe(here).cast("int"))
-    return with_column_once(rows, SLICE, number).drop("_position", "_passed")
+    # Rows on a cut all tie and take their result from the summaries alone, so they can be spread.
+    salt = F.when(_on_cut(), F.pmod(F.xxhash64(*rows.columns), F.lit(_MAX_CUTS)))
+    return with_column_once(placed, SLICE, number).select(*rows.columns, SLICE, salt.alias(_SALT))
+
+
+def is_sliced(rows: DataFrame) -> bool:
+    return SLICE in rows.columns
+
+
+def without_slices(rows: DataFrame) -> DataFrame:
+    return rows.drop(SLICE, _SALT)
 
 
 def join_slices(sliced: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each row the columns of its slice in `per_slice`, which has at most three rows per cut."""
+    """Give each row the columns of its slice in `per_slice`.
+
+    That table is broadcast: it has at most three rows per cut, and the cuts are bounded.
+    """
     aliases = {name: f"_of_{name}" for name in (*keys, SLICE)}
     same_slice = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     small = F.broadcast(per_slice.withColumnsRenamed(aliases))

@@ -21,11 +21,9 @@ def bursts(ledger: DataFrame, span: timedelta = MINUTE, allowed: int = 5) -> Dat
     rows = ledger.dropna(subset=["customer", "event_time"]).select(
         *shown, is_rejected().cast("int").alias("rejected")
     )
-    recent = trailing_sums(
-        materialize(rows), ["customer"], span, recent_count=F.lit(1), recent_rejected=F.col("rejected")
-    )
-    too_many = recent.where(F.col("recent_count") > allowed)
-    return too_many.select(*shown, "recent_count", "recent_rejected")
+    terms = {"recent_count": F.lit(1), "recent_rejected": F.col("rejected")}
+    recent = trailing_sums(materialize(rows), ["customer"], span, **terms)
+    return recent.where(F.col("recent_count") > allowed).select(*shown, *terms)
 
 
 def splits(ledger: DataFrame, rules: Rules = DEFAULT_RULES, span: timedelta = DAY) -> DataFrame:

@@ -138,7 +138,7 @@ def stratified_sample(ledger: DataFrame, size: int = 20, seed: int = 0) -> DataF
     order of rows. `weight` is the number of rows that a drawn row stands for.
     """
     strata = ["event_date", "status"]
-    rows = ledger.select(utc_date("event_time").alias("event_date"), "status", "seq", "id", "amount")
+    rows = ledger.withColumn("event_date", utc_date("event_time"))
     lots = [F.xxhash64("seq", F.lit(seed)), F.col("seq")]
     drawn = top_per_group(rows, strata, lots, size, "lot")
     sizes = rows.groupBy(strata).agg(F.count("*").alias("stratum_rows"))

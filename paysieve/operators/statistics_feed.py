@@ -1,14 +1,16 @@
 """Decoded messages of the statistics topic, where each partition belongs to one monitor."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import sum_or_zero
 from paysieve.functions.money import finite
-from paysieve.functions.times import HOUR, period_start, shifted
+from paysieve.functions.times import HOUR, MINUTE, period_start, shifted
 from paysieve.operators.alerts import is_alerting
+from paysieve.operators.hindsight import silent_spells
 from paysieve.operators.latest import latest_by_key
-from paysieve.operators.ordered import Previous, over_groups
 from paysieve.records import MESSAGE_KEY
 from paysieve.rules import DEFAULT_RULES, Rules
 from paysieve.sources.scratch import materialize
@@ -28,17 +30,35 @@ def audit_statistics(statistics: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
         .when((total < 1) | (rejected < 0) | (rejected > total), "bad_count")
         .when(finite(F.col("min_amount")) > finite(F.col("max_amount")), "bad_amounts")
     )
-    checked = materialize(statistics.select(*MESSAGE_KEY, flaw.alias("flaw"), start, rejected))
-    linked = over_groups(
-        checked, _MONITORED_WINDOW, ["msg_offset"], sent_before=Previous(F.lit(True))
-    )
-    finding = F.coalesce("flaw", F.when(F.col("sent_before"), "repeat")).alias("finding")
-    return linked.select(*MESSAGE_KEY, finding, start, rejected).dropna(subset=["finding"])
+    checked = materialize(statistics.select(*MESSAGE_KEY, flaw.alias("finding"), start, rejected))
+    # First messages are matched by their unique offset, so a much-repeated window is no hot key.
+    firsts = checked.groupBy(_MONITORED_WINDOW).agg(F.min("msg_offset").alias("msg_offset"))
+    is_sound = F.col("finding").isNull()
+    repeats = checked.where(is_sound).join(firsts, list(MESSAGE_KEY), "left_anti")
+    return checked.where(~is_sound).unionByName(repeats.withColumn("finding", F.lit("repeat")))
+
+
+def final_windows(statistics: DataFrame) -> DataFrame:
+    """Each monitor's last message on each window, which overrules those that it sent before."""
+    placed = statistics.dropna(subset=["window_start"])
+    return latest_by_key(placed, _MONITORED_WINDOW, ["msg_offset"])
+
+
+def silences(
+    statistics: DataFrame, rules: Rules = DEFAULT_RULES, at_least: timedelta = 15 * MINUTE
+) -> DataFrame:
+    """Stretches that a monitor did not report on, and in which it could raise no alert.
+
+    A message reports on the window that starts at its `window_start`, if one starts there.
+    """
+    start = F.col("window_start")
+    reported = final_windows(statistics.where(start == period_start(start, rules.window)))
+    windows = reported.withColumn("window_end", shifted(start, rules.window))
+    return silent_spells(windows, at_least, keys=["msg_partition"])
 
 
 def hourly_rollup(statistics: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Hourly figures over all monitors. Of a resent or restated window the last message counts."""
-    kept = latest_by_key(statistics.dropna(subset=["window_start"]), _MONITORED_WINDOW, ["msg_offset"])
+    """Hourly figures over all monitors, counting a resent or restated window once."""
     amounts = {"total_amount": F.sum, "min_amount": F.min, "max_amount": F.max}
     measures = [
         sum_or_zero("total_transactions").alias("total_transactions"),
@@ -46,7 +66,8 @@ def hourly_rollup(statistics: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         *(combine(name).alias(name) for name, combine in amounts.items()),
     ]
     return (
-        kept.withColumns({name: finite(F.col(name)) for name in amounts})
+        final_windows(statistics)
+        .withColumns({name: finite(F.col(name)) for name in amounts})
         .groupBy("window_start")
         .agg(*measures)
         .groupBy(period_start("window_start", HOUR).alias("hour_start"))

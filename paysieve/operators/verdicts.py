@@ -17,13 +17,14 @@ def final_verdicts(verdicts: DataFrame) -> DataFrame:
 
 
 def with_labels(ledger: DataFrame, verdicts: DataFrame, held_out_from: datetime) -> DataFrame:
-    """Add `label` and `split`: 'train', 'test' for verdicts from `held_out_from` on, or 'unlabelled'."""
+    """Add `label` and `split`: 'unlabelled', 'train', or 'test' from `held_out_from` on."""
     split = (
         F.when(F.col("label").isNull(), "unlabelled")
         .when(F.col("reviewed_at") < instant(held_out_from), "train")
         .otherwise("test")
     )
-    return join_by_id(ledger, final_verdicts(verdicts)).withColumn("split", split).drop("reviewed_at")
+    labelled = join_by_id(ledger, final_verdicts(verdicts))
+    return labelled.withColumn("split", split).drop("reviewed_at")
 
 
 def join_by_id(ledger: DataFrame, per_id: DataFrame) -> DataFrame:

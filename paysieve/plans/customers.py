@@ -52,5 +52,5 @@ def transfer_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suspicion spread from customers with confirmed fraud to their banks and those banks' payers."""
+    """Suspicion spread from customers with confirmed fraud to their banks and fellow payers."""
     return networks.spread_risk(_ledger(spark, data_dir), Dataset(data_dir).verdicts.read(spark))

@@ -5,7 +5,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.jobs.fraud_training import train_and_evaluate
+from paysieve.jobs.fraud_training import labelled_ledger, train_and_evaluate
 from paysieve.models.anomalies import score_windows
 from paysieve.models.forecast import forecast_hourly_volume
 from paysieve.models.scorecard import Scorecard
@@ -15,7 +15,6 @@ from paysieve.operators.ledger import current_ledger
 from paysieve.operators.membership import IdFilter
 from paysieve.operators.messages import decode
 from paysieve.operators.screening import screen
-from paysieve.operators.verdicts import with_labels
 from paysieve.operators.windows import window_statistics
 from paysieve.records import ENGLISH
 from paysieve.sources.dataset import Dataset
@@ -34,8 +33,8 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, data_dir: str, held_out_from: datetime) -> DataFrame:
-    ledger = current_ledger(_archive(spark, data_dir)).drop("arrived_at", "ts_text", "customer")
-    return with_labels(ledger, Dataset(data_dir).verdicts.read(spark), held_out_from)
+    verdicts = Dataset(data_dir).verdicts.read(spark)
+    return labelled_ledger(_archive(spark, data_dir), verdicts, held_out_from)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +77,7 @@ def approx_known_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_model_scores(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
-    """Learn a fraud score from the earlier verdicts, test it on the later ones, score the ledger."""
+    """Learn a fraud score from earlier verdicts, test it on later ones, and score the ledger."""
     labelled = materialize(_labelled(spark, data_dir, held_out_from))
     model = train_and_evaluate(labelled, scratch_folder(spark, "fraud-model"))
     return model.score(labelled).select("seq", "id", "label", "split", "score")

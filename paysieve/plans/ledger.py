@@ -26,7 +26,8 @@ def ledger_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_both_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one ledger from both topics, resolving the transactions that were sent to both."""
-    combined = ledger.combined_ledger(decode_pooled(Dataset(data_dir).read_transaction_topics(spark)))
+    topics = Dataset(data_dir).read_transaction_topics(spark)
+    combined = ledger.combined_ledger(decode_pooled(topics))
     table = AppendTable(scratch_folder(spark, "ledger"), dict(combined.dtypes))
     table.append(combined, Delivery("history"))
     return table.read(spark)

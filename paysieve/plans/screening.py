@@ -3,10 +3,12 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paysieve.operators import alerts, backtests
+from paysieve.operators import alerts, backtests, hindsight, lateness
 from paysieve.operators.ledger import current_ledger
 from paysieve.operators.screening import screen
+from paysieve.operators.verdicts import final_verdicts, join_by_id
 from paysieve.operators.windows import window_statistics
 from paysieve.sources.dataset import Dataset
 from paysieve.sources.outputs import alert_table
@@ -16,13 +18,18 @@ from paysieve.sources.tables import Delivery
 DETECTED_AT = datetime(2024, 3, 15, tzinfo=timezone.utc)
 
 
+def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(data_dir).archive.read(spark)
+
+
 def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
-    return screen(Dataset(data_dir).archive.read(spark))
+    return screen(_archive(spark, data_dir))
 
 
 def screen_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with its event time and its decision against the amount limit."""
-    return _screened(spark, data_dir).select("seq", "id", "ts_text", "event_time", "amount", "status")
+    screened = _screened(spark, data_dir)
+    return screened.select("seq", "id", "ts_text", "event_time", "amount", "status")
 
 
 def window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +37,9 @@ def window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_statistics(_screened(spark, data_dir))
 
 
-def window_alerts(spark: SparkSession, data_dir: str, detected_at: datetime = DETECTED_AT) -> DataFrame:
+def window_alerts(
+    spark: SparkSession, data_dir: str, detected_at: datetime = DETECTED_AT
+) -> DataFrame:
     """Record a worded alert for every minute with more than five rejections."""
     table = alert_table(scratch_folder(spark, "alerts"))
     raised = alerts.raise_alerts(window_stats(spark, data_dir), detected_at=detected_at)
@@ -55,18 +64,18 @@ def rejection_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes that resends and corrections inflated, and whether their alert still stands."""
-    archive = Dataset(data_dir).archive.read(spark)
-    return backtests.restated_windows(screen(archive), current_ledger(archive))
+    archive = _archive(spark, data_dir)
+    return hindsight.restated_windows(screen(archive), current_ledger(archive))
 
 
 def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that arrived after their minute had closed and may be in no statistics."""
-    return backtests.late_rows(_screened(spark, data_dir))
+    return lateness.late_rows(_archive(spark, data_dir))
 
 
 def watermark_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions and alerts that each of six watermark delays would have lost at worst."""
-    return backtests.compare_delays(_screened(spark, data_dir))
+    return lateness.compare_delays(_archive(spark, data_dir))
 
 
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +83,13 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.compare_thresholds(_screened(spark, data_dir))
 
 
+def limit_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confirmed frauds that each of five amount limits stops, and the honest payments too."""
+    verdicts = final_verdicts(Dataset(data_dir).verdicts.read(spark))
+    labelled = join_by_id(current_ledger(_archive(spark, data_dir)), verdicts)
+    return backtests.compare_limits_with_verdicts(labelled.where(F.col("label").isNotNull()))
+
+
 def traffic_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages of five minutes or more, which the statistics hide by having no row for them."""
-    return backtests.silent_spells(window_stats(spark, data_dir))
+    return hindsight.silent_spells(window_stats(spark, data_dir))

@@ -118,6 +118,25 @@ SELECT amount_limit, max_rejections,
 FROM (SELECT amount_limit, unnest([3, 5, 10, 20]) AS max_rejections FROM limits)
 """
 
+LIMIT_EFFECTIVENESS = f"""
+WITH verdicts AS (
+    SELECT id, fraud FROM fraud_reviews WHERE fraud IN (0, 1)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY reviewed_at DESC, review_id DESC) = 1
+), judged AS (
+    SELECT amount_limit, fraud, coalesce(isnan(amount) OR amount > amount_limit, false) AS stopped
+    FROM unnest([1000, 5000, 10000, 20000, 50000]) l(amount_limit)
+    LEFT JOIN (SELECT amount, fraud FROM {LEDGER} JOIN verdicts USING (id)) ON true
+)
+SELECT amount_limit,
+       count(*) FILTER (fraud = 1 AND stopped) AS frauds_rejected,
+       count(*) FILTER (fraud = 1 AND NOT stopped) AS frauds_accepted,
+       count(*) FILTER (fraud = 0 AND stopped) AS honest_rejected,
+       count(*) FILTER (fraud = 0 AND NOT stopped) AS honest_accepted,
+       frauds_rejected / nullif(frauds_rejected + honest_rejected, 0) AS "precision",
+       frauds_rejected / nullif(frauds_rejected + frauds_accepted, 0) AS recall
+FROM judged GROUP BY amount_limit
+"""
+
 TRAFFIC_GAPS = f"""
 SELECT * FROM (
     SELECT window_end AS gap_start, lead(window_start) OVER by_time AS gap_end,

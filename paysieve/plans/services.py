@@ -14,7 +14,15 @@ from paysieve.functions.columns import sum_or_zero
 from paysieve.functions.times import instant
 from paysieve.operators.messages import decode
 from paysieve.operators.screening import is_rejected
-from paysieve.records import DECISION, ENGLISH, MESSAGE_KEY, SPANISH, STATISTICS, TRANSACTION, Dialect, Record
+from paysieve.records import (
+    ENGLISH,
+    MESSAGE_KEY,
+    SPANISH,
+    STATISTICS,
+    TRANSACTION,
+    Dialect,
+    Record,
+)
 from paysieve.sources.dataset import Dataset
 from paysieve.sources.outputs import Ledger, alert_table, statistics_csv
 from paysieve.sources.replay import halves, replay, split_at
@@ -36,8 +44,8 @@ _DRILL_FAILURE = "planned failure of the crash drill"
 def monitor_job_es(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the Spanish monitor, with ledger and decisions, and read its statistics CSV."""
     folder = scratch_folder(spark, "monitor")
-    monitor = replace(_monitor(Dataset(data_dir).transactions(SPANISH), SPANISH, folder), alerts=None)
-    run_once(spark, monitor, f"{folder}/checkpoint")
+    monitor = _monitor(Dataset(data_dir).transactions(SPANISH), SPANISH, folder)
+    run_once(spark, replace(monitor, alerts=None), f"{folder}/checkpoint")
     return SPANISH.statistics.spell(statistics_csv(monitor.statistics, SPANISH).read(spark))
 
 
@@ -104,7 +112,9 @@ def monitor_restart(spark: SparkSession, data_dir: str, stop_at: datetime = STOP
     return reduce(DataFrame.unionByName, runs)
 
 
-def monitor_crash_replay(spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT) -> DataFrame:
+def monitor_crash_replay(
+    spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT
+) -> DataFrame:
     """Crash the monitor between a write and its checkpoint, restart it, and count every output."""
     folder = scratch_folder(spark, "crash")
     inbox = FolderTopic(f"{folder}/inbox")
@@ -129,8 +139,7 @@ def monitor_from_latest(
     messages = Dataset(data_dir).transactions(ENGLISH).read(spark)
     for _ in replay(messages, split_at("arrived_at", instant(subscribe_at)), inbox.table):
         run_once(spark, monitor, f"{folder}/checkpoint")
-    decisions = decode(monitor.decisions.read(spark), ENGLISH.decision.only("id", "amount", "status"))
-    return decisions.select(*MESSAGE_KEY, "id", "amount", "status")
+    return _as_sent(spark, monitor.decisions, ENGLISH.decision.only("id", "amount", "status"))
 
 
 def monitor_live_broker(spark: SparkSession, data_dir: str, broker: str | None = None) -> DataFrame:
@@ -154,7 +163,7 @@ def monitor_live_broker(spark: SparkSession, data_dir: str, broker: str | None =
             monitor.source.publish(messages.where(part), Delivery("senders", number))
         group.catch_up()
         group.stop()
-    return decode(monitor.decisions.read(spark), ENGLISH.decision).select(*MESSAGE_KEY, *DECISION)
+    return _as_sent(spark, monitor.decisions, ENGLISH.decision)
 
 
 def alert_service_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +179,9 @@ def alert_service_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live feed over the decision topic, and read the hundred newest decisions."""
     folder = scratch_folder(spark, "live-feed")
-    feed = LiveFeed(source=Dataset(data_dir).decisions, feed=f"{folder}/feed", start_from="earliest")
+    feed = LiveFeed(
+        source=Dataset(data_dir).decisions, feed=f"{folder}/feed", start_from="earliest"
+    )
     run_once(spark, feed, f"{folder}/checkpoint")
     return feed.table.read(spark).drop("arrived_at")
 

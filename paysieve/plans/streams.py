@@ -61,7 +61,9 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read(spark)
 
 
-def stream_live_windows(spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT) -> DataFrame:
+def stream_live_windows(
+    spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT
+) -> DataFrame:
     """Each minute's counts, shown at once and revised for an hour as late transactions come."""
     job = LiveWindows(scratch_folder(spark, "live-windows"))
     archive = Dataset(data_dir).archive.read(spark).select("arrived_at", "ts_text", "amount")
@@ -119,7 +121,10 @@ def _over_archive(spark: SparkSession, data_dir: str, start: _Start) -> None:
 
 
 def _in_parts(
-    rows: DataFrame, parts: Sequence[Column], prepare: Callable[[DataFrame], DataFrame], start: _Start
+    rows: DataFrame,
+    parts: Sequence[Column],
+    prepare: Callable[[DataFrame], DataFrame],
+    start: _Start,
 ) -> None:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")

@@ -9,6 +9,7 @@ from paysieve.plans.common_sql import (
     SPANISH,
     STATISTICS,
     TRANSACTION_COLUMNS,
+    instant,
 )
 
 _DECODED_COLUMNS = f"msg_partition, msg_offset, {TRANSACTION_COLUMNS}, corrupt"
@@ -60,6 +61,36 @@ FROM (SELECT *, sum(rejected_count) OVER (PARTITION BY window_start) AS in_minut
 GROUP BY hour_start
 """
 
+MONITOR_SILENCES = f"""
+WITH reported AS (
+    SELECT * FROM {STATISTICS} WHERE window_start = date_trunc('minute', window_start)
+    QUALIFY row_number() OVER (
+        PARTITION BY msg_partition, window_start ORDER BY msg_offset DESC) = 1
+)
+SELECT * FROM (
+    SELECT msg_partition, window_start + INTERVAL 1 MINUTE AS gap_start,
+           lead(window_start) OVER by_time AS gap_end,
+           date_diff('minute', gap_start, gap_end) AS empty_minutes,
+           total_transactions AS transactions_before,
+           lead(total_transactions) OVER by_time AS transactions_after
+    FROM reported WINDOW by_time AS (PARTITION BY msg_partition ORDER BY window_start))
+WHERE empty_minutes >= 15
+"""
+
+DECISION_TIMELINESS = f"""
+WITH waits AS (
+    SELECT date_trunc('hour', {ARRIVED}) AS hour_start,
+           epoch_us(arrived_at) - epoch_us({instant("ts_text")}) AS waited
+    FROM {DECISIONS}
+)
+SELECT hour_start, count(*) AS decisions,
+       count(*) FILTER (waited BETWEEN 0 AND 60000000) AS on_time,
+       count(*) FILTER (waited > 60000000) AS overdue,
+       decisions - on_time - overdue AS unmeasured,
+       on_time / nullif(on_time + overdue, 0) AS on_time_share
+FROM waits GROUP BY hour_start
+"""
+
 PAYLOAD_KEY_CENSUS = f"""
 SELECT topic, json_key,
        CASE json_type(body, '/' || json_key)

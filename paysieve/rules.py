@@ -1,5 +1,6 @@
 """The screening rules that every job shares."""
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -15,7 +16,7 @@ class Rules:
     Attributes:
         amount_limit: Amounts above it are rejected; the limit itself is accepted.
         max_rejections: A window with more rejections than this raises an alert.
-        window: Length of the event-time windows.
+        window: Length of the event-time windows, in whole seconds.
         delay: How far behind the newest event a stream keeps windows open.
     """
 
@@ -25,8 +26,10 @@ class Rules:
     delay: timedelta = timedelta(seconds=10)
 
     def __post_init__(self) -> None:
-        if self.window <= timedelta(0):
-            raise ValueError(f"window must be positive, not {self.window}")
+        if not math.isfinite(self.amount_limit):
+            raise ValueError(f"amount_limit must be finite, not {self.amount_limit}")
+        if self.window <= timedelta(0) or self.window.microseconds:
+            raise ValueError(f"window must be a positive number of seconds, not {self.window}")
         if self.delay < timedelta(0):
             raise ValueError(f"delay must not be negative, not {self.delay}")
         if self.max_rejections < 0:

@@ -10,7 +10,12 @@ from paysieve.sources.topics import FolderTopic
 
 ARCHIVE: Schema = {"seq": "bigint", "arrived_at": "timestamp", **TRANSACTION}
 OPENING_LEDGER: Schema = {"row_id": "bigint", **LEDGER_ROW}
-VERDICT: Schema = {"review_id": "bigint", "id": "string", "reviewed_at": "timestamp", "fraud": "int"}
+VERDICT: Schema = {
+    "review_id": "bigint",
+    "id": "string",
+    "reviewed_at": "timestamp",
+    "fraud": "int",
+}
 
 TOPIC_NAMES = ("txn_topic_en", "txn_topic_es", "decision_topic", "stats_topic")
 

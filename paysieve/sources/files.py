@@ -1,5 +1,9 @@
-"""Folder operations on whatever file system Spark is configured to reach."""
+"""Folder operations on whatever file system Spark is configured to reach.
 
+Nothing here removes a folder other than one that the same object has made before.
+"""
+
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -13,7 +17,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -32,9 +36,13 @@ class Folder:
 
     def names(self, prefix: str) -> list[str]:
         """Sorted names of the entries that start with `prefix`; none if the folder is missing."""
-        if not self.exists():
+        entries = self._fs.listStatus(self._location) if self.exists() else []
+        if not entries:
             return []
-        found = (entry.getPath().getName() for entry in self._fs.listStatus(self._location))
+        # A table may have very many deliveries, so the paths leave the JVM as one text: {a,b,c}.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        _, *found = f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")
         return sorted(name for name in found if name.startswith(prefix))
 
     def move_to(self, target: "Folder") -> bool:
@@ -46,6 +54,7 @@ class Folder:
         return True
 
     def write_note(self, name: str, text: str) -> None:
+        """Write a small new file. One that exists is not overwritten."""
         stream = self._fs.create((self / name)._location, False)
         try:
             stream.write(text.encode())
@@ -70,29 +79,53 @@ class Folder:
         try:
             yield staged
         finally:
-            self._fs.delete(staged._location, True)
-
-    @contextmanager
-    def next_numbered(self, prefix: str, after: int | None = None) -> Iterator["Folder"]:
-        """A staging folder that, if the block succeeds, becomes `prefix` plus the next number.
-
-        Fails if another job takes the number that follows `after`, by default the last one.
-        """
-        target = self.numbered(prefix, (self.last_number(prefix) if after is None else after) + 1)
-        with self.staging() as staged:
-            yield staged
-            if not staged.move_to(target):
-                raise RuntimeError(f"another job wrote {target.path} in the meantime")
-
-    def numbered(self, prefix: str, number: int) -> "Folder":
-        return self / f"{prefix}{number:010d}"
-
-    def last_number(self, prefix: str) -> int:
-        """The greatest number among the numbered folders, or 0 if there are none."""
-        return max((int(name.removeprefix(prefix)) for name in self.names(prefix)), default=0)
+            staged._discard()
 
     def temporary(self, prefix: str) -> "Folder":
         """A new folder inside this one, removed again when the application ends."""
         made = (self / f"{prefix}-{uuid4().hex}").create()
         self._fs.deleteOnExit(made._location)
         return made
+
+    def _discard(self) -> None:
+        self._fs.delete(self._location, True)
+
+    def _java(self, name: str):
+        return getattr(self._spark._jvm, name)
+
+
+class Series:
+    """Folders named `prefix` plus 1, 2, 3 and so on, each of which appears in one step.
+
+    With `keep`, only that many of the folders added through this object stay, so that a job which
+    runs for months does not fill the disk. Folders from elsewhere are never touched.
+    """
+
+    def __init__(self, path: str, prefix: str, keep: int | None = None) -> None:
+        self._path, self._prefix, self._keep = path, prefix, keep
+        self._added: deque[Folder] = deque()
+
+    def numbers(self, spark: SparkSession) -> list[int]:
+        names = Folder(spark, self._path).names(self._prefix)
+        return [int(name.removeprefix(self._prefix)) for name in names]
+
+    def last_number(self, spark: SparkSession) -> int:
+        return max(self.numbers(spark), default=0)
+
+    def folder(self, spark: SparkSession, number: int) -> Folder:
+        return Folder(spark, f"{self._path}/{self._prefix}{number:010d}")
+
+    @contextmanager
+    def adding(self, spark: SparkSession, after: int) -> Iterator[Folder]:
+        """A staging folder that gets the number following `after` if the block succeeds.
+
+        Fails if another job has taken that number by then.
+        """
+        added = self.folder(spark, after + 1)
+        with Folder(spark, self._path).staging() as staged:
+            yield staged
+            if not staged.move_to(added):
+                raise RuntimeError(f"another job wrote {added.path} in the meantime")
+        self._added.append(added)
+        if self._keep and len(self._added) > self._keep:
+            self._added.popleft()._discard()

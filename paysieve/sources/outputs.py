@@ -35,7 +35,7 @@ class Ledger:
 
     def open_with(self, opening: DataFrame) -> None:
         """Load an earlier ledger, once. Its rows count as the first arrivals, in `row_id` order."""
-        arrival = {"arrived_at": F.lit(None), "msg_partition": F.lit(0), "msg_offset": F.col("row_id")}
+        arrival = dict(zip(ARRIVAL, (F.lit(None), F.lit(0), F.col("row_id"))))
         self.upsert(opening.withColumns(arrival), Delivery("opening"))
 
     def _canonical(self, rows: DataFrame) -> DataFrame:

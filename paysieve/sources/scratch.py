@@ -5,9 +5,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysieve.sources.files import Folder
 
+# With a few numbers per row, this is on the order of a hundred megabytes.
+MAX_BROADCAST_ROWS = 2_000_000
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that every executor can reach. It lasts until the application ends."""
@@ -26,6 +30,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table of fixed-width columns for broadcast, if a count shows it to be small.
+
+    A larger one is shuffled, and adaptive execution splits the partitions of crowded keys.
+    """
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""

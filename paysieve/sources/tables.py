@@ -8,18 +8,24 @@ checkpoints, this needs a file system that renames atomically.
 import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.operators.latest import latest_by_key
 from paysieve.records import Schema, ddl
-from paysieve.sources.files import Folder
+from paysieve.sources.files import Folder, Series
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "timeZone": "UTC"}}
 _DELIVERY_LABEL = "%s_%010d"
 _APPLIED_NOTE = "_applied.json"
 
+# How many of its own versions a writer leaves in place for readers that are still at work on them.
+KEPT_VERSIONS = 16
+# A good `compact_after` for a table that is read about as often as it is written.
+COMPACT_AFTER = 32
+
 
 @dataclass(frozen=True, order=True)
 class Delivery:
@@ -62,8 +68,8 @@ class AppendTable:
             # File streams take a folder or a pattern, but not the path of one file.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
-        reader = spark.readStream
-        return self._load(reader.option("maxFilesPerTrigger", max_files) if max_files else reader, path)
+        limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+        return self._load(spark.readStream.options(**limit), path)
 
     def create(self, spark: SparkSession) -> "AppendTable":
         """Make the table readable, with no rows, unless it exists."""
@@ -118,13 +124,16 @@ class SnapshotTable:
     path: str
     schema: Schema
 
+    @cached_property
+    def versions(self) -> Series:
+        return Series(self.path, "version=", KEPT_VERSIONS)
+
     def current(self, spark: SparkSession) -> Snapshot:
         """The last version; version 0, without rows, if none was written yet."""
-        table = Folder(spark, self.path)
-        version = table.last_number("version=")
+        version = self.versions.last_number(spark)
         if not version:
             return Snapshot(0, no_rows(spark, self.schema), {})
-        last = table.numbered("version=", version)
+        last = self.versions.folder(spark, version)
         rows = spark.read.schema(ddl(self.schema)).parquet(last.path)
         return Snapshot(version, rows, json.loads(last.read_note(_APPLIED_NOTE)))
 
@@ -134,7 +143,7 @@ class SnapshotTable:
     def replace(self, base: Snapshot, rows: DataFrame, deliveries: Iterable[Delivery]) -> None:
         """Store `rows`, the result of applying `deliveries` to `base`, as the next version."""
         applied = base.applied | {each.writer: each.number for each in sorted(deliveries)}
-        with Folder(rows.sparkSession, self.path).next_numbered("version=", base.version) as staged:
+        with self.versions.adding(rows.sparkSession, after=base.version) as staged:
             rows.select(*_typed(self.schema)).write.parquet(staged.path, mode="append")
             staged.write_note(_APPLIED_NOTE, json.dumps(applied))
 
@@ -152,24 +161,28 @@ class UpsertTable:
     """The last row per key: a change log on top of its latest compacted snapshot.
 
     An upsert only appends to the log, so its cost does not grow with the table. Rows with a null
-    key are all kept. `order_by` decides which row is last, however the rows were delivered.
+    key are all kept. `order_by` decides which row is last, however the rows were delivered. With
+    `compact_after`, the writer itself compacts the log whenever that many deliveries are waiting.
     """
 
     path: str
     schema: Schema
     keys: Sequence[str]
     order_by: Sequence[str]
+    compact_after: int | None = None
 
     @property
     def log(self) -> AppendTable:
         return AppendTable(f"{self.path}/log", self.schema)
 
-    @property
+    @cached_property
     def snapshots(self) -> SnapshotTable:
         return SnapshotTable(f"{self.path}/snapshots", self.schema)
 
     def upsert(self, rows: DataFrame, delivery: Delivery) -> None:
         self.log.append(rows, delivery)
+        if self.compact_after:
+            self.compact(rows.sparkSession, at_least=self.compact_after)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows. Straight after a compaction this is a plain scan."""
@@ -188,19 +201,20 @@ class UpsertTable:
         found = versions.join(wanted.select(keys).distinct(), keys, "left_semi")
         return latest_by_key(found, keys, self.order_by)
 
-    def compact(self, spark: SparkSession) -> int:
-        """Fold the log into a new snapshot and return how many deliveries that took in.
+    def compact(self, spark: SparkSession, at_least: int = 1) -> int:
+        """Fold the waiting deliveries, if there are enough, into a new snapshot; return how many.
 
         Readers see the same rows before, during and after, and upserts may go on meanwhile.
         """
         snapshot, pending = self._contents(spark)
-        if pending:
-            self.snapshots.replace(snapshot, self._merge(snapshot, pending), pending)
+        if len(pending) < at_least:
+            return 0
+        self.snapshots.replace(snapshot, self._merge(snapshot, pending), pending)
         return len(pending)
 
     def _contents(self, spark: SparkSession) -> tuple[Snapshot, list[Delivery]]:
-        snapshot = self.snapshots.current(spark)
-        return snapshot, [each for each in self.log.deliveries(spark) if not snapshot.reflects(each)]
+        snapshot, logged = self.snapshots.current(spark), self.log.deliveries(spark)
+        return snapshot, [each for each in logged if not snapshot.reflects(each)]
 
     def _versions(self, snapshot: Snapshot, pending: list[Delivery]) -> DataFrame:
         return snapshot.rows.unionByName(self.log.read(snapshot.rows.sparkSession, pending))
@@ -209,9 +223,11 @@ class UpsertTable:
         return latest_by_key(self._versions(snapshot, pending), self.keys, self.order_by)
 
 
-def _typed(schema: Schema) -> list[Column]:
-    return [F.col(name).cast(kind) for name, kind in schema.items()]
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty table that Catalyst knows to be empty, and so leaves out of joins and unions."""
+    nulls = (F.lit(None).cast(kind).alias(name) for name, kind in schema.items())
+    return spark.range(0).select(*nulls).limit(0)
 
 
-def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(k).alias(n) for n, k in schema.items())).limit(0)
+def _typed(schema: Schema) -> list[Column]:
+    return [F.col(name).cast(kind) for name, kind in schema.items()]

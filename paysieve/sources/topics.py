@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from paysieve.records import ARRIVAL, MESSAGE, MESSAGE_KEY
 from paysieve.sources.files import Folder
+from paysieve.sources.scratch import broadcast_if_small
 from paysieve.sources.tables import AppendTable, Delivery
 
 StartFrom = Literal["latest", "earliest"]
 
 _KAFKA_SCHEME = "kafka://"
+_MESSAGES_PER_TASK = 500_000
 
 
 class Topic(Protocol):
@@ -60,7 +62,8 @@ class FolderTopic:
         if starting_points is None:
             return messages
         is_new = F.col("last_offset").isNull() | (F.col("msg_offset") > F.col("last_offset"))
-        return messages.join(starting_points, "msg_partition", "left").where(is_new).select(*MESSAGE)
+        placed = messages.join(broadcast_if_small(starting_points), "msg_partition", "left")
+        return placed.where(is_new).select(*MESSAGE)
 
     def publish(self, messages: DataFrame, delivery: Delivery) -> None:
         self.table.append(messages, delivery)
@@ -99,27 +102,32 @@ class KafkaTopic:
     max_offsets_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.read.format("kafka").options(**self._source("earliest")).load())
+        reader = spark.read.format("kafka").options(**self.reader_options("earliest"))
+        return from_kafka(reader.load())
 
     def subscribe(self, spark: SparkSession, start_from: StartFrom, progress: str) -> DataFrame:
-        options = self._source(_checked(start_from))
-        if self.max_offsets_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.max_offsets_per_batch)
-        return from_kafka(spark.readStream.format("kafka").options(**options).load())
+        reader = spark.readStream.format("kafka").options(**self.reader_options(start_from))
+        return from_kafka(reader.load())
 
     def publish(self, messages: DataFrame, delivery: Delivery) -> None:
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        to_kafka(messages).write.format("kafka").options(**options).mode("append").save()
+        to_kafka(messages).write.save(format="kafka", mode="append", **self.writer_options())
 
     def create(self, spark: SparkSession) -> None:
         """Topics are created by the broker or its administrators."""
 
-    def _source(self, start_from: StartFrom) -> dict[str, str]:
-        return {
+    def reader_options(self, start_from: StartFrom) -> dict[str, str]:
+        options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": start_from,
+            "startingOffsets": _checked(start_from),
         }
+        if self.max_offsets_per_batch:
+            options["maxOffsetsPerTrigger"] = str(self.max_offsets_per_batch)
+        # Without this, one task reads each partition, however uneven they are.
+        return options | {"maxRecordsPerPartition": str(_MESSAGES_PER_TASK)}
+
+    def writer_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -73,9 +73,10 @@ class CrossTopicMatcher:
 
     def start(self, group: QueryGroup, english: DataFrame, spanish: DataFrame) -> None:
         # The period of arrival is part of the join key, so a much-repeated id is spread over tasks
-        # and compared only with its neighbours in time. Near a boundary one side joins both periods.
+        # and meets only its neighbours in time. Near a boundary one side joins both periods.
         period = 4 * self.tolerance
-        reach = (period_number(shifted("es_at", by), period) for by in (-self.tolerance, self.tolerance))
+        ends = (shifted("es_at", by) for by in (-self.tolerance, self.tolerance))
+        reach = (period_number(end, period) for end in ends)
         en = self._side(english, ENGLISH).withColumn("period", period_number("en_at", period))
         es = self._side(spanish, SPANISH).withColumn("period", F.explode(F.sequence(*reach)))
 
@@ -98,8 +99,9 @@ class CrossTopicMatcher:
             "amount": "amount",
             "status": "status",
         }
+        prefixed = (F.col(old).alias(f"{dialect.name}_{new}") for old, new in names.items())
         return (
             screened.where(F.col("id") != "")
-            .select("id", *(F.col(old).alias(f"{dialect.name}_{new}") for old, new in names.items()))
+            .select("id", *prefixed)
             .withWatermark(f"{dialect.name}_at", interval_text(self.disorder))
         )

@@ -1,12 +1,13 @@
 """Starting and supervising streaming queries that stand or fall together."""
 
 import json
-import time
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import timedelta
 from functools import cache
 from typing import Protocol
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +20,8 @@ from paysieve.sources.tables import Delivery
 # A sink gets each micro-batch, and gets it again under the same name if a crash repeats it.
 Sink = Callable[[DataFrame, Delivery], None]
 
-_POLL_SECONDS = 0.02
+# How long a query's failure may go unnoticed while another one is being waited for.
+_POLL_SECONDS = 0.2
 
 _REQUIRED_SETTINGS = {
     # Closes windows as soon as the watermark allows, without waiting for more input.
@@ -83,7 +85,8 @@ class QueryGroup:
         """
         folder = Folder(self.spark, self.progress_folder(name))
         writer = (
-            stream.writeStream.outputMode(output_mode)
+            stream.writeStream.queryName(folder.path)
+            .outputMode(output_mode)
             .option("checkpointLocation", folder.path)
             .foreachBatch(self._batch_handler(sinks, folder))
         )
@@ -98,14 +101,15 @@ class QueryGroup:
     def wait(self) -> None:
         """Block until every query has ended. At the first failure stop the others and raise it."""
         while not self._stopped:
-            running = [query.isActive for query in self.queries.values()]
+            running = [query for query in self.queries.values() if query.isActive]
             for query in self.queries.values():
                 if (failure := query.exception()) and not self._stopped:
                     self.stop()
                     raise failure
-            if not any(running):
+            if not running:
                 return
-            time.sleep(_POLL_SECONDS)
+            with suppress(StreamingQueryException):
+                running[0].awaitTermination(_POLL_SECONDS)
 
     def catch_up(self) -> None:
         """Block until every query has processed all that its source holds."""
@@ -142,7 +146,7 @@ class QueryGroup:
 
     def _settings(self, large_state: bool) -> dict[str, str]:
         defaults = _LARGE_STATE_DEFAULTS if large_state else {}
-        chosen = {name: self.spark.conf.get(name, None) or value for name, value in defaults.items()}
+        chosen = {name: self.spark.conf.get(name, value) for name, value in defaults.items()}
         return chosen | _REQUIRED_SETTINGS
 
 

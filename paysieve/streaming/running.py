@@ -8,6 +8,7 @@ They expect batches in the order of their input.
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +27,13 @@ from paysieve.operators.limits import (
 )
 from paysieve.rules import DEFAULT_RULES, Rules
 from paysieve.sources.scratch import cached
-from paysieve.sources.tables import AppendTable, Delivery, SnapshotTable, UpsertTable
+from paysieve.sources.tables import COMPACT_AFTER, AppendTable, Delivery, SnapshotTable, UpsertTable
 from paysieve.streaming.group import QueryGroup
 
 # Amounts of this size or more are taken for mistakes and add nothing to a total.
 _IMPLAUSIBLE_AMOUNT = 1e12
+# A batch that touches more days than this gains nothing from skipping the others.
+_MAX_LISTED_DAYS = 100
 
 
 @dataclass(frozen=True)
@@ -52,26 +55,37 @@ class DailyLimit:
         }
         return AppendTable(f"{self.path}/decisions", schema)
 
-    @property
+    @cached_property
     def state(self) -> UpsertTable:
+        # A day's total only ever grows, so the greatest is the last.
         schema = {name: self.table.schema[name] for name in (*CUSTOMER_DAY, "spent_cents")}
-        return UpsertTable(f"{self.path}/spent", schema, CUSTOMER_DAY, order_by=["spent_cents"])
+        order_by = ["spent_cents"]
+        return UpsertTable(f"{self.path}/spent", schema, CUSTOMER_DAY, order_by, COMPACT_AFTER)
 
     def start(self, group: QueryGroup, screened: DataFrame) -> None:
         self.table.create(group.spark)
         group.start("daily-limit", daily_payments(screened), self.apply)
 
     def apply(self, payments: DataFrame, delivery: Delivery) -> None:
-        with cached(payments), cached(self.state.look_up(payments)) as spent:
+        with cached(payments), cached(self._spent_before(payments)) as spent:
             self.table.append(apply_daily_limit(payments, spent, self.rules), delivery)
         decided = self.table.read(payments.sparkSession, [delivery])
         totals = decided.groupBy(CUSTOMER_DAY).agg(F.max("spent_cents").alias("spent_cents"))
         self.state.upsert(totals, delivery)
 
+    def _spent_before(self, payments: DataFrame) -> DataFrame:
+        """The stored totals that these payments add to. The scan skips those of other days."""
+        spent = self.state.look_up(payments)
+        days = payments.select(F.unix_date("event_date")).distinct().take(_MAX_LISTED_DAYS + 1)
+        if len(days) > _MAX_LISTED_DAYS:
+            return spent
+        dates = [F.date_from_unix_date(F.lit(day)) for (day,) in days]
+        return spent.where(F.col("event_date").isin(dates))
+
 
 @dataclass(frozen=True)
 class AlertCooldown:
-    """Notifies once per burst: after a notification, that monitor's alerts are muted for `pause`."""
+    """Notifies once per burst, by muting a monitor for `pause` after each notification."""
 
     path: str
     rules: Rules = DEFAULT_RULES
@@ -82,7 +96,7 @@ class AlertCooldown:
         schema = {**self.state.schema, "notified": "boolean", "notified_offset": "bigint"}
         return AppendTable(f"{self.path}/alerts", schema)
 
-    @property
+    @cached_property
     def state(self) -> SnapshotTable:
         schema = {
             "msg_partition": "int",
@@ -111,11 +125,11 @@ class AlertCooldown:
 
 @dataclass(frozen=True)
 class LedgerTotals:
-    """Keeps each bank's accepted and rejected totals current, taking replaced versions back out."""
+    """Keeps each bank's accepted and rejected totals current, withdrawing replaced versions."""
 
     path: str
 
-    @property
+    @cached_property
     def table(self) -> SnapshotTable:
         schema = {
             "source_entity": "string",
@@ -125,7 +139,7 @@ class LedgerTotals:
         }
         return SnapshotTable(f"{self.path}/totals", schema)
 
-    @property
+    @cached_property
     def state(self) -> UpsertTable:
         schema = {
             "id": "string",
@@ -134,7 +148,7 @@ class LedgerTotals:
             "status": "string",
             "cents": "bigint",
         }
-        return UpsertTable(f"{self.path}/counted", schema, ["id"], order_by=["seq"])
+        return UpsertTable(f"{self.path}/counted", schema, ["id"], ["seq"], COMPACT_AFTER)
 
     def start(self, group: QueryGroup, screened: DataFrame) -> None:
         plausible = F.when(F.abs("amount") < _IMPLAUSIBLE_AMOUNT, F.col("amount"))
@@ -145,11 +159,12 @@ class LedgerTotals:
         def moved_on(totals: DataFrame) -> DataFrame:
             replaced = self.state.look_up(entries)
             current = latest_by_key(entries.unionByName(replaced), ["id"], ["seq"])
+            sums = (sum_or_zero(name).alias(name) for name in ("total_transactions", "total_cents"))
             return (
                 totals.union(_booked(current, 1))
                 .union(_booked(replaced, -1))
                 .groupBy("source_entity", "status")
-                .agg(*(sum_or_zero(name).alias(name) for name in ("total_transactions", "total_cents")))
+                .agg(*sums)
                 .where(F.col("total_transactions") > 0)
             )
 
@@ -169,7 +184,7 @@ class HeavyCustomers:
     path: str
     counters: int = frequent.COUNTERS
 
-    @property
+    @cached_property
     def state(self) -> SnapshotTable:
         return SnapshotTable(self.path, frequent.SUMMARY)
 

@@ -1,6 +1,7 @@
 """The services around the monitor: publisher, alert service, live feed and dialect bridge."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ class LiveFeed:
     dialect: Dialect = SPANISH
     start_from: StartFrom = "latest"
 
-    @property
+    @cached_property
     def table(self) -> SnapshotTable:
         return SnapshotTable(self.feed, {"feed_rank": "int", **ARRIVAL, **DISPLAY})
 

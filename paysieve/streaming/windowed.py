@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from paysieve.operators.screening import transaction_counts
 from paysieve.operators.windows import SESSION_GAP, aggregate_windows, customer_sessions
 from paysieve.records import COUNTS, WINDOW
 from paysieve.rules import DEFAULT_RULES, Rules
-from paysieve.sources.tables import AppendTable, Delivery, UpsertTable
+from paysieve.sources.tables import COMPACT_AFTER, AppendTable, Delivery, UpsertTable
 from paysieve.streaming.group import QueryGroup
 
 
@@ -25,7 +26,8 @@ class RejectionLog:
 
     @property
     def table(self) -> AppendTable:
-        return AppendTable(self.path, {**WINDOW, "rejected_count": "bigint", "logged_at": "timestamp"})
+        schema = {**WINDOW, "rejected_count": "bigint", "logged_at": "timestamp"}
+        return AppendTable(self.path, schema)
 
     def start(self, group: QueryGroup, screened: DataFrame) -> None:
         windows = aggregate_windows(screened, transaction_counts(), self.rules)
@@ -86,7 +88,8 @@ class CustomerSessions:
     @property
     def table(self) -> AppendTable:
         bounds = {"session_start": "timestamp", "session_end": "timestamp"}
-        return AppendTable(self.path, {"customer": "string", **bounds, **COUNTS, "max_amount": "double"})
+        schema = {"customer": "string", **bounds, **COUNTS, "max_amount": "double"}
+        return AppendTable(self.path, schema)
 
     def start(self, group: QueryGroup, screened: DataFrame) -> None:
         sessions = customer_sessions(screened, self.rules, self.gap)
@@ -101,11 +104,12 @@ class LiveWindows:
     rules: Rules = DEFAULT_RULES
     patience: timedelta = HOUR
 
-    @property
+    @cached_property
     def table(self) -> UpsertTable:
         # Every revision adds rows to a window, so its count also tells which revision is the last.
         schema = {**WINDOW, **COUNTS, "last_event": "timestamp"}
-        return UpsertTable(self.path, schema, ["window_start"], order_by=["total_transactions"])
+        keys, order_by = ["window_start"], ["total_transactions"]
+        return UpsertTable(self.path, schema, keys, order_by, COMPACT_AFTER)
 
     def start(self, group: QueryGroup, screened: DataFrame) -> None:
         measures = [*transaction_counts(), F.max("event_time").alias("last_event")]
