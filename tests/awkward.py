@@ -34,6 +34,8 @@ ODD_TIMES += ["2000-01-01T00:00:07", "1969-12-31T23:58:30.5", "1900-01-01T00:00:
 CUSTOMERS = ["Hot"] * 6 + ["Inés", "inés", " Inés", "", None, "～", "\U0001fa99"]
 BANKS = ["A", "A", "A", "B", "B", "Ñ", "", None]
 TYPES = ["Giro", "Giro", "Giro", 'Ajuste "x",\\\n', None]
+STORED_STATUSES = ["Aceptada", "Rechazada", "aceptada "]
+ODD_MEMBERS = [{"id": 42}, {"monto": "12", "amount": "12"}, {"x": [{}], "y": {}}]
 BROKEN_PAYLOADS = [None, b"", b" \n", b"{}", b"42", b"[1, 2]", b'[{"id":"x"}]', b"null", b"ping"]
 BROKEN_PAYLOADS += [b"\x00\xff\xfe", b'{"id":"cut', b'{"id":"x"} trailing']
 
@@ -46,7 +48,7 @@ def write_awkward_tables(folder: Path, size: int = 900, seed: int = 7) -> None:
         for number, (arrived, transaction) in enumerate(made.arrivals(size))
     ]
     opening = [
-        {**pick(archive), "row_id": 3 * number, "status": pick(["Aceptada", "Rechazada", "aceptada "])}
+        {**pick(archive), "row_id": 3 * number, "status": pick(STORED_STATUSES)}
         for number in range(size // 3)
     ]
     verdicts = [
@@ -63,8 +65,9 @@ def write_awkward_tables(folder: Path, size: int = 900, seed: int = 7) -> None:
         for row in opening[size // 20 :]
     ]
     decisions += [(at, {**row, "status": "Aceptada"}) for at, row in made.arrivals(size // 10)]
+    english_spellings = [ENGLISH.transaction, ENGLISH.published]
     topics = {
-        "txn_topic_en": (made.arrivals(size), [ENGLISH.transaction, ENGLISH.published] * 8, SPANISH),
+        "txn_topic_en": (made.arrivals(size), english_spellings * 8, SPANISH),
         "txn_topic_es": (made.arrivals(size), [SPANISH.transaction] * 16, ENGLISH),
         "decision_topic": (decisions, [SPANISH.decision] * 16, ENGLISH),
         "stats_topic": (made.statistics(size // 2), [SPANISH.statistics] * 16, ENGLISH),
@@ -92,8 +95,10 @@ class _Maker:
         rows = []
         for number in range(count):
             moment = self._moment(number * len(BUSY_MOMENTS) // count)
-            is_resend = rows and self.random.random() < 0.15
-            transaction = self.random.choice(rows[-40:])[1] if is_resend else self._transaction(moment)
+            if rows and self.random.random() < 0.15:
+                _, transaction = self.random.choice(rows[-40:])
+            else:
+                transaction = self._transaction(moment)
             delay = self.random.choice([0] * 12 + [1, 20, 600, 601, 7200, 3 * 86400])
             rows.append((moment + timedelta(seconds=delay), transaction))
         return rows
@@ -121,7 +126,7 @@ class _Maker:
             partition, record = pick([0, 0, 0, 1, 2]), pick(records)
             offsets[partition] += pick([1, 1, 1, 2, 40])
             body = {record.key(name): row.get(name) for name in record.schema}
-            body |= pick([{}] * 25 + [{"id": 42}, {"monto": "12", "amount": "12"}, {"x": [{}], "y": {}}])
+            body |= pick([{}] * 25 + ODD_MEMBERS)
             payload = json.dumps(body, ensure_ascii=pick([True, False])).encode()
             if self.random.random() < 0.05:
                 payload = pick(BROKEN_PAYLOADS)

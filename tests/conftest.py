@@ -5,6 +5,7 @@ import pytest
 from paysieve.operators.ordered import MIN_SLICE_ROWS_SETTING
 from paysieve.session import build_session, session_settings
 from tests.awkward import write_awkward_tables
+from tests.support import Sender
 
 
 @pytest.fixture(scope="session")
@@ -22,8 +23,13 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+def history_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def long_history_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +39,23 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_awkward_tables(folder, size=0)
+    return str(folder)
+
+
+@pytest.fixture
+def sender(spark, tmp_path) -> Sender:
+    return Sender(spark, tmp_path / "source")
+
+
+@pytest.fixture
+def checkpoint(tmp_path) -> str:
+    return f"{tmp_path}/checkpoint"
+
+
 @pytest.fixture
 def small_slices(spark):
     """Makes even the groups of a small table count as large, so that they are cut into slices."""

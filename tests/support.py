@@ -8,9 +8,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysieve.records import MESSAGE, Schema
 from paysieve.sources.dataset import ARCHIVE, TOPIC_NAMES
+from paysieve.sources.tables import Delivery
+from paysieve.sources.topics import FolderTopic
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -44,21 +47,52 @@ def payment(id: str | None, clock: str | None, amount: float | None = 1.0, **fie
 
 def archive(spark: SparkSession, rows: list[dict], first_seq: int = 0) -> DataFrame:
     """Transactions that arrive in the order given."""
-    numbered = enumerate(rows, first_seq)
-    return frame(spark, [{"seq": n, "arrived_at": at("12:00"), **row} for n, row in numbered], ARCHIVE)
-
-
-def messages(spark: SparkSession, payloads: list, first_offset: int = 0) -> DataFrame:
-    """Messages of one partition. A dict is sent as JSON, with `ts_text` under the key `timestamp`."""
-    rows = []
-    for offset, payload in enumerate(payloads, first_offset):
-        if isinstance(payload, dict):
-            keyed = {"timestamp" if key == "ts_text" else key: value for key, value in payload.items()}
-            payload = json.dumps(keyed).encode()
-        rows.append({"arrived_at": at("12:00"), "msg_partition": 0, "msg_offset": offset, "payload": payload})
+    arrivals = [
+        {"seq": seq, "arrived_at": at("12:00"), **row} for seq, row in enumerate(rows, first_seq)
+    ]
+    return frame(spark, arrivals, ARCHIVE)
+
+
+def messages(
+    spark: SparkSession, payloads: list, first_offset: int = 0, **arrival: int | datetime
+) -> DataFrame:
+    """Messages of one partition. A dict is sent as JSON, with `ts_text` as `timestamp`."""
+    arrival = {"arrived_at": at("12:00"), "msg_partition": 0, **arrival}
+    rows = [
+        {**arrival, "msg_offset": offset, "payload": _as_bytes(payload)}
+        for offset, payload in enumerate(payloads, first_offset)
+    ]
     return frame(spark, rows, MESSAGE)
 
 
+class Sender:
+    """Publishes to a new topic in a folder, with offsets that rise from message to message."""
+
+    def __init__(self, spark: SparkSession, path: Path) -> None:
+        self.spark, self.topic, self.sent = spark, FolderTopic(str(path)), 0
+        self.topic.create(spark)
+
+    def send(self, *payloads, **arrival: int | datetime) -> None:
+        batch = messages(self.spark, list(payloads), self.sent, **arrival)
+        self.topic.publish(batch.coalesce(1), Delivery("sender", self.sent))
+        self.sent += len(payloads)
+
+
+def bodies(published: DataFrame) -> list[dict]:
+    """The JSON objects of some messages, in the order of their offsets."""
+    return [json.loads(payload) for _, payload in tuples(published, "msg_offset", "payload")]
+
+
+def files_under(folder: Path | str) -> dict[Path, int]:
+    """Every file with its time of writing, to show that a folder was left untouched."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """Rows whose computation fails inside a task."""
+    return rows.repartition(2).where(F.assert_true(F.rand() < 0, F.lit("planned failure")).isNull())
+
+
 def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """Sorted rows, nulls first, with times as UTC without a zone."""
     if isinstance(result, DataFrame):
@@ -67,6 +101,10 @@ def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(rows, key=_sort_key)
 
 
+def values(result: DataFrame, column: str) -> list:
+    return [value for (value,) in tuples(result, column)]
+
+
 def dicts(result: DataFrame) -> list[dict]:
     return [dict(zip(result.columns, row)) for row in tuples(result)]
 
@@ -76,7 +114,8 @@ def duck(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in ("txn_archive", "ledger_opening", "fraud_reviews", *TOPIC_NAMES):
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -87,6 +126,13 @@ def assert_same(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
+def _as_bytes(payload: dict | bytes | None) -> bytes | None:
+    if not isinstance(payload, dict):
+        return payload
+    keyed = {"timestamp" if key == "ts_text" else key: value for key, value in payload.items()}
+    return json.dumps(keyed).encode()
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)

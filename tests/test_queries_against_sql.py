@@ -43,5 +43,13 @@ def test_on_awkward_rows(spark, awkward_dir, small_slices, name):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_stored_history(spark, data_root, name):
-    assert compare(spark, name, f"{data_root}/sf0.01") > 0
+def test_on_stored_history(spark, history_dir, name):
+    assert compare(spark, name, history_dir) > 0
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    if name in EXACT:
+        compare(spark, name, empty_dir)
+    else:
+        assert QUERIES[name](spark, empty_dir).isEmpty()
