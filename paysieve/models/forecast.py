@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import sum_or_zero
@@ -12,8 +12,11 @@ from paysieve.sources.scratch import materialize
 
 _HOURS = 24
 _SATURDAY = 5
-# A bank's own rhythm counts as much as that of all banks once it has this many transactions.
-_PRIOR_ROWS = 2_000
+# A bank's part in one hour of the day counts as much as its part in the whole day once that
+# hour is expected to have brought this many of its transactions.
+_PRIOR_ROWS = 80
+# An hour with this many times its usual traffic, beyond what chance explains, is a flood.
+_FLOOD_FACTOR = 3
 
 
 def forecast_hourly_volume(
@@ -21,9 +24,9 @@ def forecast_hourly_volume(
 ) -> DataFrame:
     """Learn from `training_days` UTC days and forecast each hour of the days that follow.
 
-    A forecast is the bank's mean daily volume, times how busy that day of the week is for all
-    banks, times the share of the bank's day that falls in that hour. Small banks borrow their
-    shares from all banks. `actual` is shown next to it but never informs it.
+    A forecast is the usual traffic of all banks in that hour, times how busy that day of the week
+    is, times the bank's part in that hour. Floods, such as a gateway resending its backlog, are
+    not learned as rhythm. `actual` is shown next to the forecast but never informs it.
     """
     first_hour = (first_day - EPOCH.date()).days * _HOURS
     split, end = training_days * _HOURS, (training_days + forecast_days) * _HOURS
@@ -36,27 +39,18 @@ def forecast_hourly_volume(
     )
     training = counts.where(hour < split)
 
-    # One figure per training hour, however many banks and transactions there are.
-    totals = np.zeros((training_days, _HOURS))
-    for number, count in training.groupBy("hour").agg(F.sum("count")).collect():
-        totals[divmod(number, _HOURS)] = count
-    common_shares = totals.sum(axis=0) / max(totals.sum(), 1)
-    busyness = F.lit(_busyness(totals.sum(axis=1), first_day, forecast_days))
-
-    rows = F.sum("count")
-    shares = (
-        (sum_or_zero(F.when(hour % _HOURS == of_day, F.col("count"))) + _PRIOR_ROWS * float(common))
-        / (rows + _PRIOR_ROWS)
-        for of_day, common in enumerate(common_shares)
-    )
-    banks = training.groupBy("source_entity").agg(
-        (rows / training_days).alias("daily"), F.array(*shares).alias("shares")
-    )
-    day = F.floor((hour - split) / _HOURS).cast("int")
-    forecast = F.col("daily") * F.get(busyness, day) * F.get("shares", hour % _HOURS)
+    totals = _hourly_totals(training, training_days)
+    usual = np.median(totals, axis=0)
+    flooded = totals > _FLOOD_FACTOR * (usual + np.sqrt(usual + 1))
+    calm = np.where(flooded, usual, totals)
+    expected = np.outer(_busyness(calm.sum(axis=1), first_day, forecast_days), calm.mean(axis=0))
+
+    of_all_banks = F.get(F.lit(expected.ravel().tolist()), hour - split)
+    forecast = (of_all_banks * F.get("parts", hour % _HOURS)).alias("forecast")
     return (
-        banks.withColumn("hour", F.explode(F.sequence(F.lit(split), F.lit(end - 1))))
-        .select("source_entity", "hour", forecast.alias("forecast"))
+        _bank_parts(training, totals, flooded)
+        .withColumn("hour", F.explode(F.sequence(F.lit(split), F.lit(end - 1))))
+        .select("source_entity", "hour", forecast)
         .join(counts.where(hour >= split), ["source_entity", "hour"], "left")
         .select(
             "source_entity",
@@ -67,6 +61,27 @@ def forecast_hourly_volume(
     )
 
 
+def _hourly_totals(training: DataFrame, days: int) -> np.ndarray:
+    """One figure per day and hour, however many banks and transactions there are."""
+    totals = np.zeros((days, _HOURS))
+    for number, count in training.groupBy("hour").agg(F.sum("count")).collect():
+        totals[divmod(number, _HOURS)] = count
+    return totals
+
+
+def _bank_parts(training: DataFrame, totals: np.ndarray, flooded: np.ndarray) -> DataFrame:
+    """Each bank's `parts` in the calm traffic of the 24 hours of the day."""
+    traffic = np.where(flooded, 0, totals).sum(axis=0).tolist()
+    is_calm = ~F.col("hour").isin(np.flatnonzero(flooded).tolist())
+    overall = sum_or_zero(F.when(is_calm, F.col("count"))) / max(sum(traffic), 1)
+
+    def part(of_day: int) -> Column:
+        seen = sum_or_zero(F.when(is_calm & (F.col("hour") % _HOURS == of_day), F.col("count")))
+        return overall * (seen + _PRIOR_ROWS) / (overall * traffic[of_day] + _PRIOR_ROWS)
+
+    return training.groupBy("source_entity").agg(F.array(*map(part, range(_HOURS))).alias("parts"))
+
+
 def _busyness(daily_totals: np.ndarray, first_day: date, forecast_days: int) -> list[float]:
     """Each forecast day's volume relative to the mean day.
 

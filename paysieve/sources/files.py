@@ -29,6 +29,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._location)
 
+    def is_mounted(self) -> bool:
+        """Whether the operating system serves this path, and not HDFS or an object store."""
+        return self._fs.getUri().getScheme() == "file"
+
     def create(self) -> "Folder":
         if not self._fs.mkdirs(self._location):
             raise OSError(f"cannot create {self.path}")

@@ -29,6 +29,13 @@ _REQUIRED_SETTINGS = {
     # Merges sessions before the shuffle, so that a busy customer sends sessions and not rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a mounted file system the default manager starts several processes for each file it renames.
+_MOUNTED_CHECKPOINT_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 _LARGE_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -94,7 +101,7 @@ class QueryGroup:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.interval))
-        with session_settings(self.spark, self._settings(large_state)):
+        with session_settings(self.spark, self._settings(folder, large_state)):
             self.queries[name] = writer.start()
         return self.queries[name]
 
@@ -144,8 +151,12 @@ class QueryGroup:
 
         return handle
 
-    def _settings(self, large_state: bool) -> dict[str, str]:
-        defaults = _LARGE_STATE_DEFAULTS if large_state else {}
+    def _settings(self, checkpoint: Folder, large_state: bool) -> dict[str, str]:
+        """What a query is started with. Defaults give way to the session's own choices."""
+        defaults = {
+            **(_MOUNTED_CHECKPOINT_DEFAULTS if checkpoint.is_mounted() else {}),
+            **(_LARGE_STATE_DEFAULTS if large_state else {}),
+        }
         chosen = {name: self.spark.conf.get(name, value) for name, value in defaults.items()}
         return chosen | _REQUIRED_SETTINGS
 

@@ -144,6 +144,17 @@ def test_the_days_that_are_forecast_do_not_inform_the_forecast(spark, awkward_di
     assert informed and all(0 <= forecast < math.inf for *_, forecast in informed)
 
 
+def test_a_flood_of_resends_is_not_learned_as_rhythm(spark, history_dir):
+    screened = screen(Dataset(history_dir).archive.read(spark))
+    ordinary = screened.select("source_entity", "event_time")
+    flood = spark.range(5_000).select(F.lit("Flooding"), instant(at("10:15", day=6)))
+    totals = [
+        sum(values(forecast_hourly_volume(rows, date(2024, 3, 1), 12, 2), "forecast"))
+        for rows in (ordinary, ordinary.union(flood))
+    ]
+    assert totals[1] == pytest.approx(totals[0], rel=0.02)
+
+
 def test_planted_oddities_get_the_highest_scores(spark):
     source = random.Random(8)
 

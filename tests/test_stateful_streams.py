@@ -138,7 +138,8 @@ def test_heavy_customers_are_found_with_few_counters(spark, tmp_path, order):
 
     job = HeavyCustomers(str(tmp_path), counters)
     parts = ([None, *names[start : start + 700]] for start in range(0, len(names), 700))
-    apply_twice_each(job, [spark.createDataFrame(part, "string").toDF("customer") for part in parts])
+    batches = [spark.createDataFrame(part, "string").toDF("customer") for part in parts]
+    apply_twice_each(job, batches)
 
     truth, error = Counter(names), len(names) / (counters + 1)
     listed = tuples(job.read(spark, share))
