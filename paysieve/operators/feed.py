@@ -33,12 +33,14 @@ def display_rows(decisions: DataFrame) -> DataFrame:
     return shown.withColumns(formatted).select(*ARRIVAL, *DISPLAY)
 
 
-def newest(rows: DataFrame, size: int = FEED_SIZE) -> DataFrame:
-    """The `size` rows that arrived last, with `feed_rank` 1 for the newest.
+def last_arrivals(rows: DataFrame, size: int) -> DataFrame:
+    """The `size` rows that arrived last. Each task keeps its own, so nothing else is shuffled."""
+    return rows.orderBy(*map(F.desc, ARRIVAL)).limit(size)
 
-    Each task keeps only its own newest rows, so the input is neither sorted nor shuffled.
-    """
-    kept = rows.orderBy(*map(F.desc, ARRIVAL)).limit(size)
+
+def newest(rows: DataFrame, size: int = FEED_SIZE) -> DataFrame:
+    """The `size` rows that arrived last, with `feed_rank` 1 for the newest."""
+    kept = last_arrivals(rows, size)
     others = [name for name in rows.columns if name not in ARRIVAL]
     in_order = F.sort_array(F.collect_list(F.struct(*ARRIVAL, *others)), asc=False)
     ranked = kept.agg(in_order.alias("rows")).select(F.posexplode("rows"))

@@ -24,9 +24,31 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     )
 
 
+def apply_changes(
+    current: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """`latest_by_key` over both tables, where `current` already has one row per key.
+
+    Only the keys that changed are ranked. If Spark finds them few enough to broadcast, `current`
+    is not shuffled at all.
+    """
+    changed = changes.where(~_lacks_key(keys)).select(*keys).distinct()
+    keyed = current.where(~_lacks_key(keys))
+    contested = keyed.join(changed, list(keys), "left_semi").unionByName(changes)
+    return (
+        current.where(_lacks_key(keys))
+        .unionByName(keyed.join(changed, list(keys), "left_anti"))
+        .unionByName(latest_by_key(contested, keys, order_by))
+    )
+
+
 def keyless_identity(keys: Sequence[str], identity: Sequence[str]) -> Column:
     """Grouped by along with the keys, this makes each row with a null key a group of its own."""
-    return F.when(reduce(or_, (F.col(key).isNull() for key in keys)), F.struct(*identity))
+    return F.when(_lacks_key(keys), F.struct(*identity))
+
+
+def _lacks_key(keys: Sequence[str]) -> Column:
+    return reduce(or_, (F.col(key).isNull() for key in keys))
 
 
 def top_per_group(

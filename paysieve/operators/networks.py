@@ -12,7 +12,7 @@ from paysieve.operators.reports import interbank_transfers
 from paysieve.operators.screening import is_rejected
 from paysieve.operators.verdicts import join_by_id
 from paysieve.rules import DEFAULT_RULES, Rules
-from paysieve.sources.scratch import materialize
+from paysieve.sources.scratch import cached, materialize
 
 
 def rings(ledger: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -96,11 +96,14 @@ def spread_risk(
         raise ValueError(f"iterations must be at least 1, not {iterations}")
     frauds = verdicts.where(F.col("fraud") == 1).select("id", "fraud").distinct()
     payments = ledger.select("id", "seq", "customer", F.col("destination_entity").alias("bank"))
-    edges = materialize(
+    stored = materialize(
         join_by_id(payments.dropna(subset=["customer", "bank"]), frauds)
         .groupBy("customer", "bank")
         .agg(F.count("*").alias("weight"), F.coalesce(F.max("fraud"), F.lit(0)).alias("fraud"))
     )
+    # A customer has at most one edge per bank. With those side by side, an iteration shuffles
+    # only the banks' partial sums.
+    edges = stored.repartition("customer").sortWithinPartitions("customer")
 
     # Customers hear only from banks and banks only from customers. By carrying the scores of two
     # successive iterations, one join per iteration is enough to move both kinds of node on.
@@ -120,9 +123,13 @@ def spread_risk(
         .agg(F.max("fraud").alias("known"))
         .withColumns({"now": known * 1.0, "next": known * (1 - damping)})
     )
-    for iteration in range(iterations):
-        before = latest
-        latest = hear("customer", before) if iteration % 2 else materialize(hear("bank", before))
+    with cached(edges):
+        for iteration in range(iterations):
+            before = latest
+            if iteration % 2:
+                latest = hear("customer", before)
+            else:
+                latest = materialize(hear("bank", before))
     return _nodes(latest, "now").unionByName(_nodes(before, "next"))
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 from functools import reduce
@@ -30,7 +31,7 @@ from paysieve.sources.scratch import scratch_folder
 from paysieve.sources.tables import Delivery
 from paysieve.sources.topics import FolderTopic, Topic, open_topic
 from paysieve.streaming.group import QueryGroup, run_once
-from paysieve.streaming.monitor import Monitor
+from paysieve.streaming.monitor import WINDOW_QUERY, Monitor
 from paysieve.streaming.services import AlertService, Bridge, LiveFeed, Publisher
 from paysieve.streaming.system import System
 
@@ -237,13 +238,22 @@ def _monitor(source: Topic, dialect: Dialect, folder: str) -> Monitor:
 
 
 def _crash_after_writing(spark: SparkSession, monitor: Monitor, checkpoint: str) -> None:
-    """Run a monitor whose last sink fails, so that a batch is written but not recorded as done."""
+    """Run a monitor whose last sinks fail, so that a batch is written but not recorded as done."""
+    group = QueryGroup(spark, checkpoint)
 
     def fail(batch: DataFrame, delivery: Delivery) -> None:
         raise RuntimeError(_DRILL_FAILURE)
 
+    def fail_last(batch: DataFrame, delivery: Delivery) -> None:
+        # Stopped between two batches, the window query would hold its closed windows back until
+        # the next message comes, and the drill has none left to send.
+        with suppress(StreamingQueryException):
+            group.queries[WINDOW_QUERY].awaitTermination()
+        fail(batch, delivery)
+
     try:
-        run_once(spark, replace(monitor, on_transactions=[fail], on_windows=[fail]), checkpoint)
+        with group:
+            replace(monitor, on_windows=[fail], on_transactions=[fail_last]).start(group)
     except StreamingQueryException as failure:
         if _DRILL_FAILURE not in str(failure):
             raise

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.operators.latest import latest_by_key
+from paysieve.operators.latest import apply_changes, latest_by_key
 from paysieve.records import Schema, ddl
 from paysieve.sources.files import Folder, Series
 
@@ -197,7 +197,7 @@ class UpsertTable:
         """The current rows of the keys in `wanted`. Only their versions are ranked."""
         snapshot, pending = self._contents(wanted.sparkSession)
         keys = list(self.keys)
-        versions = self._versions(snapshot, pending)
+        versions = snapshot.rows.unionByName(self.log.read(wanted.sparkSession, pending))
         found = versions.join(wanted.select(keys).distinct(), keys, "left_semi")
         return latest_by_key(found, keys, self.order_by)
 
@@ -216,11 +216,9 @@ class UpsertTable:
         snapshot, logged = self.snapshots.current(spark), self.log.deliveries(spark)
         return snapshot, [each for each in logged if not snapshot.reflects(each)]
 
-    def _versions(self, snapshot: Snapshot, pending: list[Delivery]) -> DataFrame:
-        return snapshot.rows.unionByName(self.log.read(snapshot.rows.sparkSession, pending))
-
     def _merge(self, snapshot: Snapshot, pending: list[Delivery]) -> DataFrame:
-        return latest_by_key(self._versions(snapshot, pending), self.keys, self.order_by)
+        changes = self.log.read(snapshot.rows.sparkSession, pending)
+        return apply_changes(snapshot.rows, changes, self.keys, self.order_by)
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:

@@ -17,6 +17,9 @@ from paysieve.sources.tables import Delivery
 from paysieve.sources.topics import StartFrom, Topic
 from paysieve.streaming.group import QueryGroup, Sink
 
+TRANSACTION_QUERY = "monitor/transactions"
+WINDOW_QUERY = "monitor/windows"
+
 
 @dataclass(frozen=True, kw_only=True)
 class Monitor:
@@ -65,10 +68,10 @@ class Monitor:
         record = self.dialect.transaction
         if window_sinks:
             timed = screen(decode(messages, record.only("ts_text", "amount")), self.rules)
-            group.start("monitor/windows", window_statistics(timed, self.rules), *window_sinks)
+            group.start(WINDOW_QUERY, window_statistics(timed, self.rules), *window_sinks)
         if row_sinks:
             screened = classify(decode(messages, record), self.rules).select(*ARRIVAL, *LEDGER_ROW)
-            group.start("monitor/transactions", screened, *row_sinks)
+            group.start(TRANSACTION_QUERY, screened, *row_sinks)
 
     def _row_sinks(self) -> list[Sink]:
         sinks = []

@@ -22,12 +22,12 @@ class _ProgressLog(StreamingQueryListener):
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         batch = event.progress
         _log.info(
-            "%s: batch %d took %d rows in %d ms; %d entries of state, %d updates dropped as late",
+            "%s: batch %d took %d rows in %d ms; %d updates of state, %d dropped as late",
             batch.name,
             batch.batchId,
             batch.numInputRows,
             batch.batchDuration,
-            sum(state.numRowsTotal for state in batch.stateOperators),
+            sum(state.numRowsUpdated for state in batch.stateOperators),
             sum(state.numRowsDroppedByWatermark for state in batch.stateOperators),
         )
 

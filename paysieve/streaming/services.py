@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.times import parse_instant, utc_text
 from paysieve.operators.alerts import raise_alerts
-from paysieve.operators.feed import DISPLAY, FEED_SIZE, display_rows, newest
+from paysieve.operators.feed import DISPLAY, FEED_SIZE, display_rows, last_arrivals, newest
 from paysieve.operators.messages import arriving_now, decode, encode
 from paysieve.records import ARRIVAL, ENGLISH, MESSAGE, SPANISH, TRANSACTION, WINDOW, Dialect
 from paysieve.rules import DEFAULT_RULES, Rules
 from paysieve.sources.outputs import RecordTable, message_alert_table
+from paysieve.sources.scratch import cached
 from paysieve.sources.tables import AppendTable, Delivery, SnapshotTable
 from paysieve.sources.topics import StartFrom, Topic
 from paysieve.streaming.group import QueryGroup
@@ -78,14 +79,20 @@ class LiveFeed:
     def start(self, group: QueryGroup) -> None:
         progress = group.progress_folder("live-feed")
         messages = self.source.subscribe(group.spark, self.start_from, progress)
-        shown = display_rows(decode(messages, self.dialect.decision))
-        group.start("live-feed/rows", shown, self._refresh)
+        group.start("live-feed/rows", messages.drop("key"), self._refresh)
 
-    def _refresh(self, arrivals: DataFrame, delivery: Delivery) -> None:
-        def with_arrivals(feed: DataFrame) -> DataFrame:
-            return newest(feed.drop("feed_rank").unionByName(arrivals), self.size)
+    def _refresh(self, messages: DataFrame, delivery: Delivery) -> None:
+        # The newest messages nearly always fill the feed. Only if they do not are all parsed.
+        with cached(self._shown(last_arrivals(messages, 2 * self.size))) as latest:
+            arrivals = latest if latest.count() >= self.size else self._shown(messages)
 
-        self.table.update(arrivals.sparkSession, delivery, with_arrivals)
+            def with_arrivals(feed: DataFrame) -> DataFrame:
+                return newest(feed.drop("feed_rank").unionByName(arrivals), self.size)
+
+            self.table.update(messages.sparkSession, delivery, with_arrivals)
+
+    def _shown(self, messages: DataFrame) -> DataFrame:
+        return display_rows(decode(messages, self.dialect.decision))
 
 
 @dataclass(frozen=True, kw_only=True)

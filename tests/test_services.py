@@ -39,6 +39,15 @@ def test_the_feed_is_kept_across_restarts_however_messages_are_cut(
     assert shown == [(1, "4.00"), (2, "3.00"), (3, "2.00")]
 
 
+def test_the_feed_reaches_back_past_any_number_of_unusable_messages(
+    spark, sender, checkpoint, tmp_path
+):
+    feed = LiveFeed(source=sender.topic, feed=f"{tmp_path}/feed", size=2, start_from="earliest")
+    sender.send({"monto": 1}, {"monto": 2}, *[{"monto": math.nan}, b"{"] * 20, {"monto": 3})
+    run_once(spark, feed, checkpoint)
+    assert tuples(feed.table.read(spark), "feed_rank", "amount_text") == [(1, "3.00"), (2, "2.00")]
+
+
 def test_the_publisher_sends_each_row_once_and_in_order(spark, checkpoint, tmp_path):
     table = AppendTable(f"{tmp_path}/table", ARCHIVE)
     publisher = Publisher(source=table, topic=FolderTopic(f"{tmp_path}/topic"))

@@ -11,6 +11,7 @@ from paysieve.operators.messages import decode
 from paysieve.operators.screening import screen
 from paysieve.records import ENGLISH
 from paysieve.rules import ACCEPTED, REJECTED
+from paysieve.session import session_settings
 from paysieve.sources.tables import Delivery
 from paysieve.streaming.duplicates import CrossTopicMatcher, ResendFilter
 from paysieve.streaming.group import QueryGroup
@@ -18,6 +19,8 @@ from paysieve.streaming.running import AlertCooldown, DailyLimit, HeavyCustomers
 from paysieve.streaming.windowed import CustomerSessions, LiveWindows
 from tests.support import Sender, archive, at, frame, payment, tuples, values
 
+COUNTING_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+
 
 @pytest.fixture
 def run(spark, sender, checkpoint):
@@ -83,7 +86,7 @@ def test_matches_span_restarts_and_old_messages_are_forgotten(spark, checkpoint,
     for arrivals in runs:
         for sender, (transaction, clock) in zip(senders, arrivals):
             sender.send({"id": transaction}, arrived_at=at(clock))
-        with QueryGroup(spark, checkpoint) as group:
+        with session_settings(spark, COUNTING_STATE), QueryGroup(spark, checkpoint) as group:
             job.start(group, *(sender.topic.table.stream(spark) for sender in senders))
 
     assert tuples(job.table.read(spark), "id", "en_offset", "es_offset") == [("a", 0, 1)]

@@ -1,5 +1,7 @@
 """Stored tables under repeated, failed and competing writes, and the use of scratch space."""
 
+import re
+
 import pytest
 
 from paysieve.session import session_settings
@@ -105,6 +107,15 @@ def test_compaction_changes_nothing_that_readers_see(spark, upserts):
     assert tuples(upserts.look_up(rows(spark, ("b", 0), ("c", 0), (None, 0)))) == [("b", 5)]
 
 
+def test_a_few_changes_do_not_make_readers_shuffle_the_snapshot(spark, upserts, capsys):
+    upserts.upsert(rows(spark, ("a", 2), ("b", 3)), Delivery("job", 0))
+    upserts.compact(spark)
+    upserts.upsert(rows(spark, ("a", 1), (None, 4)), Delivery("job", 1))
+    upserts.read(spark).explain()
+    assert re.search("BroadcastHashJoin .* LeftAnti", capsys.readouterr().out)
+    assert tuples(upserts.read(spark)) == [(None, 4), ("a", 2), ("b", 3)]
+
+
 def test_a_compaction_that_stops_midway_leaves_the_table_readable(spark, upserts):
     upserts.upsert(rows(spark, ("a", 1), ("a", 2)), Delivery("job"))
     snapshots = upserts.snapshots
