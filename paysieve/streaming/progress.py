@@ -3,6 +3,8 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Event
+from uuid import UUID
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming.listener import (
@@ -14,9 +16,15 @@ from pyspark.sql.streaming.listener import (
 
 _log = logging.getLogger(__name__)
 
+_LAST_REPORT_SECONDS = 10
+
 
 class _ProgressLog(StreamingQueryListener):
+    def __init__(self) -> None:
+        self.ended: dict[UUID, Event] = {}
+
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        self.ended[event.runId] = Event()
         _log.info("%s: started", event.name)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
@@ -32,15 +40,19 @@ class _ProgressLog(StreamingQueryListener):
         )
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        """A failure is raised by the query's group, so there is nothing to add."""
+        if event.runId in self.ended:
+            self.ended[event.runId].set()
 
 
 @contextmanager
 def logging_progress(spark: SparkSession) -> Iterator[None]:
-    """Log the progress of the session's streaming queries for the length of a block."""
+    """Log the progress of the streaming queries that start and end within a block."""
     listener = _ProgressLog()
     spark.streams.addListener(listener)
     try:
         yield
     finally:
+        # Reports come on another thread, and would be lost if the process ended before them.
+        for ended in list(listener.ended.values()):
+            ended.wait(_LAST_REPORT_SECONDS)
         spark.streams.removeListener(listener)

@@ -84,6 +84,8 @@ def test_the_system_runs_as_one_job(run, written, table, caplog):
     assert values(written("out/alerts"), "rejected_count") == [2]
     assert written("out/feed").count() == 1
     assert "publisher: batch 0 took 4 rows" in caplog.text
+    assert "live-feed/rows: batch 0 took" in caplog.text
+    assert "alert-service/alerts: batch 0 took" in caplog.text
 
 
 @pytest.mark.parametrize(
