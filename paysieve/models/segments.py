@@ -1,8 +1,7 @@
 """Peer groups of customers."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.money import is_payment
 from paysieve.operators.screening import is_rejected
+from paysieve.session import side_by_side
 from paysieve.sources.scratch import cached, materialize
 
 _TRAITS = ("log_count", "log_amount", "rejection_rate")
@@ -63,10 +63,9 @@ def _tightest_clustering(points: DataFrame, count: int, size: int, restarts: int
     features = points.repartition(tasks, "customer").sortWithinPartitions("customer")
     features = features.select("features")
 
-    @inheritable_thread_target(points.sparkSession)
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=size, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS).fit(features)
 
-    with cached(features), ThreadPoolExecutor(restarts) as side_by_side:
-        fits = list(side_by_side.map(fit, range(restarts)))
+    with cached(features):
+        fits = side_by_side(points.sparkSession, [partial(fit, seed) for seed in range(restarts)])
     return min(fits, key=lambda model: round(model.summary.trainingCost / count, _DIGITS))

@@ -14,11 +14,15 @@ from paysieve.operators.ordered import (
     is_sliced,
     join_slices,
     slice_large_groups,
+    wanted_cuts,
     without_slices,
 )
 
 State = tuple[int | None, ...]
 
+# How many stretches of a group are put together and sieved again in each pass.
+_FAN_IN = 32
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -29,38 +33,35 @@ class Fold:
         state: Names of the state's parts. All are None before a group's first row.
         step: Returns the state after a row. It runs in Python workers, so it should be a closure
             that uses nothing from its module.
-        decisive: Given whole groups, returns a bounded number of rows per group that includes
-            every row that changes the outcome of later ones.
     """
 
     inputs: Sequence[str]
     state: Sequence[str]
     step: Callable[..., State]
-    decisive: Callable[[DataFrame], DataFrame]
 
 
 def fold_groups(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], fold: Fold
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], fold: Fold, sieve: Fold
 ) -> DataFrame:
     """Add the state after each row, taking each group's rows in an order that has no ties.
 
     Large groups are cut into slices that are folded side by side. The state in which each slice
-    begins is found beforehand by folding the decisive rows alone. The rows are read several times.
+    begins is found beforehand, from the few rows that `sieve` lets through. That is a second fold,
+    which may start anywhere in a group. The last part of its state is 0 for a row that cannot
+    affect later rows, whatever came before, and 1 otherwise. The rows are read several times.
     """
     groups = Ordering(keys, order_by)
-    blank = {name: F.lit(None).cast("bigint") for name in fold.state}
     sliced = slice_large_groups(rows, groups)
     if not is_sliced(sliced):
-        return _run(rows.withColumns(blank), groups, fold)
+        return _from_the_start(rows, groups, fold)
 
-    large = sliced.where(F.col(SLICE).isNotNull())
-    decisive = fold.decisive(without_slices(large.withColumn("_home", F.col(SLICE))))
-    changes = _run(decisive.withColumns(blank), groups, fold).select(
-        *keys, *order_by, F.col("_home").alias(SLICE), F.struct(*fold.state).alias("_state")
-    )
+    needed = dict.fromkeys((*keys, SLICE, *order_by, *fold.inputs, *sieve.inputs))
+    large = sliced.where(F.col(SLICE).isNotNull()).select(*needed)
+    changes = _from_the_start(_sieved(large, groups, sieve), groups, fold)
     last_state = Previous(F.col("_state"))
     openings = (
-        changes.unionByName(large.select(*keys, SLICE).distinct(), allowMissingColumns=True)
+        changes.select(*keys, SLICE, *order_by, F.struct(*fold.state).alias("_state"))
+        .unionByName(large.select(*keys, SLICE).distinct(), allowMissingColumns=True)
         .groupBy(*keys, SLICE)
         .agg(last_state.summary(groups).alias("_state"))
         .withColumn("_state", last_state.over(Ordering(keys, [SLICE])))
@@ -70,6 +71,23 @@ def fold_groups(
     return without_slices(_run(join_slices(sliced, openings, keys), slices, fold))
 
 
+def _sieved(rows: DataFrame, groups: Ordering, sieve: Fold) -> DataFrame:
+    """Sieve each slice, then what is left of every `_FAN_IN` slices, and so on."""
+    cuts_spanned = 1
+    while cuts_spanned < wanted_cuts(rows.sparkSession):
+        stretches = rows.withColumn("_stretch", F.floor(F.col(SLICE) / (2 * cuts_spanned)))
+        in_stretch = Ordering([*groups.keys, "_stretch"], groups.order_by)
+        judged = _from_the_start(stretches, in_stretch, sieve)
+        rows = judged.where(F.col(sieve.state[-1]) == 1).select(rows.columns)
+        cuts_spanned *= _FAN_IN
+    return rows
+
+
+def _from_the_start(rows: DataFrame, groups: Ordering, fold: Fold) -> DataFrame:
+    blank = {name: F.lit(None).cast("bigint") for name in fold.state}
+    return _run(rows.withColumns(blank), groups, fold)
+
+
 def _run(rows: DataFrame, groups: Ordering, fold: Fold) -> DataFrame:
     """Replace the state columns, which hold each group's opening state, by the state after the row.
 

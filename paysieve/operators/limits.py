@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from paysieve.functions.money import cents, is_payment, limit_in_cents
 from paysieve.functions.times import MINUTE, micros, utc_date
 from paysieve.operators.folds import Fold, State, fold_groups
-from paysieve.operators.ordered import EarlierMax, RunningSum, over_groups
 from paysieve.operators.screening import is_rejected
 from paysieve.rules import ACCEPTED, DEFAULT_RULES, REJECTED, Rules
 
@@ -41,18 +40,24 @@ def apply_daily_limit(
         total = state[0] or 0
         return (total + amount, 1) if total + amount <= limit else (total, 0)
 
-    def may_fit(rows: DataFrame) -> DataFrame:
-        """An amount that fails once always does, so only its first `limit / amount` uses count."""
-        costly = rows.where(F.col("cents") > 0)
-        same_amount = RunningSum(F.col("cents"))
-        summed = over_groups(costly, [*CUSTOMER_DAY, "cents"], order, _needed=same_amount)
-        return summed.where(F.col("_needed") <= limit).drop("_needed")
-
-    # What was spent before enters as one payment that precedes all others.
-    order = ["_is_new", "seq"]
-    carried = spent.withColumnRenamed("spent_cents", "cents").withColumn("seq", F.lit(0))
-    fold = Fold(["cents"], ["spent_cents", "_accepted"], step, may_fit)
-    decided = fold_groups(_after(carried, payments), CUSTOMER_DAY, order, fold).where("_is_new")
+    def may_fit(state: State, amount: int) -> State:
+        """Follow the most that can be left of the limit, which falls with each amount within it.
+
+        Either that amount was accepted and took its part, or less than the amount was left.
+        """
+        room = limit if state[0] is None else state[0]
+        return (max(room - amount, amount - 1), 1) if 0 < amount <= room else (room, 0)
+
+    # What was spent before enters as a first payment, which must fit even if the limit was lowered.
+    used_up = F.least("spent_cents", F.lit(limit)).alias("cents")
+    carried = spent.select(*CUSTOMER_DAY, F.lit(0).alias("seq"), used_up)
+    decided = fold_groups(
+        _after(carried, payments),
+        CUSTOMER_DAY,
+        order_by=["_is_new", "seq"],
+        fold=Fold(["cents"], ["spent_cents", "_accepted"], step),
+        sieve=Fold(["cents"], ["_room", "_may_fit"], may_fit),
+    ).where("_is_new")
     status = F.when(F.col("_accepted") == 1, ACCEPTED).otherwise(REJECTED).alias("status")
     return decided.select(*payments.columns, status, "spent_cents")
 
@@ -66,21 +71,24 @@ def apply_cooldown(
     `last_notified` holds each monitor's last notified alert before these.
     """
     length = micros(pause)
+    if length <= 0:
+        raise ValueError(f"pause must be positive, not {pause}")
 
     def step(state: State, start: int, offset: int) -> State:
         return (start, offset) if state[0] is None or start >= state[0] + length else state
 
-    def may_notify(rows: DataFrame) -> DataFrame:
+    def may_notify(state: State, start: int) -> State:
         """An alert is muted for certain unless its window is later than all before it."""
-        seen = over_groups(rows, ["msg_partition"], order, _seen=EarlierMax(F.col("_start")))
-        is_latest = F.col("_seen").isNull() | (F.col("_start") > F.col("_seen"))
-        return seen.where(is_latest).drop("_seen")
+        return (start, 1) if state[0] is None or start > state[0] else (state[0], 0)
 
-    order = ["_is_new", "msg_offset"]
     rows = _after(last_notified.select(alerts.columns), alerts)
-    fold = Fold(["_start", "msg_offset"], ["_notified_start", "notified_offset"], step, may_notify)
-    timed = rows.withColumn("_start", F.unix_micros("window_start"))
-    decided = fold_groups(timed, ["msg_partition"], order, fold).where("_is_new")
+    decided = fold_groups(
+        rows.withColumn("_start", F.unix_micros("window_start")),
+        ["msg_partition"],
+        order_by=["_is_new", "msg_offset"],
+        fold=Fold(["_start", "msg_offset"], ["_notified_start", "notified_offset"], step),
+        sieve=Fold(["_start"], ["_latest", "_may_notify"], may_notify),
+    ).where("_is_new")
     notified = (F.col("notified_offset") == F.col("msg_offset")).alias("notified")
     return decided.select(*alerts.columns, notified, "notified_offset")
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import with_column_once
@@ -254,6 +254,11 @@ def slice_large_groups(rows: DataFrame, groups: Ordering) -> DataFrame:
     return with_column_once(placed, SLICE, number).select(*rows.columns, SLICE, salt.alias(_SALT))
 
 
+def wanted_cuts(spark: SparkSession) -> int:
+    """About how many cuts a large table gets: a few per task, and never more than a fixed bound."""
+    return min(_MAX_CUTS, _SLICES_PER_TASK * shuffle_partitions(spark))
+
+
 def is_sliced(rows: DataFrame) -> bool:
     return SLICE in rows.columns
 
@@ -277,9 +282,8 @@ def _find_cuts(positions: DataFrame) -> tuple[Column, int] | None:
     """The sorted positions at which to cut, as an array column, and their number."""
     spark = positions.sparkSession
     row_count = positions.count()
-    wanted = min(_MAX_CUTS, _SLICES_PER_TASK * shuffle_partitions(spark))
     least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(least, row_count // wanted)
+    slice_rows = max(least, row_count // wanted_cuts(spark))
     if row_count <= slice_rows:
         return None
 

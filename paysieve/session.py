@@ -1,8 +1,10 @@
 """Spark session set-up. The library works in any session; these are only good defaults."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -36,6 +38,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def side_by_side[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+    """Run Spark actions at the same time, and return or raise only once all have ended.
+
+    Their jobs belong to the caller's job group, so cancelling that cancels them.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [outcome.result() for outcome in outcomes]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, then put back what was there."""

@@ -4,7 +4,7 @@ import json
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import timedelta
-from functools import cache
+from functools import cache, partial
 from typing import Protocol
 
 from pyspark.errors import StreamingQueryException
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.functions.times import interval_text
-from paysieve.session import session_settings
+from paysieve.session import session_settings, side_by_side
 from paysieve.sources.files import Folder
 from paysieve.sources.scratch import cached
 from paysieve.sources.tables import Delivery
@@ -87,7 +87,7 @@ class QueryGroup:
         output_mode: str = "append",
         large_state: bool = False,
     ) -> StreamingQuery:
-        """Start a query that hands each micro-batch to all sinks, computing it only once.
+        """Start a query that computes each micro-batch once and hands it to all sinks at a time.
 
         `name` must stay the same across restarts. `large_state` keeps state on disk instead of on
         the heap, and is meant for state that grows with the traffic.
@@ -180,5 +180,4 @@ def _fan_out(batch: DataFrame, delivery: Delivery, sinks: Sequence[Sink]) -> Non
         return
     with cached(batch):
         if batch.count():
-            for sink in sinks:
-                sink(batch, delivery)
+            side_by_side(batch.sparkSession, [partial(sink, batch, delivery) for sink in sinks])

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import timedelta
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tests.support import at, frame, tuples, values
 
 KEYS = ["hot"] * 8 + [None] * 4 + ["", "a", "b"]
 DAY = at("00:00").date()
+CUSTOMER_DAY = {"customer": "string", "event_date": "date"}
 
 
 @pytest.fixture(params=[3, 10_000], ids=["sliced", "whole"])
@@ -96,16 +98,30 @@ def test_the_daily_limit_matches_a_loop(spark, slicing):
         spent[row["customer"]] += row["cents"] * fits
         expected.append((row["seq"], ACCEPTED if fits else REJECTED, spent[row["customer"]]))
 
-    keys = {"customer": "string", "event_date": "date"}
     before = [{"customer": "hot", "event_date": DAY, "spent_cents": 150}]
     decided = apply_daily_limit(
-        frame(spark, rows, {"seq": "bigint", **keys, "cents": "bigint"}),
-        frame(spark, before, {**keys, "spent_cents": "bigint"}),
+        frame(spark, rows, {"seq": "bigint", **CUSTOMER_DAY, "cents": "bigint"}),
+        frame(spark, before, {**CUSTOMER_DAY, "spent_cents": "bigint"}),
         Rules(amount_limit=10.0),
     )
     assert tuples(decided, "seq", "status", "spent_cents") == expected
 
 
+def test_one_customers_long_day_is_decided_as_by_a_loop_when_sieved_repeatedly(spark, small_slices):
+    source = random.Random(9)
+    amounts = [int(source.lognormvariate(5, 2)) for _ in range(20_000)]
+    totals = accumulate(amounts, lambda spent, more: spent + more * (spent + more <= 1_000_000))
+    rows = [
+        {"seq": seq, "customer": "c", "event_date": DAY, "cents": cents}
+        for seq, cents in enumerate(amounts)
+    ]
+    payments = frame(spark, rows, {"seq": "bigint", **CUSTOMER_DAY, "cents": "bigint"})
+    nothing = frame(spark, [], {**CUSTOMER_DAY, "spent_cents": "bigint"})
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        decided = apply_daily_limit(payments, nothing)
+        assert tuples(decided, "seq", "spent_cents") == list(enumerate(totals))
+
+
 def test_the_cooldown_matches_a_loop(spark, slicing):
     pick = random.Random(4).choice
     rows = [
