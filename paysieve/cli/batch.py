@@ -21,9 +21,10 @@ from paysieve.jobs import ledger_upkeep
 from paysieve.jobs.backfill import History
 from paysieve.jobs.fraud_training import labelled_ledger, train_and_evaluate
 from paysieve.jobs.quarantine import Quarantine
+from paysieve.operators.feed import DISPLAY, FEED_SIZE
 from paysieve.plans.catalog import QUERIES
 from paysieve.sources.dataset import ARCHIVE, OPENING_LEDGER, VERDICT
-from paysieve.sources.outputs import Ledger
+from paysieve.sources.outputs import Ledger, feed_table
 from paysieve.sources.scratch import materialize
 from paysieve.sources.tables import AppendTable, Delivery
 from paysieve.sources.topics import Topic, open_topic
@@ -153,6 +154,16 @@ def train_fraud_model(spark: SparkSession, settings: Namespace) -> None:
     train_and_evaluate(materialize(labelled.dropna(subset=["label"])), settings.output)
 
 
+@command(
+    required("--feed", "FOLDER", "the feed, as live-feed keeps it"),
+    option("--rows", "N", "how many decisions to show", type=int, default=FEED_SIZE),
+)
+def show_feed(spark: SparkSession, settings: Namespace) -> None:
+    """Print the live feed as it stands, newest decision first."""
+    feed = feed_table(settings.feed).read(spark)
+    feed.orderBy("feed_rank").select(*DISPLAY).show(settings.rows, truncate=False)
+
+
 @command(
     option("name", "NAME", f"one of {', '.join(sorted(QUERIES))}", choices=sorted(QUERIES)),
     required("--data", "FOLDER", "the folder of stored tables"),
@@ -187,5 +198,6 @@ COMMANDS = (
     export_ledger,
     rescreen,
     train_fraud_model,
+    show_feed,
     query,
 )

@@ -86,6 +86,12 @@ _TABLE_WATCHERS = {
     option("--statistics-topic", "TOPIC", "publish closed windows here"),
     dialect_option("--statistics-dialect", "the statistics topic, if it differs"),
     option("--alerts", "FOLDER", "append alerts here"),
+    option(
+        "--max-lead",
+        "SECONDS",
+        "keep event times that are further ahead of their arrival out of the windows",
+        type=seconds,
+    ),
     *RULES,
     *_SUBSCRIBING,
 )
@@ -99,6 +105,7 @@ def monitor(spark: SparkSession, settings: Namespace) -> None:
         dialect=settings.dialect,
         rules=rules_of(settings),
         start_from=settings.start_from,
+        max_lead=settings.max_lead,
         ledger=settings.ledger,
         decisions=settings.decisions and open_topic(settings.decisions),
         statistics=settings.statistics,

@@ -63,7 +63,7 @@ class History:
             _write(screened, run, "transactions")
             stored = _read(spark, run, "transactions", _days_in(run, "transactions"))
             statistics = _dated(window_statistics(stored, rules), "window_start")
-            _write(statistics.hint("rebalance", "event_date"), run, "statistics")
+            _write(statistics, run, "statistics")
             stored = _read(spark, run, "statistics", _days_in(run, "statistics"))
             _write(raise_alerts(stored, rules), run, "alerts")
 
@@ -102,8 +102,10 @@ def _days_in(run: Folder, table: str) -> dict[str, str]:
 
 
 def _write(rows: DataFrame, run: Folder, table: str) -> None:
-    writer = rows.select(*_TABLES[table]).write.partitionBy("event_date")
-    writer.parquet(f"{run.path}/table={table}")
+    # Late rows would make every task write a small file to many days. Rebalancing gathers each
+    # day into files of a good size, and splits a busy day over as many tasks as it needs.
+    by_day = rows.select(*_TABLES[table]).hint("rebalance", "event_date")
+    by_day.write.partitionBy("event_date").parquet(f"{run.path}/table={table}")
 
 
 def _read(spark: SparkSession, base: Folder, table: str, days: Mapping[str, str]) -> DataFrame:

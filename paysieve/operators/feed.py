@@ -7,6 +7,7 @@ from paysieve.functions.money import amount_text, is_finite
 from paysieve.functions.times import parse_instant, utc_text
 from paysieve.records import ARRIVAL, Schema
 from paysieve.rules import ACCEPTED
+from paysieve.session import in_few_tasks
 
 FEED_SIZE = 100
 
@@ -35,7 +36,7 @@ def display_rows(decisions: DataFrame) -> DataFrame:
 
 def last_arrivals(rows: DataFrame, size: int) -> DataFrame:
     """The `size` rows that arrived last. Each task keeps its own, so nothing else is shuffled."""
-    return rows.orderBy(*map(F.desc, ARRIVAL)).limit(size)
+    return in_few_tasks(rows).orderBy(*map(F.desc, ARRIVAL)).limit(size)
 
 
 def newest(rows: DataFrame, size: int = FEED_SIZE) -> DataFrame:

@@ -1,43 +1,40 @@
-"""A mergeable Misra-Gries summary of customers (Agarwal et al., "Mergeable summaries", 2012).
+"""The most frequent customers, from a summary of fixed size that can be carried and merged.
 
-With k counters over N rows, a count is never too high and at most N / (k + 1) too low, in whatever
-order and batches the rows came. One more row, without a customer, counts N itself.
+The summary is one row: Spark's frequent-items sketch, and the exact number N of transactions. With
+k counters a count is never too low and at most 2.7 N / k too high, however the rows were ordered
+or divided.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.records import Schema
+from paysieve.session import in_few_tasks
 
-SUMMARY: Schema = {"customer": "string", "estimated_count": "bigint"}
-COUNTERS = 2_000
+SUMMARY: Schema = {
+    "customers": (
+        "struct<sketch:binary,maxItemsTracked:int,itemDataType:string,itemDataTypeDDL:string>"
+    ),
+    "total_transactions": "bigint",
+}
+COUNTERS = 6_000
 
 
 def absorb(summary: DataFrame, transactions: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """The summary after more transactions. Those without a customer are left out."""
-    own_and_total = F.explode(F.array("customer", F.lit(None))).alias("customer")
-    arrivals = transactions.dropna(subset=["customer"]).select(own_and_total, F.lit(1))
-    leaders = (
-        summary.union(arrivals)
-        .groupBy("customer")
-        .agg(F.sum("estimated_count").alias("count"))
-        .orderBy(F.desc("count"), F.asc_nulls_first("customer"))
-        .limit(counters + 2)
-    )
-    # The count of the first customer that does not fit is taken off every customer.
-    overflow = F.when(F.count("*") == counters + 2, F.min("count")).otherwise(0)
-    together = leaders.agg(F.collect_list(F.struct("*")).alias("rows"), overflow.alias("overflow"))
-    reduction = F.when(F.col("customer").isNull(), 0).otherwise(F.col("overflow"))
-    return (
-        together.select(F.inline("rows"), "overflow")
-        .select("customer", (F.col("count") - reduction).alias("estimated_count"))
-        .where(F.col("estimated_count") > 0)
+    """The summary, which may have no row yet, after more transactions that name a customer."""
+    named = in_few_tasks(transactions.where(F.col("customer").isNotNull()))
+    arrivals = named.agg(F.expr(f"approx_top_k_accumulate(customer, {counters})"), F.count("*"))
+    return summary.union(arrivals).agg(
+        F.expr(f"approx_top_k_combine(customers, {counters})").alias("customers"),
+        F.sum("total_transactions").alias("total_transactions"),
     )
 
 
 def heavy_customers(summary: DataFrame, share: float, counters: int = COUNTERS) -> DataFrame:
-    """Every customer with at least `share` of all rows, and maybe some just short of it."""
-    total = summary.agg(F.max("estimated_count")).scalar()
-    threshold = F.col("total_transactions") * (share - 1 / (counters + 1))
-    customers = summary.dropna(subset=["customer"]).withColumn("total_transactions", total)
-    return customers.where(F.col("estimated_count") >= threshold)
+    """Every customer with at least `share` of all rows, and maybe some just short of it.
+
+    `share` should be more than twice the summary's error.
+    """
+    counted = F.inline(F.expr(f"approx_top_k_estimate(customers, {counters})"))
+    customers = summary.select(counted.alias("customer", "estimated_count"), "total_transactions")
+    return customers.where(F.col("estimated_count") / F.col("total_transactions") >= share)

@@ -7,6 +7,7 @@ from paysieve.functions.money import is_finite
 from paysieve.functions.times import SECOND, micros, micros_between, utc_date
 from paysieve.records import Schema
 from paysieve.rules import DEFAULT_RULES, Rules
+from paysieve.session import in_few_tasks
 
 CUSTOMER_SKETCH: Schema = {
     "source_entity": "string",
@@ -18,7 +19,8 @@ CUSTOMER_SKETCH: Schema = {
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 _LOG_REGISTERS = 14
 # A quantile's rank is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 10_000
+_AMOUNT_ACCURACY = 10_000
+_DELAY_ACCURACY = 2_000
 
 
 def daily_customer_sketches(screened: DataFrame) -> DataFrame:
@@ -51,12 +53,12 @@ def amount_quantiles(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     """Median and upper quantiles of the finite amounts per type, and how many pass the limit."""
     amount = F.col("amount")
     return (
-        transactions.where(is_finite(amount))
+        in_few_tasks(transactions.where(is_finite(amount)))
         .groupBy("transaction_type")
         .agg(
             F.count("*").alias("amounts"),
             F.count_if(amount > rules.amount_limit).alias("over_limit"),
-            *_quantiles(amount, p50=0.5, p90=0.9, p99=0.99, p999=0.999),
+            *_quantiles(amount, _AMOUNT_ACCURACY, p50=0.5, p90=0.9, p99=0.99, p999=0.999),
         )
     )
 
@@ -74,12 +76,12 @@ def arrival_delays(screened: DataFrame) -> DataFrame:
             F.count("*").alias("total_transactions"),
             F.count_if(delay > 10).alias("over_10_seconds"),
             F.count_if(delay < 0).alias("ahead"),
-            *_quantiles(delay, p50_seconds=0.5, p99_seconds=0.99),
+            *_quantiles(delay, _DELAY_ACCURACY, p50_seconds=0.5, p99_seconds=0.99),
         )
     )
 
 
-def _quantiles(value: Column, **shares: float) -> list[Column]:
+def _quantiles(value: Column, accuracy: int, **shares: float) -> list[Column]:
     """Named quantiles that all come from one summary, so they never contradict each other."""
-    together = F.percentile_approx(value, list(shares.values()), _QUANTILE_ACCURACY)
+    together = F.percentile_approx(value, list(shares.values()), accuracy)
     return [together[index].alias(name) for index, name in enumerate(shares)]

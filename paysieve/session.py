@@ -1,11 +1,11 @@
-"""Spark session set-up. The library works in any session; these are only good defaults."""
+"""Spark sessions and their parallelism. Any session will do; these defaults are just good ones."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _DEFAULTS = {
@@ -38,6 +38,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Read rows in as many tasks as a shuffle or the cluster has, however many files they fill.
+
+    Use this before an aggregate in which a single task merges a large summary from each of them.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def side_by_side[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run Spark actions at the same time, and return or raise only once all have ended.
 

@@ -6,8 +6,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.operators.feed import DISPLAY
 from paysieve.records import ARRIVAL, ENGLISH, LEDGER_ROW, MESSAGE_KEY, Dialect, Record
-from paysieve.sources.tables import AppendTable, Delivery, UpsertTable
+from paysieve.sources.tables import AppendTable, Delivery, SnapshotTable, UpsertTable
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,11 @@ def statistics_csv(path: str, dialect: Dialect = ENGLISH) -> RecordTable:
     return RecordTable(path, dialect.statistics, "csv")
 
 
+def feed_table(path: str) -> SnapshotTable:
+    """The newest decisions as a dashboard shows them, with `feed_rank` 1 for the newest."""
+    return SnapshotTable(path, {"feed_rank": "int", **ARRIVAL, **DISPLAY})
+
+
 def alert_table(path: str, dialect: Dialect = ENGLISH) -> RecordTable:
     return RecordTable(path, dialect.alert)
 

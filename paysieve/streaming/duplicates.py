@@ -10,6 +10,7 @@ from paysieve.functions.times import MINUTE, interval_text, period_number, shift
 from paysieve.operators.latest import keyless_identity
 from paysieve.operators.messages import decode
 from paysieve.operators.screening import classify
+from paysieve.operators.windows import CLOCK_LEAD
 from paysieve.records import ENGLISH, LEDGER_ROW, MESSAGE_KEY, SPANISH, TRANSACTION, Dialect
 from paysieve.rules import DEFAULT_RULES, Rules
 from paysieve.sources.tables import AppendTable
@@ -102,6 +103,7 @@ class CrossTopicMatcher:
         prefixed = (F.col(old).alias(f"{dialect.name}_{new}") for old, new in names.items())
         return (
             screened.where(F.col("id") != "")
+            .withColumn("arrived_at", shifted("arrived_at", CLOCK_LEAD))
             .select("id", *prefixed)
             .withWatermark(f"{dialect.name}_at", interval_text(self.disorder))
         )

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.functions.times import shifted
 from paysieve.operators.alerts import raise_alerts
 from paysieve.operators.messages import arriving_now, decode, encode
 from paysieve.operators.screening import classify, screen
@@ -33,6 +35,8 @@ class Monitor:
         source: The topic of transactions.
         dialect: Spelling of the source and of all outputs.
         start_from: Whether the first start skips what the source already holds.
+        max_lead: If set, an event time that lies further than this ahead of its arrival enters no
+            window. Otherwise one fast clock closes every sender's windows early.
         ledger: Folder of the ledger.
         decisions: Topic that gets one decision per message.
         statistics: Folder that gets closed windows as CSV.
@@ -47,6 +51,7 @@ class Monitor:
     dialect: Dialect = ENGLISH
     rules: Rules = DEFAULT_RULES
     start_from: StartFrom = "latest"
+    max_lead: timedelta | None = None
     ledger: str | None = None
     decisions: Topic | None = None
     statistics: str | None = None
@@ -68,6 +73,8 @@ class Monitor:
         record = self.dialect.transaction
         if window_sinks:
             timed = screen(decode(messages, record.only("ts_text", "amount")), self.rules)
+            if self.max_lead is not None:
+                timed = timed.where(F.col("event_time") <= shifted("arrived_at", self.max_lead))
             group.start(WINDOW_QUERY, window_statistics(timed, self.rules), *window_sinks)
         if row_sinks:
             screened = classify(decode(messages, record), self.rules).select(*ARRIVAL, *LEDGER_ROW)

@@ -179,7 +179,7 @@ def _booked(entries: DataFrame, sign: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class HeavyCustomers:
-    """Tracks the customers that dominate a stream, in a summary of at most `counters` of them."""
+    """Tracks the customers that dominate a stream, in a summary whose size `counters` fixes."""
 
     path: str
     counters: int = frequent.COUNTERS

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.times import parse_instant, utc_text
 from paysieve.operators.alerts import raise_alerts
-from paysieve.operators.feed import DISPLAY, FEED_SIZE, display_rows, last_arrivals, newest
+from paysieve.operators.feed import FEED_SIZE, display_rows, last_arrivals, newest
 from paysieve.operators.messages import arriving_now, decode, encode
-from paysieve.records import ARRIVAL, ENGLISH, MESSAGE, SPANISH, TRANSACTION, WINDOW, Dialect
+from paysieve.records import ENGLISH, MESSAGE, SPANISH, TRANSACTION, WINDOW, Dialect
 from paysieve.rules import DEFAULT_RULES, Rules
-from paysieve.sources.outputs import RecordTable, message_alert_table
+from paysieve.sources.outputs import RecordTable, feed_table, message_alert_table
 from paysieve.sources.scratch import cached
 from paysieve.sources.tables import AppendTable, Delivery, SnapshotTable
 from paysieve.sources.topics import StartFrom, Topic
@@ -74,7 +74,7 @@ class LiveFeed:
 
     @cached_property
     def table(self) -> SnapshotTable:
-        return SnapshotTable(self.feed, {"feed_rank": "int", **ARRIVAL, **DISPLAY})
+        return feed_table(self.feed)
 
     def start(self, group: QueryGroup) -> None:
         progress = group.progress_folder("live-feed")

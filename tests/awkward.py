@@ -140,8 +140,9 @@ class _Maker:
     def _transaction(self, moment: datetime) -> dict:
         pick, number = self.random.choice, self.random.randrange
         is_stranger = number(4) == 0
+        ids = [f"t{number(2000)}"] * 9 + ["hot"] * 4 + [None, None, pick(["", "HOT", "0"])]
         return {
-            "id": pick([f"t{number(2000)}"] * 9 + ["hot"] * 4 + [None, None, pick(["", "HOT", "0"])]),
+            "id": pick(ids),
             "ts_text": self._text(moment),
             "customer": f"c{number(50)}" if is_stranger else pick(CUSTOMERS),
             "source_entity": pick(BANKS),

@@ -13,10 +13,11 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone with a half-hour offset and daylight saving, so that any reliance on UTC shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
     session = build_session("paysieve-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -46,6 +47,11 @@ def empty_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["awkward_dir", "long_history_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def sender(spark, tmp_path) -> Sender:
     return Sender(spark, tmp_path / "source")

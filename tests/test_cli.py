@@ -7,6 +7,7 @@ from paysieve.jobs.backfill import History
 from paysieve.jobs.quarantine import Quarantine
 from paysieve.rules import ACCEPTED, REJECTED
 from paysieve.sources.dataset import OPENING_LEDGER
+from paysieve.streaming.running import HeavyCustomers
 from tests.support import Sender, archive, at, frame, payment, tuples, values
 
 PARTIES = {"customer": "c", "source_entity": "Sur", "destination_entity": "Norte"}
@@ -79,7 +80,7 @@ def test_the_services_can_be_connected_one_by_one(run, written, table):
     assert values(written("feed"), "status") == [ACCEPTED, ACCEPTED, REJECTED]
 
 
-def test_the_system_runs_as_one_job(run, written, table, caplog):
+def test_the_system_runs_as_one_job(run, written, table, caplog, capsys):
     run("system --source @table --output @out --checkpoint @c --feed-size 1", STRICT)
     assert values(written("out/alerts"), "rejected_count") == [2]
     assert written("out/feed").count() == 1
@@ -87,6 +88,9 @@ def test_the_system_runs_as_one_job(run, written, table, caplog):
     assert "live-feed/rows: batch 0 took" in caplog.text
     assert "alert-service/alerts: batch 0 took" in caplog.text
 
+    run("show-feed --feed @out/feed")
+    assert "2024-03-01 09:30:00" in capsys.readouterr().out
+
 
 @pytest.mark.parametrize(
     ("view", "folder", "rows"),
@@ -97,7 +101,6 @@ def test_the_system_runs_as_one_job(run, written, table, caplog):
         ("sessions", "out", 1),
         ("live-windows", "out/log", 2),
         ("resend-filter", "out", 4),
-        ("heavy-customers", "out", 2),
     ],
 )
 def test_views_of_a_topic(run, written, sender, view, folder, rows):
@@ -107,6 +110,13 @@ def test_views_of_a_topic(run, written, sender, view, folder, rows):
     assert written(folder).count() == rows
 
 
+def test_the_heavy_customers_of_a_topic(spark, run, sender, tmp_path):
+    sender.send(*TRANSACTIONS)
+    reading = "--source @source --start-from earliest --checkpoint @c"
+    run("watch-topic heavy-customers --output @out", reading)
+    assert tuples(HeavyCustomers(f"{tmp_path}/out").read(spark)) == [("c", 4, 4)]
+
+
 def test_views_of_a_table(run, written, table):
     for view in ("daily-limit", "ledger-totals"):
         run("watch-table", view, "--source @table --output @out --checkpoint @c --amount-limit 100")

@@ -5,7 +5,6 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from statistics import mean
 
-import pytest
 from pyspark.sql import functions as F
 
 from paysieve.operators.ledger import current_ledger
@@ -18,11 +17,6 @@ from paysieve.sources.dataset import Dataset
 from tests.support import dicts, duck, files_under, tuples
 
 
-@pytest.fixture(params=["awkward_dir", "long_history_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def is_quantile(value: float, ordered: list[float], share: float, tolerance: float) -> bool:
     """Whether the value holds a position near `share` of the way through the ordered values."""
     first, last = bisect_left(ordered, value) + 1, bisect_right(ordered, value)

@@ -24,6 +24,8 @@ from paysieve.sources.dataset import Dataset
 from paysieve.sources.scratch import materialize
 from tests.support import archive, assert_same, at, duck, frame, payment, tuples, values
 
+HOURS = [at("00:00") + timedelta(hours=number) for number in range(14 * 24)]
+TRAINING_HOURS = 12 * 24
 LABELS = f"""
     SELECT seq, id, fraud, CASE WHEN fraud IS NULL THEN 'unlabelled'
         WHEN reviewed_at < TIMESTAMPTZ '2024-03-11 00:00:00+00' THEN 'train' ELSE 'test' END
@@ -86,12 +88,12 @@ def test_a_model_that_saw_no_fraud_still_scores(spark):
     assert values(model.score(rows), "score") == pytest.approx([0.25, 0.25])
 
 
-def test_segments_are_tight_and_repeatable(spark, history_dir):
+def test_segments_are_tight_and_repeatable(spark, data_dir):
     exact = f"""
         SELECT customer, ln(1 + count(*)), ln(1 + avg(amount)), avg(rejected::INT)
         FROM {LEDGER} WHERE customer IS NOT NULL AND amount > 0 AND isfinite(amount) GROUP BY ALL"""
-    customers = tuples(estimates.customer_segments(spark, history_dir))
-    assert_same([row[:4] for row in customers], tuples(duck(history_dir, exact)))
+    customers = tuples(estimates.customer_segments(spark, data_dir))
+    assert_same([row[:4] for row in customers], tuples(duck(data_dir, exact)))
 
     traits = np.array([row[1:4] for row in customers])
     points = (traits - traits.mean(axis=0)) / traits.std(axis=0)
@@ -102,7 +104,7 @@ def test_segments_are_tight_and_repeatable(spark, history_dir):
     assert (distances.argmin(axis=1) == segments).mean() >= 0.97
     assert ((points - centres[segments]) ** 2).sum() <= 0.4 * (points**2).sum()
 
-    shuffled = current_ledger(Dataset(history_dir).archive.read(spark)).repartition(7)
+    shuffled = current_ledger(Dataset(data_dir).archive.read(spark)).repartition(7)
     assert [row[4] for row in tuples(segment_customers(shuffled))] == list(segments)
 
 
@@ -113,22 +115,30 @@ def test_identical_customers_share_one_segment(spark):
     assert tuples(segments, "customer", "segment") == [("", 0), ("a", 0), ("b", 0)]
 
 
-def test_forecasts_beat_each_banks_mean(spark, long_history_dir):
+def hourly_counts(data_dir: str) -> tuple[list[str], np.ndarray]:
+    """The banks seen in training, and their counts in each of `HOURS`."""
     exact = f"""
         SELECT source_entity, date_trunc('hour', event_time), count(*) FROM {ARCHIVE}
         WHERE source_entity IS NOT NULL AND event_time >= '2024-03-01' GROUP BY ALL"""
-    counts = {(bank, hour): count for bank, hour, count in tuples(duck(long_history_dir, exact))}
-    hours = [at("00:00") + timedelta(hours=number) for number in range(14 * 24)]
-    banks = sorted({bank for bank, hour in counts if hour < hours[288]})
-    history = np.array([[counts.get((bank, hour), 0) for hour in hours] for bank in banks])
-    actual = history[:, 288:]
+    counts = {(bank, hour): count for bank, hour, count in tuples(duck(data_dir, exact))}
+    banks = sorted({bank for bank, hour in counts if hour < HOURS[TRAINING_HOURS]})
+    return banks, np.array([[counts.get((bank, hour), 0) for hour in HOURS] for bank in banks])
 
-    rows = tuples(estimates.hourly_volume_forecast(spark, long_history_dir))
-    assert [row[:2] for row in rows] == [(bank, hour) for bank in banks for hour in hours[288:]]
-    assert [row[2] for row in rows] == actual.ravel().tolist()
 
+def test_every_bank_and_hour_is_set_against_its_true_count(spark, data_dir):
+    expected = [
+        (bank, hour, count)
+        for bank, counts in zip(*hourly_counts(data_dir))
+        for hour, count in list(zip(HOURS, counts))[TRAINING_HOURS:]
+    ]
+    assert tuples(estimates.hourly_volume_forecast(spark, data_dir).drop("forecast")) == expected
+
+
+def test_forecasts_beat_each_banks_mean(spark, long_history_dir):
+    training, actual = np.hsplit(hourly_counts(long_history_dir)[1], [TRAINING_HOURS])
+    rows = tuples(estimates.hourly_volume_forecast(spark, long_history_dir))
     error = np.array([row[3] for row in rows]).reshape(actual.shape) - actual
-    baseline = history[:, :288].mean(axis=1, keepdims=True) - actual
+    baseline = training.mean(axis=1, keepdims=True) - actual
     assert np.abs(error.sum(axis=0)).sum() <= 0.7 * np.abs(baseline.sum(axis=0)).sum()
     assert np.abs(error).sum() <= 0.9 * np.abs(baseline).sum()
 

@@ -58,6 +58,18 @@ def test_a_window_stays_open_across_restarts_until_the_watermark_reaches_it(
     assert monitor.decisions.read(spark).count() == sender.sent
 
 
+@pytest.mark.parametrize(("max_lead", "counted"), [(None, 1), (timedelta(minutes=5), 2)])
+def test_a_fast_clock_closes_windows_early_unless_its_lead_is_limited(
+    spark, sender, monitor, checkpoint, max_lead, counted
+):
+    monitor = replace(monitor, max_lead=max_lead)
+    for clocks in (["09:00:10", "23:00:00"], ["09:00:20", "09:01:10"]):
+        sender.send(*(payment(clock, clock) for clock in clocks), arrived_at=at("09:01"))
+        run_once(spark, monitor, checkpoint)
+    assert closed_windows(spark, monitor) == [(at("09:00"), counted)]
+    assert Ledger(monitor.ledger).read(spark).count() == sender.sent
+
+
 def test_running_again_adds_nothing(spark, sender, monitor, checkpoint, tmp_path):
     sender.send(*BURST, CLOSER)
     run_once(spark, monitor, checkpoint)

@@ -1,9 +1,12 @@
 """Every query with a fixed result is compared, row by row, with its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
+import pyarrow as pa
 import pytest
 
+from paysieve.operators.ordered import MIN_SLICE_ROWS_SETTING
 from paysieve.plans import estimates, services_sql, streams_sql
 from paysieve.plans.catalog import QUERIES
 from tests.support import assert_same, duck, tuples
@@ -20,36 +23,45 @@ EXACT = [
     for name, query in QUERIES.items()
     if query.__module__ != estimates.__name__ and name != "review_sample"
 ]
+CASES = [
+    *((name, tables) for tables in ("awkward_dir", "history_dir") for name in EXACT),
+    *((name, "empty_dir") for name in QUERIES),
+]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Computes the selected cases four at a time, since one alone leaves most cores idle."""
+
+    def start(name: str, tables: str):
+        session, data_dir = spark.newSession(), request.getfixturevalue(tables)
+        if tables == "awkward_dir":
+            session.conf.set(MIN_SLICE_ROWS_SETTING, "4")
+        return pool.submit(lambda: QUERIES[name](session, data_dir).toArrow())
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item: start(**item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query(request, results, name, tables):
+    actual = results[request.node].result()
+    if name in EXACT:
+        compare(name, actual, request.getfixturevalue(tables))
+        assert actual.num_rows > 0 or tables == "empty_dir"
+    else:
+        assert actual.num_rows == 0
 
 
-def compare(spark, name: str, data_dir: str) -> int:
-    query = QUERIES[name]
-    actual = query(spark, data_dir).toArrow()
+def compare(name: str, actual: pa.Table, data_dir: str) -> None:
     if name in PARTLY_STATED:
         statement, open_column = PARTLY_STATED[name]
         assert actual[open_column].null_count == 0
         actual = actual.drop_columns(open_column)
     else:
-        statement = getattr(import_module(f"{query.__module__}_sql"), name.upper())
+        statement = getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
     expected = duck(data_dir, statement)
     assert actual.column_names == expected.column_names
     assert_same(tuples(actual), tuples(expected))
-    return expected.num_rows
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_rows(spark, awkward_dir, small_slices, name):
-    assert compare(spark, name, awkward_dir) > 0
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_stored_history(spark, history_dir, name):
-    assert compare(spark, name, history_dir) > 0
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in EXACT:
-        compare(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).isEmpty()

@@ -146,8 +146,9 @@ def test_heavy_customers_are_found_with_few_counters(spark, tmp_path, order):
 
     truth, error = Counter(names), len(names) / (counters + 1)
     listed = tuples(job.read(spark, share))
-    assert job.state.read(spark).count() <= counters + 1 < len(truth)
+    (sketch,) = values(job.state.read(spark), "customers.sketch")
+    assert len(sketch) <= 32 * counters < 8 * len(truth)
     assert {row[0] for row in listed} >= {c for c, n in truth.items() if n >= share * len(names)}
     for customer, estimate, total in listed:
         assert total == len(names)
-        assert max(truth[customer], share * total) - error <= estimate <= truth[customer]
+        assert max(truth[customer], share * total) <= estimate <= truth[customer] + error
