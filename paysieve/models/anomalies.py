@@ -12,7 +12,7 @@ from paysieve.records import COUNTS
 from paysieve.sources.scratch import materialize
 
 # The distance that one in a thousand normal points in five dimensions exceeds.
-ANOMALY_SCORE = 4.53
+_OUTLYING = 4.53
 
 _AMOUNTS = ("avg_amount", "min_amount", "max_amount")
 _MEASURES = ("total_transactions", "rejection_rate", *_AMOUNTS)
@@ -21,26 +21,31 @@ _SATURDAY = 5
 _LEAST_VARIANCE = 1e-4
 
 
-def score_windows(statistics: DataFrame, anomalous_from: float = ANOMALY_SCORE) -> DataFrame:
+def score_windows(statistics: DataFrame, flagged_share: float = 0.01) -> DataFrame:
     """Score each window by how far its statistics lie from what is normal at that time.
 
     Normal is the mean for the hour of day, on workdays and at weekends. The `score` is the
     Mahalanobis distance from it, so an odd combination of ordinary figures stands out too. The
     spread is learned twice, the second time without the outliers that would hide each other.
-    `oddest_measure` names the figure that is furthest off by itself.
+
+    Real traffic has more outliers than anyone can look into, so only those in the highest
+    `flagged_share` of all scores are `anomalous`. `oddest_measure` names the figure that is
+    furthest off by itself.
     """
     windows = _with_deviations(statistics)
-    ordinary = windows.where(_distance(_covariance(windows)) < ANOMALY_SCORE)
+    ordinary = windows.where(_distance(_covariance(windows)) < _OUTLYING)
     covariance = _covariance(ordinary)
     oddness = (
         F.struct((F.abs(_deviation(name)) / float(spread)).alias("size"), F.lit(name).alias("name"))
         for name, spread in zip(_MEASURES, np.sqrt(covariance.diagonal()))
     )
-    return windows.withColumn("score", _distance(covariance)).select(
+    scored = windows.withColumn("score", _distance(covariance))
+    common = scored.agg(F.percentile_approx("score", 1 - flagged_share)).first()[0]
+    return scored.select(
         "window_start",
         *COUNTS,
         "score",
-        (F.col("score") >= anomalous_from).alias("anomalous"),
+        (F.col("score") > max(common or 0, _OUTLYING)).alias("anomalous"),
         F.greatest(*oddness)["name"].alias("oddest_measure"),
     )
 

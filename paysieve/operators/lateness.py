@@ -9,10 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import one_row_each, sum_or_zero
-from paysieve.functions.times import SECOND, parse_instant, period_number, period_start, shifted
+from paysieve.functions.times import (
+    SECOND,
+    micros,
+    micros_between,
+    parse_instant,
+    period_number,
+    period_start,
+    shifted,
+)
 from paysieve.operators.alerts import is_alerting
 from paysieve.operators.ordered import EarlierMax, LaterMin, over_groups
-from paysieve.operators.screening import classify, is_rejected, screen
+from paysieve.operators.screening import classify, is_rejected, screen, transaction_counts
 from paysieve.rules import DEFAULT_RULES, Rules
 from paysieve.sources.scratch import broadcast_if_small, materialize
 
@@ -43,8 +51,6 @@ def compare_delays(
     A row is late if it comes after the row that closed its window. Those closing rows follow from
     an aggregate per window, so the archive is read twice and never sorted.
     """
-    rows = screen(archive, rules).dropna(subset=["event_time"])
-    closing = broadcast_if_small(_closing_rows(rows, rules, delays_seconds))
 
     def losses(seconds: int) -> Column:
         late = F.col("seq") > F.col(f"closed_by_{seconds}")
@@ -62,15 +68,53 @@ def compare_delays(
             F.count_if(is_alerting(rules) & ~kept).alias("alerts_lost"),
         )
 
-    # Grouping by the join key itself would forbid Spark to split a crowded window in the join.
+    # Grouping by `window`, the join key, would forbid Spark to split a crowded one in the join.
     windows = (
-        rows.join(closing, period_number("event_time", rules.window) == F.col("window"))
+        _with_closing_rows(archive, rules, delays_seconds)
         .groupBy(period_start("event_time", rules.window))
         .agg(F.count_if(is_rejected()).alias("rejected_count"), *map(losses, delays_seconds))
     )
     return one_row_each(windows, [outcome(seconds) for seconds in delays_seconds])
 
 
+def early_closers(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The sending banks whose fast clocks make other rows late, and how much that loses.
+
+    A late row is charged to the row that closed its window, if that one arrived before its own
+    event time. `max_lead_seconds` is how far ahead such a closing row was at most.
+    """
+    delay = rules.delay // SECOND
+    closer = F.col(f"closed_by_{delay}")
+    losses = (
+        _with_closing_rows(archive, rules, [delay])
+        .where(F.col("seq") > closer)
+        .groupBy(closer.alias("seq"))
+        .agg(*transaction_counts())
+    )
+    lead = micros_between("arrived_at", "event_time") / micros(SECOND)
+    return (
+        screen(archive, rules)
+        .where(lead > 0)
+        .join(losses, "seq")
+        .groupBy("source_entity")
+        .agg(
+            F.count("*").alias("closing_rows"),
+            F.max(lead).alias("max_lead_seconds"),
+            F.sum("total_transactions").alias("late_rows"),
+            F.sum("rejected_count").alias("late_rejected"),
+        )
+    )
+
+
+def _with_closing_rows(
+    archive: DataFrame, rules: Rules, delays_seconds: Sequence[int]
+) -> DataFrame:
+    """The screened rows that have an event time, with `closed_by_<delay>` for their window."""
+    rows = screen(archive, rules).dropna(subset=["event_time"])
+    closing = broadcast_if_small(_closing_rows(rows, rules, delays_seconds))
+    return rows.join(closing, period_number("event_time", rules.window) == F.col("window"))
+
+
 def _closing_rows(rows: DataFrame, rules: Rules, delays_seconds: Sequence[int]) -> DataFrame:
     """Per `window` and delay, the `seq` of the first row that moves the watermark past it."""
 

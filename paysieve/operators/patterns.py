@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.money import cents, is_payment, limit_in_cents
 from paysieve.functions.times import DAY, HOUR, MINUTE, micros, micros_between
-from paysieve.operators.ordered import Next, Previous, over_groups, trailing_sums
+from paysieve.operators.ordered import Next, Previous, RunningSum, over_groups, trailing_sums
 from paysieve.operators.screening import is_rejected
 from paysieve.rules import DEFAULT_RULES, Rules
 from paysieve.sources.scratch import materialize
@@ -66,6 +66,27 @@ def retries(ledger: DataFrame, span: timedelta = HOUR) -> DataFrame:
     )
 
 
+def out_of_character(ledger: DataFrame, factor: int = 10, least_history: int = 5) -> DataFrame:
+    """Accepted payments of more than `factor` times the mean of their customer's earlier ones.
+
+    A customer needs `least_history` accepted payments before one can stand out. Payments of the
+    same instant follow each other in `seq` order.
+    """
+    shown = ["seq", "id", "customer", "event_time"]
+    rows = (
+        ledger.where(~is_rejected() & is_payment(F.col("amount")))
+        .dropna(subset=["customer", "event_time"])
+        .select(*shown, cents(F.col("amount")).alias("cents"))
+    )
+    sums = {"payments": RunningSum(F.lit(1)), "spent": RunningSum(F.col("cents"))}
+    summed = over_groups(materialize(rows), ["customer"], ["event_time", "seq"], **sums)
+    count, total = F.col("payments") - 1, F.col("spent") - F.col("cents")
+    stands_out = (count >= least_history) & (F.col("cents") * count > factor * total)
+    return summed.where(stands_out).select(
+        *shown, "cents", count.alias("earlier_payments"), total.alias("earlier_cents")
+    )
+
+
 def repeated_charges(ledger: DataFrame, span: timedelta = MINUTE) -> DataFrame:
     """Payments that repeat an identical one, under another id, within `span`."""
     payment = ["customer", "source_entity", "destination_entity", "transaction_type", "amount"]

@@ -41,6 +41,11 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.repeated_charges(_ledger(spark, data_dir))
 
 
+def unusual_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments under the limit that are over ten times what their customer usually pays."""
+    return patterns.out_of_character(_ledger(spark, data_dir))
+
+
 def rejection_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of customers whose rejections meet at the same bank in the same minute."""
     return networks.rings(_ledger(spark, data_dir))

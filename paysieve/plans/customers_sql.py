@@ -68,6 +68,16 @@ WINDOW alike AS (PARTITION BY customer, source_entity, destination_entity, trans
 QUALIFY event_time <= previous_time + INTERVAL 60 SECOND
 """
 
+UNUSUAL_PAYMENTS = f"""
+SELECT seq, id, customer, event_time, {CENTS} AS cents,
+       count(*) OVER earlier AS earlier_payments, sum(cents) OVER earlier::BIGINT AS earlier_cents
+FROM {LEDGER}
+WHERE NOT rejected AND amount > 0 AND customer IS NOT NULL AND event_time IS NOT NULL
+WINDOW earlier AS (PARTITION BY customer ORDER BY event_time, seq
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+QUALIFY earlier_payments >= 5 AND cents * earlier_payments > 10 * earlier_cents
+"""
+
 REJECTION_RINGS = f"""
 WITH RECURSIVE refused AS (
     SELECT customer, destination_entity, window_start FROM {_ROUTED} WHERE rejected

@@ -78,6 +78,11 @@ def watermark_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.compare_delays(_archive(spark, data_dir))
 
 
+def fast_clock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The banks whose fast clocks close minutes early, and the transactions that this loses."""
+    return lateness.early_closers(_archive(spark, data_dir))
+
+
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejections and alerts under twenty pairs of amount limit and alert threshold."""
     return backtests.compare_thresholds(_screened(spark, data_dir))

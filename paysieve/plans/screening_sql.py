@@ -1,6 +1,6 @@
 """DuckDB statements for the results of `plans.screening`."""
 
-from paysieve.plans.common_sql import ALERT_MESSAGE, ARCHIVE, LEDGER, minutes
+from paysieve.plans.common_sql import ALERT_MESSAGE, ARCHIVE, ARRIVED, LEDGER, minutes
 
 _MINUTES = minutes(ARCHIVE)
 _PROGRESS = f"""(
@@ -97,6 +97,19 @@ SELECT delay_seconds, sum(missed)::BIGINT AS late_rows, sum(lost)::BIGINT AS lat
 FROM per_minute GROUP BY delay_seconds
 """
 
+FAST_CLOCK_LOSSES = f"""
+WITH progress AS {_PROGRESS}, advances AS (
+    SELECT *, (epoch_us(event_time) - epoch_us({ARRIVED})) / 1e6 AS lead_seconds
+    FROM progress WHERE seen_until IS NULL OR event_time > seen_until
+)
+SELECT closer.source_entity, count(DISTINCT closer.seq) AS closing_rows,
+       max(lead_seconds) AS max_lead_seconds, count(*) AS late_rows,
+       count(*) FILTER (late.rejected) AS late_rejected
+FROM progress late ASOF JOIN advances closer
+    ON late.window_start + INTERVAL 70 SECOND <= closer.event_time
+WHERE closer.seq < late.seq AND lead_seconds > 0 GROUP BY ALL
+"""
+
 THRESHOLD_BACKTEST = f"""
 WITH limits AS (
     SELECT unnest([1000, 5000, 10000, 20000, 50000]) AS amount_limit

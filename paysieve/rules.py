@@ -17,7 +17,7 @@ class Rules:
         amount_limit: Amounts above it are rejected; the limit itself is accepted.
         max_rejections: A window with more rejections than this raises an alert.
         window: Length of the event-time windows, in whole seconds.
-        delay: How far behind the newest event a stream keeps windows open.
+        delay: How far behind the newest event a stream keeps windows open, in whole seconds.
     """
 
     amount_limit: float = 10_000.0
@@ -29,9 +29,9 @@ class Rules:
         if not math.isfinite(self.amount_limit):
             raise ValueError(f"amount_limit must be finite, not {self.amount_limit}")
         if self.window <= timedelta(0) or self.window.microseconds:
-            raise ValueError(f"window must be a positive number of seconds, not {self.window}")
-        if self.delay < timedelta(0):
-            raise ValueError(f"delay must not be negative, not {self.delay}")
+            raise ValueError(f"window must be one or more whole seconds, not {self.window}")
+        if self.delay < timedelta(0) or self.delay.microseconds:
+            raise ValueError(f"delay must be zero or more whole seconds, not {self.delay}")
         if self.max_rejections < 0:
             raise ValueError(f"max_rejections must not be negative, not {self.max_rejections}")
 

@@ -33,6 +33,7 @@ ODD_TIMES = [None, "", "soon", "2024-03-01", "2024-03-01 09:00:00", "2024-02-30T
 ODD_TIMES += ["2000-01-01T00:00:07", "1969-12-31T23:58:30.5", "1900-01-01T00:00:00"]
 CUSTOMERS = ["Hot"] * 6 + ["Inés", "inés", " Inés", "", None, "～", "\U0001fa99"]
 BANKS = ["A", "A", "A", "B", "B", "Ñ", "", None]
+FAST_CLOCKS = {"B": 90, "": 0.5, None: 1}
 TYPES = ["Giro", "Giro", "Giro", 'Ajuste "x",\\\n', None]
 STORED_STATUSES = ["Aceptada", "Rechazada", "aceptada "]
 ODD_MEMBERS = [{"id": 42}, {"monto": "12", "amount": "12"}, {"x": [{}], "y": {}}]
@@ -100,6 +101,7 @@ class _Maker:
             else:
                 transaction = self._transaction(moment)
             delay = self.random.choice([0] * 12 + [1, 20, 600, 601, 7200, 3 * 86400])
+            delay -= FAST_CLOCKS.get(transaction["source_entity"], 0)
             rows.append((moment + timedelta(seconds=delay), transaction))
         return rows
 

@@ -190,6 +190,11 @@ def test_planted_oddities_get_the_highest_scores(spark):
     assert sum(row[3] for row in others) <= 0.02 * len(windows)
 
 
+def test_few_windows_of_stored_history_are_flagged(spark, history_dir):
+    flags = values(estimates.window_anomaly_scores(spark, history_dir), "anomalous")
+    assert 0 < sum(flags) <= 0.011 * len(flags)
+
+
 def test_every_awkward_window_gets_a_finite_score(spark, awkward_dir):
     scored = tuples(estimates.window_anomaly_scores(spark, awkward_dir), "window_start", "score")
     minutes = f"SELECT DISTINCT window_start FROM {ARCHIVE} WHERE event_time IS NOT NULL"

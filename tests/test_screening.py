@@ -7,7 +7,7 @@ import pytest
 
 from paysieve.operators.alerts import episodes, raise_alerts
 from paysieve.operators.feed import display_rows, newest
-from paysieve.operators.lateness import compare_delays, late_rows
+from paysieve.operators.lateness import compare_delays, early_closers, late_rows
 from paysieve.operators.ledger import current_ledger, daily_closes, version_history
 from paysieve.operators.messages import decode
 from paysieve.operators.screening import screen
@@ -78,6 +78,18 @@ def test_a_row_is_late_from_the_instant_its_window_closes(spark):
     assert tuples(compared, "delay_seconds", "late_rows") == [(9, 2), (10, 1), (11, 0)]
 
 
+def test_losses_are_charged_to_the_first_closer_and_only_if_its_clock_was_fast(spark):
+    rows = [
+        payment("on time", "08:30", source_entity="Exact", arrived_at=at("08:30")),
+        payment("ahead", "09:05", source_entity="Fast", arrived_at=at("09:00")),
+        payment("further ahead", "09:30", source_entity="Faster", arrived_at=at("09:00")),
+        payment("lost", "09:00", 20_000.0),
+        payment("lost too", "09:03:59"),
+        payment("late anyway", "08:00"),
+    ]
+    assert tuples(early_closers(archive(spark, rows))) == [("Fast", 1, 300.0, 2, 1)]
+
+
 def test_the_last_arrival_wins_whole_and_rows_without_an_id_all_stay(spark):
     rows = [
         payment("a", "09:00", 20_000.0, customer="c"),
