@@ -38,13 +38,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to keep the cluster busy, also one that has yet to grow to its full size."""
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Read rows in as many tasks as a shuffle or the cluster has, however many files they fill.
+    """Read rows in `task_count` tasks, however many files they fill.
 
     Use this before an aggregate in which a single task merges a large summary from each of them.
     """
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    return rows.coalesce(task_count(rows.sparkSession))
 
 
 def side_by_side[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

@@ -61,15 +61,21 @@ class AppendTable:
             return no_rows(spark, self.schema)
         return self._load(spark.read, [f"{self.path}/{each.folder}" for each in stored])
 
-    def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
-        """Stored and future rows as a stream, at most `max_files` files per micro-batch."""
+    def stream(
+        self, spark: SparkSession, max_files: int | None = None, max_bytes: int | None = None
+    ) -> DataFrame:
+        """Stored and future rows as a stream, in batches of `max_files` or else of `max_bytes`."""
         path = self.path
         if Folder(spark, path).is_file():
             # File streams take a folder or a pattern, but not the path of one file.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
-        limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-        return self._load(spark.readStream.options(**limit), path)
+        reader = spark.readStream
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        elif max_bytes:
+            reader = reader.option("maxBytesPerTrigger", max_bytes)
+        return self._load(reader, path)
 
     def create(self, spark: SparkSession) -> "AppendTable":
         """Make the table readable, with no rows, unless it exists."""

@@ -3,13 +3,14 @@
 Both kinds give rows of `records.MESSAGE`, so a job does not know which one it is connected to.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.records import ARRIVAL, MESSAGE, MESSAGE_KEY
+from paysieve.session import task_count
 from paysieve.sources.files import Folder
 from paysieve.sources.scratch import broadcast_if_small
 from paysieve.sources.tables import AppendTable, Delivery
@@ -18,6 +19,7 @@ StartFrom = Literal["latest", "earliest"]
 
 _KAFKA_SCHEME = "kafka://"
 _MESSAGES_PER_TASK = 500_000
+_BYTES_PER_TASK = 128 * 2**20
 
 
 class Topic(Protocol):
@@ -36,6 +38,12 @@ class Topic(Protocol):
     def create(self, spark: SparkSession) -> None:
         """Make the topic readable before anything is published."""
 
+    def in_portions(self, spark: SparkSession) -> "Topic":
+        """The same topic, giving a backlog in batches that the cluster can keep in memory.
+
+        A limit of the topic's own stands. Not for windows, since cuts decide which rows are late.
+        """
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -48,6 +56,7 @@ class FolderTopic:
 
     path: str
     max_files_per_batch: int | None = None
+    max_bytes_per_batch: int | None = None
 
     @property
     def table(self) -> AppendTable:
@@ -57,7 +66,7 @@ class FolderTopic:
         return self.table.read(spark)
 
     def subscribe(self, spark: SparkSession, start_from: StartFrom, progress: str) -> DataFrame:
-        messages = self.table.stream(spark, self.max_files_per_batch)
+        messages = self.table.stream(spark, self.max_files_per_batch, self.max_bytes_per_batch)
         starting_points = self._starting_points(spark, _checked(start_from), progress)
         if starting_points is None:
             return messages
@@ -71,6 +80,10 @@ class FolderTopic:
     def create(self, spark: SparkSession) -> None:
         self.table.create(spark)
 
+    def in_portions(self, spark: SparkSession) -> "FolderTopic":
+        portion = self.max_bytes_per_batch or task_count(spark) * _BYTES_PER_TASK
+        return replace(self, max_bytes_per_batch=portion)
+
     def _starting_points(
         self, spark: SparkSession, start_from: StartFrom, progress: str
     ) -> DataFrame | None:
@@ -115,6 +128,10 @@ class KafkaTopic:
     def create(self, spark: SparkSession) -> None:
         """Topics are created by the broker or its administrators."""
 
+    def in_portions(self, spark: SparkSession) -> "KafkaTopic":
+        portion = self.max_offsets_per_batch or task_count(spark) * _MESSAGES_PER_TASK
+        return replace(self, max_offsets_per_batch=portion)
+
     def reader_options(self, start_from: StartFrom) -> dict[str, str]:
         options = {
             "kafka.bootstrap.servers": self.servers,

@@ -68,17 +68,21 @@ class Monitor:
         for topic in filter(None, (self.decisions, self.statistics_topic)):
             topic.create(group.spark)
 
-        progress = group.progress_folder("monitor")
-        messages = self.source.subscribe(group.spark, self.start_from, progress)
-        record = self.dialect.transaction
+        spark, progress = group.spark, group.progress_folder("monitor")
         if window_sinks:
-            timed = screen(decode(messages, record.only("ts_text", "amount")), self.rules)
-            if self.max_lead is not None:
-                timed = timed.where(F.col("event_time") <= shifted("arrived_at", self.max_lead))
-            group.start(WINDOW_QUERY, window_statistics(timed, self.rules), *window_sinks)
+            messages = self.source.subscribe(spark, self.start_from, progress)
+            group.start(WINDOW_QUERY, self._closed_windows(messages), *window_sinks)
         if row_sinks:
-            screened = classify(decode(messages, record), self.rules).select(*ARRIVAL, *LEDGER_ROW)
-            group.start(TRANSACTION_QUERY, screened, *row_sinks)
+            messages = self.source.in_portions(spark).subscribe(spark, self.start_from, progress)
+            screened = classify(decode(messages, self.dialect.transaction), self.rules)
+            group.start(TRANSACTION_QUERY, screened.select(*ARRIVAL, *LEDGER_ROW), *row_sinks)
+
+    def _closed_windows(self, messages: DataFrame) -> DataFrame:
+        record = self.dialect.transaction.only("ts_text", "amount")
+        timed = screen(decode(messages, record), self.rules)
+        if self.max_lead is not None:
+            timed = timed.where(F.col("event_time") <= shifted("arrived_at", self.max_lead))
+        return window_statistics(timed, self.rules)
 
     def _row_sinks(self) -> list[Sink]:
         sinks = []

@@ -111,8 +111,8 @@ class Bridge:
 
     def start(self, group: QueryGroup) -> None:
         self.target.create(group.spark)
-        progress = group.progress_folder("bridge")
-        messages = self.source.subscribe(group.spark, self.start_from, progress)
+        source = self.source.in_portions(group.spark)
+        messages = source.subscribe(group.spark, self.start_from, group.progress_folder("bridge"))
         has_fields = F.greatest(*(F.col(name).isNotNull() for name in TRANSACTION))
         sorted_out = (
             decode(messages, self.source_dialect.transaction)

@@ -1,11 +1,15 @@
-"""Topic addresses, and the options and rows that are exchanged with Spark's Kafka connector."""
+"""Topic addresses and batch sizes, and what is exchanged with Spark's Kafka connector."""
+
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from paysieve.records import MESSAGE
+from paysieve.session import session_settings
 from paysieve.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
-from tests.support import at, dicts, frame
+from paysieve.streaming.group import QueryGroup
+from tests.support import at, dicts, frame, values
 
 
 def test_an_address_names_a_broker_or_a_folder():
@@ -15,6 +19,24 @@ def test_an_address_names_a_broker_or_a_folder():
         open_topic("kafka://a:1")
 
 
+def test_a_backlog_comes_whole_in_several_portions(spark, sender, checkpoint):
+    for number in range(3):
+        sender.send({"id": number})
+    topic = replace(sender.topic, max_bytes_per_batch=1).in_portions(spark)
+    batches = []
+    with QueryGroup(spark, checkpoint) as group:
+        stream = topic.subscribe(spark, "earliest", checkpoint)
+        group.start("reader", stream, lambda batch, _: batches.append(values(batch, "msg_offset")))
+    assert batches == [[0], [1], [2]]
+
+
+def test_portions_grow_with_the_cluster_unless_a_limit_is_given(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8000"}):
+        assert FolderTopic("t").in_portions(spark).max_bytes_per_batch == 1000 * 2**30
+        assert KafkaTopic("a:1", "t").in_portions(spark).max_offsets_per_batch == 4 * 10**9
+        assert KafkaTopic("a:1", "t", 7).in_portions(spark).max_offsets_per_batch == 7
+
+
 def test_kafka_options():
     topic = KafkaTopic("a:1", "decisions", max_offsets_per_batch=500)
     assert topic.writer_options() == {"kafka.bootstrap.servers": "a:1", "topic": "decisions"}
