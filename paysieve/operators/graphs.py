@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(_distinct_edges(links))
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_pick_neighbours(edges, seed=len(merges))))
+        merges.append(materialize(_pick_neighbours(edges, turn=len(merges))))
         for end in ("a", "b"):
             renamed = edges.join(merges[-1].withColumnRenamed("node", end), end)
             edges = renamed.withColumn(end, F.col("component")).drop("component")
@@ -41,14 +41,19 @@ def _distinct_edges(links: DataFrame) -> DataFrame:
     return links.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _pick_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours comes first in a random order."""
-    lots = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("component"))
+def _pick_neighbours(edges: DataFrame, turn: int) -> DataFrame:
+    """For each node, the neighbour that comes first in a random order.
+
+    All who are linked only to a hub pick it and merge at once. On odd turns a node may also pick
+    itself, without which the two ends of a lone link would swap names for ever.
+    """
+    a, b = (
+        F.struct(F.xxhash64(F.lit(turn), end).alias("lot"), F.col(end).alias("component"))
         for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("pick"))
-    return offers.groupBy("node").agg(F.min("pick")["component"].alias("component"))
+    )
+    pick = F.least(a, b) if turn % 2 else F.when(F.col("node") == F.col("a"), b).otherwise(a)
+    ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+    return ends.groupBy("node").agg(F.min(pick)["component"].alias("component"))
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
