@@ -46,10 +46,8 @@ _TOPICS = required(
     type=_named_topic,
     action="append",
 )
-_LEDGER = (
-    required("--ledger", "FOLDER", "the ledger, as a monitor keeps it"),
-    dialect_option("--dialect", "the ledger's columns", default="en"),
-)
+_LEDGER = required("--ledger", "FOLDER", "the ledger, as a monitor keeps it")
+_LEDGER_DIALECT = dialect_option("--dialect", "the ledger's columns", default="en")
 _OLD_LEDGER = required("--source", "TABLE", "Parquet ledger rows, ordered by a unique row_id")
 _TRANSACTIONS = required("--source", "TABLE", "Parquet transactions, ordered by a unique seq")
 _OUTPUT = required("--output", "FOLDER", "where to write")
@@ -84,14 +82,15 @@ def quarantine(spark: SparkSession, settings: Namespace) -> None:
     Quarantine(settings.output).sort(topics, Delivery("load", settings.load))
 
 
-@command(*_LEDGER, _OLD_LEDGER)
+@command(_LEDGER, _LEDGER_DIALECT, _OLD_LEDGER)
 def open_ledger(spark: SparkSession, settings: Namespace) -> None:
     """Load an earlier deployment's ledger, whose rows count as the first arrivals."""
     _ledger(settings).open_with(AppendTable(settings.source, OPENING_LEDGER).read(spark))
 
 
 @command(
-    *_LEDGER,
+    _LEDGER,
+    _LEDGER_DIALECT,
     _TRANSACTIONS,
     option("--report", "FOLDER", "write here what was inserted, updated or left alone"),
     AMOUNT_LIMIT,
@@ -104,17 +103,17 @@ def merge_ledger(spark: SparkSession, settings: Namespace) -> None:
         changes.write.parquet(settings.report)
 
 
-@command(*_LEDGER)
+@command(_LEDGER)
 def compact_ledger(spark: SparkSession, settings: Namespace) -> None:
     """Fold a ledger's change log into a snapshot. Its monitor may keep running meanwhile."""
-    _log.info("compacted %d deliveries", _ledger(settings).table.compact(spark))
+    _log.info("compacted %d deliveries", Ledger.existing(spark, settings.ledger).compact(spark))
 
 
-@command(*_LEDGER, _NEW_OUTPUT)
+@command(_LEDGER, _NEW_OUTPUT)
 def export_ledger(spark: SparkSession, settings: Namespace) -> None:
     """Write a ledger's current rows as one plain Parquet table, for other systems."""
-    rows = _ledger(settings).read(spark)
-    settings.dialect.ledger_row.spell(rows).write.parquet(settings.output)
+    ledger = Ledger.existing(spark, settings.ledger)
+    ledger.dialect.ledger_row.spell(ledger.read(spark)).write.parquet(settings.output)
 
 
 @command(

@@ -7,31 +7,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.operators.feed import DISPLAY
-from paysieve.records import ARRIVAL, ENGLISH, LEDGER_ROW, MESSAGE_KEY, Dialect, Record
+from paysieve.records import ARRIVAL, DIALECTS, ENGLISH, LEDGER_ROW, MESSAGE_KEY, Dialect, Record
+from paysieve.sources.files import Folder
 from paysieve.sources.tables import AppendTable, Delivery, SnapshotTable, UpsertTable
 
+_DIALECT_MARK = "_dialect-"
+
 
 @dataclass(frozen=True)
 class Ledger:
-    """The last-arrived version of every transaction, and every transaction without an id."""
+    """The last-arrived version of every transaction, and every transaction without an id.
+
+    A ledger remembers the dialect of its first write and refuses any other, under whose column
+    names its rows would read as nulls.
+    """
 
     path: str
     dialect: Dialect = ENGLISH
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "Ledger":
+        """The ledger that is stored at `path`, in its own dialect."""
+        if (dialect := _stored_dialect(Folder(spark, path))) is None:
+            raise FileNotFoundError(f"there is no ledger at {path}")
+        return cls(path, dialect)
+
     @property
     def table(self) -> UpsertTable:
         schema = {**self.dialect.ledger_row.spelled_schema, **ARRIVAL}
         return UpsertTable(self.path, schema, keys=["id"], order_by=list(ARRIVAL))
 
     def read(self, spark: SparkSession) -> DataFrame:
+        self._check_dialect(Folder(spark, self.path))
         return self._canonical(self.table.read(spark))
 
+    def compact(self, spark: SparkSession) -> int:
+        """Fold the change log into a snapshot, and return how many deliveries that took in."""
+        self._check_dialect(Folder(spark, self.path))
+        return self.table.compact(spark)
+
     def delivered(self, spark: SparkSession, delivery: Delivery) -> DataFrame:
         """The rows that one delivery brought, whether or not they are still current."""
         return self._canonical(self.table.log.read(spark, [delivery]))
 
     def upsert(self, screened: DataFrame, delivery: Delivery) -> None:
         """Add screened transactions that have the arrival columns."""
+        folder = Folder(screened.sparkSession, self.path)
+        self._check_dialect(folder)
+        (folder / f"{_DIALECT_MARK}{self.dialect.name}").create()
         self.table.upsert(self.dialect.ledger_row.spell(screened), delivery)
 
     def open_with(self, opening: DataFrame) -> None:
@@ -42,6 +65,15 @@ class Ledger:
     def _canonical(self, rows: DataFrame) -> DataFrame:
         return self.dialect.ledger_row.canonical(rows).select(*LEDGER_ROW)
 
+    def _check_dialect(self, folder: Folder) -> None:
+        if (stored := _stored_dialect(folder)) not in (None, self.dialect):
+            raise ValueError(f"the ledger at {self.path} is kept in dialect {stored.name!r}")
+
+
+def _stored_dialect(folder: Folder) -> Dialect | None:
+    marks = folder.names(_DIALECT_MARK)
+    return DIALECTS[marks[0].removeprefix(_DIALECT_MARK)] if marks else None
+
 
 @dataclass(frozen=True)
 class RecordTable:

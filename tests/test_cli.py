@@ -150,8 +150,8 @@ def test_the_upkeep_of_a_ledger(spark, run, written, table, tmp_path):
     run("rescreen --source @old --output @corrected --report @reversed --amount-limit 100")
     run("open-ledger --source @corrected", ledger)
     run("merge-ledger --source @table --report @changes --amount-limit 100", ledger)
-    run("compact-ledger", ledger)
-    run("export-ledger --output @export", ledger)
+    run("compact-ledger --ledger @ledger")
+    run("export-ledger --ledger @ledger --output @export")
 
     assert values(written("reversed"), "new_status") == [REJECTED]
     assert values(written("changes"), "action") == ["insert", "insert", "update"]

@@ -7,6 +7,7 @@ import pytest
 from paysieve.jobs.backfill import History
 from paysieve.jobs.ledger_upkeep import merge_load, rescreen
 from paysieve.jobs.quarantine import Quarantine
+from paysieve.records import ENGLISH, SPANISH
 from paysieve.rules import ACCEPTED, REJECTED, Rules
 from paysieve.sources.dataset import OPENING_LEDGER
 from paysieve.sources.outputs import Ledger
@@ -98,6 +99,18 @@ def test_a_failed_merge_leaves_the_ledger_as_it_was(spark, opening, tmp_path):
     assert files_under(tmp_path) == stored
 
 
+def test_a_ledger_refuses_any_dialect_but_its_own(spark, opening, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Ledger.existing(spark, str(tmp_path))
+    Ledger(str(tmp_path), SPANISH).open_with(opening)
+    assert Ledger.existing(spark, str(tmp_path)).dialect == SPANISH
+
+    english = Ledger(str(tmp_path), ENGLISH)
+    for use in (english.read, english.compact, lambda _: english.open_with(opening)):
+        with pytest.raises(ValueError, match="dialect 'es'"):
+            use(spark)
+
+
 def test_a_corrected_ledger_needs_no_more_correction(spark, opening, tmp_path):
     changes = rescreen(opening, f"{tmp_path}/once")
     assert tuples(changes, "row_id", "new_status") == [(2, ACCEPTED), (3, REJECTED)]
