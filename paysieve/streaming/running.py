@@ -67,13 +67,13 @@ class DailyLimit:
         group.start("daily-limit", daily_payments(screened), self.apply)
 
     def apply(self, payments: DataFrame, delivery: Delivery) -> None:
-        with cached(payments), cached(self._spent_before(payments)) as spent:
+        with cached(payments), cached(self.spent_before(payments)) as spent:
             self.table.append(apply_daily_limit(payments, spent, self.rules), delivery)
         decided = self.table.read(payments.sparkSession, [delivery])
         totals = decided.groupBy(CUSTOMER_DAY).agg(F.max("spent_cents").alias("spent_cents"))
         self.state.upsert(totals, delivery)
 
-    def _spent_before(self, payments: DataFrame) -> DataFrame:
+    def spent_before(self, payments: DataFrame) -> DataFrame:
         """The stored totals that these payments add to. The scan skips those of other days."""
         spent = self.state.look_up(payments)
         days = payments.select(F.unix_date("event_date")).distinct().take(_MAX_LISTED_DAYS + 1)

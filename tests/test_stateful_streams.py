@@ -2,7 +2,9 @@
 
 import math
 import random
+import re
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
@@ -12,7 +14,7 @@ from paysieve.operators.screening import screen
 from paysieve.records import ENGLISH
 from paysieve.rules import ACCEPTED, REJECTED
 from paysieve.session import session_settings
-from paysieve.sources.tables import Delivery
+from paysieve.sources.tables import Delivery, UpsertTable
 from paysieve.streaming.duplicates import CrossTopicMatcher, ResendFilter
 from paysieve.streaming.group import QueryGroup
 from paysieve.streaming.running import AlertCooldown, DailyLimit, HeavyCustomers, LedgerTotals
@@ -35,11 +37,15 @@ def run(spark, sender, checkpoint):
     return send_and_run
 
 
-def apply_twice_each(job, batches: list) -> None:
-    """Hand over every batch a second time, as after a crash that came before its checkpoint."""
+def apply_with_crashes(job, batches: list) -> None:
+    """Hand over each batch three times: dying before the state is written, after it, and not."""
     for number, batch in enumerate(batches):
-        job.apply(batch, Delivery("stream", number))
-        job.apply(batch, Delivery("stream", number))
+        delivery = Delivery("stream", number)
+        write = "upsert" if isinstance(job.state, UpsertTable) else "update"
+        with patch.object(type(job.state), write, side_effect=OSError), pytest.raises(OSError):
+            job.apply(batch, delivery)
+        job.apply(batch, delivery)
+        job.apply(batch, delivery)
 
 
 def test_copies_are_recognised_after_a_restart(spark, run, tmp_path):
@@ -100,7 +106,7 @@ def test_a_repeated_batch_is_not_spent_twice(spark, tmp_path):
     rows = [payment("a", "09:00", amount, customer="c") for amount in amounts]
     rows.append({"ts_text": "2024-02-29T23:59:59", "amount": 1.0, "customer": "c"})
     parts = [archive(spark, rows[:1]), archive(spark, rows[1:], first_seq=1)]
-    apply_twice_each(job, [daily_payments(screen(part)) for part in parts])
+    apply_with_crashes(job, [daily_payments(screen(part)) for part in parts])
     assert tuples(job.table.read(spark), "seq", "status", "spent_cents") == [
         (0, ACCEPTED, 600_000),
         (1, REJECTED, 600_000),
@@ -110,6 +116,14 @@ def test_a_repeated_batch_is_not_spent_twice(spark, tmp_path):
     ]
 
 
+def test_only_the_days_of_a_batch_are_read_from_the_stored_totals(spark, tmp_path, capsys):
+    job = DailyLimit(str(tmp_path))
+    payments = daily_payments(screen(archive(spark, [payment("a", "09:00", customer="c")])))
+    job.apply(payments, Delivery("stream"))
+    job.spent_before(payments).explain("formatted")
+    assert re.search(r"PushedFilters: .*event_date,2024-03-01", capsys.readouterr().out)
+
+
 def test_a_repeated_batch_is_not_booked_twice(spark, tmp_path):
     job = LedgerTotals(str(tmp_path))
     parts = [
@@ -118,7 +132,7 @@ def test_a_repeated_batch_is_not_booked_twice(spark, tmp_path):
     ]
     schema = job.state.schema
     batches = [frame(spark, [dict(zip(schema, row)) for row in part], schema) for part in parts]
-    apply_twice_each(job, batches)
+    apply_with_crashes(job, batches)
     assert tuples(job.table.read(spark)) == [(None, ACCEPTED, 1, 0), ("Norte", REJECTED, 1, 7)]
 
 
@@ -128,7 +142,7 @@ def test_muted_alerts_and_repeated_batches_do_not_extend_the_pause(spark, tmp_pa
         {"msg_partition": 0, "msg_offset": offset, "window_start": at(clock), "rejected_count": 6}
         for offset, clock in enumerate(["09:00", "09:09", "09:10"])
     ]
-    apply_twice_each(job, [frame(spark, [alert], job.state.schema) for alert in alerts])
+    apply_with_crashes(job, [frame(spark, [alert], job.state.schema) for alert in alerts])
     assert values(job.table.read(spark), "notified_offset") == [0, 0, 2]
 
 
@@ -142,7 +156,7 @@ def test_heavy_customers_are_found_with_few_counters(spark, tmp_path, order):
     job = HeavyCustomers(str(tmp_path), counters)
     parts = ([None, *names[start : start + 700]] for start in range(0, len(names), 700))
     batches = [spark.createDataFrame(part, "string").toDF("customer") for part in parts]
-    apply_twice_each(job, batches)
+    apply_with_crashes(job, batches)
 
     truth, error = Counter(names), len(names) / (counters + 1)
     listed = tuples(job.read(spark, share))
