@@ -3,10 +3,13 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_Result = TypeVar("_Result")
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -51,7 +54,7 @@ def in_few_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(task_count(rows.sparkSession))
 
 
-def side_by_side[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], _Result]]) -> list[_Result]:
     """Run Spark actions at the same time, and return or raise only once all have ended.
 
     Their jobs belong to the caller's job group, so cancelling that cancels them.

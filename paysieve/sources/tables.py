@@ -46,7 +46,7 @@ class Delivery:
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that grows by one folder per delivery. Any plain file or folder can be read too."""
+    """A table that grows by one folder per delivery. Tables from elsewhere can be read too."""
 
     path: str
     schema: Schema
@@ -55,7 +55,7 @@ class AppendTable:
     def read(self, spark: SparkSession, deliveries: Sequence[Delivery] | None = None) -> DataFrame:
         """All rows, or those of some deliveries."""
         if deliveries is None:
-            return self._load(spark.read, self.path)
+            return self._load(spark.read, self.path, self._is_partitioned(spark))
         stored = sorted(set(deliveries) & set(self.deliveries(spark)))
         if not stored:
             return no_rows(spark, self.schema)
@@ -75,7 +75,7 @@ class AppendTable:
             reader = reader.option("maxFilesPerTrigger", max_files)
         elif max_bytes:
             reader = reader.option("maxBytesPerTrigger", max_bytes)
-        return self._load(reader, path)
+        return self._load(reader, path, self._is_partitioned(spark))
 
     def create(self, spark: SparkSession) -> "AppendTable":
         """Make the table readable, with no rows, unless it exists."""
@@ -106,9 +106,14 @@ class AppendTable:
             for name in staged.names("delivery="):
                 (staged / name).move_to(table / name)
 
-    def _load(self, reader, path: str | list[str]) -> DataFrame:
-        options = {"recursiveFileLookup": "true", **_FORMAT_OPTIONS[self.file_format]}
-        return reader.load(path, self.file_format, ddl(self.schema), **options)
+    def _is_partitioned(self, spark: SparkSession) -> bool:
+        """Whether folder names hold values of the rows, as `msg_partition=3` does."""
+        names = Folder(spark, self.path).names("")
+        return any("=" in name and not name.startswith("delivery=") for name in names)
+
+    def _load(self, reader, path: str | list[str], partitioned: bool = False) -> DataFrame:
+        options = {"recursiveFileLookup": not partitioned, **_FORMAT_OPTIONS[self.file_format]}
+        return reader.load(path, self.file_format, ddl(self.schema), **options).select(*self.schema)
 
 
 @dataclass(frozen=True)

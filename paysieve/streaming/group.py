@@ -87,7 +87,7 @@ class QueryGroup:
         output_mode: str = "append",
         large_state: bool = False,
     ) -> StreamingQuery:
-        """Start a query that computes each micro-batch once and hands it to all sinks at a time.
+        """Start a query that computes each micro-batch once and writes it to all sinks in parallel.
 
         `name` must stay the same across restarts. `large_state` keeps state on disk instead of on
         the heap, and is meant for state that grows with the traffic.

@@ -8,6 +8,7 @@ from paysieve.session import session_settings
 from paysieve.sources.files import Folder, Series
 from paysieve.sources.scratch import broadcast_if_small, materialize
 from paysieve.sources.tables import AppendTable, Delivery, SnapshotTable, UpsertTable
+from paysieve.streaming.group import QueryGroup
 from tests.support import failing, files_under, frame, tuples, values
 
 SCHEMA = {"id": "string", "seq": "bigint"}
@@ -45,6 +46,15 @@ def test_writers_do_not_take_each_others_numbers(spark, tmp_path):
     assert values(spark.read.parquet(str(tmp_path)), "id") == ["a", "b"]
 
 
+def test_a_table_that_is_partitioned_by_a_column_keeps_its_values(spark, tmp_path, checkpoint):
+    table = AppendTable(f"{tmp_path}/table", SCHEMA)
+    rows(spark, ("a", 1), ("b", 2)).write.partitionBy("id").parquet(table.path)
+    streamed = []
+    with QueryGroup(spark, checkpoint) as group:
+        group.start("reader", table.stream(spark), lambda batch, _: streamed.extend(tuples(batch)))
+    assert streamed == tuples(table.read(spark)) == [("a", 1), ("b", 2)]
+
+
 def test_what_a_killed_writer_left_behind_is_not_read(spark, tmp_path):
     table = AppendTable(str(tmp_path), SCHEMA)
     table.append(rows(spark, ("a", 1)), Delivery("job"))
