@@ -19,6 +19,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, _shared_root(spark)).temporary(f"paysieve-{purpose}").path
 
 
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder for bulky intermediate tables, removed when the block ends."""
+    with Folder(spark, _shared_root(spark)).staging() as folder:
+        yield folder.path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and return them as a scan of a scratch table.
 
