@@ -23,6 +23,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, and with nothing escaped."""
+        return self._fs.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 
