@@ -8,10 +8,14 @@ from paysieve.llm.decontamination import measure_contamination
 from paysieve.llm.expressions import is_held_out
 from paysieve.llm.identifiers import IDENTIFIER_KINDS
 from paysieve.llm.language import identify_language, train_language_model
+from paysieve.llm.licences import UNKNOWN, scan_licences, train_licence_model
 from paysieve.llm.mixing import cycling_weights, mix_sources
 from paysieve.llm.quality import assess_quality
 from paysieve.llm.sanitisation import sanitise
 from paysieve.llm.simhash import near_duplicate_groups
+from paysieve.llm.toxicity import score_toxicity, train_toxicity_model
+from paysieve.llm.warc import archive_pages, list_records, read_chunks
+from paysieve.sources.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -29,6 +33,13 @@ def source_mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(docs, cycling_weights(SOURCE_WEIGHTS)).usage()
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, read those back, and list their records."""
+    folder = f"{scratch_folder(spark, 'web-archive')}/pages"
+    archive_pages(read_table(spark, data_dir, "pages"), folder)
+    return list_records(read_chunks(spark, folder))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's identifiers by kind, a digest of their spans, and all spans to be masked."""
 
@@ -47,6 +58,30 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's confirmed licence families, and the likeliest of them as its `licence`."""
+    docs = read_table(spark, data_dir, "documents")
+    confirmed = F.filter("findings", lambda found: found["confirmed"])
+    ranked = F.transform(confirmed, lambda found: F.struct(found["probability"], found.alias("of")))
+    best = F.array_max(ranked)["of"]
+    return scan_licences(docs, train_licence_model(docs)).select(
+        "doc_id",
+        F.coalesce(best["family"], F.lit(UNKNOWN)).alias("licence"),
+        best["probability"].alias("probability"),
+        best["template_match"].alias("template_match"),
+        F.array_join("licences", ",").alias("licences"),
+        (F.size("findings") - F.size(confirmed)).cast("bigint").alias("n_unconfirmed"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic, by a model that has not seen the held-out fifth."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = train_toxicity_model(docs, labels.where(~is_held_out()))
+    held_out = is_held_out().alias("held_out")
+    return score_toxicity(docs, model).select("doc_id", held_out, "score", "predicted")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is quoted from the benchmark, and from which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
