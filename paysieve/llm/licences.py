@@ -5,6 +5,7 @@ a paragraph, or calls it unknown. Its probabilities are calibrated on examples t
 A prediction is confirmed if the paragraph also holds most of one of that family's templates.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
@@ -30,9 +31,10 @@ _FUNCTION_WORDS = (
     "with you"
 ).split()
 
-# Each wording is shown this many times, with this share of its words left out at random.
-_VARIANTS = 40
-_DROPPED_PERCENT = 12
+# Each wording is shown once for each percentage up to this, with so many of its words left out.
+_MAX_DROPPED_PERCENT = 70
+# An example that matches a template by less than this is no notice.
+_FAINT_MATCH = 0.2
 _CALIBRATION_FOLDS = 4
 _TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0)
 _UNKNOWN_SHIFTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
@@ -65,8 +67,9 @@ def train_licence_model(
 ) -> LicenceModel:
     """Learn the families from damaged copies of their templates, and `unknown` from the corpus.
 
-    The unknown examples are `NEAR_MISSES` and the paragraphs of at most `background_docs`
-    documents, chosen by a hash, less those that resemble a template. No documents will do too.
+    The unknown examples are `NEAR_MISSES`, copies that are damaged beyond recognition, and the
+    paragraphs of at most `background_docs` documents, chosen by a hash, less those that resemble a
+    template. No documents will do too.
     """
     spark = docs.sparkSession
     classes = [UNKNOWN, *templates]
@@ -81,12 +84,13 @@ def train_licence_model(
     background = _paragraphs(sample).select(
         F.lit(0).alias("label"), F.xxhash64("doc_key", "paragraph").alias("example"), "words"
     )
-    every_template = constant(sum(by_class, []), "array<array<int>>")
-    unlike_any = _best_match(F.col("features"), every_template) < 0.5
+    families = F.sequence(F.lit(1), F.lit(len(templates)))
+    unlike_any = F.forall(families, lambda label: _template_match(by_class, label) < _FAINT_MATCH)
+    is_legible = _template_match(by_class, F.col("label")) >= _FAINT_MATCH
     examples = materialize(
-        _examples(background, vocabulary)
-        .where(unlike_any)
-        .union(_examples(_damaged(wordings), vocabulary))
+        _examples(_damaged(wordings), vocabulary)
+        .withColumn("label", F.when(is_legible, F.col("label")).otherwise(0))
+        .union(_examples(background, vocabulary).where(unlike_any))
     )
     is_unseen = F.pmod("example", F.lit(_CALIBRATION_FOLDS)) == 0
     weights, intercepts = _fit(examples.where(~is_unseen), len(vocabulary))
@@ -97,15 +101,14 @@ def train_licence_model(
 def classify_paragraphs(docs: DataFrame, model: LicenceModel, min_match: float = 0.6) -> DataFrame:
     """The paragraphs of all whole texts whose likeliest class is not `unknown`.
 
-    Returns `doc_key`, `paragraph` (from 0), `family`, `probability`, `template_match` (the share of
-    the n-grams of the family's nearest template that it has) and whether that is `confirmed`.
+    Returns `doc_key`, `paragraph` (from 0), `family`, `probability`, `template_match` (how much of
+    the family's nearest template it has, from 0 to 1) and whether that is `confirmed`.
     Of tied classes the first wins. A paragraph with no n-gram of the model is unknown, and is
     dropped where it is read.
     """
     featured = _features(_paragraphs(docs), ["doc_key", "paragraph"], model.vocabulary)
     best = F.array_max("probabilities")
     label = (F.array_position("probabilities", best) - 1).cast("int")
-    own_templates = constant(model.templates, "array<array<array<int>>>")[label]
     return (
         with_column_once(featured, "probabilities", _softmax(_logits(model)))
         .where(label > 0)
@@ -114,7 +117,7 @@ def classify_paragraphs(docs: DataFrame, model: LicenceModel, min_match: float =
             "paragraph",
             F.lit(model.classes)[label].alias("family"),
             best.alias("probability"),
-            _best_match(F.col("features"), own_templates).alias("template_match"),
+            _template_match(model.templates, label).alias("template_match"),
         )
         .withColumn("confirmed", F.col("template_match") >= min_match)
     )
@@ -186,12 +189,16 @@ def _wordings(spark: SparkSession, by_class: Sequence[Sequence[str]]) -> DataFra
 
 
 def _damaged(wordings: DataFrame) -> DataFrame:
+    """Copies of each wording that lack scattered words, and copies that lack one stretch."""
+
     def stays(word: Column, at: Column) -> Column:
-        return F.pmod(F.xxhash64("example", at), F.lit(100)) >= _DROPPED_PERCENT
+        along = F.hash("example") + F.floor(100 * at / F.size("words"))
+        lot = F.when(F.col("dropped") % 2 == 0, along).otherwise(F.xxhash64("example", at))
+        return F.pmod(lot, F.lit(100)) >= F.col("dropped")
 
     return (
-        wordings.withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(_VARIANTS))))
-        .withColumn("example", F.xxhash64("text", "variant"))
+        wordings.withColumn("dropped", F.explode(F.sequence(F.lit(0), F.lit(_MAX_DROPPED_PERCENT))))
+        .withColumn("example", F.xxhash64("text", "dropped"))
         .select("label", "example", F.filter("words", stays).alias("words"))
     )
 
@@ -264,7 +271,18 @@ def _softmax(logits: Column) -> Column:
     return let(let(logits, relative), normalised)
 
 
-def _best_match(features: Column, templates: Column) -> Column:
-    """The greatest share of any template's features that a paragraph has."""
-    shares = F.transform(templates, lambda own: F.size(F.array_intersect(own, features)) / F.size(own))
-    return F.array_max(shares)
+def _template_match(templates: list[list[list[int]]], label: Column) -> Column:
+    """The greatest share of one of a class's templates that is among a paragraph's `features`.
+
+    An n-gram weighs less the more families use it, so "licensed under the" alone confirms nothing.
+    """
+    families = Counter(feature for own in templates for feature in set().union(*own))
+    weights = constant([1 / count for _, count in sorted(families.items())], "array<double>")
+
+    def weight(features: Column) -> Column:
+        return F.aggregate(features, F.lit(0.0), lambda total, feature: total + weights[feature])
+
+    def share(template: Column) -> Column:
+        return F.try_divide(weight(F.array_intersect(template, "features")), weight(template))
+
+    return F.array_max(F.transform(constant(templates, "array<array<array<int>>>")[label], share))
