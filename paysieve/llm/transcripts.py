@@ -34,9 +34,11 @@ _MARKER = re.compile(
 )
 _NAME_BUCKETS = 4_096
 # How many values each feature has: the marker's name and its form, the length of the rest of the
-# line, whether that asks a question, and whether the line before is blank, is not, or is unknown.
-_FEATURE_SIZES = (_NAME_BUCKETS + 1, _MARKER.groups + 1, 8, 2, 3)
+# line, whether that asks a question, and whether the line before is blank.
+_FEATURE_SIZES = (_NAME_BUCKETS, _MARKER.groups + 1, 8, 2, 2)
 _FEATURE_STARTS = np.cumsum((0, *_FEATURE_SIZES[:-1]))
+# The last row of the emissions stands for a feature that a line lacks, and favours no state.
+_LACKING = -1
 
 _TURNS = "array<struct<role: string, opens: boolean, text: string>>"
 
@@ -71,7 +73,7 @@ def train_transcript_model(labelled: DataFrame) -> TranscriptModel:
     """
     counts = {
         "transition": np.zeros((_STATES + 1, _STATES)),
-        "emission": np.zeros((sum(_FEATURE_SIZES), _STATES)),
+        "emission": np.zeros((sum(_FEATURE_SIZES) + 1, _STATES)),
     }
     # There is at most one row for each cell of those two matrices.
     for table, row, state, count in (
@@ -86,10 +88,11 @@ def train_transcript_model(labelled: DataFrame) -> TranscriptModel:
 
     before, after = np.indices(counts["transition"].shape)
     moves = (counts["transition"] + 0.1) * ((after % 2 == 0) | (before // 2 == after // 2))
-    by_feature = np.split(counts["emission"], _FEATURE_STARTS[1:])
+    by_feature = np.split(counts["emission"][:_LACKING], _FEATURE_STARTS[1:])
+    emissions = np.vstack([*map(_smoothed, by_feature), np.ones(_STATES)])
     with np.errstate(divide="ignore"):
         transitions = np.log(moves / moves.sum(axis=1, keepdims=True))
-    return TranscriptModel(transitions, np.log(np.vstack(list(map(_smoothed, by_feature)))))
+    return TranscriptModel(transitions, np.log(emissions))
 
 
 def parse_transcripts(
@@ -154,15 +157,16 @@ def _lines(text: str | None) -> list[str]:
 
 def _observations(lines: Sequence[str]) -> np.ndarray:
     """For each line, the row of the emission matrix for each of its features."""
-    rows, before = [], 2
+    rows, before = [], _LACKING
     for line in lines:
-        name, form, rest = 0, 0, line.strip()
+        name, form, rest = _LACKING, 0, line.strip()
         if marker := _MARKER.match(line):
             form, rest = marker.lastindex, line[marker.end() :].strip()
-            name = 1 + zlib.crc32(marker[form].lower().encode()) % _NAME_BUCKETS
+            name = zlib.crc32(marker[form].lower().encode()) % _NAME_BUCKETS
         rows.append((name, form, min((len(rest).bit_length() + 1) // 2, 7), "?" in rest, before))
         before = int(not line.strip())
-    return np.array(rows, np.intp).reshape(-1, len(_FEATURE_SIZES)) + _FEATURE_STARTS
+    values = np.array(rows, np.intp).reshape(-1, len(_FEATURE_SIZES))
+    return np.where(values == _LACKING, _LACKING, values + _FEATURE_STARTS)
 
 
 def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
