@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from paysieve.llm.expressions import text_bytes
 
@@ -92,13 +91,12 @@ def decoded(texts: pa.Array) -> Iterator[str]:
     return (text.as_py().decode(errors="replace") for text in texts)
 
 
-def counts_by_class(
-    docs: DataFrame, label: Column, classes: int, ngrams: CharNgrams, once_per_text: bool = False
-) -> np.ndarray:
-    """A `classes` × `ngrams.width` matrix of feature counts over all texts, by `label` from 0.
+def partial_counts(
+    docs: DataFrame, label: Column, ngrams: CharNgrams, once_per_text: bool = False
+) -> DataFrame:
+    """Rows of `label`, `feature` and `count` that add up to the counts over all texts.
 
-    Each task adds up its own texts, so what is shuffled per task and what is collected are both
-    bounded by the size of that matrix.
+    Each task adds up its own texts, and gives at most one row per label and feature.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,15 +109,9 @@ def counts_by_class(
                     np.add.at(totals[number], matrix.features, amounts)
         for number, counts in totals.items():
             seen = np.flatnonzero(counts)
-            yield pa.record_batch({"cell": number * ngrams.width + seen, "count": counts[seen]})
-
-    summed = (
-        docs.select(label.alias("label"), text_bytes().alias("text"))
-        .mapInArrow(count, "cell bigint, count bigint")
-        .groupBy("cell")
-        .agg(F.sum("count").alias("count"))
-        .toArrow()
-    )
-    matrix = np.zeros(classes * ngrams.width)
-    matrix[summed["cell"].to_numpy()] = summed["count"].to_numpy()
-    return matrix.reshape(classes, ngrams.width)
+            labels = np.full(len(seen), number)
+            table = pa.table({"label": labels, "feature": seen, "count": counts[seen]})
+            yield from table.to_batches(max_chunksize=_CHARS_AT_ONCE)
+
+    labelled = docs.select(label.alias("label"), text_bytes().alias("text"))
+    return labelled.mapInArrow(count, "label bigint, feature bigint, count bigint")

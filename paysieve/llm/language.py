@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.llm.char_ngrams import CharNgrams, SparseCounts, counts_by_class, decoded
+from paysieve.llm.char_ngrams import CharNgrams, SparseCounts, decoded, partial_counts
 from paysieve.llm.expressions import constant, text_bytes
 
 UNDETERMINED = "und"
@@ -45,7 +45,10 @@ def train_language_model(docs: DataFrame, ngrams: CharNgrams = DEFAULT_NGRAMS) -
         return LanguageModel(ngrams, (), np.zeros(0), np.zeros((0, ngrams.width), np.float32))
 
     number = F.array_position(constant(list(sizes), "array<string>"), F.col("lang")) - 1
-    counts = counts_by_class(labelled, number, len(sizes), ngrams)
+    cells = partial_counts(labelled, number, ngrams).groupBy("label", "feature").sum("count")
+    rows, columns, totals = (column.to_numpy() for column in cells.toArrow().columns)
+    counts = np.zeros((len(sizes), ngrams.width))
+    counts[rows, columns] = totals
     shares = counts / counts.sum(axis=1, keepdims=True).clip(min=1)
     background = (shares.mean(axis=0) + 1 / ngrams.width) / 2
     likelihoods = (1 - _BACKGROUND_SHARE) * shares + _BACKGROUND_SHARE * background

@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from paysieve.llm.char_ngrams import CharNgrams, SparseCounts, counts_by_class, decoded
+from paysieve.functions.columns import sum_or_zero
+from paysieve.llm.char_ngrams import CharNgrams, SparseCounts, decoded, partial_counts
 from paysieve.llm.expressions import text_bytes
 from paysieve.sources.scratch import materialize
 
 # Each n-gram gets this many imagined occurrences, divided between the classes by their sizes.
 _SMOOTHING = 2.0
-# Keeps the number of tasks in each pass of the regression in proportion to its examples.
-_EXAMPLES_PER_TASK = 4_000
+# Keeps the number of tasks in proportion to the examples, and not to the corpus they come from.
+_EXAMPLES_PER_TASK = 3_500
 
 
 @dataclass(frozen=True)
@@ -71,22 +72,20 @@ def train_toxicity_model(
     """
     examples = _examples(docs, labels, training.max_per_class)
     clean, toxic = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+    size = clean + toxic
+    tasks = size // _EXAMPLES_PER_TASK + 1
     features, ratios = np.zeros(0, np.intp), np.zeros(0)
     if clean and toxic:
-        counts = counts_by_class(examples, F.col("label"), 2, training.ngrams, once_per_text=True)
-        features, ratios = _telling_features(counts, training)
+        features, ratios = _telling_features(examples.coalesce(tasks), training)
     if not features.size:
         return ToxicityModel(training.ngrams, features, ratios, np.log((toxic + 1) / (clean + 1)))
 
-    size = clean + toxic
     balance = F.when(F.col("label") == 1, size / (2 * toxic)).otherwise(size / (2 * clean))
     vectors = materialize(_scaled_vectors(examples, training.ngrams, features, ratios))
     regression = LogisticRegression(
         regParam=training.penalty / size, standardization=False, weightCol="weight", tol=1e-4
     )
-    fit = regression.fit(
-        vectors.withColumn("weight", balance).coalesce(size // _EXAMPLES_PER_TASK + 1)
-    )
+    fit = regression.fit(vectors.withColumn("weight", balance).coalesce(tasks))
     weights = fit.coefficients.toArray() * ratios
     return ToxicityModel(training.ngrams, features, weights, fit.intercept)
 
@@ -128,20 +127,31 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
 
 
 def _telling_features(
-    counts: np.ndarray, training: ToxicityTraining
+    examples: DataFrame, training: ToxicityTraining
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sorted features that tell the classes apart, and their log-count ratios."""
-    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    features = np.flatnonzero(counts.sum(axis=0) > 1)
-    seen = counts[:, features]
-    evidence = 2 * (seen * np.log(seen.clip(min=1) / (shares * seen.sum(axis=0)))).sum(axis=0)
-    in_clean, in_toxic = np.log(seen / shares + _SMOOTHING)
-    ratios = in_toxic - in_clean
-    passed = np.flatnonzero(
-        (evidence > training.min_evidence) & (np.abs(ratios) > training.min_log_ratio)
+    classes = ("clean", "toxic")
+    counts = materialize(
+        partial_counts(examples, F.col("label"), training.ngrams, once_per_text=True)
+        .groupBy("feature")
+        .agg(*(sum_or_zero(F.when(F.col("label") == n, F.col("count"))) for n in (0, 1)))
+        .toDF("feature", *classes)
+    )
+    totals = [total + 1 for total in counts.agg(*map(sum_or_zero, classes)).first()]
+    # Each count as it would be if its class had all the text.
+    scaled = {name: F.col(name) * (sum(totals) / total) for name, total in zip(classes, totals)}
+    both = F.col("clean") + F.col("toxic")
+    evidence = 2 * sum(F.zeroifnull(F.col(name) * F.log(scaled[name] / both)) for name in classes)
+    ratio = F.log((scaled["toxic"] + _SMOOTHING) / (scaled["clean"] + _SMOOTHING))
+    best = (
+        counts.where((evidence > training.min_evidence) & (F.abs(ratio) > training.min_log_ratio))
+        .orderBy(evidence.desc(), "feature")
+        .limit(training.max_features)
+        .select("feature", ratio.alias("ratio"))
+        .toArrow()
+        .sort_by("feature")
     )
-    best = np.sort(passed[np.argsort(-evidence[passed], kind="stable")[: training.max_features]])
-    return features[best], ratios[best]
+    return best["feature"].to_numpy(), best["ratio"].to_numpy()
 
 
 def _scaled_vectors(
