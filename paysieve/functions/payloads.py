@@ -1,31 +1,78 @@
 """Strict reading of JSON payloads with Spark's own parser."""
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
+# A key that no sender can know, and so no payload can hold.
+_SEAL = f"seal_{uuid4().hex[:16]}"
+
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_FLAT = rf'"{_IN_STRING}"|[^"{{}}\[\]]++'
+_MAX_DEPTH = 16
+# A string, a stretch of scalars and punctuation, or a whole object or array.
+_TOKEN = reduce(lambda inner, _: rf"{_FLAT}|[{{\[](?:{inner})*+[}}\]]", range(_MAX_DEPTH), _FLAT)
+_NUMBER = r"(?:-?(?:(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|Infinity)|NaN)(?=\s*+[,}])"
+_OPENS_NESTED = r"[{\[]"
 
 
-def parse_payload(text: Column, object_type: str) -> Column:
-    """Parse a payload. Store the result in a column and pass that to `parsed_object`.
+def parse_payload(text: Column, key_types: Mapping[str, str]) -> Column:
+    """Parse a payload's keys, each as a `string` or a `variant`, for `parsed_object`.
 
-    `from_json` stops at the end of the first value and ignores what follows. Here the payload is
-    parsed as the first item of a list that ends in null, so trailing text cannot go unnoticed.
+    A number under a text key is kept as it was written. An object or array under a variant key
+    gives `false`, so that whatever is in it can spoil no other key.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    return F.from_json(framed, f"items array<{object_type}>, error string", _PARSER_OPTIONS)
+    fields = ",".join(f"`{key}`:{kind}" for key, kind in {**key_types, _SEAL: "string"}.items())
+    return _parse_framed(_prepared(text, key_types), f"struct<{fields}>")
 
 
 def parsed_object(parsed: Column) -> Column:
-    """The object in a parsed payload, or null unless the payload is exactly one JSON object."""
-    items = parsed["items"]
-    alone = parsed["error"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
+    """The object in a parsed payload, or null unless the payload is exactly one JSON object.
+
+    Store the parsed payload in a column first. A struct has one more field than was asked for.
+    """
+    items = parsed[_SEAL]
+    alone = parsed["error"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
     return F.when(alone, F.get(items, 0))
 
 
+def _parse_framed(text: Column, object_type: str) -> Column:
+    """`from_json` stops at the end of the first value and ignores what follows.
+
+    So the payload is parsed as the first item of a list with a sealed name and a sealed last item.
+    It can neither end that list nor begin another in its place without being noticed.
+    """
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    return F.from_json(framed, f"{_SEAL} array<{object_type}>, error string", _PARSER_OPTIONS)
+
+
+def _prepared(text: Column, key_types: Mapping[str, str]) -> Column:
+    """Rewrite the values that the parser would mistreat. A glance rules out most payloads."""
+    texts = [key for key, kind in key_types.items() if kind == "string"]
+    variants = [key for key in key_types if key not in texts]
+    quoted = _rewrite_members(text, texts, _NUMBER, '"$2"')
+    rewritten = _rewrite_members(quoted, variants, _OPENS_NESTED, 'false,"":$2')
+    not_variant = "".join(f'(?<!"{key}":)' for key in variants)
+    is_suspect = text.rlike(rf":(?:\s*+{_OPENS_NESTED}|(?<!\d:){not_variant}\s*+[-\dNI])")
+    return F.when(is_suspect, rewritten).otherwise(text)
+
+
+def _rewrite_members(text: Column, keys: Sequence[str], value: str, replacement: str) -> Column:
+    """Replace a value, `$2`, that matches a pattern and stands under one of the top-level keys."""
+    if not keys:
+        return text
+    any_key = "|".join("".join(rf"(?:{c}|\\u(?i:{ord(c):04x}))" for c in key) for key in keys)
+    named = rf'"(?:{any_key})"\s*+:\s*+'
+    passed_over = rf"(?:\A\s*+\{{)?+(?:(?!{named}{value})(?:{_TOKEN}))*+"
+    return F.regexp_replace(text, rf"\G({passed_over}{named})({value})", f"$1{replacement}")
+
+
 def is_blank(text: Column) -> Column:
     return text.isNull() | (F.btrim(text, F.lit(" \t\r\n")) == "")
 
@@ -56,8 +103,8 @@ def parse_members(text: Column) -> Column:
 
     Values are read as text, which would make `"7"` and `7` alike, so every string is marked first.
     """
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
-    return parse_payload(marked, "map<string,string>")
+    marked = F.regexp_replace(text, f'"({_IN_STRING})"', f'"{_STRING_MARK}$1"')
+    return _parse_framed(marked, "map<string,string>")
 
 
 def member_key(marked_key: Column) -> Column:

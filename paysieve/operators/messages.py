@@ -43,10 +43,9 @@ def decode(messages: DataFrame, record: Record) -> DataFrame:
     # Spark resolves field names without regard to case, so parsed fields go by their position.
     slots = {key: f"_{position}" for position, key in enumerate(key_types)}
     text = F.col("payload").cast("string")
-    parsed = payloads.parse_payload(text, _struct(key_types))
-    body = payloads.parsed_object(F.col("_parsed")).cast(
-        _struct({slots[key]: kind for key, kind in key_types.items()})
-    )
+    parsed = payloads.parse_payload(text, key_types)
+    fields = ",".join(f"{slots[key]}:{kind}" for key, kind in key_types.items())
+    body = payloads.parsed_object(F.col("_parsed")).cast(f"struct<{fields},seal:string>")
 
     def raw(name: str) -> Column:
         keys = filter(None, (record.key(name), record.fallbacks.get(name)))
@@ -96,7 +95,3 @@ def arriving_now(rows: DataFrame, position: Column) -> DataFrame:
     return rows.withColumns(
         {"arrived_at": F.current_timestamp(), "msg_partition": F.lit(0), "msg_offset": position}
     )
-
-
-def _struct(fields: Mapping[str, str]) -> str:
-    return "struct<" + ",".join(f"`{name}`:{kind}" for name, kind in fields.items()) + ">"

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from paysieve.operators.messages import arriving_now, decode, encode
-from paysieve.operators.quality import key_census, offset_audit
+from paysieve.operators.quality import key_census, offset_audit, validate
 from paysieve.records import ENGLISH, MESSAGE, SPANISH, STATISTICS, TRANSACTION
 from tests.support import archive, assert_same, at, bodies, frame, messages, tuples
 
@@ -63,10 +63,35 @@ def test_anything_but_one_whole_object_is_corrupt(spark):
     assert decoded(spark, payloads, "id", "corrupt") == [(None, True)] * len(payloads)
 
 
+def test_a_payload_cannot_pass_by_closing_the_frame_that_it_is_parsed_in(spark):
+    endings = [b",null]}junk", b',null],"x":[1', b'],"items":[{"id":"b"}', b",{}]}", b',{}],"x":[{}']
+    payloads = [b'{"id":"a","amount":20000}' + ending for ending in endings]
+    assert decoded(spark, payloads, "id", "corrupt") == [(None, True)] * len(payloads)
+    sent = messages(spark, payloads)
+    assert set(tuples(validate(sent, ENGLISH), "reason")) == {("corrupt",)}
+    assert key_census(sent, ENGLISH).isEmpty()
+
+
+def test_whatever_a_nested_amount_holds_spoils_only_the_amount(spark):
+    expected = {
+        b'{"id":"a","amount":{"k":1,"k":2},"customer":"c"}': ("a", None, "c", True),
+        b'{"x":[{"y":"]"}], "\\u0061mount" : [{"k":1,"k":2}], "id":"a"}': ("a", None, None, True),
+        b'{"amount":{"k":1,"k":2},"amount":5}': (None, 5.0, None, False),
+        b'{"customer":{"amount":[1],"id":7}}': (None, None, '{"amount":[1],"id":7}', False),
+        b'{"id":"a","amount":{"k":}}': (None, None, None, True),
+        b'{"id":01.5,"amount":5}': (None, None, None, True),
+    }
+    rows = decoded(spark, list(expected), "id", "amount", "customer", "corrupt")
+    assert rows == list(expected.values())
+
+
 def test_text_fields_take_any_value(spark):
     expected = {
         b'{"id": 42}': "42",
         b'{"id": true}': "true",
+        b'{"id": 12345678901234567890.5}': "12345678901234567890.5",
+        b'{"timestamp":1.50,"x":{"id":[1]},"id":-1e2 }': "-1e2",
+        b'{"id": NaN}': "NaN",
         b'{"id": {"a":[1]}}': '{"a":[1]}',
         b'{"id": "first", "id": "last"}': "last",
         b'{"\\u0069d": " In\\u00e9s\\n"}': " Inés\n",
