@@ -8,55 +8,75 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.money import finite
 from paysieve.functions.times import utc_date, utc_hour
+from paysieve.operators.ordered import RunningSum, over_groups
 from paysieve.records import COUNTS
 from paysieve.sources.scratch import materialize
 
 # The distance that one in a thousand normal points in five dimensions exceeds.
 _OUTLYING = 4.53
+# Tukey's fence on a log scale, in interquartile ranges beyond the upper quartile.
+_FENCE = 1.5
+# The share of windows that the spread is not learned from, and the factor by which leaving them out
+# shrinks the variance of normal points.
+_SUSPECT_SHARE = 0.1
+_TRIMMING_CORRECTION = 1.18
 
 _AMOUNTS = ("avg_amount", "min_amount", "max_amount")
 _MEASURES = ("total_transactions", "rejection_rate", *_AMOUNTS)
 _SATURDAY = 5
+# Each hour of the day, on workdays and at weekends.
+_SLOTS = 48
 # Keeps the distance defined when a measure never varies or follows from the others.
 _LEAST_VARIANCE = 1e-4
 
 
-def score_windows(statistics: DataFrame, flagged_share: float = 0.01) -> DataFrame:
+def score_windows(statistics: DataFrame) -> DataFrame:
     """Score each window by how far its statistics lie from what is normal at that time.
 
-    Normal is the mean for the hour of day, on workdays and at weekends. The `score` is the
+    Normal is the median around that hour of day, on workdays and at weekends. The `score` is the
     Mahalanobis distance from it, so an odd combination of ordinary figures stands out too. The
     spread is learned twice, the second time without the outliers that would hide each other.
 
-    Real traffic has more outliers than anyone can look into, so only those in the highest
-    `flagged_share` of all scores are `anomalous`. `oddest_measure` names the figure that is
-    furthest off by itself.
+    A window is `anomalous` if its score is outlying both for normally distributed figures and among
+    the bulk of all scores, whose tails are longer. However many windows pass that, all are flagged.
+    For triage, `rank` counts the windows that score at least as high, and `oddest_measure` names
+    the figure that is furthest off by itself.
     """
     windows = _with_deviations(statistics)
-    ordinary = windows.where(_distance(_covariance(windows)) < _OUTLYING)
-    covariance = _covariance(ordinary)
+    rough = _distance(_covariance(windows))
+    (outer,) = _quantiles(windows, rough, 1 - _SUSPECT_SHARE)
+    covariance = _covariance(windows.where(rough <= outer)) * _TRIMMING_CORRECTION
     oddness = (
         F.struct((F.abs(_deviation(name)) / float(spread)).alias("size"), F.lit(name).alias("name"))
         for name, spread in zip(_MEASURES, np.sqrt(covariance.diagonal()))
     )
-    scored = windows.withColumn("score", _distance(covariance))
-    common = scored.agg(F.percentile_approx("score", 1 - flagged_share)).first()[0]
-    return scored.select(
-        "window_start",
-        *COUNTS,
-        "score",
-        (F.col("score") > max(common or 0, _OUTLYING)).alias("anomalous"),
-        F.greatest(*oddness)["name"].alias("oddest_measure"),
+    scored = materialize(
+        windows.select(
+            "window_start",
+            *COUNTS,
+            _distance(covariance).alias("score"),
+            F.greatest(*oddness)["name"].alias("oddest_measure"),
+        )
     )
+    lower, upper = _quantiles(scored, F.col("score"), 0.25, 0.75)
+    threshold = max(_OUTLYING, upper * (upper / max(lower, 1.0)) ** _FENCE)
+    falling = scored.withColumn("falling", -F.col("score"))
+    ranked = over_groups(falling, [], ["falling"], rank=RunningSum(F.lit(1))).drop("falling")
+    return ranked.withColumn("anomalous", F.col("score") > threshold)
+
+
+def _quantiles(rows: DataFrame, value: Column, *shares: float) -> list[float]:
+    return rows.agg(F.percentile_approx(value, list(shares))).first()[0] or [0.0] * len(shares)
 
 
 def _with_deviations(statistics: DataFrame) -> DataFrame:
-    """Add each measure less its mean at that time of the week. A missing measure deviates by 0."""
+    """Add each measure less its median at that time of the week. A missing one deviates by 0."""
     # On these scales a change by some factor weighs the same in quiet and in busy windows.
+    # Refunds are routine, so an amount counts by its size.
     measured = F.struct(
         F.log1p("total_transactions").alias("total_transactions"),
         F.try_divide("rejected_count", "total_transactions").alias("rejection_rate"),
-        *(F.asinh(finite(F.col(name))).alias(name) for name in _AMOUNTS),
+        *(F.asinh(F.abs(finite(F.col(name)))).alias(name) for name in _AMOUNTS),
     ).alias("measured")
     weekend = F.weekday(utc_date("window_start")) >= _SATURDAY
     slot = (2 * utc_hour("window_start") + weekend.cast("int")).alias("slot")
@@ -65,11 +85,20 @@ def _with_deviations(statistics: DataFrame) -> DataFrame:
     def value(name: str) -> Column:
         return finite(F.col("measured")[name])
 
-    means = F.struct(*(F.avg(value(name)).alias(name) for name in _MEASURES))
-    usual = windows.groupBy("slot").agg(means.alias("usual"))
-    off = (F.zeroifnull(value(name) - F.col("usual")[name]).alias(name) for name in _MEASURES)
-    # There are 48 slots.
-    return windows.join(F.broadcast(usual), "slot").withColumn("deviation", F.struct(*off))
+    # The hours on either side have a say too, or an incident that fills an hour would be its norm.
+    nearby = F.explode(F.array(*((F.col("slot") + step) % _SLOTS for step in (0, 2, _SLOTS - 2))))
+    medians = F.struct(*(F.percentile_approx(value(name), 0.5).alias(name) for name in _MEASURES))
+    usual = windows.withColumn("slot", nearby).groupBy("slot").agg(medians.alias("usual"))
+
+    def off(name: str) -> Column:
+        return F.zeroifnull(value(name) - F.col("usual")[name])
+
+    # Figures from fewer transactions than usual stray further by chance, and so count for less.
+    count, *figures = _MEASURES
+    weighed = ((off(name) * F.exp(off(count) / 2)).alias(name) for name in figures)
+    deviation = F.struct(off(count).alias(count), *weighed).alias("deviation")
+    compared = windows.join(F.broadcast(usual), "slot")
+    return materialize(compared.select("window_start", *COUNTS, deviation))
 
 
 def _deviation(name: str) -> Column:

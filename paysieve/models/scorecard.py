@@ -21,7 +21,7 @@ from paysieve.sources.scratch import materialize
 
 INPUTS = ("event_time", "amount", "transaction_type", "source_entity", "destination_entity")
 
-_BINS = 2_048
+DEFAULT_BINS = 2_048
 # Each bin starts out with this many made-up transactions of average risk.
 _PRIOR_ROWS = 4.0
 _REGULARISATION = 0.01
@@ -30,7 +30,7 @@ _MAX_ITERATIONS = 15
 _WEIGHT_DIGITS = 4
 
 
-def _traits() -> dict[str, Column]:
+def _traits(bins: int) -> dict[str, Column]:
     """What the model knows of a transaction: only its own fields, and never its id."""
     size = F.when(is_payment(F.col("amount")), F.log10("amount"))
     band, broad_band = F.floor(size * 8), F.floor(size * 2)
@@ -44,7 +44,7 @@ def _traits() -> dict[str, Column]:
         "amount_for_type": [broad_band, "transaction_type"],
         "amount_for_time": [broad_band, F.lit("at"), part_of_day],
     }
-    return {name: F.pmod(F.hash(*values), F.lit(_BINS)) for name, values in traits.items()}
+    return {name: F.pmod(F.hash(*values), F.lit(bins)) for name, values in traits.items()}
 
 
 @dataclass(frozen=True)
@@ -53,16 +53,20 @@ class Scorecard:
 
     intercept: float
     points: dict[str, list[float]]
+    bins: int = DEFAULT_BINS
 
     @classmethod
-    def train(cls, labelled: DataFrame) -> "Scorecard":
-        """Learn from transactions with an `event_time` and a `label`: 1 for fraud, 0 for honest."""
-        traits = _traits()
+    def train(cls, labelled: DataFrame, bins: int = DEFAULT_BINS) -> "Scorecard":
+        """Learn from transactions with an `event_time` and a `label`: 1 for fraud, 0 for honest.
+
+        Values are hashed to `bins`. Each of n values shares its bin with a chance of n / `bins`.
+        """
+        traits = _traits(bins)
         binned = materialize(labelled.select("label", *(c.alias(n) for n, c in traits.items())))
-        counts = _count_labels(binned, list(traits))
+        counts = _count_labels(binned, list(traits), bins)
         honest, frauds = next(iter(counts.values())).sum(axis=1)
         if not (honest and frauds):
-            return cls(float(np.log((frauds + 1) / (honest + 1))), {})
+            return cls(float(np.log((frauds + 1) / (honest + 1))), {}, bins)
 
         prior = _PRIOR_ROWS * np.array([[honest], [frauds]]) / (honest + frauds)
 
@@ -82,11 +86,11 @@ class Scorecard:
         fitted = LogisticRegression(regParam=_REGULARISATION, maxIter=_MAX_ITERATIONS).fit(examples)
         weights = np.round(fitted.coefficients.toArray(), _WEIGHT_DIGITS)
         points = {name: (weight * evidence(name)).tolist() for name, weight in zip(traits, weights)}
-        return cls(round(fitted.intercept, _WEIGHT_DIGITS), points)
+        return cls(round(fitted.intercept, _WEIGHT_DIGITS), points, bins)
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add `score`, the chance of fraud. It is never null, whatever the fields hold."""
-        traits = _traits()
+        traits = _traits(self.bins)
         earned = (_look_up(points, traits[name]) for name, points in self.points.items())
         log_odds = sum(earned, F.lit(self.intercept))
         return transactions.withColumn("score", 1 / (1 + F.exp(-log_odds)))
@@ -100,9 +104,9 @@ class Scorecard:
         return cls(**json.loads(Folder(spark, path).read_note("scorecard.json")))
 
 
-def _count_labels(binned: DataFrame, traits: list[str]) -> dict[str, np.ndarray]:
-    """For each trait, the number of rows by label and bin: at most 2 x `_BINS` figures."""
-    counts = {name: np.zeros((2, _BINS)) for name in traits}
+def _count_labels(binned: DataFrame, traits: list[str], bins: int) -> dict[str, np.ndarray]:
+    """For each trait, the number of rows by label and bin: at most 2 x `bins` figures."""
+    counts = {name: np.zeros((2, bins)) for name in traits}
     cells = binned.unpivot("label", traits, "trait", "bin").groupBy("trait", "label", "bin").count()
     for trait, label, position, count in cells.collect():
         counts[trait][label, position] = count

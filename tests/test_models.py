@@ -165,7 +165,7 @@ def test_a_flood_of_resends_is_not_learned_as_rhythm(spark, history_dir):
     assert totals[1] == pytest.approx(totals[0], rel=0.02)
 
 
-def test_planted_oddities_get_the_highest_scores(spark):
+def ordinary_windows() -> list[dict]:
     source = random.Random(8)
 
     def ordinary(minute: int) -> dict:
@@ -177,7 +177,11 @@ def test_planted_oddities_get_the_highest_scores(spark):
             **{name: amount * source.gauss(1, 0.1) for name, amount in typical.items()},
         }
 
-    windows = [ordinary(minute) for minute in range(720)]
+    return [ordinary(minute) for minute in range(720)]
+
+
+def test_planted_oddities_get_the_highest_scores(spark):
+    windows = ordinary_windows()
     windows[100]["total_transactions"] = 1_000
     windows[500]["avg_amount"] = 20.0
     windows[600] |= {"avg_amount": math.nan, "min_amount": None, "max_amount": math.inf}
@@ -190,9 +194,27 @@ def test_planted_oddities_get_the_highest_scores(spark):
     assert sum(row[3] for row in others) <= 0.02 * len(windows)
 
 
-def test_few_windows_of_stored_history_are_flagged(spark, history_dir):
-    flags = values(estimates.window_anomaly_scores(spark, history_dir), "anomalous")
-    assert 0 < sum(flags) <= 0.011 * len(flags)
+def test_a_long_incident_is_flagged_whole_and_ranked_first(spark):
+    windows = ordinary_windows()
+    incident = windows[485:521]
+    for window in incident:
+        window["avg_amount"] *= 8
+    flagged = score_windows(frame(spark, windows, STATISTICS)).where("anomalous")
+    first = values(flagged.where(F.col("rank") <= len(incident)), "window_start")
+    assert first == [window["window_start"] for window in incident]
+
+
+def test_reported_attacks_are_flagged_and_most_other_minutes_are_not(spark, long_history_dir):
+    reported = """
+        SELECT DISTINCT unnest(range(
+            date_trunc('minute', make_timestamp(epoch_us(started_at))),
+            make_timestamp(epoch_us(ended_at)), INTERVAL 1 MINUTE))
+        FROM read_parquet('{}/incident_reports.parquet') WHERE kind IN ('attack', 'card_testing')"""
+    attacked = {row[0] for row in tuples(duck(long_history_dir, reported.format(long_history_dir)))}
+    scored = estimates.window_anomaly_scores(spark, long_history_dir)
+    flags = tuples(scored, "window_start", "anomalous")
+    assert np.mean([flag for start, flag in flags if start in attacked]) >= 0.5
+    assert np.mean([flag for start, flag in flags if start not in attacked]) <= 0.05
 
 
 def test_every_awkward_window_gets_a_finite_score(spark, awkward_dir):
