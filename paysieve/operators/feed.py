@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.money import amount_text, is_finite
 from paysieve.functions.times import parse_instant, utc_text
+from paysieve.operators.latest import top_per_group
 from paysieve.records import ARRIVAL, Schema
 from paysieve.rules import ACCEPTED
-from paysieve.session import in_few_tasks
+from paysieve.session import merge_bucket
 
 FEED_SIZE = 100
 
@@ -35,8 +36,11 @@ def display_rows(decisions: DataFrame) -> DataFrame:
 
 
 def last_arrivals(rows: DataFrame, size: int) -> DataFrame:
-    """The `size` rows that arrived last. Each task keeps its own, so nothing else is shuffled."""
-    return in_few_tasks(rows).orderBy(*map(F.desc, ARRIVAL)).limit(size)
+    """The `size` rows that arrived last: of each task, then of each bucket of tasks, then of all."""
+    last_first = [F.desc(name) for name in ARRIVAL]
+    bucketed = rows.withColumn("_bucket", merge_bucket(rows.sparkSession))
+    best = top_per_group(bucketed, ["_bucket"], last_first, size, "_rank")
+    return best.select(*rows.columns).orderBy(*last_first).limit(size)
 
 
 def newest(rows: DataFrame, size: int = FEED_SIZE) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.records import Schema
-from paysieve.session import in_few_tasks
+from paysieve.session import merge_bucket
 
 SUMMARY: Schema = {
     "customers": (
@@ -22,9 +22,12 @@ COUNTERS = 6_000
 
 def absorb(summary: DataFrame, transactions: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The summary, which may have no row yet, after more transactions that name a customer."""
-    named = in_few_tasks(transactions.where(F.col("customer").isNotNull()))
-    arrivals = named.agg(F.expr(f"approx_top_k_accumulate(customer, {counters})"), F.count("*"))
-    return summary.union(arrivals).agg(
+    named = transactions.where(F.col("customer").isNotNull())
+    counted = F.expr(f"approx_top_k_accumulate(customer, {counters})"), F.count("*")
+    bucketed = named.withColumn("bucket", merge_bucket(transactions.sparkSession))
+    arrivals = bucketed.groupBy("bucket").agg(*counted).drop("bucket")
+    # Combining needs at least one summary, if only that of no rows.
+    return summary.union(arrivals).union(named.limit(0).agg(*counted)).agg(
         F.expr(f"approx_top_k_combine(customers, {counters})").alias("customers"),
         F.sum("total_transactions").alias("total_transactions"),
     )

@@ -7,7 +7,7 @@ from paysieve.functions.money import is_finite
 from paysieve.functions.times import SECOND, micros, micros_between, utc_date
 from paysieve.records import Schema
 from paysieve.rules import DEFAULT_RULES, Rules
-from paysieve.session import in_few_tasks
+from paysieve.session import merge_bucket
 
 CUSTOMER_SKETCH: Schema = {
     "source_entity": "string",
@@ -18,8 +18,9 @@ CUSTOMER_SKETCH: Schema = {
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 _LOG_REGISTERS = 14
+# About 800 KB per sketch. A rank is off by more than one in 10,000 rows once in a hundred times.
+_AMOUNT_SKETCH_SIZE = 32_768
 # A quantile's rank is off by at most one in this many rows.
-_AMOUNT_ACCURACY = 10_000
 _DELAY_ACCURACY = 2_000
 
 
@@ -52,13 +53,22 @@ def active_customers(sketches: DataFrame, days: int = 7) -> DataFrame:
 def amount_quantiles(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Median and upper quantiles of the finite amounts per type, and how many pass the limit."""
     amount = F.col("amount")
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
+    merged = F.kll_merge_agg_double("sketch", _AMOUNT_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_double(merged, F.lit(list(shares.values())))
     return (
-        in_few_tasks(transactions.where(is_finite(amount)))
-        .groupBy("transaction_type")
+        transactions.where(is_finite(amount))
+        .withColumn("bucket", merge_bucket(transactions.sparkSession))
+        .groupBy("transaction_type", "bucket")
         .agg(
             F.count("*").alias("amounts"),
             F.count_if(amount > rules.amount_limit).alias("over_limit"),
-            *_quantiles(amount, _AMOUNT_ACCURACY, p50=0.5, p90=0.9, p99=0.99, p999=0.999),
+            F.kll_sketch_agg_double(amount, _AMOUNT_SKETCH_SIZE).alias("sketch"),
+        )
+        .groupBy("transaction_type")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("amounts", "over_limit")),
+            *(quantiles[index].alias(name) for index, name in enumerate(shares)),
         )
     )
 

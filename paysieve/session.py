@@ -6,7 +6,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 _Result = TypeVar("_Result")
 
@@ -46,12 +47,12 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Read rows in `task_count` tasks, however many files they fill.
+def merge_bucket(spark: SparkSession) -> Column:
+    """One of `task_count` buckets for each task that reads rows, however many there are.
 
-    Use this before an aggregate in which a single task merges a large summary from each of them.
+    Summaries that are merged per bucket first do not all meet in one task.
     """
-    return rows.coalesce(task_count(rows.sparkSession))
+    return F.spark_partition_id() % task_count(spark)
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], _Result]]) -> list[_Result]:

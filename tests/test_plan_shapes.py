@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from paysieve.operators import frequent
+from paysieve.operators.feed import last_arrivals
 from paysieve.plans.catalog import QUERIES
+from paysieve.sources.dataset import Dataset
+from paysieve.sources.tables import no_rows
 
 
 @pytest.fixture
@@ -54,3 +58,18 @@ def test_a_payload_is_parsed_once_whatever_filters_follow(plan_of, name):
 def test_the_backtest_pushes_its_lowest_limit_to_the_scan(plan_of):
     scans = re.findall(r"FileScan .*", plan_of("threshold_backtest"))
     assert scans and all(re.search(r"DataFilters: .*> 1000\.0", scan) for scan in scans)
+
+
+def test_global_summaries_keep_the_splits_of_their_scan_and_merge_by_bucket(
+    spark, awkward_dir, capsys
+):
+    data = Dataset(awkward_dir)
+    for summary in (
+        last_arrivals(data.decisions.read(spark), 100),
+        frequent.absorb(no_rows(spark, frequent.SUMMARY), data.archive.read(spark)),
+        QUERIES["approx_amount_quantiles"](spark, awkward_dir),
+    ):
+        summary.explain()
+        plan = capsys.readouterr().out
+        assert "Coalesce" not in plan
+        assert re.search(r"Exchange hashpartitioning\(.*bucket", plan)
