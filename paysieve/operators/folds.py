@@ -41,7 +41,11 @@ class Fold:
 
 
 def fold_groups(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], fold: Fold, sieve: Fold
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    fold: Fold,
+    sieve: Fold | None = None,
 ) -> DataFrame:
     """Add the state after each row, taking each group's rows in an order that has no ties.
 
@@ -49,9 +53,10 @@ def fold_groups(
     begins is found beforehand, from the few rows that `sieve` lets through. That is a second fold,
     which may start anywhere in a group. The last part of its state is 0 for a row that cannot
     affect later rows, whatever came before, and 1 otherwise. The rows are read several times.
+    Without a sieve no group is cut, which suits rows that have been sieved already.
     """
     groups = Ordering(keys, order_by)
-    sliced = slice_large_groups(rows, groups)
+    sliced = slice_large_groups(rows, groups) if sieve else rows
     if not is_sliced(sliced):
         return _from_the_start(rows, groups, fold)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.money import cents, is_payment, limit_in_cents
 from paysieve.functions.times import MINUTE, micros, utc_date
 from paysieve.operators.folds import Fold, State, fold_groups
+from paysieve.operators.ordered import EarlierMax, Previous, RunningSum, over_groups
 from paysieve.operators.screening import is_rejected
 from paysieve.rules import ACCEPTED, DEFAULT_RULES, REJECTED, Rules
 
@@ -33,6 +34,8 @@ def apply_daily_limit(
 
     A rejected payment adds nothing, so a smaller one may pass after it. `spent` gives the
     `spent_cents` of customers' days before these payments; the result gives it after each.
+
+    Up to a day's first rejection this is a running sum. Only what follows is folded in Python.
     """
     limit = limit_in_cents(rules.amount_limit)
 
@@ -51,13 +54,28 @@ def apply_daily_limit(
     # What was spent before enters as a first payment, which must fit even if the limit was lowered.
     used_up = F.least("spent_cents", F.lit(limit)).alias("cents")
     carried = spent.select(*CUSTOMER_DAY, F.lit(0).alias("seq"), used_up)
-    decided = fold_groups(
-        _after(carried, payments),
+    order_by = ["_is_new", "seq"]
+    rows = _after(carried, payments)
+    summed = over_groups(rows, CUSTOMER_DAY, order_by, spent_cents=RunningSum(F.col("cents")))
+    within = summed.where(F.col("spent_cents") <= limit).withColumn("_accepted", F.lit(1))
+
+    # A day's first rejection also brings along, as another first payment, what was spent until then.
+    until_then = F.col("spent_cents") - F.col("cents")
+    roles = F.when(until_then <= limit, F.lit([False, True])).otherwise(F.lit([True]))
+    beyond = (
+        summed.where(F.col("spent_cents") > limit)
+        .withColumn("_is_new", F.explode(roles))
+        .withColumn("cents", F.when(F.col("_is_new"), F.col("cents")).otherwise(until_then))
+        .drop("spent_cents")
+    )
+    folded = fold_groups(
+        beyond,
         CUSTOMER_DAY,
-        order_by=["_is_new", "seq"],
+        order_by,
         fold=Fold(["cents"], ["spent_cents", "_accepted"], step),
         sieve=Fold(["cents"], ["_room", "_may_fit"], may_fit),
-    ).where("_is_new")
+    )
+    decided = within.unionByName(folded).where("_is_new")
     status = F.when(F.col("_accepted") == 1, ACCEPTED).otherwise(REJECTED).alias("status")
     return decided.select(*payments.columns, status, "spent_cents")
 
@@ -69,6 +87,9 @@ def apply_cooldown(
 
     Each partition is one monitor, taken in offset order. Muted alerts do not extend the pause.
     `last_notified` holds each monitor's last notified alert before these.
+
+    An alert is muted for certain unless its window is later than all before it. Only the others,
+    at most one per monitor and window, are folded in Python.
     """
     length = micros(pause)
     if length <= 0:
@@ -77,18 +98,18 @@ def apply_cooldown(
     def step(state: State, start: int, offset: int) -> State:
         return (start, offset) if state[0] is None or start >= state[0] + length else state
 
-    def may_notify(state: State, start: int) -> State:
-        """An alert is muted for certain unless its window is later than all before it."""
-        return (start, 1) if state[0] is None or start > state[0] else (state[0], 0)
-
+    monitor, order_by = ["msg_partition"], ["_is_new", "msg_offset"]
     rows = _after(last_notified.select(alerts.columns), alerts)
-    decided = fold_groups(
-        rows.withColumn("_start", F.unix_micros("window_start")),
-        ["msg_partition"],
-        order_by=["_is_new", "msg_offset"],
-        fold=Fold(["_start", "msg_offset"], ["_notified_start", "notified_offset"], step),
-        sieve=Fold(["_start"], ["_latest", "_may_notify"], may_notify),
-    ).where("_is_new")
+    timed = rows.withColumn("_start", F.unix_micros("window_start"))
+    compared = over_groups(timed, monitor, order_by, _latest=EarlierMax(F.col("_start")))
+    may_notify = F.coalesce(F.col("_start") > F.col("_latest"), F.lit(True))
+    fold = Fold(["_start", "msg_offset"], ["_notified_start", "_notified_offset"], step)
+    folded = fold_groups(compared.where(may_notify), monitor, order_by, fold)
+
+    every = folded.unionByName(compared.where(~may_notify), allowMissingColumns=True)
+    filled = over_groups(every, monitor, order_by, _before=Previous(F.col("_notified_offset")))
+    last_offset = F.coalesce("_notified_offset", "_before")
+    decided = filled.where("_is_new").withColumn("notified_offset", last_offset)
     notified = (F.col("notified_offset") == F.col("msg_offset")).alias("notified")
     return decided.select(*alerts.columns, notified, "notified_offset")
 

@@ -4,11 +4,13 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 from itertools import accumulate
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from paysieve.operators import ordered
+from paysieve.operators.folds import fold_groups
 from paysieve.operators.limits import apply_cooldown, apply_daily_limit
 from paysieve.rules import ACCEPTED, REJECTED, Rules
 from paysieve.session import session_settings
@@ -142,3 +144,23 @@ def test_the_cooldown_matches_a_loop(spark, slicing):
     schema = {"msg_partition": "int", "msg_offset": "bigint", "window_start": "timestamp"}
     decided = apply_cooldown(frame(spark, rows[1:], schema), frame(spark, rows[:1], schema))
     assert values(decided.where("notified"), "msg_offset") == expected[1:]
+
+
+def test_only_rows_whose_outcome_is_open_reach_python(spark):
+    spending = [("calm", 400), ("calm", 600), ("busy", 900), ("busy", 200), ("busy", 100)]
+    rows = [
+        {"seq": seq, "customer": customer, "event_date": DAY, "cents": cents}
+        for seq, (customer, cents) in enumerate(spending)
+    ]
+    payments = frame(spark, rows, {"seq": "bigint", **CUSTOMER_DAY, "cents": "bigint"})
+    nothing = frame(spark, [], {**CUSTOMER_DAY, "spent_cents": "bigint"})
+    schema = {"msg_partition": "int", "msg_offset": "bigint", "window_start": "timestamp"}
+    starts = enumerate(map(at, ["09:05", "09:05", "09:00", "09:06"]))
+    alerts = frame(spark, [dict(zip(schema, (0, *start))) for start in starts], schema)
+
+    with patch("paysieve.operators.limits.fold_groups", side_effect=fold_groups) as fold:
+        apply_daily_limit(payments, nothing, Rules(amount_limit=10.0))
+        apply_cooldown(alerts, alerts.limit(0))
+    folded_payments, folded_alerts = (call.args[0].where("_is_new") for call in fold.call_args_list)
+    assert values(folded_payments, "seq") == [3, 4]
+    assert values(folded_alerts, "msg_offset") == [0, 3]
