@@ -5,6 +5,8 @@ every join two plain inputs of known size, so Spark can broadcast a small side o
 partitions of a hub.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,19 +63,20 @@ def trace_roots(links: DataFrame) -> DataFrame:
 
     Each `node` has one row. Its `parent` is a struct with a field `node` and anything else worth
     knowing of a root; `root` is the last such struct on the way up. Every pass lets a node jump to
-    where its ancestor has got, which doubles the distance covered.
+    where its ancestor has got, which doubles the distance covered. Finished paths stay where they
+    were written.
     """
     start = {"root": F.col("parent"), "hops": F.lit(1).cast("bigint"), "_arrived": F.lit(False)}
-    paths = materialize(links.withColumns(start))
+    paths, finished = materialize(links.withColumns(start)), []
     while not (climbing := paths.where(~F.col("_arrived"))).isEmpty():
-        above = paths.select(F.struct("node", *start).alias("_above"))
+        known = reduce(DataFrame.unionByName, finished, paths)
+        above = known.select(F.struct("node", *start).alias("_above"))
         jump = {
             "root": F.coalesce("_above.root", "root"),
             "hops": F.col("hops") + F.coalesce("_above.hops", F.lit(0)),
             "_arrived": F.coalesce("_above._arrived", F.lit(True)),
         }
         jumped = climbing.join(above, F.col("root.node") == F.col("_above.node"), "left")
-        paths = materialize(
-            paths.where("_arrived").unionByName(jumped.withColumns(jump).drop("_above"))
-        )
-    return paths.drop("_arrived")
+        finished.append(paths.where("_arrived"))
+        paths = materialize(jumped.withColumns(jump).drop("_above"))
+    return reduce(DataFrame.unionByName, finished, paths).drop("_arrived")

@@ -1,8 +1,9 @@
 """Scratch space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,16 @@ from paysieve.sources.files import Folder
 # With a few numbers per row, this is on the order of a hundred megabytes.
 MAX_BROADCAST_ROWS = 2_000_000
 
+_working_root: ContextVar[str | None] = ContextVar("working_root", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that every executor can reach. It lasts until the application ends."""
-    return Folder(spark, _shared_root(spark)).temporary(f"paysieve-{purpose}").path
+    """A new folder that every executor can reach.
+
+    It lasts until the application ends, or the `materialize_result` within which it is made.
+    """
+    root = Folder(spark, _working_root.get() or _shared_root(spark))
+    return root.temporary(f"paysieve-{purpose}").path
 
 
 @contextmanager
@@ -38,6 +45,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize(compute())`, after which the scratch space that `compute` took is freed."""
+    with working_folder(spark) as folder:
+        outer = _working_root.set(folder)
+        try:
+            result = compute()
+        finally:
+            _working_root.reset(outer)
+        return materialize(result)
+
+
 def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table of fixed-width columns for broadcast, if a count shows it to be small.
 
