@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.cli.options import (
     AMOUNT_LIMIT,
     MAX_REJECTIONS,
+    RULES,
     WINDOW,
     command,
     dialect,
@@ -21,7 +22,9 @@ from paysieve.jobs import ledger_upkeep
 from paysieve.jobs.backfill import History
 from paysieve.jobs.fraud_training import labelled_ledger, train_and_evaluate
 from paysieve.jobs.quarantine import Quarantine
+from paysieve.jobs.statistics_repair import repair_statistics
 from paysieve.operators.feed import DISPLAY, FEED_SIZE
+from paysieve.operators.ledger import ledgers_as_of
 from paysieve.plans.catalog import QUERIES
 from paysieve.sources.dataset import ARCHIVE, OPENING_LEDGER, VERDICT
 from paysieve.sources.outputs import Ledger, feed_table
@@ -82,6 +85,62 @@ def quarantine(spark: SparkSession, settings: Namespace) -> None:
     Quarantine(settings.output).sort(topics, Delivery("load", settings.load))
 
 
+@command(
+    required("--quarantine", "FOLDER", "the output of quarantine"),
+    option("--report", "FOLDER", "write here what became of each held message"),
+    AMOUNT_LIMIT,
+)
+def recover_messages(spark: SparkSession, settings: Namespace) -> None:
+    """Keep a ledger of a quarantine's valid messages and of the held ones that can be repaired."""
+    stored, rules = Quarantine(settings.quarantine), rules_of(settings)
+    stored.book_valid(spark, rules)
+    outcomes = stored.recover(spark, rules)
+    if settings.report:
+        outcomes.write.parquet(settings.report)
+
+
+@command(
+    required("--source", "TOPIC", "the transactions that the monitor read"),
+    required("--statistics", "FOLDER", "the monitor's statistics"),
+    required("--alerts", "FOLDER", "the monitor's alerts"),
+    dialect_option("--dialect", "the source and both tables", default="en"),
+    option(
+        "--closed-until",
+        "TIME",
+        "the UTC time up to which the monitor has closed windows, if it is behind the topic",
+        type=datetime.fromisoformat,
+    ),
+    option("--report", "FOLDER", "write here the windows that were corrected"),
+    *RULES,
+)
+def repair_windows(spark: SparkSession, settings: Namespace) -> None:
+    """Recount a monitor's closed windows with their late messages, and raise the lost alerts."""
+    corrected = repair_statistics(
+        open_topic(settings.source).read(spark),
+        settings.statistics,
+        settings.alerts,
+        settings.dialect,
+        rules_of(settings),
+        settings.closed_until,
+    )
+    if settings.report:
+        corrected.write.parquet(settings.report)
+
+
+@command(
+    _TRANSACTIONS,
+    required("--opening", "TABLE", "the ledger before them, ordered by a unique row_id"),
+    required("--at", "TIME", "a UTC instant", type=datetime.fromisoformat, action="append"),
+    _NEW_OUTPUT,
+    AMOUNT_LIMIT,
+)
+def ledger_as_of(spark: SparkSession, settings: Namespace) -> None:
+    """Write the ledger's rows as they stood at one or more instants."""
+    opening = AppendTable(settings.opening, OPENING_LEDGER).read(spark)
+    archive = AppendTable(settings.source, ARCHIVE).read(spark)
+    ledgers_as_of(opening, archive, settings.at, rules_of(settings)).write.parquet(settings.output)
+
+
 @command(_LEDGER, _LEDGER_DIALECT, _OLD_LEDGER)
 def open_ledger(spark: SparkSession, settings: Namespace) -> None:
     """Load an earlier deployment's ledger, whose rows count as the first arrivals."""
@@ -105,7 +164,7 @@ def merge_ledger(spark: SparkSession, settings: Namespace) -> None:
 
 @command(_LEDGER)
 def compact_ledger(spark: SparkSession, settings: Namespace) -> None:
-    """Fold a ledger's change log into a snapshot. Its monitor may keep running meanwhile."""
+    """Fold a ledger's change log into its snapshot now, without waiting for its monitor to."""
     _log.info("compacted %d deliveries", Ledger.existing(spark, settings.ledger).compact(spark))
 
 
@@ -191,6 +250,9 @@ def _read_topics(spark: SparkSession, settings: Namespace) -> dict[str, DataFram
 COMMANDS = (
     backfill,
     quarantine,
+    recover_messages,
+    repair_windows,
+    ledger_as_of,
     open_ledger,
     merge_ledger,
     compact_ledger,

@@ -20,18 +20,21 @@ from paysieve.cli.options import (
 from paysieve.operators.feed import FEED_SIZE
 from paysieve.operators.limits import ALERT_PAUSE
 from paysieve.operators.messages import decode
-from paysieve.operators.screening import screen
-from paysieve.sources.dataset import ARCHIVE
+from paysieve.operators.screening import classify, screen
+from paysieve.sources.dataset import ARCHIVE, VERDICT
+from paysieve.sources.outputs import Ledger
 from paysieve.sources.tables import AppendTable
 from paysieve.sources.topics import open_topic
+from paysieve.sources.upserts import Upkeep
 from paysieve.streaming import running, windowed
 from paysieve.streaming.duplicates import CrossTopicMatcher, ResendFilter
 from paysieve.streaming.group import QueryGroup
 from paysieve.streaming.monitor import Monitor
 from paysieve.streaming.progress import logging_progress
 from paysieve.streaming.scoring import FraudScorer
-from paysieve.streaming.services import AlertService, Bridge, LiveFeed, Publisher
+from paysieve.streaming.services import AlertService, Bridge, LedgerKeeper, LiveFeed, Publisher
 from paysieve.streaming.system import System
+from paysieve.streaming.watchlist import FraudWatchlist
 
 _RUNNING = (
     required("--checkpoint", "FOLDER", "durable folder for this job's progress and state"),
@@ -43,7 +46,27 @@ _RUNNING = (
     ),
 )
 _BATCH_LIMIT = option(
-    "--batch-limit", "N", "most messages of a broker, or files of a folder, per batch", type=int
+    "--batch-limit",
+    "N",
+    "most messages of a broker, or files of a folder, per batch; ignored wherever the order of "
+    "arrival matters, as it does for windows and for publishing",
+    type=int,
+)
+_UPKEEP = (
+    option(
+        "--compact-after",
+        "N",
+        "compact the ledger when this many batches are waiting",
+        type=int,
+        default=Upkeep.compact_after,
+    ),
+    option(
+        "--grace",
+        "SECONDS",
+        "keep the ledger's replaced files this long for its readers",
+        type=seconds,
+        default=Upkeep.grace,
+    ),
 )
 _SUBSCRIBING = (
     *_RUNNING,
@@ -71,6 +94,7 @@ _TOPIC_WATCHERS = {
     "resend-filter": ResendFilter,
     "heavy-customers": lambda path, rules: running.HeavyCustomers(path),
 }
+_ANY_ORDER_VIEWS = ("resend-filter", "heavy-customers")
 _TABLE_WATCHERS = {
     "daily-limit": running.DailyLimit,
     "ledger-totals": lambda path, rules: running.LedgerTotals(path),
@@ -89,9 +113,10 @@ _TABLE_WATCHERS = {
     option(
         "--max-lead",
         "SECONDS",
-        "keep event times that are further ahead of their arrival out of the windows",
+        "count messages whose event time is further ahead than this at their arrival",
         type=seconds,
     ),
+    *_UPKEEP,
     *RULES,
     *_SUBSCRIBING,
 )
@@ -107,6 +132,7 @@ def monitor(spark: SparkSession, settings: Namespace) -> None:
         start_from=settings.start_from,
         max_lead=settings.max_lead,
         ledger=settings.ledger,
+        upkeep=Upkeep(settings.compact_after, settings.grace),
         decisions=settings.decisions and open_topic(settings.decisions),
         statistics=settings.statistics,
         statistics_topic=settings.statistics_topic and open_topic(settings.statistics_topic),
@@ -232,7 +258,7 @@ def watch_topic(spark: SparkSession, settings: Namespace) -> None:
     rules = rules_of(settings)
     view = _TOPIC_WATCHERS[settings.view](settings.output, rules)
     with _running(spark, settings) as group:
-        messages = _subscribe(group, settings, "source")
+        messages = _subscribe(group, settings, "source", settings.view in _ANY_ORDER_VIEWS)
         view.start(group, screen(decode(messages, settings.dialect.transaction), rules))
 
 
@@ -313,14 +339,53 @@ def match_topics(spark: SparkSession, settings: Namespace) -> None:
         matcher.start(group, english, spanish)
 
 
+@command(
+    _TRANSACTION_TABLE,
+    required("--ledger", "FOLDER", "keep the last version of each transaction here"),
+    dialect_option("--dialect", "the ledger's columns", default="en"),
+    option("--audit", "FOLDER", "count the whole ledger into this table after each batch"),
+    *_UPKEEP,
+    AMOUNT_LIMIT,
+    *_RUNNING,
+)
+def keep_ledger(spark: SparkSession, settings: Namespace) -> None:
+    """Screen a growing table into a ledger, and clear replaced versions from it along the way."""
+    upkeep = Upkeep(settings.compact_after, settings.grace)
+    keeper = LedgerKeeper(
+        source=AppendTable(settings.source, ARCHIVE),
+        ledger=Ledger(settings.ledger, settings.dialect, upkeep),
+        rules=rules_of(settings),
+        audit=settings.audit,
+    )
+    with _running(spark, settings) as group:
+        keeper.start(group)
+
+
+@command(
+    _TRANSACTION_TABLE,
+    required("--verdicts", "TABLE", "analysts' verdicts, as Parquet"),
+    _OUTPUT,
+    AMOUNT_LIMIT,
+    *_RUNNING,
+)
+def watch_frauds(spark: SparkSession, settings: Namespace) -> None:
+    """Flag the transactions of customers who were confirmed in a fraud before they arrived."""
+    transactions = classify(AppendTable(settings.source, ARCHIVE).stream(spark), rules_of(settings))
+    verdicts = AppendTable(settings.verdicts, VERDICT).stream(spark)
+    with _running(spark, settings) as group:
+        FraudWatchlist(settings.output).start(group, transactions, verdicts)
+
+
 @contextmanager
 def _running(spark: SparkSession, settings: Namespace) -> Iterator[QueryGroup]:
     with logging_progress(spark), QueryGroup(spark, settings.checkpoint, settings.every) as group:
         yield group
 
 
-def _subscribe(group: QueryGroup, settings: Namespace, setting: str) -> DataFrame:
-    topic = open_topic(getattr(settings, setting), settings.batch_limit)
+def _subscribe(
+    group: QueryGroup, settings: Namespace, setting: str, any_order: bool = False
+) -> DataFrame:
+    topic = open_topic(getattr(settings, setting), settings.batch_limit if any_order else None)
     return topic.subscribe(group.spark, settings.start_from, group.progress_folder(setting))
 
 
@@ -336,4 +401,6 @@ COMMANDS = (
     score_fraud,
     alert_cooldown,
     match_topics,
+    keep_ledger,
+    watch_frauds,
 )

@@ -15,6 +15,11 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def exact_text(*names: str) -> Column:
+    """Some columns as one text to be hashed. Spark's hashes of several columns skip the nulls."""
+    return F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

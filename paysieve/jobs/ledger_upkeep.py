@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.functions.columns import exact_text
 from paysieve.operators.ledger import current_ledger
 from paysieve.operators.messages import arriving_now
 from paysieve.operators.screening import classify
 from paysieve.records import LEDGER_ROW, TRANSACTION
 from paysieve.rules import DEFAULT_RULES, Rules
 from paysieve.sources.outputs import Ledger
+from paysieve.sources.scratch import materialize
 from paysieve.sources.tables import Delivery
 
 
@@ -24,12 +26,16 @@ def merge_load(ledger: Ledger, load: DataFrame, rules: Rules = DEFAULT_RULES) ->
     before = ledger.read(spark)
     if ledger.table.holds(spark, delivery):
         return _changes(before, before.join(load.select("id").distinct(), "id", "left_semi"))
-    ledger.upsert(arriving_now(current_ledger(load, rules), F.col("seq")), delivery)
-    return _changes(before, ledger.delivered(spark, delivery))
+    incoming = materialize(current_ledger(load, rules).select("seq", *LEDGER_ROW))
+    # The report is stored first, since the upkeep after the merge may clear what it is read from.
+    changes = materialize(_changes(before, incoming))
+    ledger.upsert(arriving_now(incoming, F.col("seq")), delivery)
+    return changes
 
 
 def _fingerprint(load: DataFrame) -> str:
-    count, digest = load.agg(F.count("*"), F.bit_xor(F.xxhash64("seq", *TRANSACTION))).first()
+    row_hash = F.xxhash64(exact_text("seq", *TRANSACTION))
+    count, digest = load.agg(F.count("*"), F.bit_xor(row_hash)).first()
     return f"{count}-{(digest or 0) % 2**64:016x}"
 
 

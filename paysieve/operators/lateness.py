@@ -80,14 +80,25 @@ def compare_delays(
 def early_closers(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The sending banks whose fast clocks make other rows late, and how much that loses.
 
-    A late row is charged to the row that closed its window, if that one arrived before its own
-    event time. `max_lead_seconds` is how far ahead such a closing row was at most.
+    A late row is charged to the row that closed its window, unless it would have been late anyway:
+    that is, even if no event time lay after its arrival. `max_lead_seconds` is how far ahead such a
+    closing row was at most.
     """
     delay = rules.delay // SECOND
     closer = F.col(f"closed_by_{delay}")
+    # Rows also enter under their own time but with no `seq`, so that each window gets an answer.
+    readings = F.array(
+        F.struct(F.least("event_time", "arrived_at").alias("event_time"), "seq"),
+        F.struct("event_time", F.lit(None).cast("bigint").alias("seq")),
+    )
+    corrected = screen(archive, rules).dropna(subset=["event_time"]).select(F.inline(readings))
+    rightful = _closing_rows(corrected, rules, [delay]).toDF("window", "rightful_closer")
+    in_time = F.coalesce(F.col("seq") < F.col("rightful_closer"), F.lit(True))
     losses = (
         _with_closing_rows(archive, rules, [delay])
         .where(F.col("seq") > closer)
+        .join(broadcast_if_small(rightful), "window")
+        .where(in_time)
         .groupBy(closer.alias("seq"))
         .agg(*transaction_counts())
     )

@@ -29,17 +29,24 @@ def apply_changes(
 ) -> DataFrame:
     """`latest_by_key` over both tables, where `current` already has one row per key.
 
-    Only the keys that changed are ranked. If Spark finds them few enough to broadcast, `current`
-    is not shuffled at all.
+    Only the changes are ranked. `current` is read once in full and once for its keys and order. If
+    Spark finds the changed keys few enough to broadcast, it is not shuffled at all.
     """
-    changed = changes.where(~_lacks_key(keys)).select(*keys).distinct()
-    keyed = current.where(~_lacks_key(keys))
-    contested = keyed.join(changed, list(keys), "left_semi").unionByName(changes)
-    return (
-        current.where(_lacks_key(keys))
-        .unionByName(keyed.join(changed, list(keys), "left_anti"))
-        .unionByName(latest_by_key(contested, keys, order_by))
-    )
+    newest = latest_by_key(changes, keys, order_by)
+    place = F.struct(*order_by)
+    # As a part of the join key, this spreads the rows without a key, which match nothing.
+    spread = F.hash(keyless_identity(keys, order_by))
+
+    def rivals(rows: DataFrame) -> DataFrame:
+        rival = F.struct(*keys, spread.alias("_spread"), place.alias("_place"))
+        return rows.where(~_lacks_key(keys)).select(rival.alias("_rival"))
+
+    same_key = [F.col(key) == F.col("_rival")[key] for key in keys]
+    same_key.append(spread == F.col("_rival._spread"))
+    is_replaced = place <= F.col("_rival._place")
+    kept = current.join(rivals(newest), [*same_key, is_replaced], "left_anti")
+    upheld = current.join(rivals(newest), [*same_key, ~is_replaced], "left_semi")
+    return kept.unionByName(newest.join(rivals(upheld), same_key, "left_anti"))
 
 
 def keyless_identity(keys: Sequence[str], identity: Sequence[str]) -> Column:

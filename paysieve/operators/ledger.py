@@ -1,13 +1,14 @@
 """The ledger, which holds the last-arrived version of each transaction, and how it came to be."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import sum_or_zero
 from paysieve.functions.money import finite
-from paysieve.functions.times import DAY, parse_instant, period_number
+from paysieve.functions.times import DAY, instant, parse_instant, period_number
 from paysieve.operators.latest import keyless_identity, latest_by_key
 from paysieve.operators.ordered import (
     GroupSum,
@@ -35,6 +36,35 @@ def current_ledger(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return classify(latest_by_key(timed, ["id"], ["seq"]), rules)
 
 
+def ledgers_as_of(
+    opening: DataFrame,
+    archive: DataFrame,
+    instants: Sequence[datetime],
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The whole ledger as it stood at each instant, with the `origin` and `origin_key` of each row.
+
+    The opening rows come first and keep their stored status. Rows of the archive follow in `seq`
+    order, if they arrived at or before the instant.
+    """
+
+    def marked(rows: DataFrame, origin: str, key: str) -> DataFrame:
+        named = F.lit(origin).alias("origin"), F.col(key).alias("origin_key")
+        return rows.select(*named, *LEDGER_ROW, "arrived_at")
+
+    earlier = marked(opening.withColumn("arrived_at", F.lit(None)), "opening", "row_id")
+    moments = F.array_distinct(F.array(*map(instant, instants)).cast("array<timestamp>"))
+    known = (
+        marked(classify(archive, rules), "archive", "seq")
+        .union(earlier)
+        .withColumn("is_later", F.col("origin") == "archive")
+        .withColumn("as_of", F.explode(moments))
+        .where(~F.col("is_later") | (F.col("arrived_at") <= F.col("as_of")))
+    )
+    standing = latest_by_key(known, ["as_of", "id"], ["is_later", "origin_key"])
+    return standing.select("as_of", "origin", "origin_key", *LEDGER_ROW)
+
+
 def combined_ledger(pooled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One ledger from the transactions of all dialects, with each id's messages per topic."""
     arrival = ["arrived_at", "topic", *MESSAGE_KEY]

@@ -49,12 +49,19 @@ def silences(
 ) -> DataFrame:
     """Stretches that a monitor did not report on, and in which it could raise no alert.
 
-    A message reports on the window that starts at its `window_start`, if one starts there.
+    A message reports on the window that starts at its `window_start`, if one starts there. A silence
+    is `ongoing` if the monitor has not come back. It then reaches to the end of the newest window
+    that any monitor has reported.
     """
     start = F.col("window_start")
     reported = final_windows(statistics.where(start == period_start(start, rules.window)))
-    windows = reported.withColumn("window_end", shifted(start, rules.window))
-    return silent_spells(windows, at_least, keys=["msg_partition"])
+    end = shifted(start, rules.window).alias("window_end")
+    windows = materialize(reported.select(*_MONITORED_WINDOW, end, "total_transactions"))
+    present = windows.agg(F.max("window_end")).scalar()
+    awaited = windows.select("msg_partition").distinct().withColumn("window_start", present)
+    every = windows.unionByName(awaited, allowMissingColumns=True)
+    spells = silent_spells(every, at_least, keys=["msg_partition"])
+    return spells.withColumn("ongoing", F.col("gap_end") == present)
 
 
 def hourly_rollup(statistics: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -20,11 +20,13 @@ CLOCK_LEAD = timedelta(days=730_485)
 SESSION_GAP = timedelta(minutes=10)
 
 
-def window_statistics(screened: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def window_statistics(
+    screened: DataFrame, rules: Rules = DEFAULT_RULES, **further: Column
+) -> DataFrame:
     """Count, total, mean, least and greatest amount, and rejections of each non-empty window.
 
     Every row with an event time counts, rejected and repeated ones too. Null amounts are counted
-    but enter no other measure.
+    but enter no other measure. Any `further` aggregates follow as columns of their own.
     """
     measures = [
         *transaction_counts(),
@@ -32,8 +34,23 @@ def window_statistics(screened: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
         F.avg("amount").alias("avg_amount"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
+        *(aggregate.alias(name) for name, aggregate in further.items()),
     ]
-    return aggregate_windows(screened, measures, rules).select(*STATISTICS)
+    return aggregate_windows(screened, measures, rules).select(*STATISTICS, *further)
+
+
+def guarded_statistics(
+    screened: DataFrame, max_lead: timedelta, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Window statistics that no fast clock can close early.
+
+    A row whose event time is more than `max_lead` after its arrival counts at its arrival instead,
+    and in that window's `ahead_count`.
+    """
+    is_ahead = F.col("event_time") > shifted("arrived_at", max_lead)
+    guarded_time = F.when(is_ahead, F.col("arrived_at")).otherwise(F.col("event_time"))
+    guarded = screened.withColumns({"is_ahead": is_ahead, "event_time": guarded_time})
+    return window_statistics(guarded, rules, ahead_count=F.count_if("is_ahead"))
 
 
 def aggregate_windows(

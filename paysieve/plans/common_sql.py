@@ -99,18 +99,13 @@ def _decoded(topic: str, amount: str, foreign_amount: str, texts: str) -> str:
         FROM {_objects(topic)})"""
 
 
-ENGLISH = screened(
-    _decoded(
-        "txn_topic_en",
-        "amount",
-        "monto",
-        """body ->> 'customer' AS customer,
-        coalesce(body ->> 'source_entity', body ->> 'Source_entity') AS source_entity,
-        coalesce(body ->> 'destination_entity', body ->> 'Destination_entity')
-            AS destination_entity,
-        body ->> 'transaction_type' AS transaction_type""",
-    )
-)
+_ENGLISH_TEXTS = """body ->> 'customer' AS customer,
+    coalesce(body ->> 'source_entity', body ->> 'Source_entity') AS source_entity,
+    coalesce(body ->> 'destination_entity', body ->> 'Destination_entity') AS destination_entity,
+    body ->> 'transaction_type' AS transaction_type"""
+
+ENGLISH = screened(_decoded("txn_topic_en", "amount", "monto", _ENGLISH_TEXTS))
+DRIFTING = screened(_decoded("txn_topic_drift", "amount", "monto", _ENGLISH_TEXTS))
 SPANISH = screened(
     _decoded(
         "txn_topic_es",

@@ -1,5 +1,8 @@
 """The ledger: building it, maintaining it and reporting on it."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,10 @@ from paysieve.records import LEDGER_ROW, SPANISH
 from paysieve.sources.dataset import ARCHIVE, Dataset
 from paysieve.sources.outputs import Ledger
 from paysieve.sources.scratch import scratch_folder
-from paysieve.sources.tables import AppendTable, Delivery, UpsertTable
+from paysieve.sources.tables import AppendTable, Delivery
+from paysieve.sources.upserts import UpsertTable
+
+AUDITED_INSTANTS = (datetime(2024, 3, 8, 12, 0, 30), datetime(2024, 3, 15))
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +30,14 @@ def ledger_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ledger(spark, data_dir).select("seq", *LEDGER_ROW)
 
 
+def ledger_as_of(
+    spark: SparkSession, data_dir: str, instants: Sequence[datetime] = AUDITED_INSTANTS
+) -> DataFrame:
+    """The ledger's rows as they stood at given UTC instants, for disputes and audits."""
+    data = Dataset(data_dir)
+    return ledger.ledgers_as_of(data.opening_ledger.read(spark), data.archive.read(spark), instants)
+
+
 def ledger_both_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one ledger from both topics, resolving the transactions that were sent to both."""
     topics = Dataset(data_dir).read_transaction_topics(spark)
@@ -52,12 +66,12 @@ def ledger_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = {**ARCHIVE, "status": "string"}
     table = UpsertTable(scratch_folder(spark, "ledger"), schema, keys=["id"], order_by=["seq"])
     day_number = period_number("arrived_at", DAY) + EPOCH.toordinal()
-    table.log.append_each(classify(Dataset(data_dir).archive.read(spark)), "archive", day_number)
-    table.compact(spark)
-
+    table.upsert_each(classify(Dataset(data_dir).archive.read(spark)), "archive", day_number)
     day = utc_date("arrived_at").alias("arrival_date")
-    logged = table.log.read(spark).groupBy(day).agg(F.count("*").alias("rows_logged"))
-    kept = table.snapshots.read(spark).groupBy(day).agg(*transaction_counts())
+    logged = table.waiting(spark).groupBy(day).agg(F.count("*").alias("rows_logged"))
+
+    table.compact(spark)
+    kept = table.read(spark).groupBy(day).agg(*transaction_counts())
     kept = kept.toDF("arrival_date", "rows_kept", "rejected_kept")
     return logged.join(kept, "arrival_date", "left").fillna(0)
 

@@ -126,3 +126,17 @@ SELECT event_date, bank_a, bank_b, count(*) AS transfers,
        a_to_b_cents - b_to_a_cents AS net_cents
 FROM flows GROUP BY event_date, bank_a, bank_b
 """
+
+LEDGER_AS_OF = f"""
+WITH history AS (
+    SELECT 'opening' AS origin, row_id AS origin_key, 0 AS stage, * FROM ledger_opening
+    UNION ALL BY NAME SELECT 'archive' AS origin, seq AS origin_key, 1 AS stage, * FROM {ARCHIVE}
+), repeated AS (
+    SELECT *, unnest([TIMESTAMP '2024-03-08 12:00:30', TIMESTAMP '2024-03-15']) AS as_of
+    FROM history
+)
+SELECT as_of, origin, origin_key, {TRANSACTION_COLUMNS}, status
+FROM repeated WHERE stage = 0 OR {ARRIVED} <= as_of
+QUALIFY id IS NULL
+    OR row_number() OVER (PARTITION BY as_of, id ORDER BY stage DESC, origin_key DESC) = 1
+"""

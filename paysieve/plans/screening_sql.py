@@ -101,11 +101,15 @@ FAST_CLOCK_LOSSES = f"""
 WITH progress AS {_PROGRESS}, advances AS (
     SELECT *, (epoch_us(event_time) - epoch_us({ARRIVED})) / 1e6 AS lead_seconds
     FROM progress WHERE seen_until IS NULL OR event_time > seen_until
+), in_time AS (
+    SELECT * FROM progress
+    QUALIFY coalesce(window_start + INTERVAL 70 SECOND > max(least(event_time, {ARRIVED})) OVER (
+        ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
 )
 SELECT closer.source_entity, count(DISTINCT closer.seq) AS closing_rows,
        max(lead_seconds) AS max_lead_seconds, count(*) AS late_rows,
        count(*) FILTER (late.rejected) AS late_rejected
-FROM progress late ASOF JOIN advances closer
+FROM in_time late ASOF JOIN advances closer
     ON late.window_start + INTERVAL 70 SECOND <= closer.event_time
 WHERE closer.seq < late.seq AND lead_seconds > 0 GROUP BY ALL
 """

@@ -2,17 +2,18 @@
 
 import logging
 from collections.abc import Mapping
-from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 from functools import reduce
+from itertools import islice
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import sum_or_zero
-from paysieve.functions.times import instant
+from paysieve.functions.times import instant, utc_date
+from paysieve.jobs.statistics_repair import repair_statistics
 from paysieve.operators.messages import decode
 from paysieve.operators.screening import is_rejected
 from paysieve.records import (
@@ -24,21 +25,25 @@ from paysieve.records import (
     Dialect,
     Record,
 )
-from paysieve.sources.dataset import Dataset
-from paysieve.sources.outputs import Ledger, alert_table, statistics_csv
-from paysieve.sources.replay import halves, replay, split_at
+from paysieve.sources.dataset import ARCHIVE, Dataset
+from paysieve.sources.outputs import Ledger, alert_table
+from paysieve.sources.replay import days, halves, replay, split_at
 from paysieve.sources.scratch import scratch_folder
-from paysieve.sources.tables import Delivery
+from paysieve.sources.tables import AppendTable, Delivery
 from paysieve.sources.topics import FolderTopic, Topic, open_topic
+from paysieve.sources.upserts import Upkeep
 from paysieve.streaming.group import QueryGroup, run_once
-from paysieve.streaming.monitor import WINDOW_QUERY, Monitor
-from paysieve.streaming.services import AlertService, Bridge, LiveFeed, Publisher
+from paysieve.streaming.monitor import Monitor
+from paysieve.streaming.services import AlertService, Bridge, LedgerKeeper, LiveFeed, Publisher
 from paysieve.streaming.system import System
 
 # Where the drills divide the history: in the middle of a minute, and after the first day.
 STOP_AT = datetime(2024, 3, 8, 12, 0, 30, tzinfo=timezone.utc)
 SUBSCRIBE_AT = datetime(2024, 3, 2, tzinfo=timezone.utc)
 
+MAX_LEAD = timedelta(seconds=10)
+PROMPT_UPKEEP = Upkeep(compact_after=3, grace=timedelta(0))
+
 _DRILL_FAILURE = "planned failure of the crash drill"
 
 
@@ -47,7 +52,7 @@ def monitor_job_es(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "monitor")
     monitor = _monitor(Dataset(data_dir).transactions(SPANISH), SPANISH, folder)
     run_once(spark, replace(monitor, alerts=None), f"{folder}/checkpoint")
-    return SPANISH.statistics.spell(statistics_csv(monitor.statistics, SPANISH).read(spark))
+    return SPANISH.statistics.spell(monitor.statistics_table.read(spark))
 
 
 def monitor_job_en(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,21 +101,59 @@ def stream_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.read(spark)
 
 
+def ledger_upkeep_job(
+    spark: SparkSession, data_dir: str, upkeep: Upkeep = PROMPT_UPKEEP
+) -> DataFrame:
+    """Keep a ledger through daily deliveries and a stop, and count what it holds and stores."""
+    data, folder = Dataset(data_dir), scratch_folder(spark, "upkeep")
+    keeper = LedgerKeeper(
+        source=AppendTable(f"{folder}/inbox", ARCHIVE).create(spark),
+        ledger=Ledger(f"{folder}/ledger", upkeep=upkeep),
+        audit=f"{folder}/audit",
+    )
+    keeper.ledger.open_with(data.opening_ledger.read(spark))
+    keeper.ledger.compact(spark)
+    opening_rows = keeper.ledger.read(spark).count()
+
+    archive = data.archive.read(spark)
+    parts = days(archive, "arrived_at")
+    deliveries = replay(archive, parts, keeper.source)
+    for run_length in (len(parts) // 2, None):
+        with QueryGroup(spark, f"{folder}/checkpoint", interval=timedelta(0)) as group:
+            keeper.start(group)
+            for _ in islice(deliveries, run_length):
+                group.catch_up()
+            group.stop()
+
+    rows_before = F.lag("ledger_rows", default=opening_rows).over(Window.orderBy("batch"))
+    added = F.col("ledger_rows") - rows_before
+    return keeper.audit_table.read(spark).select(
+        utc_date("last_arrival").alias("arrival_date"),
+        added.alias("rows_added"),
+        (F.col("batch_rows") - added).alias("rows_replaced"),
+        "ledger_rows",
+        "rejected_count",
+        "stored_rows",
+    )
+
+
 def monitor_restart(spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT) -> DataFrame:
     """Stop the monitor inside a minute and resume it; tell in which run each minute closed."""
-    folder = scratch_folder(spark, "restart")
-    inbox = FolderTopic(f"{folder}/inbox")
-    monitor = _monitor(inbox, ENGLISH, folder)
-    statistics = statistics_csv(monitor.statistics, ENGLISH)
-    messages = Dataset(data_dir).transactions(ENGLISH).read(spark)
+    return _run_with_stop(Dataset(data_dir).transactions(ENGLISH).read(spark), stop_at)[1]
 
-    runs = []
-    for part in replay(messages, split_at("arrived_at", instant(stop_at)), inbox.table):
-        earlier = statistics.table.deliveries(spark)
-        run_once(spark, monitor, f"{folder}/checkpoint")
-        added = [each for each in statistics.table.deliveries(spark) if each not in earlier]
-        runs.append(statistics.read(spark, added).withColumn("closed_in_run", F.lit(part + 1)))
-    return reduce(DataFrame.unionByName, runs)
+
+def monitor_clock_guard(
+    spark: SparkSession, data_dir: str, max_lead: timedelta = MAX_LEAD, stop_at: datetime = STOP_AT
+) -> DataFrame:
+    """Stop and resume a monitor that counts messages from fast clocks at their arrival."""
+    return _run_with_stop(Dataset(data_dir).drifting_transactions.read(spark), stop_at, max_lead)[1]
+
+
+def stats_repair_job(spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT) -> DataFrame:
+    """Correct the minutes that a monitor closed before all their messages had come."""
+    messages = Dataset(data_dir).transactions(ENGLISH).read(spark)
+    monitor, _ = _run_with_stop(messages, stop_at)
+    return repair_statistics(messages, monitor.statistics, monitor.alerts)
 
 
 def monitor_crash_replay(
@@ -146,8 +189,9 @@ def monitor_from_latest(
 def monitor_live_broker(spark: SparkSession, data_dir: str, broker: str | None = None) -> DataFrame:
     """Keep a monitor running from the latest offsets while messages come, and read its decisions.
 
-    The English history is sent to it in two parts, and it is stopped once it has caught up.
-    `broker` is `kafka://host:port`. Without it, scratch folders stand in for the broker's topics.
+    With a `broker`, given as `kafka://host:port`, it only subscribes, and runs until it is
+    interrupted. Otherwise scratch folders stand in for the broker's topics: the English history is
+    sent there in two parts, and the monitor is stopped once it has caught up.
     """
     folder = scratch_folder(spark, "live")
     monitor = Monitor(
@@ -156,14 +200,15 @@ def monitor_live_broker(spark: SparkSession, data_dir: str, broker: str | None =
         ledger=f"{folder}/ledger",
     )
     monitor.source.create(spark)
-    messages = Dataset(data_dir).transactions(ENGLISH).read(spark)
     with QueryGroup(spark, f"{folder}/checkpoint", interval=timedelta(0)) as group:
         monitor.start(group)
-        group.catch_up()
-        for number, part in enumerate(halves(messages, "arrived_at")):
-            monitor.source.publish(messages.where(part), Delivery("senders", number))
-        group.catch_up()
-        group.stop()
+        if broker is None:
+            group.catch_up()
+            messages = Dataset(data_dir).transactions(ENGLISH).read(spark)
+            for number, part in enumerate(halves(messages, "arrived_at")):
+                monitor.source.publish(messages.where(part), Delivery("senders", number))
+            group.catch_up()
+            group.stop()
     return _as_sent(spark, monitor.decisions, ENGLISH.decision)
 
 
@@ -237,23 +282,33 @@ def _monitor(source: Topic, dialect: Dialect, folder: str) -> Monitor:
     )
 
 
+def _run_with_stop(
+    messages: DataFrame, stop_at: datetime, max_lead: timedelta | None = None
+) -> tuple[Monitor, DataFrame]:
+    """An English monitor after two runs, and its statistics with the run that closed each."""
+    spark = messages.sparkSession
+    folder = scratch_folder(spark, "restart")
+    inbox = FolderTopic(f"{folder}/inbox")
+    monitor = replace(_monitor(inbox, ENGLISH, folder), max_lead=max_lead)
+    statistics = monitor.statistics_table
+
+    runs = []
+    for part in replay(messages, split_at("arrived_at", instant(stop_at)), inbox.table):
+        earlier = statistics.table.deliveries(spark)
+        run_once(spark, monitor, f"{folder}/checkpoint")
+        added = [each for each in statistics.table.deliveries(spark) if each not in earlier]
+        runs.append(statistics.read(spark, added).withColumn("closed_in_run", F.lit(part + 1)))
+    return monitor, reduce(DataFrame.unionByName, runs)
+
+
 def _crash_after_writing(spark: SparkSession, monitor: Monitor, checkpoint: str) -> None:
     """Run a monitor whose last sinks fail, so that a batch is written but not recorded as done."""
-    group = QueryGroup(spark, checkpoint)
 
     def fail(batch: DataFrame, delivery: Delivery) -> None:
         raise RuntimeError(_DRILL_FAILURE)
 
-    def fail_last(batch: DataFrame, delivery: Delivery) -> None:
-        # Stopped between two batches, the window query would hold its closed windows back until
-        # the next message comes, and the drill has none left to send.
-        with suppress(StreamingQueryException):
-            group.queries[WINDOW_QUERY].awaitTermination()
-        fail(batch, delivery)
-
     try:
-        with group:
-            replace(monitor, on_windows=[fail], on_transactions=[fail_last]).start(group)
+        run_once(spark, replace(monitor, on_windows=[fail], on_transactions=[fail]), checkpoint)
     except StreamingQueryException as failure:
         if _DRILL_FAILURE not in str(failure):
             raise
@@ -270,7 +325,7 @@ def _outputs(spark: SparkSession, monitor: Monitor) -> dict[str, DataFrame]:
     return {
         "decisions": decode(monitor.decisions.read(spark), monitor.dialect.decision.only("status")),
         "ledger": Ledger(monitor.ledger, monitor.dialect).read(spark),
-        "statistics": statistics_csv(monitor.statistics, monitor.dialect).read(spark),
+        "statistics": monitor.statistics_table.read(spark),
     }
 
 

@@ -1,10 +1,11 @@
-"""DuckDB statements for the results of `plans.services`, without the clock time `detected_at`."""
+"""DuckDB statements for the results of `plans.services`, without clock times and storage sizes."""
 
 from paysieve.plans.common_sql import (
     ALERT_MESSAGE,
     ARCHIVE,
     ARRIVED,
     DISPLAY_ROWS,
+    DRIFTING,
     ENGLISH,
     LAST_ARRIVAL_FIRST,
     LEDGER,
@@ -63,6 +64,47 @@ SELECT *, if(window_end <= {watermark(first_backlog("messages"))}, 1, 2) AS clos
 FROM {closed_minutes("counted")}
 """
 
+MONITOR_CLOCK_GUARD = f"""
+WITH judged AS (
+    SELECT *, event_time > {ARRIVED} + INTERVAL 10 SECOND AS ahead,
+           if(ahead, {ARRIVED}, event_time) AS guarded
+    FROM {DRIFTING}
+), messages AS (
+    SELECT * REPLACE (guarded AS event_time, date_trunc('minute', guarded) AS window_start)
+    FROM judged
+), counted AS {counted_across_stop("messages")}
+SELECT *, if(window_end <= {watermark(first_backlog("messages"))}, 1, 2) AS closed_in_run
+FROM {closed_minutes("counted")}
+JOIN (SELECT window_start, count(*) FILTER (ahead) AS ahead_count FROM counted GROUP BY ALL)
+    USING (window_start)
+"""
+
+STATS_REPAIR_JOB = f"""
+WITH messages AS {ENGLISH}, counted AS {counted_across_stop("messages")}
+SELECT window_start, coalesce(p.total_transactions, 0) AS published_transactions,
+       coalesce(p.rejected_count, 0) AS published_rejected, r.* EXCLUDE (window_start, window_end),
+       r.rejected_count > 5 AND published_rejected <= 5 AS missed_alert
+FROM {closed_minutes("messages")} r LEFT JOIN {closed_minutes("counted")} p USING (window_start)
+WHERE r.total_transactions <> published_transactions
+"""
+
+DAILY_LEDGER_COUNTS = f"""
+WITH writes AS (
+    SELECT NULL::DATE AS day, row_id AS place, id, status FROM ledger_opening
+    UNION ALL SELECT {ARRIVED}::DATE, seq, id, status FROM {ARCHIVE}
+), linked AS (
+    SELECT *, if(id IS NULL, NULL, lag(status) OVER (
+        PARTITION BY id ORDER BY day NULLS FIRST, place)) AS replaced
+    FROM writes
+)
+SELECT day AS arrival_date, count(*) - count(replaced) AS rows_added,
+       count(replaced) AS rows_replaced,
+       (sum(count(*) - count(replaced)) OVER calendar)::BIGINT AS ledger_rows,
+       (sum(count(*) FILTER (status = 'Rechazada') - count(*) FILTER (replaced = 'Rechazada'))
+           OVER calendar)::BIGINT AS rejected_count
+FROM linked GROUP BY day WINDOW calendar AS (ORDER BY day NULLS FIRST) QUALIFY day IS NOT NULL
+"""
+
 MONITOR_CRASH_REPLAY = f"""
 WITH messages AS {SPANISH}, counted AS {counted_across_stop("messages")}
 {_monitor_totals("messages", latest("messages", LAST_ARRIVAL_FIRST), closed_minutes("counted"))}

@@ -1,12 +1,11 @@
 """The further streaming jobs run over stored history.
 
-Those that carry state from one delivery to the next get the history in two parts, and are stopped
-and started again in between.
+Most read the stored tables directly. Those that are meant to show a stop get the history in two
+parts, and are started again in between.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -22,6 +21,7 @@ from paysieve.sources.tables import AppendTable
 from paysieve.streaming.duplicates import CrossTopicMatcher, ResendFilter
 from paysieve.streaming.group import QueryGroup
 from paysieve.streaming.running import AlertCooldown, DailyLimit, LedgerTotals
+from paysieve.streaming.watchlist import FraudWatchlist
 from paysieve.streaming.windowed import (
     BankAlerts,
     CustomerSessions,
@@ -30,7 +30,8 @@ from paysieve.streaming.windowed import (
     SlidingAlerts,
 )
 
-_Start = Callable[[QueryGroup, DataFrame], None]
+# Starts a job in a group, given the group and the job's streams.
+_Start = Callable[..., None]
 
 
 def rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +75,7 @@ def stream_live_windows(
 def stream_daily_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reject the payments that would take a customer's total for the day over the limit."""
     job = DailyLimit(scratch_folder(spark, "daily-limit"))
-    archive = Dataset(data_dir).archive.read(spark).select("seq", "ts_text", "customer", "amount")
-    _in_parts(archive, halves(archive, "seq"), screen, job.start)
+    _over_archive(spark, data_dir, job.start)
     return job.table.read(spark)
 
 
@@ -90,18 +90,16 @@ def stream_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notify once per burst, muting a monitor for ten minutes after each notification."""
     job = AlertCooldown(scratch_folder(spark, "cooldown"))
-    messages = Dataset(data_dir).statistics.read(spark)
-    record = SPANISH.statistics.only("window_start", "rejected_count")
-    _in_parts(messages, halves(messages, "msg_offset"), partial(decode, record=record), job.start)
+    messages = Dataset(data_dir).statistics.table.stream(spark)
+    _run(job.start, decode(messages, SPANISH.statistics.only("window_start", "rejected_count")))
     return job.table.read(spark)
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The English transactions without plain resends, but with their corrections."""
     job = ResendFilter(scratch_folder(spark, "resends"))
-    messages = Dataset(data_dir).transactions(ENGLISH).read(spark)
-    decoder = partial(decode, record=ENGLISH.transaction)
-    _in_parts(messages, halves(messages, "arrived_at"), decoder, job.start)
+    messages = Dataset(data_dir).transactions(ENGLISH).table.stream(spark)
+    _run(job.start, decode(messages, ENGLISH.transaction))
     return job.table.read(spark)
 
 
@@ -110,14 +108,25 @@ def stream_cross_topic_match(spark: SparkSession, data_dir: str) -> DataFrame:
     job = CrossTopicMatcher(scratch_folder(spark, "cross-topic"))
     data = Dataset(data_dir)
     english, spanish = (data.transactions(each).table.stream(spark) for each in (ENGLISH, SPANISH))
-    with QueryGroup(spark, scratch_folder(spark, "checkpoint")) as group:
-        job.start(group, english, spanish)
+    _run(job.start, english, spanish)
     return job.table.read(spark)
 
 
-def _over_archive(spark: SparkSession, data_dir: str, start: _Start) -> None:
+def stream_fraud_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag each transaction of a customer who was confirmed in a fraud before it arrived."""
+    job, data = FraudWatchlist(scratch_folder(spark, "watchlist")), Dataset(data_dir)
+    _run(job.start, classify(data.archive.stream(spark)), data.verdicts.stream(spark))
+    return job.table.read(spark)
+
+
+def _run(start: _Start, *streams: DataFrame) -> None:
+    spark = streams[0].sparkSession
     with QueryGroup(spark, scratch_folder(spark, "checkpoint")) as group:
-        start(group, screen(Dataset(data_dir).archive.stream(spark)))
+        start(group, *streams)
+
+
+def _over_archive(spark: SparkSession, data_dir: str, start: _Start) -> None:
+    _run(start, screen(Dataset(data_dir).archive.stream(spark)))
 
 
 def _in_parts(

@@ -2,6 +2,7 @@
 
 from paysieve.plans.common_sql import (
     ARCHIVE,
+    ARRIVED,
     CENTS,
     COUNTS,
     ENGLISH,
@@ -113,3 +114,16 @@ SELECT en.msg_partition AS en_partition, en.msg_offset AS en_offset,
 FROM {ENGLISH} en JOIN {SPANISH} es USING (id)
 WHERE id <> '' AND abs(epoch_us(en.arrived_at) - epoch_us(es.arrived_at)) <= 600000000
 """
+
+STREAM_FRAUD_WATCHLIST = f"""
+WITH confirmations AS (
+    SELECT customer, id, make_timestamp(epoch_us(reviewed_at)) AS confirmed_at
+    FROM fraud_reviews JOIN txn_archive USING (id)
+    WHERE fraud = 1 AND arrived_at <= reviewed_at
+    QUALIFY seq = max(seq) OVER (PARTITION BY review_id)
+)
+SELECT seq, t.id, t.customer, status, min(confirmed_at) AS listed_at,
+       count(DISTINCT c.id) AS confirmed_frauds
+FROM {ARCHIVE} t JOIN confirmations c ON c.customer = t.customer AND confirmed_at < {ARRIVED}
+GROUP BY ALL
+"""

@@ -69,10 +69,12 @@ WITH reported AS (
 )
 SELECT * FROM (
     SELECT msg_partition, window_start + INTERVAL 1 MINUTE AS gap_start,
-           lead(window_start) OVER by_time AS gap_end,
+           coalesce(lead(window_start) OVER by_time,
+                    max(window_start) OVER () + INTERVAL 1 MINUTE) AS gap_end,
            date_diff('minute', gap_start, gap_end) AS empty_minutes,
            total_transactions AS transactions_before,
-           lead(total_transactions) OVER by_time AS transactions_after
+           lead(total_transactions) OVER by_time AS transactions_after,
+           lead(window_start) OVER by_time IS NULL AS ongoing
     FROM reported WINDOW by_time AS (PARTITION BY msg_partition ORDER BY window_start))
 WHERE empty_minutes >= 15
 """
@@ -124,16 +126,44 @@ SELECT topic, msg_partition, count(*) AS messages, min(msg_offset) AS first_offs
 FROM stepped GROUP BY topic, msg_partition
 """
 
+_VALIDATED = f"""(
+    SELECT *,
+           CASE WHEN payload IS NULL OR octet_length(payload) = 0 THEN 'empty'
+                WHEN corrupt THEN 'corrupt'
+                WHEN amount IS NULL AND foreign_amount IS NOT NULL THEN 'wrong_dialect'
+                WHEN id IS NULL OR id = '' THEN 'no_id'
+                WHEN event_time IS NULL THEN 'bad_time'
+                WHEN amount IS NULL OR NOT isfinite(amount) THEN 'bad_amount' END AS reason
+    FROM {POOLED})"""
+
 QUARANTINE_MESSAGES = f"""
-SELECT topic, msg_partition, msg_offset,
-       CASE WHEN payload IS NULL OR octet_length(payload) = 0 THEN 'empty'
-            WHEN corrupt THEN 'corrupt'
-            WHEN amount IS NULL AND foreign_amount IS NOT NULL THEN 'wrong_dialect'
-            WHEN id IS NULL OR id = '' THEN 'no_id'
-            WHEN event_time IS NULL THEN 'bad_time'
-            WHEN amount IS NULL OR NOT isfinite(amount) THEN 'bad_amount' END AS reason,
-       coalesce(octet_length(payload), 0) AS payload_bytes
-FROM {POOLED} WHERE reason IS NOT NULL
+SELECT topic, msg_partition, msg_offset, reason, coalesce(octet_length(payload), 0) AS payload_bytes
+FROM {_VALIDATED} WHERE reason IS NOT NULL
+"""
+
+QUARANTINE_RECOVERY_JOB = f"""
+WITH repaired AS (
+    SELECT *, body ->> if(topic = 'en', 'amount', 'monto') AS written,
+           CASE WHEN reason = 'wrong_dialect' THEN foreign_amount
+                WHEN amount IS NOT NULL THEN amount
+                WHEN regexp_full_match(written, '-?[0-9]+([.][0-9]+)?')
+                    THEN TRY_CAST(written AS DOUBLE) END AS new_amount,
+           if(ts_text[11] = ' ', ts_text[:10] || 'T' || ts_text[12:], ts_text) AS new_text,
+           {instant("new_text")} AS new_time,
+           coalesce(id <> '' AND new_time IS NOT NULL AND isfinite(new_amount), false) AS usable
+    FROM {_VALIDATED}
+)
+SELECT topic, msg_partition, msg_offset, reason,
+       CASE WHEN NOT usable THEN 'unrecoverable'
+            WHEN row_number() OVER last_first = 1 THEN 'applied' ELSE 'superseded' END AS outcome,
+       if(usable, r.id, NULL) AS id, if(usable, new_time, NULL) AS event_time,
+       if(usable, new_amount, NULL) AS amount,
+       if(usable, if(new_amount > 10000, 'Rechazada', 'Aceptada'), NULL) AS status
+FROM repaired r
+WINDOW last_first AS (
+    PARTITION BY r.id, usable
+    ORDER BY arrived_at DESC, topic DESC, msg_partition DESC, msg_offset DESC)
+QUALIFY reason IS NOT NULL
 """
 
 BACKFILL_HISTORY = f"""

@@ -49,6 +49,11 @@ class Dataset:
     def statistics(self) -> FolderTopic:
         return self.topic("stats_topic")
 
+    @property
+    def drifting_transactions(self) -> FolderTopic:
+        """English transactions from senders whose clocks cannot be trusted."""
+        return self.topic("txn_topic_drift")
+
     def transactions(self, dialect: Dialect) -> FolderTopic:
         return self.topic(f"txn_topic_{dialect.name}")
 

@@ -1,15 +1,22 @@
 """Folder operations on whatever file system Spark is configured to reach.
 
-Nothing here removes a folder other than one that the same object has made before.
+Nothing here removes a folder other than one that the same application has made before.
 """
 
+import time
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
+from functools import cache
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Object stores that rename a folder by copying its files one by one.
+_COPYING_SCHEMES = ("s3", "s3a", "s3n", "wasb", "wasbs")
+
 
 class Folder:
     """A path on a Hadoop-compatible file system. Only names and small notes pass through here."""
@@ -38,6 +45,10 @@ class Folder:
         """Whether the operating system serves this path, and not HDFS or an object store."""
         return self._fs.getUri().getScheme() == "file"
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._location).getLength()
+
     def create(self) -> "Folder":
         if not self._fs.mkdirs(self._location):
             raise OSError(f"cannot create {self.path}")
@@ -56,6 +67,8 @@ class Folder:
 
     def move_to(self, target: "Folder") -> bool:
         """Rename the folder in one step. If the target exists, leave both and return False."""
+        if self._fs.getUri().getScheme() in _COPYING_SCHEMES:
+            raise OSError(f"{target.path} is in a store that cannot rename a folder in one step")
         if target.exists():
             return False
         if not self._fs.rename(self._location, target._location):
@@ -138,3 +151,35 @@ class Series:
         self._added.append(added)
         if self._keep and len(self._added) > self._keep:
             self._added.popleft()._discard()
+
+
+class Janitor:
+    """Removes the folders that this application made for a table, once they are out of use."""
+
+    def __init__(self) -> None:
+        self._is_shared: dict[str, bool] = {}
+        self._idle_since: dict[str, float] = {}
+        self._lock = Lock()
+
+    @staticmethod
+    @cache
+    def of(table: str) -> "Janitor":
+        """The application's one janitor for the table at a path."""
+        return Janitor()
+
+    def made(self, path: str, shared: bool = False) -> None:
+        """Note a new folder. Others may write to a `shared` one, so it goes only if it is empty."""
+        with self._lock:
+            self._is_shared[path] = shared
+
+    def sweep(self, spark: SparkSession, in_use: Callable[[], set[str]], grace: timedelta) -> None:
+        """Remove the noted folders that were first seen to be out of use at least `grace` ago."""
+        with self._lock:
+            now = time.monotonic()
+            for path in sorted(self._is_shared.keys() - in_use(), reverse=True):
+                if now - self._idle_since.setdefault(path, now) < grace.total_seconds():
+                    continue
+                folder = Folder(spark, path)
+                if not (self._is_shared[path] and folder.names("")):
+                    folder._discard()
+                del self._is_shared[path], self._idle_since[path]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from paysieve.operators.feed import DISPLAY
 from paysieve.records import ARRIVAL, DIALECTS, ENGLISH, LEDGER_ROW, MESSAGE_KEY, Dialect, Record
 from paysieve.sources.files import Folder
-from paysieve.sources.tables import AppendTable, Delivery, SnapshotTable, UpsertTable
+from paysieve.sources.tables import AppendTable, Delivery, SnapshotTable
+from paysieve.sources.upserts import Upkeep, UpsertTable
 
 _DIALECT_MARK = "_dialect-"
 
@@ -18,12 +19,13 @@ _DIALECT_MARK = "_dialect-"
 class Ledger:
     """The last-arrived version of every transaction, and every transaction without an id.
 
-    A ledger remembers the dialect of its first write and refuses any other, under whose column
-    names its rows would read as nulls.
+    Its writers compact it as they go, by `upkeep`. A ledger remembers the dialect of its first
+    write and refuses any other, under whose column names its rows would read as nulls.
     """
 
     path: str
     dialect: Dialect = ENGLISH
+    upkeep: Upkeep = Upkeep()
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> "Ledger":
@@ -35,7 +37,7 @@ class Ledger:
     @property
     def table(self) -> UpsertTable:
         schema = {**self.dialect.ledger_row.spelled_schema, **ARRIVAL}
-        return UpsertTable(self.path, schema, keys=["id"], order_by=list(ARRIVAL))
+        return UpsertTable(self.path, schema, ["id"], list(ARRIVAL), self.upkeep)
 
     def read(self, spark: SparkSession) -> DataFrame:
         self._check_dialect(Folder(spark, self.path))
@@ -46,10 +48,6 @@ class Ledger:
         self._check_dialect(Folder(spark, self.path))
         return self.table.compact(spark)
 
-    def delivered(self, spark: SparkSession, delivery: Delivery) -> DataFrame:
-        """The rows that one delivery brought, whether or not they are still current."""
-        return self._canonical(self.table.log.read(spark, [delivery]))
-
     def upsert(self, screened: DataFrame, delivery: Delivery) -> None:
         """Add screened transactions that have the arrival columns."""
         folder = Folder(screened.sparkSession, self.path)
@@ -90,15 +88,22 @@ class RecordTable:
     def append(self, rows: DataFrame, delivery: Delivery) -> None:
         self.table.append(self.record.spell(rows), delivery)
 
+    def withdraw(self, unwanted: DataFrame) -> None:
+        self.table.withdraw(self.record.spell(unwanted))
+
     def read(self, spark: SparkSession, deliveries: Sequence[Delivery] | None = None) -> DataFrame:
         """All rows, or those of some deliveries; none if nothing was written yet."""
         wanted = self.table.deliveries(spark) if deliveries is None else deliveries
         return self.record.canonical(self.table.read(spark, wanted))
 
 
-def statistics_csv(path: str, dialect: Dialect = ENGLISH) -> RecordTable:
-    """Closed windows as CSV files with headers and bounds in UTC."""
-    return RecordTable(path, dialect.statistics, "csv")
+def statistics_csv(path: str, dialect: Dialect = ENGLISH, guarded: bool = False) -> RecordTable:
+    """Closed windows as CSV files with headers and bounds in UTC.
+
+    Those of a monitor that is `guarded` against fast clocks end with `ahead_count`.
+    """
+    schema = {**dialect.statistics.schema, **({"ahead_count": "bigint"} if guarded else {})}
+    return RecordTable(path, replace(dialect.statistics, schema=schema), "csv")
 
 
 def feed_table(path: str) -> SnapshotTable:

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.functions.times import DAY, EPOCH, instant, period_number
 from paysieve.sources.tables import AppendTable, Delivery
 
 
@@ -24,3 +25,10 @@ def halves(rows: DataFrame, column: str) -> list[Column]:
     """Two parts of about equal size, in the order of an integer or timestamp column."""
     middle = rows.agg(F.percentile_approx(F.col(column).cast("bigint"), 0.5, 100)).first()[0]
     return split_at(column, F.lit(middle or 0).cast(rows.schema[column].dataType))
+
+
+def days(rows: DataFrame, column: str) -> list[Column]:
+    """One part for each UTC day that a timestamp column has, in the order of the calendar."""
+    numbers = sorted(day for (day,) in rows.select(period_number(column, DAY)).distinct().collect())
+    starts = (EPOCH + number * DAY for number in numbers)
+    return [(F.col(column) >= instant(day)) & (F.col(column) < instant(day + DAY)) for day in starts]

@@ -6,14 +6,14 @@ checkpoints, this needs a file system that renames atomically.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.operators.latest import apply_changes, latest_by_key
 from paysieve.records import Schema, ddl
 from paysieve.sources.files import Folder, Series
 
@@ -23,8 +23,6 @@ _APPLIED_NOTE = "_applied.json"
 
 # How many of its own versions a writer leaves in place for readers that are still at work on them.
 KEPT_VERSIONS = 16
-# A good `compact_after` for a table that is read about as often as it is written.
-COMPACT_AFTER = 32
 
 
 @dataclass(frozen=True, order=True)
@@ -43,6 +41,14 @@ class Delivery:
         writer, _, number = name.removeprefix("delivery=").rpartition("_")
         return cls(writer, int(number))
 
+    @staticmethod
+    def last_numbers(deliveries: Iterable["Delivery"]) -> dict[str, int]:
+        return {each.writer: each.number for each in sorted(deliveries)}
+
+    def is_among(self, last_numbers: Mapping[str, int]) -> bool:
+        """Whether its writer has come at least this far."""
+        return self.number <= last_numbers.get(self.writer, -1)
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -91,20 +97,45 @@ class AppendTable:
         """Add rows. A delivery that is empty or already stored leaves the table as it is."""
         self.append_each(rows, delivery.writer, F.lit(delivery.number))
 
-    def append_each(self, rows: DataFrame, writer: str, number: Column) -> None:
-        """Add one delivery for each value of `number`, in a single pass over the rows."""
+    def append_each(self, rows: DataFrame, writer: str, number: Column) -> list[Delivery]:
+        """Add one delivery for each value of `number` in a single pass, and return the new ones."""
         label = F.format_string(_DELIVERY_LABEL, F.lit(writer), number).alias("delivery")
         table = Folder(rows.sparkSession, self.path)
         with table.staging() as staged:
-            rows.select(*_typed(self.schema), label).write.save(
-                staged.path,
-                self.file_format,
-                mode="append",
-                partitionBy="delivery",
-                **_FORMAT_OPTIONS[self.file_format],
-            )
-            for name in staged.names("delivery="):
-                (staged / name).move_to(table / name)
+            names = self._write(rows.select(*_typed(self.schema), label), staged)
+            added = [name for name in names if (staged / name).move_to(table / name)]
+        return [Delivery.of_folder(name) for name in added]
+
+    def withdraw(self, unwanted: DataFrame) -> None:
+        """Take out the rows that equal a row of `unwanted` in all of its columns.
+
+        Their deliveries are written anew, one after the other, and keep their names. The earlier
+        form of each is kept on record in the hidden folder `_withdrawn`.
+        """
+        spark = unwanted.sparkSession
+        if not self.deliveries(spark):
+            return
+        origin = F.regexp_extract("_metadata.file_path", "/delivery=([^/]+)/[^/]+$", 1)
+        stored = self.read(spark).withColumn("delivery", origin)
+        holders = stored.join(unwanted, unwanted.columns, "left_semi").select("delivery").distinct()
+        names = [f"delivery={label}" for (label,) in holders.collect()]
+        if not names:
+            return
+        affected = self.read(spark, [Delivery.of_folder(name) for name in names])
+        kept = affected.withColumn("delivery", origin).join(unwanted, unwanted.columns, "left_anti")
+        table = Folder(spark, self.path)
+        with table.staging() as staged:
+            self._write(kept.select(*self.schema, "delivery"), staged)
+            record = (table / "_withdrawn" / uuid4().hex).create()
+            for name in names:
+                (table / name).move_to(record / name)
+                (staged / name).create().move_to(table / name)
+
+    def _write(self, labelled: DataFrame, staged: Folder) -> list[str]:
+        """Write one folder per `delivery`, and return their names."""
+        options = _FORMAT_OPTIONS[self.file_format]
+        labelled.write.save(staged.path, self.file_format, "append", "delivery", **options)
+        return staged.names("delivery=")
 
     def _is_partitioned(self, spark: SparkSession) -> bool:
         """Whether folder names hold values of the rows, as `msg_partition=3` does."""
@@ -124,9 +155,6 @@ class Snapshot:
     rows: DataFrame
     applied: dict[str, int]
 
-    def reflects(self, delivery: Delivery) -> bool:
-        return delivery.number <= self.applied.get(delivery.writer, -1)
-
 
 @dataclass(frozen=True)
 class SnapshotTable:
@@ -153,7 +181,7 @@ class SnapshotTable:
 
     def replace(self, base: Snapshot, rows: DataFrame, deliveries: Iterable[Delivery]) -> None:
         """Store `rows`, the result of applying `deliveries` to `base`, as the next version."""
-        applied = base.applied | {each.writer: each.number for each in sorted(deliveries)}
+        applied = base.applied | Delivery.last_numbers(deliveries)
         with self.versions.adding(rows.sparkSession, after=base.version) as staged:
             rows.select(*_typed(self.schema)).write.parquet(staged.path, mode="append")
             staged.write_note(_APPLIED_NOTE, json.dumps(applied))
@@ -163,75 +191,10 @@ class SnapshotTable:
     ) -> None:
         """Replace the rows by `change(rows)`, unless they reflect this delivery already."""
         base = self.current(spark)
-        if not base.reflects(delivery):
+        if not delivery.is_among(base.applied):
             self.replace(base, change(base.rows), [delivery])
 
 
-@dataclass(frozen=True)
-class UpsertTable:
-    """The last row per key: a change log on top of its latest compacted snapshot.
-
-    An upsert only appends to the log, so its cost does not grow with the table. Rows with a null
-    key are all kept. `order_by` decides which row is last, however the rows were delivered. With
-    `compact_after`, the writer itself compacts the log whenever that many deliveries are waiting.
-    """
-
-    path: str
-    schema: Schema
-    keys: Sequence[str]
-    order_by: Sequence[str]
-    compact_after: int | None = None
-
-    @property
-    def log(self) -> AppendTable:
-        return AppendTable(f"{self.path}/log", self.schema)
-
-    @cached_property
-    def snapshots(self) -> SnapshotTable:
-        return SnapshotTable(f"{self.path}/snapshots", self.schema)
-
-    def upsert(self, rows: DataFrame, delivery: Delivery) -> None:
-        self.log.append(rows, delivery)
-        if self.compact_after:
-            self.compact(rows.sparkSession, at_least=self.compact_after)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows. Straight after a compaction this is a plain scan."""
-        snapshot, pending = self._contents(spark)
-        return self._merge(snapshot, pending) if pending else snapshot.rows
-
-    def holds(self, spark: SparkSession, delivery: Delivery) -> bool:
-        snapshot, pending = self._contents(spark)
-        return snapshot.reflects(delivery) or delivery in pending
-
-    def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in `wanted`. Only their versions are ranked."""
-        snapshot, pending = self._contents(wanted.sparkSession)
-        keys = list(self.keys)
-        versions = snapshot.rows.unionByName(self.log.read(wanted.sparkSession, pending))
-        found = versions.join(wanted.select(keys).distinct(), keys, "left_semi")
-        return latest_by_key(found, keys, self.order_by)
-
-    def compact(self, spark: SparkSession, at_least: int = 1) -> int:
-        """Fold the waiting deliveries, if there are enough, into a new snapshot; return how many.
-
-        Readers see the same rows before, during and after, and upserts may go on meanwhile.
-        """
-        snapshot, pending = self._contents(spark)
-        if len(pending) < at_least:
-            return 0
-        self.snapshots.replace(snapshot, self._merge(snapshot, pending), pending)
-        return len(pending)
-
-    def _contents(self, spark: SparkSession) -> tuple[Snapshot, list[Delivery]]:
-        snapshot, logged = self.snapshots.current(spark), self.log.deliveries(spark)
-        return snapshot, [each for each in logged if not snapshot.reflects(each)]
-
-    def _merge(self, snapshot: Snapshot, pending: list[Delivery]) -> DataFrame:
-        changes = self.log.read(snapshot.rows.sparkSession, pending)
-        return apply_changes(snapshot.rows, changes, self.keys, self.order_by)
-
-
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table that Catalyst knows to be empty, and so leaves out of joins and unions."""
     nulls = (F.lit(None).cast(kind).alias(name) for name, kind in schema.items())

@@ -39,11 +39,15 @@ class Topic(Protocol):
         """Make the topic readable before anything is published."""
 
     def in_portions(self, spark: SparkSession) -> "Topic":
-        """The same topic, giving a backlog in batches that the cluster can keep in memory.
+        """The same topic, giving a backlog in batches of about one wave of tasks.
 
-        A limit of the topic's own stands. Not for windows, since cuts decide which rows are late.
+        A limit of the topic's own stands. Cuts do not follow the order of arrival across
+        partitions, so they suit only jobs whose results do not depend on the order of batches.
         """
 
+    def uncut(self) -> "Topic":
+        """The same topic without limits, so that no batch has a later arrival than the next."""
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -84,6 +88,9 @@ class FolderTopic:
         portion = self.max_bytes_per_batch or task_count(spark) * _BYTES_PER_TASK
         return replace(self, max_bytes_per_batch=portion)
 
+    def uncut(self) -> "FolderTopic":
+        return replace(self, max_files_per_batch=None, max_bytes_per_batch=None)
+
     def _starting_points(
         self, spark: SparkSession, start_from: StartFrom, progress: str
     ) -> DataFrame | None:
@@ -132,6 +139,9 @@ class KafkaTopic:
         portion = self.max_offsets_per_batch or task_count(spark) * _MESSAGES_PER_TASK
         return replace(self, max_offsets_per_batch=portion)
 
+    def uncut(self) -> "KafkaTopic":
+        return replace(self, max_offsets_per_batch=None)
+
     def reader_options(self, start_from: StartFrom) -> dict[str, str]:
         options = {
             "kafka.bootstrap.servers": self.servers,
@@ -166,7 +176,8 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 def open_topic(address: str, batch_limit: int | None = None) -> Topic:
     """The topic at `kafka://host:port/name`, or else in the folder `address`.
 
-    `batch_limit` bounds a micro-batch: in messages on a broker, in files in a folder.
+    `batch_limit` bounds a micro-batch: in messages on a broker, in files in a folder. Jobs that
+    keep windows, publish or otherwise depend on the order of arrival read the topic `uncut`.
     """
     if not address.startswith(_KAFKA_SCHEME):
         return FolderTopic(address, batch_limit)

@@ -2,18 +2,21 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.times import MINUTE, interval_text, period_number, shifted
-from paysieve.operators.latest import keyless_identity
+from paysieve.functions.columns import exact_text
+from paysieve.functions.times import MINUTE, micros, micros_between, period_number, shifted
 from paysieve.operators.messages import decode
+from paysieve.operators.pairs import join_in_cells
+from paysieve.operators.quality import by_topic
 from paysieve.operators.screening import classify
-from paysieve.operators.windows import CLOCK_LEAD
-from paysieve.records import ENGLISH, LEDGER_ROW, MESSAGE_KEY, SPANISH, TRANSACTION, Dialect
+from paysieve.records import ARRIVAL, DIALECTS, LEDGER_ROW, MESSAGE_KEY, TRANSACTION
 from paysieve.rules import DEFAULT_RULES, Rules
-from paysieve.sources.tables import AppendTable
+from paysieve.sources.scratch import cached
+from paysieve.sources.tables import AppendTable, Delivery, SnapshotTable
 from paysieve.streaming.group import QueryGroup
 
 
@@ -21,8 +24,8 @@ from paysieve.streaming.group import QueryGroup
 class ResendFilter:
     """Lets each version of a transaction through once, however much later it is sent again.
 
-    Corrections pass, and so does every message without an id. With no limit on the distance
-    between copies, the state grows by one entry per version.
+    Corrections pass, and so does every message without an id, which leaves no state. With no limit
+    on the distance between copies, the state grows by a SHA-256 and a few numbers per version.
     """
 
     path: str
@@ -33,24 +36,38 @@ class ResendFilter:
         return AppendTable(self.path, LEDGER_ROW)
 
     def start(self, group: QueryGroup, decoded: DataFrame) -> None:
+        # Adding 0 makes the amounts 0.0 and -0.0 the same.
+        fields = decoded.dropna(subset=["id"]).withColumn("amount", F.col("amount") + 0.0)
         # `dropDuplicates` would shuffle all copies of a message to one task. An aggregate merges
         # them first, and a version is new while its first and last batch are the same one.
-        versions = (
-            decoded.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*TRANSACTION, keyless_identity(["id"], MESSAGE_KEY).alias("keyless"))
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        first_copies = (
+            fields.withColumn("batch", F.current_timestamp())
+            .groupBy(F.unhex(F.sha2(exact_text(*TRANSACTION), 256)).alias("version"))
+            .agg(F.min(F.struct("batch", *MESSAGE_KEY)).alias("first"), F.max("batch").alias("last"))
+            .where(F.col("first.batch") == F.col("last"))
+            .select(*(f"first.{name}" for name in MESSAGE_KEY), F.lit(True).alias("is_verdict"))
         )
-        passed = classify(versions.where("is_new").select(*TRANSACTION), self.rules)
-        sink = self.table.create(group.spark).append
-        group.start("resend-filter", passed, sink, output_mode="update", large_state=True)
+        messages = decoded.select(*MESSAGE_KEY, *TRANSACTION, F.lit(False).alias("is_verdict"))
+        both = messages.unionByName(first_copies, allowMissingColumns=True)
+        self.table.create(group.spark)
+        group.start("resend-filter", both, self._pass_on, output_mode="update", large_state=True)
+
+    def _pass_on(self, batch: DataFrame, delivery: Delivery) -> None:
+        """A batch has its messages and the positions of those that are a version's first copy."""
+        with cached(batch):
+            messages, first_copies = batch.where(~F.col("is_verdict")), batch.where("is_verdict")
+            new = messages.join(first_copies, list(MESSAGE_KEY), "left_semi")
+            passed = new.unionByName(messages.where(F.col("id").isNull()))
+            self.table.append(classify(passed, self.rules), delivery)
 
 
 @dataclass(frozen=True)
 class CrossTopicMatcher:
     """Pairs English and Spanish messages of the same id that arrive within `tolerance`.
 
-    A message is forgotten once the other topic has moved more than `tolerance` past it. `disorder`
-    is how far one partition of a topic may be read behind another.
+    Each batch is matched with itself and with the stored messages. Only those that can still find
+    a partner are stored afterwards, so a backlog of any size leaves just its last minutes behind.
+    `disorder` is how far one partition of a topic may be read behind another.
     """
 
     path: str
@@ -72,38 +89,52 @@ class CrossTopicMatcher:
         }
         return AppendTable(self.path, schema)
 
+    @cached_property
+    def state(self) -> SnapshotTable:
+        schema = {"topic": "string", **ARRIVAL, "id": "string", "amount": "double"}
+        return SnapshotTable(f"{self.path}/_waiting", schema)
+
     def start(self, group: QueryGroup, english: DataFrame, spanish: DataFrame) -> None:
-        # The period of arrival is part of the join key, so a much-repeated id is spread over tasks
-        # and meets only its neighbours in time. Near a boundary one side joins both periods.
-        period = 4 * self.tolerance
-        ends = (shifted("es_at", by) for by in (-self.tolerance, self.tolerance))
-        reach = (period_number(end, period) for end in ends)
-        en = self._side(english, ENGLISH).withColumn("period", period_number("en_at", period))
-        es = self._side(spanish, SPANISH).withColumn("period", F.explode(F.sequence(*reach)))
-
-        margin = F.expr(f"interval {interval_text(self.tolerance)}")
-        close = F.col("es_at").between(F.col("en_at") - margin, F.col("en_at") + margin)
-        pairs = (
-            en.join(es, [en["id"] == es["id"], en["period"] == es["period"], close])
-            .drop(es["id"])
-            .withColumn("same_status", F.col("en_status") == F.col("es_status"))
-            .select(*self.table.schema)
-        )
-        group.start("cross-topic", pairs, self.table.create(group.spark).append, large_state=True)
-
-    def _side(self, messages: DataFrame, dialect: Dialect) -> DataFrame:
-        screened = classify(decode(messages, dialect.transaction.only("id", "amount")), self.rules)
-        names = {
-            "arrived_at": "at",
-            "msg_partition": "partition",
-            "msg_offset": "offset",
-            "amount": "amount",
-            "status": "status",
+        decoded = {
+            name: decode(messages, DIALECTS[name].transaction.only("id", "amount"))
+            for name, messages in (("en", english), ("es", spanish))
         }
-        prefixed = (F.col(old).alias(f"{dialect.name}_{new}") for old, new in names.items())
+        arrivals = by_topic(decoded).where(F.col("id") != "").select(*self.state.schema)
+        self.table.create(group.spark)
+        group.start("cross-topic", arrivals, self.apply)
+
+    def apply(self, arrivals: DataFrame, delivery: Delivery) -> None:
+        spark = arrivals.sparkSession
+        with cached(arrivals):
+            stored = self.state.read(spark).withColumn("is_new", F.lit(False))
+            known = stored.unionByName(arrivals.withColumn("is_new", F.lit(True)))
+            self.table.append(self._new_pairs(known), delivery)
+            self.state.update(spark, delivery, lambda _: self._still_waiting(known))
+
+    def _new_pairs(self, known: DataFrame) -> DataFrame:
+        def side(name: str, period: Column) -> DataFrame:
+            own = classify(known.where(F.col("topic") == name), self.rules)
+            return own.select("id", period.alias("period"), F.struct("*").alias(name))
+
+        # The period of arrival is part of the join key, so a much-repeated id meets only its
+        # neighbours in time. Near a boundary one side joins both periods.
+        length = 4 * self.tolerance + MINUTE
+        ends = (shifted("arrived_at", by) for by in (-self.tolerance, self.tolerance))
+        reach = F.explode(F.sequence(*(period_number(end, length) for end in ends)))
+        english, spanish = side("en", period_number("arrived_at", length)), side("es", reach)
+        is_close = F.abs(micros_between("en.arrived_at", "es.arrived_at")) <= micros(self.tolerance)
+        fields = {"partition": "msg_partition", "offset": "msg_offset", "amount": "amount"}
         return (
-            screened.where(F.col("id") != "")
-            .withColumn("arrived_at", shifted("arrived_at", CLOCK_LEAD))
-            .select("id", *prefixed)
-            .withWatermark(f"{dialect.name}_at", interval_text(self.disorder))
+            join_in_cells(english, spanish, ["id", "period"])
+            .where(is_close & (F.col("en.is_new") | F.col("es.is_new")))
+            .withColumns({f"en_{name}": F.col("en")[field] for name, field in fields.items()})
+            .withColumns({f"es_{name}": F.col("es")[field] for name, field in fields.items()})
+            .withColumn("same_status", F.col("en.status") == F.col("es.status"))
         )
+
+    def _still_waiting(self, known: DataFrame) -> DataFrame:
+        """The messages that either topic has yet to move past by more than the tolerance."""
+        newest = known.groupBy("topic").agg(F.max("arrived_at").alias("newest"))
+        reached = newest.agg(F.when(F.count("*") == len(DIALECTS), F.min("newest"))).scalar()
+        last_chance = shifted("arrived_at", self.tolerance + self.disorder)
+        return known.where(F.coalesce(last_chance >= reached, F.lit(True)))

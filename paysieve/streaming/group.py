@@ -12,16 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.functions.times import interval_text
-from paysieve.session import session_settings, side_by_side
+from paysieve.session import session_settings, side_by_side, task_count
 from paysieve.sources.files import Folder
 from paysieve.sources.scratch import cached
 from paysieve.sources.tables import Delivery
+from paysieve.streaming.recovery import plan_pending_close
 
 # A sink gets each micro-batch, and gets it again under the same name if a crash repeats it.
 Sink = Callable[[DataFrame, Delivery], None]
 
 # How long a query's failure may go unnoticed while another one is being waited for.
 _POLL_SECONDS = 0.2
+# A batch of more waves of tasks than this is not expected to fit into the cluster's memory.
+_CACHED_WAVES = 4
 
 _REQUIRED_SETTINGS = {
     # Closes windows as soon as the watermark allows, without waiting for more input.
@@ -86,18 +89,21 @@ class QueryGroup:
         *sinks: Sink,
         output_mode: str = "append",
         large_state: bool = False,
+        stateless: bool = False,
     ) -> StreamingQuery:
         """Start a query that computes each micro-batch once and writes it to all sinks in parallel.
 
         `name` must stay the same across restarts. `large_state` keeps state on disk instead of on
-        the heap, and is meant for state that grows with the traffic.
+        the heap, and is meant for state that grows with the traffic. Of a `stateless` stream, a
+        backlog that is too large to cache is computed for each sink instead.
         """
         folder = Folder(self.spark, self.progress_folder(name))
+        plan_pending_close(folder)
         writer = (
             stream.writeStream.queryName(folder.path)
             .outputMode(output_mode)
             .option("checkpointLocation", folder.path)
-            .foreachBatch(self._batch_handler(sinks, folder))
+            .foreachBatch(self._batch_handler(sinks, folder, stateless))
         )
         if self.interval is None:
             writer = writer.trigger(availableNow=True)
@@ -135,7 +141,7 @@ class QueryGroup:
             query.stop()
 
     def _batch_handler(
-        self, sinks: Sequence[Sink], checkpoint: Folder
+        self, sinks: Sequence[Sink], checkpoint: Folder, stateless: bool
     ) -> Callable[[DataFrame, int], None]:
         @cache
         def writer() -> str:
@@ -144,7 +150,7 @@ class QueryGroup:
 
         def handle(batch: DataFrame, number: int) -> None:
             try:
-                _fan_out(batch, Delivery(writer(), number), sinks)
+                _fan_out(batch, Delivery(writer(), number), sinks, stateless)
             except Exception:
                 if self._stopped:
                     # Spark overflows its stack on the long trace of an interrupted write.
@@ -174,10 +180,13 @@ def run_once(spark: SparkSession, service: Service, checkpoint: str) -> None:
         service.start(group)
 
 
-def _fan_out(batch: DataFrame, delivery: Delivery, sinks: Sequence[Sink]) -> None:
-    if len(sinks) == 1:
-        sinks[0](batch, delivery)
-        return
-    with cached(batch):
-        if batch.count():
-            side_by_side(batch.sparkSession, [partial(sink, batch, delivery) for sink in sinks])
+def _fan_out(batch: DataFrame, delivery: Delivery, sinks: Sequence[Sink], stateless: bool) -> None:
+    spark, writes = batch.sparkSession, [partial(sink, batch, delivery) for sink in sinks]
+    if len(writes) == 1:
+        writes[0]()
+    elif stateless and batch.rdd.getNumPartitions() > _CACHED_WAVES * task_count(spark):
+        side_by_side(spark, writes)
+    else:
+        with cached(batch):
+            if batch.count():
+                side_by_side(spark, writes)

@@ -7,16 +7,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.times import shifted
 from paysieve.operators.alerts import raise_alerts
 from paysieve.operators.messages import arriving_now, decode, encode
 from paysieve.operators.screening import classify, screen
-from paysieve.operators.windows import window_statistics
+from paysieve.operators.windows import guarded_statistics, window_statistics
 from paysieve.records import ARRIVAL, ENGLISH, LEDGER_ROW, Dialect
 from paysieve.rules import DEFAULT_RULES, Rules
-from paysieve.sources.outputs import Ledger, alert_table, statistics_csv
+from paysieve.sources.outputs import Ledger, RecordTable, alert_table, statistics_csv
 from paysieve.sources.tables import Delivery
 from paysieve.sources.topics import StartFrom, Topic
+from paysieve.sources.upserts import Upkeep
 from paysieve.streaming.group import QueryGroup, Sink
 
 TRANSACTION_QUERY = "monitor/transactions"
@@ -29,15 +29,18 @@ class Monitor:
 
     It runs as two queries. One hands every message, late or undecodable ones too, to the ledger
     and the decisions, without a shuffle. The other keeps the open windows as state and hands on
-    each window once, when it closes.
+    each window once, when it closes. Both take all that has arrived as one batch, whatever limit
+    the source has, since a cut could make rows late or send a correction before its original. Only
+    a monitor that keeps nothing else of single transactions fills its ledger in portions.
 
     Attributes:
         source: The topic of transactions.
         dialect: Spelling of the source and of all outputs.
         start_from: Whether the first start skips what the source already holds.
-        max_lead: If set, an event time that lies further than this ahead of its arrival enters no
-            window. Otherwise one fast clock closes every sender's windows early.
+        max_lead: If set, an event time that lies further than this ahead of its arrival counts at
+            its arrival. Otherwise one fast clock closes every sender's windows early.
         ledger: Folder of the ledger.
+        upkeep: When the monitor compacts the ledger and clears what that replaces.
         decisions: Topic that gets one decision per message.
         statistics: Folder that gets closed windows as CSV.
         statistics_topic: Topic that gets one message per closed window.
@@ -53,6 +56,7 @@ class Monitor:
     start_from: StartFrom = "latest"
     max_lead: timedelta | None = None
     ledger: str | None = None
+    upkeep: Upkeep = Upkeep()
     decisions: Topic | None = None
     statistics: str | None = None
     statistics_topic: Topic | None = None
@@ -61,6 +65,10 @@ class Monitor:
     on_transactions: Sequence[Sink] = ()
     on_windows: Sequence[Sink] = ()
 
+    @property
+    def statistics_table(self) -> RecordTable:
+        return statistics_csv(self.statistics, self.dialect, guarded=self.max_lead is not None)
+
     def start(self, group: QueryGroup) -> None:
         row_sinks, window_sinks = self._row_sinks(), self._window_sinks()
         if not (row_sinks or window_sinks):
@@ -70,24 +78,27 @@ class Monitor:
 
         spark, progress = group.spark, group.progress_folder("monitor")
         if window_sinks:
-            messages = self.source.subscribe(spark, self.start_from, progress)
+            messages = self.source.uncut().subscribe(spark, self.start_from, progress)
             group.start(WINDOW_QUERY, self._closed_windows(messages), *window_sinks)
         if row_sinks:
-            messages = self.source.in_portions(spark).subscribe(spark, self.start_from, progress)
+            needs_order = self.decisions or self.on_transactions
+            source = self.source.uncut() if needs_order else self.source.in_portions(spark)
+            messages = source.subscribe(spark, self.start_from, progress)
             screened = classify(decode(messages, self.dialect.transaction), self.rules)
-            group.start(TRANSACTION_QUERY, screened.select(*ARRIVAL, *LEDGER_ROW), *row_sinks)
+            rows = screened.select(*ARRIVAL, *LEDGER_ROW)
+            group.start(TRANSACTION_QUERY, rows, *row_sinks, stateless=True)
 
     def _closed_windows(self, messages: DataFrame) -> DataFrame:
         record = self.dialect.transaction.only("ts_text", "amount")
         timed = screen(decode(messages, record), self.rules)
-        if self.max_lead is not None:
-            timed = timed.where(F.col("event_time") <= shifted("arrived_at", self.max_lead))
-        return window_statistics(timed, self.rules)
+        if self.max_lead is None:
+            return window_statistics(timed, self.rules)
+        return guarded_statistics(timed, self.max_lead, self.rules)
 
     def _row_sinks(self) -> list[Sink]:
         sinks = []
         if self.ledger:
-            sinks.append(Ledger(self.ledger, self.dialect).upsert)
+            sinks.append(Ledger(self.ledger, self.dialect, self.upkeep).upsert)
         if self.decisions:
             sinks.append(self._publish_decisions)
         return [*sinks, *self.on_transactions]
@@ -95,7 +106,7 @@ class Monitor:
     def _window_sinks(self) -> list[Sink]:
         sinks = []
         if self.statistics:
-            sinks.append(statistics_csv(self.statistics, self.dialect).append)
+            sinks.append(self.statistics_table.append)
         if self.statistics_topic:
             sinks.append(self._publish_statistics)
         if self.alerts:

@@ -27,7 +27,8 @@ from paysieve.operators.limits import (
 )
 from paysieve.rules import DEFAULT_RULES, Rules
 from paysieve.sources.scratch import cached
-from paysieve.sources.tables import COMPACT_AFTER, AppendTable, Delivery, SnapshotTable, UpsertTable
+from paysieve.sources.tables import AppendTable, Delivery, SnapshotTable
+from paysieve.sources.upserts import PRIVATE, UpsertTable
 from paysieve.streaming.group import QueryGroup
 
 # Amounts of this size or more are taken for mistakes and add nothing to a total.
@@ -59,8 +60,7 @@ class DailyLimit:
     def state(self) -> UpsertTable:
         # A day's total only ever grows, so the greatest is the last.
         schema = {name: self.table.schema[name] for name in (*CUSTOMER_DAY, "spent_cents")}
-        order_by = ["spent_cents"]
-        return UpsertTable(f"{self.path}/spent", schema, CUSTOMER_DAY, order_by, COMPACT_AFTER)
+        return UpsertTable(f"{self.path}/spent", schema, CUSTOMER_DAY, ["spent_cents"], PRIVATE)
 
     def start(self, group: QueryGroup, screened: DataFrame) -> None:
         self.table.create(group.spark)
@@ -148,7 +148,7 @@ class LedgerTotals:
             "status": "string",
             "cents": "bigint",
         }
-        return UpsertTable(f"{self.path}/counted", schema, ["id"], ["seq"], COMPACT_AFTER)
+        return UpsertTable(f"{self.path}/counted", schema, ["id"], ["seq"], PRIVATE)
 
     def start(self, group: QueryGroup, screened: DataFrame) -> None:
         plausible = F.when(F.abs("amount") < _IMPLAUSIBLE_AMOUNT, F.col("amount"))

@@ -1,4 +1,4 @@
-"""The services around the monitor: publisher, alert service, live feed and dialect bridge."""
+"""The services around the monitor: publisher, alert service, live feed, bridge and ledger keeper."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -10,9 +10,10 @@ from paysieve.functions.times import parse_instant, utc_text
 from paysieve.operators.alerts import raise_alerts
 from paysieve.operators.feed import FEED_SIZE, display_rows, last_arrivals, newest
 from paysieve.operators.messages import arriving_now, decode, encode
+from paysieve.operators.screening import classify, is_rejected
 from paysieve.records import ENGLISH, MESSAGE, SPANISH, TRANSACTION, WINDOW, Dialect
 from paysieve.rules import DEFAULT_RULES, Rules
-from paysieve.sources.outputs import RecordTable, feed_table, message_alert_table
+from paysieve.sources.outputs import Ledger, RecordTable, feed_table, message_alert_table
 from paysieve.sources.scratch import cached
 from paysieve.sources.tables import AppendTable, Delivery, SnapshotTable
 from paysieve.sources.topics import StartFrom, Topic
@@ -111,7 +112,7 @@ class Bridge:
 
     def start(self, group: QueryGroup) -> None:
         self.target.create(group.spark)
-        source = self.source.in_portions(group.spark)
+        source = self.source.uncut()
         messages = source.subscribe(group.spark, self.start_from, group.progress_folder("bridge"))
         has_fields = F.greatest(*(F.col(name).isNotNull() for name in TRANSACTION))
         sorted_out = (
@@ -119,7 +120,8 @@ class Bridge:
             .withColumn("usable", has_fields & ~F.col("corrupt"))
             .withColumn("payload", F.when(~F.col("usable"), F.col("payload")))
         )
-        group.start("bridge/messages", sorted_out, self._republish, self._put_aside)
+        sinks = self._republish, self._put_aside
+        group.start("bridge/messages", sorted_out, *sinks, stateless=True)
 
     def _republish(self, batch: DataFrame, delivery: Delivery) -> None:
         plain_time = utc_text(parse_instant(F.col("ts_text")), separator="T")
@@ -128,3 +130,45 @@ class Bridge:
 
     def _put_aside(self, batch: DataFrame, delivery: Delivery) -> None:
         AppendTable(self.set_aside, MESSAGE).append(batch.where(~F.col("usable")), delivery)
+
+
+@dataclass(frozen=True, kw_only=True)
+class LedgerKeeper:
+    """Screens a growing table of transactions into a ledger, which it compacts as it goes.
+
+    A later batch replaces an earlier one's rows, and within a batch `seq` decides. With `audit`, the
+    ledger is counted after each batch into a table in that folder, which reads the whole ledger.
+    """
+
+    source: AppendTable
+    ledger: Ledger
+    rules: Rules = DEFAULT_RULES
+    audit: str | None = None
+
+    @property
+    def audit_table(self) -> AppendTable:
+        counts = ("batch", "batch_rows", "ledger_rows", "rejected_count", "stored_rows")
+        return AppendTable(self.audit, {"last_arrival": "timestamp", **dict.fromkeys(counts, "bigint")})
+
+    def start(self, group: QueryGroup) -> None:
+        if self.audit:
+            self.audit_table.create(group.spark)
+        rows = classify(self.source.stream(group.spark), self.rules)
+        dated = rows.withColumn("received_at", F.col("arrived_at"))
+        group.start("ledger-keeper", arriving_now(dated, F.col("seq")), self._take_in)
+
+    def _take_in(self, batch: DataFrame, delivery: Delivery) -> None:
+        self.ledger.upsert(batch, delivery)
+        if not self.audit:
+            return
+        spark = batch.sparkSession
+        counts = self.ledger.read(spark).agg(
+            F.count("*").alias("ledger_rows"), F.count_if(is_rejected()).alias("rejected_count")
+        )
+        figures = {
+            "last_arrival": batch.agg(F.max("received_at")).scalar(),
+            "batch": F.lit(delivery.number),
+            "batch_rows": batch.groupBy().count().scalar(),
+            "stored_rows": self.ledger.table.stored(spark).groupBy().count().scalar(),
+        }
+        self.audit_table.append(counts.withColumns(figures), delivery)

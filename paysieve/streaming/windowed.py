@@ -13,7 +13,8 @@ from paysieve.operators.screening import transaction_counts
 from paysieve.operators.windows import SESSION_GAP, aggregate_windows, customer_sessions
 from paysieve.records import COUNTS, WINDOW
 from paysieve.rules import DEFAULT_RULES, Rules
-from paysieve.sources.tables import COMPACT_AFTER, AppendTable, Delivery, UpsertTable
+from paysieve.sources.tables import AppendTable, Delivery
+from paysieve.sources.upserts import UpsertTable
 from paysieve.streaming.group import QueryGroup
 
 
@@ -108,8 +109,7 @@ class LiveWindows:
     def table(self) -> UpsertTable:
         # Every revision adds rows to a window, so its count also tells which revision is the last.
         schema = {**WINDOW, **COUNTS, "last_event": "timestamp"}
-        keys, order_by = ["window_start"], ["total_transactions"]
-        return UpsertTable(self.path, schema, keys, order_by, COMPACT_AFTER)
+        return UpsertTable(self.path, schema, ["window_start"], order_by=["total_transactions"])
 
     def start(self, group: QueryGroup, screened: DataFrame) -> None:
         measures = [*transaction_counts(), F.max("event_time").alias("last_event")]

@@ -72,8 +72,9 @@ def write_awkward_tables(folder: Path, size: int = 900, seed: int = 7) -> None:
         "txn_topic_es": (made.arrivals(size), [SPANISH.transaction] * 16, ENGLISH),
         "decision_topic": (decisions, [SPANISH.decision] * 16, ENGLISH),
         "stats_topic": (made.statistics(size // 2), [SPANISH.statistics] * 16, ENGLISH),
+        "txn_topic_drift": (_Maker(random.Random(~seed)).arrivals(size), english_spellings, SPANISH),
     }
-    _write(folder / "txn_archive.parquet", archive, ARCHIVE)
+    _write(folder / "txn_archive.parquet", archive + _closed_early(archive), ARCHIVE)
     _write(folder / "ledger_opening.parquet", opening, OPENING_LEDGER)
     _write(folder / "fraud_reviews.parquet", verdicts, VERDICT)
     for name, (rows, records, foreign) in topics.items():
@@ -81,6 +82,16 @@ def write_awkward_tables(folder: Path, size: int = 900, seed: int = 7) -> None:
         _write(folder / f"{name}.parquet", messages, {**ARRIVAL, "payload": "binary"})
 
 
+def _closed_early(archive: list[dict]) -> list[dict]:
+    """Two last rows: one whose clock is five minutes fast, and a punctual one that it makes late."""
+    now = datetime(2024, 3, 14, 20)
+    return [
+        {**last, "seq": last["seq"] + step, "arrived_at": now, "ts_text": moment.isoformat()}
+        for last in archive[-1:]
+        for step, moment in enumerate((now + timedelta(minutes=5), now), 1)
+    ]
+
+
 def _write(folder: Path, rows: list[dict], schema: Schema) -> None:
     """Deal the rows out over three files, so that no file is in order by itself."""
     folder.mkdir()

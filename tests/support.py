@@ -15,6 +15,7 @@ from paysieve.sources.dataset import ARCHIVE, TOPIC_NAMES
 from paysieve.sources.tables import Delivery
 from paysieve.sources.topics import FolderTopic
 
+_TABLES = ("txn_archive", "ledger_opening", "fraud_reviews", "txn_topic_drift", *TOPIC_NAMES)
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
@@ -112,7 +113,7 @@ def dicts(result: DataFrame) -> list[dict]:
 def duck(data_dir: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in ("txn_archive", "ledger_opening", "fraud_reviews", *TOPIC_NAMES):
+        for name in _TABLES:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(name)

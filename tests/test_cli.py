@@ -159,6 +159,39 @@ def test_the_upkeep_of_a_ledger(spark, run, written, table, tmp_path):
     assert exported == [("a", ACCEPTED), ("b", REJECTED), ("c", ACCEPTED)]
 
 
+def test_a_batch_limit_does_not_cut_a_windowed_view(run, written, sender):
+    for transaction in reversed(TRANSACTIONS):
+        sender.send(transaction)
+    reading = "--source @source --start-from earliest --checkpoint @c --batch-limit 1"
+    run("watch-topic rejection-log --output @out", reading, STRICT)
+    assert values(written("out"), "rejected_count") == [2]
+
+
+def test_repairs_of_windows_and_messages(run, written, sender):
+    sender.send(*TRANSACTIONS, payment("d", "09:30", "150"))
+    outputs = "--statistics @statistics --alerts @alerts --report @corrected"
+    run("repair-windows --source @source --closed-until 2024-03-01T09:02", outputs, STRICT)
+    assert values(written("corrected"), "missed_alert") == [True]
+
+    run("quarantine --topic en=@source --output @sorted")
+    run("recover-messages --quarantine @sorted --report @outcomes --amount-limit 100")
+    assert tuples(written("outcomes"), "outcome", "status") == [("applied", REJECTED)]
+
+
+def test_ledgers_and_watchlists_of_a_table(spark, run, written, table, tmp_path):
+    upkeep = "--audit @audit --compact-after 1 --grace 0"
+    run("keep-ledger --source @table --ledger @ledger --checkpoint @c", upkeep)
+    assert tuples(written("audit"), "batch_rows", "ledger_rows", "stored_rows") == [(4, 3, 3)]
+
+    frame(spark, [], OPENING_LEDGER).write.parquet(f"{tmp_path}/none")
+    instants = "--at 2024-03-01T11:59 --at 2024-03-01T12:00"
+    run("ledger-as-of --source @table --opening @none --output @then", instants)
+    assert values(written("then"), "as_of") == [at("12:00")] * 3
+
+    run("watch-frauds --source @table --verdicts @none --output @watched --checkpoint @c")
+    assert written("watched/payers/log").count() == len(TRANSACTIONS)
+
+
 def test_a_trained_model_scores_a_stream(run, written, table, awkward_dir):
     run(
         f"train-fraud-model --source {awkward_dir}/txn_archive.parquet",

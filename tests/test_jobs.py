@@ -7,11 +7,14 @@ import pytest
 from paysieve.jobs.backfill import History
 from paysieve.jobs.ledger_upkeep import merge_load, rescreen
 from paysieve.jobs.quarantine import Quarantine
+from paysieve.jobs.statistics_repair import repair_statistics
 from paysieve.records import ENGLISH, SPANISH
 from paysieve.rules import ACCEPTED, REJECTED, Rules
 from paysieve.sources.dataset import OPENING_LEDGER
-from paysieve.sources.outputs import Ledger
+from paysieve.sources.outputs import Ledger, alert_table
 from paysieve.sources.tables import Delivery
+from paysieve.streaming.group import run_once
+from paysieve.streaming.monitor import Monitor
 from tests.support import archive, at, failing, files_under, frame, messages, payment, tuples
 
 FIRST, SECOND = date(2024, 3, 1), date(2024, 3, 2)
@@ -90,6 +93,52 @@ def test_a_load_is_merged_at_most_once(spark, opening, tmp_path):
     assert files_under(tmp_path) == stored
 
 
+def test_a_load_that_only_moves_a_value_into_a_null_column_is_another_load(spark, tmp_path):
+    ledger = Ledger(str(tmp_path))
+    for column, action in (("source_entity", "insert"), ("destination_entity", "update")):
+        load = archive(spark, [payment("a", "09:00", **{column: "X"})])
+        assert tuples(merge_load(ledger, load), "action") == [(action,)]
+    assert tuples(ledger.read(spark), "source_entity", "destination_entity") == [(None, "X")]
+
+
+def test_clear_mistakes_are_recovered_without_overwriting_later_versions(spark, tmp_path):
+    outcomes = [
+        (payment("a", "09:00", 1.0), None),
+        (payment("a", "09:00", "20000.5"), "applied"),
+        ({"id": "b", "ts_text": "2024-03-01 09:00:00", "monto": 5}, "superseded"),
+        (payment("b", "09:00", 6.0), None),
+        (payment("c", "09:00", "1e3"), "unrecoverable"),
+        (payment("c", "09:00", "7\n"), "unrecoverable"),
+    ]
+    quarantine = Quarantine(str(tmp_path))
+    quarantine.sort({"en": messages(spark, [sent for sent, _ in outcomes])}, Delivery("load"))
+    quarantine.book_valid(spark)
+    expected = [(n, outcome) for n, (_, outcome) in enumerate(outcomes) if outcome]
+    assert tuples(quarantine.recover(spark), "msg_offset", "outcome") == expected
+    assert tuples(quarantine.ledger.read(spark), "id", "amount") == [("a", 20_000.5), ("b", 6.0)]
+
+    stored = files_under(tmp_path)
+    assert tuples(quarantine.recover(spark), "msg_offset", "outcome") == expected
+    assert files_under(tmp_path) == stored
+
+
+def test_a_repair_stores_each_closed_minute_once_and_raises_a_lost_alert_once(
+    spark, sender, checkpoint, tmp_path
+):
+    outputs = {"statistics": f"{tmp_path}/statistics", "alerts": f"{tmp_path}/alerts"}
+    monitor = Monitor(source=sender.topic, start_from="earliest", **outputs)
+    for clocks in (["09:00"] * 5 + ["09:01", "09:05"], ["09:00", "09:02", "09:04:59"]):
+        sender.send(*(payment("a", clock, 20_000.0) for clock in clocks))
+        run_once(spark, monitor, checkpoint)
+
+    counts = ("window_start", "published_rejected", "rejected_count", "missed_alert")
+    for expected in ([(at("09:00"), 5, 6, True), (at("09:02"), 0, 1, False)], []):
+        assert tuples(repair_statistics(sender.topic.read(spark), **outputs), *counts) == expected
+    plain = spark.read.csv(monitor.statistics, header=True)
+    assert [row[1] for row in tuples(plain, "window_start", "rejected_count")] == ["6", "1", "1"]
+    assert tuples(alert_table(monitor.alerts).read(spark), "window_start") == [(at("09:00"),)]
+
+
 def test_a_failed_merge_leaves_the_ledger_as_it_was(spark, opening, tmp_path):
     ledger = Ledger(str(tmp_path))
     ledger.open_with(opening)

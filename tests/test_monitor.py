@@ -4,14 +4,18 @@ import csv
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from paysieve.plans.services import monitor_live_broker
 from paysieve.records import SPANISH
 from paysieve.rules import ACCEPTED, REJECTED
 from paysieve.sources.outputs import Ledger, alert_table, statistics_csv
-from paysieve.sources.topics import FolderTopic
+from paysieve.sources.topics import FolderTopic, KafkaTopic
+from paysieve.sources.upserts import Upkeep
+from paysieve.streaming import group as query_groups
 from paysieve.streaming.group import QueryGroup, run_once
 from paysieve.streaming.monitor import Monitor
 from tests.support import at, bodies, files_under, payment, tuples, values
@@ -151,3 +155,66 @@ def test_a_new_checkpoint_can_write_to_existing_outputs(spark, sender, tmp_path)
 def test_a_monitor_without_outputs_is_refused(spark, sender, checkpoint):
     with pytest.raises(ValueError, match="at least one output"):
         run_once(spark, Monitor(source=sender.topic), checkpoint)
+
+
+@pytest.mark.parametrize("late", [[], BURST], ids=["no input", "late input"])
+def test_a_restart_first_closes_the_windows_that_a_stop_left_open(
+    spark, sender, monitor, checkpoint, late
+):
+    sender.send(payment("only", "09:00:10"), CLOSER)
+    # This leaves the checkpoint as a stop right after the batch of data does.
+    no_closing_batch = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    with patch.dict(query_groups._REQUIRED_SETTINGS, no_closing_batch):
+        run_once(spark, monitor, checkpoint)
+    assert closed_windows(spark, monitor) == []
+
+    sender.send(*late)
+    run_once(spark, monitor, checkpoint)
+    assert closed_windows(spark, monitor) == [(at("09:00"), 1)]
+    assert alert_table(monitor.alerts).read(spark).isEmpty()
+
+
+@pytest.mark.parametrize("limit", ["max_files_per_batch", "max_bytes_per_batch"])
+def test_a_limit_on_batches_loses_no_alert_and_reverses_no_decision(
+    spark, sender, monitor, checkpoint, limit
+):
+    sender.send(payment("big-0", None), CLOSER, msg_partition=1, arrived_at=at("09:02"))
+    sender.send(*BURST, arrived_at=at("09:01"))
+    sent = []
+
+    def publish(messages, delivery) -> None:
+        sent.extend(tuples(messages, "arrived_at", "key"))
+
+    source = replace(sender.topic, **{limit: 1})
+    run_once(spark, replace(monitor, source=source, decisions=Mock(publish=publish)), checkpoint)
+    assert [when for when, key in sent if key == b"big-0"] == [at("09:01"), at("09:02")]
+    assert values(alert_table(monitor.alerts).read(spark), "rejected_count") == [6]
+
+
+def test_a_backlog_too_large_to_cache_reaches_every_output(spark, sender, monitor, checkpoint):
+    sender.send(*BURST)
+    was_cached = []
+    watched = replace(monitor, on_transactions=[lambda batch, _: was_cached.append(batch.is_cached)])
+    with patch.object(query_groups, "_CACHED_WAVES", 0):
+        run_once(spark, watched, checkpoint)
+    assert was_cached == [False]
+    assert Ledger(monitor.ledger).read(spark).count() == monitor.decisions.read(spark).count() == 6
+
+
+def test_the_monitor_keeps_its_ledger_at_one_row_per_id(spark, sender, checkpoint, tmp_path):
+    upkeep, path = Upkeep(compact_after=2, grace=timedelta(0)), f"{tmp_path}/ledger"
+    monitor = Monitor(source=sender.topic, start_from="earliest", ledger=path, upkeep=upkeep)
+    for amount in (1.0, 2.0):
+        sender.send(payment("a", "09:00", amount))
+        run_once(spark, monitor, checkpoint)
+    assert tuples(Ledger(path).table.stored(spark), "id", "amount") == [("a", 2.0)]
+
+
+def test_no_history_is_sent_to_a_real_broker(spark, awkward_dir, sender):
+    with (
+        patch.object(Monitor, "start") as start,
+        patch.object(KafkaTopic, "publish") as publish,
+        patch.object(KafkaTopic, "read", return_value=sender.topic.read(spark)),
+    ):
+        monitor_live_broker(spark, awkward_dir, broker="kafka://example.org:9092")
+    assert (start.call_count, publish.call_count) == (1, 0)

@@ -11,12 +11,13 @@ from paysieve.plans import estimates, services_sql, streams_sql
 from paysieve.plans.catalog import QUERIES
 from tests.support import assert_same, duck, tuples
 
-# Queries with one column that SQL cannot state: a clock time, or the exact text of a message.
+# Queries with one column that SQL cannot state: a clock time, a stored size or a raw message.
 PARTLY_STATED = {
     "monitor_job_en": (services_sql.CLOSED_ENGLISH_ALERTS, "detected_at"),
     "alert_service_job": (services_sql.ALERTING_MESSAGES, "detected_at"),
     "publish_transactions_job": (services_sql.PUBLISHED_FIELDS, "payload"),
     "rejection_counts": (streams_sql.CLOSED_REJECTION_COUNTS, "logged_at"),
+    "ledger_upkeep_job": (services_sql.DAILY_LEDGER_COUNTS, "stored_rows"),
 }
 EXACT = [
     name
@@ -59,9 +60,18 @@ def compare(name: str, actual: pa.Table, data_dir: str) -> None:
     if name in PARTLY_STATED:
         statement, open_column = PARTLY_STATED[name]
         assert actual[open_column].null_count == 0
+        if open_column == "stored_rows":
+            assert_little_is_left_over(actual.sort_by("arrival_date").to_pylist())
         actual = actual.drop_columns(open_column)
     else:
         statement = getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
     expected = duck(data_dir, statement)
     assert actual.column_names == expected.column_names
     assert_same(tuples(actual), tuples(expected))
+
+
+def assert_little_is_left_over(days: list[dict]) -> None:
+    """A ledger stores no more than its rows and what the last three deliveries replaced."""
+    for end, day in enumerate(days, 1):
+        recent = sum(each["rows_replaced"] for each in days[:end][-3:])
+        assert 0 <= day["stored_rows"] - day["ledger_rows"] <= recent

@@ -7,19 +7,26 @@ from collections import Counter
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from paysieve.functions.times import instant
 from paysieve.operators.limits import daily_payments
 from paysieve.operators.messages import decode
-from paysieve.operators.screening import screen
+from paysieve.operators.pairs import join_in_cells
+from paysieve.operators.screening import classify, screen
+from paysieve.plans.streams_sql import STREAM_FRAUD_WATCHLIST
 from paysieve.records import ENGLISH
 from paysieve.rules import ACCEPTED, REJECTED
 from paysieve.session import session_settings
-from paysieve.sources.tables import Delivery, UpsertTable
+from paysieve.sources.dataset import Dataset
+from paysieve.sources.tables import AppendTable, Delivery
+from paysieve.sources.upserts import UpsertTable
 from paysieve.streaming.duplicates import CrossTopicMatcher, ResendFilter
 from paysieve.streaming.group import QueryGroup
 from paysieve.streaming.running import AlertCooldown, DailyLimit, HeavyCustomers, LedgerTotals
+from paysieve.streaming.watchlist import FraudWatchlist
 from paysieve.streaming.windowed import CustomerSessions, LiveWindows
-from tests.support import Sender, archive, at, frame, payment, tuples, values
+from tests.support import Sender, archive, at, duck, frame, payment, tuples, values
 
 COUNTING_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
 
@@ -92,12 +99,70 @@ def test_matches_span_restarts_and_old_messages_are_forgotten(spark, checkpoint,
     for arrivals in runs:
         for sender, (transaction, clock) in zip(senders, arrivals):
             sender.send({"id": transaction}, arrived_at=at(clock))
-        with session_settings(spark, COUNTING_STATE), QueryGroup(spark, checkpoint) as group:
+        with QueryGroup(spark, checkpoint) as group:
             job.start(group, *(sender.topic.table.stream(spark) for sender in senders))
 
     assert tuples(job.table.read(spark), "id", "en_offset", "es_offset") == [("a", 0, 1)]
+    assert values(job.state.read(spark), "id") == ["c", "d"]
+
+
+def test_a_backlog_leaves_only_its_end_waiting_and_a_repeat_doubles_no_pair(spark, tmp_path):
+    job = CrossTopicMatcher(str(tmp_path))
+    arrivals = [
+        {"topic": topic, "arrived_at": at(f"{hour:02d}:00"), "msg_offset": hour, "id": "a"}
+        for hour in range(24)
+        for topic in ("en", "es")
+    ]
+    apply_with_crashes(job, [frame(spark, arrivals, job.state.schema)])
+    assert tuples(job.table.read(spark), "en_offset", "es_offset") == [(n, n) for n in range(24)]
+    assert job.state.read(spark).count() == 2
+
+
+def test_the_pairs_of_a_flooding_key_come_from_several_tasks(spark):
+    key = F.least("id", F.lit(2)).alias("key")
+    left, right = (spark.range(size).select(key, "id") for size in (62, 32))
+    pairs = join_in_cells(left, right.toDF("key", "other"), ["key"], cell_rows=10)
+    found = tuples(pairs, "id", "other", F.spark_partition_id())
+    flood = [(one, other) for one in range(2, 62) for other in range(2, 32)]
+    assert [row[:2] for row in found] == [(0, 0), (1, 1), *flood]
+    assert max(Counter(row[2] for row in found).values()) < len(flood) / 2
+
+
+def test_messages_without_an_id_leave_no_state(spark, sender, checkpoint, tmp_path):
+    job = ResendFilter(f"{tmp_path}/passed")
+    moved_null = [{"id": "a", side: "X"} for side in ("source_entity", "destination_entity")]
+    sender.send(*[{}] * 50, *moved_null * 2)
+    with session_settings(spark, COUNTING_STATE), QueryGroup(spark, checkpoint) as group:
+        job.start(group, decode(sender.topic.table.stream(spark), ENGLISH.transaction))
     (query,) = group.queries.values()
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert job.table.read(spark).count() == 52
+
+
+def test_the_watchlist_is_the_same_across_cuts_within_an_instant_and_a_crash(
+    spark, awkward_dir, checkpoint, tmp_path
+):
+    job, data = FraudWatchlist(f"{tmp_path}/out"), Dataset(awkward_dir)
+    sources = data.archive, data.verdicts
+    inboxes = [AppendTable(f"{tmp_path}/{n}", each.schema) for n, each in enumerate(sources)]
+    cut = F.struct(instant(at("00:00", day=3)), F.lit(200**4).cast("bigint"))
+    is_early = F.struct("arrived_at", "seq") < cut, F.col("reviewed_at") <= instant(at("00:00", 4))
+
+    def run_job() -> None:
+        transactions, verdicts = (inbox.stream(spark) for inbox in inboxes)
+        with QueryGroup(spark, checkpoint) as group:
+            job.start(group, classify(transactions), verdicts)
+
+    for number in range(2):
+        for source, inbox, early in zip(sources, inboxes, is_early):
+            part = source.read(spark).where(~early if number else early)
+            inbox.append(part, Delivery("sender", number))
+        if not number:
+            crash = patch.object(type(job.waiting), "update", side_effect=OSError("planned failure"))
+            with crash, pytest.raises(Exception, match="planned failure"):
+                run_job()
+        run_job()
+    assert tuples(job.table.read(spark)) == tuples(duck(awkward_dir, STREAM_FRAUD_WATCHLIST))
 
 
 def test_a_repeated_batch_is_not_spent_twice(spark, tmp_path):

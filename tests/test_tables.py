@@ -1,13 +1,11 @@
 """Stored tables under repeated, failed and competing writes, and the use of scratch space."""
 
-import re
-
 import pytest
 
 from paysieve.session import session_settings
 from paysieve.sources.files import Folder, Series
-from paysieve.sources.scratch import broadcast_if_small, materialize
-from paysieve.sources.tables import AppendTable, Delivery, SnapshotTable, UpsertTable
+from paysieve.sources.scratch import broadcast_if_small, materialize, materialize_result
+from paysieve.sources.tables import AppendTable, Delivery, SnapshotTable
 from paysieve.streaming.group import QueryGroup
 from tests.support import failing, files_under, frame, tuples, values
 
@@ -18,11 +16,6 @@ def rows(spark, *pairs: tuple[str | None, int]):
     return frame(spark, [dict(zip(SCHEMA, pair)) for pair in pairs], SCHEMA)
 
 
-@pytest.fixture
-def upserts(tmp_path) -> UpsertTable:
-    return UpsertTable(str(tmp_path), SCHEMA, keys=["id"], order_by=["seq"])
-
-
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_repeated_empty_and_failed_deliveries_change_nothing(spark, tmp_path, file_format):
     table = AppendTable(str(tmp_path), SCHEMA, file_format)
@@ -94,53 +87,17 @@ def test_names_may_hold_commas_and_spaces(spark, tmp_path):
     assert folder.names("x") == ["x }", "x,1"]
 
 
-def test_upserts_follow_the_order_of_rows_and_not_of_deliveries(spark, upserts):
-    upserts.upsert(rows(spark, ("a", 5), ("b", 1), (None, 2)), Delivery("job", 0))
-    upserts.upsert(rows(spark, ("a", 3), ("b", 4), (None, 6)), Delivery("job", 1))
-    assert tuples(upserts.read(spark)) == [(None, 2), (None, 6), ("a", 5), ("b", 4)]
-
-
-def test_compaction_changes_nothing_that_readers_see(spark, upserts):
-    first = rows(spark, ("a", 1), ("a", 2), ("b", 3), (None, 4))
-    upserts.upsert(first, Delivery("job", 0))
-    before = tuples(upserts.read(spark))
-    assert upserts.compact(spark) == 1
-    stored = files_under(upserts.path)
-
-    upserts.upsert(first, Delivery("job", 0))
-    assert upserts.compact(spark) == 0
-    assert files_under(upserts.path) == stored
-    assert tuples(upserts.read(spark)) == before
-
-    upserts.upsert(rows(spark, ("b", 5)), Delivery("job", 1))
-    assert tuples(upserts.read(spark)) == [(None, 4), ("a", 2), ("b", 5)]
-    assert tuples(upserts.look_up(rows(spark, ("b", 0), ("c", 0), (None, 0)))) == [("b", 5)]
-
-
-def test_a_few_changes_do_not_make_readers_shuffle_the_snapshot(spark, upserts, capsys):
-    upserts.upsert(rows(spark, ("a", 2), ("b", 3)), Delivery("job", 0))
-    upserts.compact(spark)
-    upserts.upsert(rows(spark, ("a", 1), (None, 4)), Delivery("job", 1))
-    upserts.read(spark).explain()
-    assert re.search("BroadcastHashJoin .* LeftAnti", capsys.readouterr().out)
-    assert tuples(upserts.read(spark)) == [(None, 4), ("a", 2), ("b", 3)]
-
-
-def test_a_compaction_that_stops_midway_leaves_the_table_readable(spark, upserts):
-    upserts.upsert(rows(spark, ("a", 1), ("a", 2)), Delivery("job"))
-    snapshots = upserts.snapshots
-    with pytest.raises(Exception, match="planned failure"):
-        snapshots.replace(snapshots.current(spark), failing(upserts.read(spark)), [Delivery("job")])
-    assert tuples(upserts.read(spark)) == [("a", 2)]
-    assert upserts.compact(spark) == 1
-
+def test_withdrawn_rows_are_gone_for_any_reader_and_stay_out_on_a_repeat(spark, tmp_path):
+    table = AppendTable(str(tmp_path), SCHEMA)
+    batches = [rows(spark, ("a", 1), ("b", 2)), rows(spark, ("a", 3)), rows(spark, ("c", 4))]
+    for number, batch in enumerate(batches):
+        table.append(batch, Delivery("job", number))
+    untouched = files_under(tmp_path / Delivery("job", 2).folder)
 
-def test_a_writer_can_compact_as_it_goes(spark, tmp_path):
-    table = UpsertTable(str(tmp_path), SCHEMA, ["id"], ["seq"], compact_after=2)
-    for number in range(3):
-        table.upsert(rows(spark, ("a", number)), Delivery("job", number))
-    assert tuples(table.snapshots.read(spark)) == [("a", 1)]
-    assert tuples(table.read(spark)) == [("a", 2)]
+    table.withdraw(batches[1].select("id"))
+    table.append(batches[1], Delivery("job", 1))
+    assert values(spark.read.parquet(str(tmp_path)), "id") == ["b", "c"]
+    assert files_under(tmp_path / Delivery("job", 2).folder) == untouched
 
 
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path):
@@ -155,6 +112,18 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path):
     assert files and all(file.startswith(tmp_path.as_uri()) for file in files)
 
 
+def test_the_steps_towards_a_result_are_freed_once_it_is_stored(spark):
+    steps = []
+
+    def compute():
+        step = materialize(spark.range(3))
+        steps.extend(step.inputFiles())
+        return step.where("id > 0")
+
+    assert values(materialize_result(spark, compute), "id") == [1, 2]
+    assert steps and not any(Folder(spark, file).exists() for file in steps)
+
+
 def test_only_a_table_that_was_counted_small_is_broadcast(spark, capsys):
     stored = materialize(spark.range(10))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
