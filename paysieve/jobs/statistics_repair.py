@@ -42,10 +42,11 @@ def repair_statistics(
     screened = screen(decode(messages, dialect.transaction.only("ts_text", "amount")), rules)
     recounted = materialize(window_statistics(screened, rules, last_event=F.max("event_time")))
     watermark = recounted.agg(shifted(F.max("last_event"), -rules.delay)).scalar()
+    is_closed = F.col("window_end") <= (instant(closed_until) if closed_until else watermark)
 
     published = stored.read(spark).select("window_start", *COUNTS).toDF("window_start", *_PUBLISHED)
     wrong = materialize(
-        recounted.where(F.col("window_end") <= (instant(closed_until) if closed_until else watermark))
+        recounted.where(is_closed)
         .join(published, "window_start", "left")
         .fillna(0, _PUBLISHED)
         .where(F.col("total_transactions") != F.col("published_transactions"))

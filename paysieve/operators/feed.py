@@ -36,7 +36,7 @@ def display_rows(decisions: DataFrame) -> DataFrame:
 
 
 def last_arrivals(rows: DataFrame, size: int) -> DataFrame:
-    """The `size` rows that arrived last: of each task, then of each bucket of tasks, then of all."""
+    """The `size` rows that arrived last: of each task, then of each bucket, then of all."""
     last_first = [F.desc(name) for name in ARRIVAL]
     bucketed = rows.withColumn("_bucket", merge_bucket(rows.sparkSession))
     best = top_per_group(bucketed, ["_bucket"], last_first, size, "_rank")

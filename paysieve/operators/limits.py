@@ -59,7 +59,7 @@ def apply_daily_limit(
     summed = over_groups(rows, CUSTOMER_DAY, order_by, spent_cents=RunningSum(F.col("cents")))
     within = summed.where(F.col("spent_cents") <= limit).withColumn("_accepted", F.lit(1))
 
-    # A day's first rejection also brings along, as another first payment, what was spent until then.
+    # A day's first rejection brings along what was spent until then, as another first payment.
     until_then = F.col("spent_cents") - F.col("cents")
     roles = F.when(until_then <= limit, F.lit([False, True])).otherwise(F.lit([True]))
     beyond = (

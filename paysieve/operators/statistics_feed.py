@@ -49,9 +49,9 @@ def silences(
 ) -> DataFrame:
     """Stretches that a monitor did not report on, and in which it could raise no alert.
 
-    A message reports on the window that starts at its `window_start`, if one starts there. A silence
-    is `ongoing` if the monitor has not come back. It then reaches to the end of the newest window
-    that any monitor has reported.
+    A message reports on the window that starts at its `window_start`, if one starts there.
+    A silence is `ongoing` if the monitor has not come back. It then reaches to the end of the
+    newest window that any monitor has reported.
     """
     start = F.col("window_start")
     reported = final_windows(statistics.where(start == period_start(start, rules.window)))

@@ -30,5 +30,5 @@ def halves(rows: DataFrame, column: str) -> list[Column]:
 def days(rows: DataFrame, column: str) -> list[Column]:
     """One part for each UTC day that a timestamp column has, in the order of the calendar."""
     numbers = sorted(day for (day,) in rows.select(period_number(column, DAY)).distinct().collect())
-    starts = (EPOCH + number * DAY for number in numbers)
-    return [(F.col(column) >= instant(day)) & (F.col(column) < instant(day + DAY)) for day in starts]
+    moment, starts = F.col(column), (EPOCH + number * DAY for number in numbers)
+    return [(moment >= instant(day)) & (moment < instant(day + DAY)) for day in starts]

@@ -42,8 +42,9 @@ class ResendFilter:
         # them first, and a version is new while its first and last batch are the same one.
         first_copies = (
             fields.withColumn("batch", F.current_timestamp())
-            .groupBy(F.unhex(F.sha2(exact_text(*TRANSACTION), 256)).alias("version"))
-            .agg(F.min(F.struct("batch", *MESSAGE_KEY)).alias("first"), F.max("batch").alias("last"))
+            .groupBy(F.unhex(F.sha2(exact_text(*TRANSACTION), 256)))
+            .agg(F.min(F.struct("batch", *MESSAGE_KEY)), F.max("batch"))
+            .toDF("version", "first", "last")
             .where(F.col("first.batch") == F.col("last"))
             .select(*(f"first.{name}" for name in MESSAGE_KEY), F.lit(True).alias("is_verdict"))
         )

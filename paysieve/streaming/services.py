@@ -1,4 +1,4 @@
-"""The services around the monitor: publisher, alert service, live feed, bridge and ledger keeper."""
+"""Services around the monitor: publisher, alert service, live feed, bridge and ledger keeper."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -136,8 +136,8 @@ class Bridge:
 class LedgerKeeper:
     """Screens a growing table of transactions into a ledger, which it compacts as it goes.
 
-    A later batch replaces an earlier one's rows, and within a batch `seq` decides. With `audit`, the
-    ledger is counted after each batch into a table in that folder, which reads the whole ledger.
+    A later batch replaces an earlier one's rows, and within a batch `seq` decides. With `audit`,
+    the whole ledger is counted after each batch, into a table in that folder.
     """
 
     source: AppendTable
@@ -148,7 +148,8 @@ class LedgerKeeper:
     @property
     def audit_table(self) -> AppendTable:
         counts = ("batch", "batch_rows", "ledger_rows", "rejected_count", "stored_rows")
-        return AppendTable(self.audit, {"last_arrival": "timestamp", **dict.fromkeys(counts, "bigint")})
+        schema = {"last_arrival": "timestamp", **dict.fromkeys(counts, "bigint")}
+        return AppendTable(self.audit, schema)
 
     def start(self, group: QueryGroup) -> None:
         if self.audit:

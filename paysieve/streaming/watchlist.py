@@ -85,8 +85,8 @@ class FraudWatchlist:
         timeline = reviewed.unionByName(reviews, allowMissingColumns=True).withColumns(
             {"is_review": F.isnull("seq"), "number": F.coalesce("seq", "review_id")}
         )
-        version = F.when(~F.col("is_review"), F.struct("seq", "customer"))
-        placed = over_groups(timeline, ["id"], ["at", "is_review", "number"], last=EarlierMax(version))
+        last = EarlierMax(F.when(~F.col("is_review"), F.struct("seq", "customer")))
+        placed = over_groups(timeline, ["id"], ["at", "is_review", "number"], last=last)
         stored = self.payers.look_up(reviews).select("id", F.struct("seq", "customer").alias("old"))
         confirmed = (
             placed.where("is_review")

@@ -67,12 +67,13 @@ def write_awkward_tables(folder: Path, size: int = 900, seed: int = 7) -> None:
     ]
     decisions += [(at, {**row, "status": "Aceptada"}) for at, row in made.arrivals(size // 10)]
     english_spellings = [ENGLISH.transaction, ENGLISH.published]
+    drifting = _Maker(random.Random(~seed)).arrivals(size)
     topics = {
         "txn_topic_en": (made.arrivals(size), english_spellings * 8, SPANISH),
         "txn_topic_es": (made.arrivals(size), [SPANISH.transaction] * 16, ENGLISH),
         "decision_topic": (decisions, [SPANISH.decision] * 16, ENGLISH),
         "stats_topic": (made.statistics(size // 2), [SPANISH.statistics] * 16, ENGLISH),
-        "txn_topic_drift": (_Maker(random.Random(~seed)).arrivals(size), english_spellings, SPANISH),
+        "txn_topic_drift": (drifting, english_spellings, SPANISH),
     }
     _write(folder / "txn_archive.parquet", archive + _closed_early(archive), ARCHIVE)
     _write(folder / "ledger_opening.parquet", opening, OPENING_LEDGER)
@@ -83,7 +84,7 @@ def write_awkward_tables(folder: Path, size: int = 900, seed: int = 7) -> None:
 
 
 def _closed_early(archive: list[dict]) -> list[dict]:
-    """Two last rows: one whose clock is five minutes fast, and a punctual one that it makes late."""
+    """Two last rows: one whose clock is five minutes fast, and one that it makes late."""
     now = datetime(2024, 3, 14, 20)
     return [
         {**last, "seq": last["seq"] + step, "arrived_at": now, "ts_text": moment.isoformat()}

@@ -64,7 +64,8 @@ def test_anything_but_one_whole_object_is_corrupt(spark):
 
 
 def test_a_payload_cannot_pass_by_closing_the_frame_that_it_is_parsed_in(spark):
-    endings = [b",null]}junk", b',null],"x":[1', b'],"items":[{"id":"b"}', b",{}]}", b',{}],"x":[{}']
+    endings = [b",null]}junk", b',null],"x":[1', b'],"items":[{"id":"b"}']
+    endings += [b",{}]}", b',{}],"x":[{}']
     payloads = [b'{"id":"a","amount":20000}' + ending for ending in endings]
     assert decoded(spark, payloads, "id", "corrupt") == [(None, True)] * len(payloads)
     sent = messages(spark, payloads)

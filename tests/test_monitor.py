@@ -45,6 +45,14 @@ def fail(batch, delivery) -> None:
     raise OSError("planned failure")
 
 
+def stop_before_closing(spark, monitor: Monitor, checkpoint: str) -> None:
+    """Leave the checkpoint as a stop right after the batch of data does."""
+    no_closing_batch = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    with patch.dict(query_groups._REQUIRED_SETTINGS, no_closing_batch):
+        run_once(spark, monitor, checkpoint)
+    assert closed_windows(spark, monitor) == []
+
+
 def test_a_window_stays_open_across_restarts_until_the_watermark_reaches_it(
     spark, sender, monitor, checkpoint
 ):
@@ -162,18 +170,21 @@ def test_a_restart_first_closes_the_windows_that_a_stop_left_open(
     spark, sender, monitor, checkpoint, late
 ):
     sender.send(payment("only", "09:00:10"), CLOSER)
-    # This leaves the checkpoint as a stop right after the batch of data does.
-    no_closing_batch = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    with patch.dict(query_groups._REQUIRED_SETTINGS, no_closing_batch):
-        run_once(spark, monitor, checkpoint)
-    assert closed_windows(spark, monitor) == []
-
+    stop_before_closing(spark, monitor, checkpoint)
     sender.send(*late)
     run_once(spark, monitor, checkpoint)
     assert closed_windows(spark, monitor) == [(at("09:00"), 1)]
     assert alert_table(monitor.alerts).read(spark).isEmpty()
 
 
+def test_a_restart_goes_on_to_new_input_after_the_pending_close(spark, sender, monitor, checkpoint):
+    sender.send(payment("only", "09:00:10"), CLOSER)
+    stop_before_closing(spark, monitor, checkpoint)
+    sender.send(*BURST, payment("next", "09:02:10"))
+    run_once(spark, monitor, checkpoint)
+    assert closed_windows(spark, monitor) == [(at("09:00"), 1), (at("09:01"), 1)]
+
+
 @pytest.mark.parametrize("limit", ["max_files_per_batch", "max_bytes_per_batch"])
 def test_a_limit_on_batches_loses_no_alert_and_reverses_no_decision(
     spark, sender, monitor, checkpoint, limit
@@ -194,9 +205,9 @@ def test_a_limit_on_batches_loses_no_alert_and_reverses_no_decision(
 def test_a_backlog_too_large_to_cache_reaches_every_output(spark, sender, monitor, checkpoint):
     sender.send(*BURST)
     was_cached = []
-    watched = replace(monitor, on_transactions=[lambda batch, _: was_cached.append(batch.is_cached)])
+    watchers = [lambda batch, _: was_cached.append(batch.is_cached)]
     with patch.object(query_groups, "_CACHED_WAVES", 0):
-        run_once(spark, watched, checkpoint)
+        run_once(spark, replace(monitor, on_transactions=watchers), checkpoint)
     assert was_cached == [False]
     assert Ledger(monitor.ledger).read(spark).count() == monitor.decisions.read(spark).count() == 6
 

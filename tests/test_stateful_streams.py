@@ -158,8 +158,8 @@ def test_the_watchlist_is_the_same_across_cuts_within_an_instant_and_a_crash(
             part = source.read(spark).where(~early if number else early)
             inbox.append(part, Delivery("sender", number))
         if not number:
-            crash = patch.object(type(job.waiting), "update", side_effect=OSError("planned failure"))
-            with crash, pytest.raises(Exception, match="planned failure"):
+            crash = patch.object(type(job.waiting), "update", side_effect=OSError("planned"))
+            with crash, pytest.raises(Exception, match="planned"):
                 run_job()
         run_job()
     assert tuples(job.table.read(spark)) == tuples(duck(awkward_dir, STREAM_FRAUD_WATCHLIST))

@@ -160,13 +160,11 @@ def test_at_the_same_instant_the_spanish_message_wins_whole(spark, result):
 
 def test_ledger_and_decisions_are_compared_by_their_last_rows(spark, result):
     booked = [("same", 1.0), ("same", math.nan), ("both", 1.0), ("sum", None), ("lone", 1.0)]
-    rows = [{"row_id": n, **payment(id, None, a, status=ACCEPTED)} for n, (id, a) in enumerate(booked)]
+    rows = [payment(id, None, x, status=ACCEPTED, row_id=n) for n, (id, x) in enumerate(booked)]
     decided = [("same", 2, REJECTED), ("same", math.nan, ACCEPTED), ("both", 2, "aceptada")]
     decided += [("sum", 0, ACCEPTED), ("new", 1, None), (None, 1, None)]
-    tables = {
-        "ledger_opening": frame(spark, rows, OPENING_LEDGER),
-        "decision_topic": messages(spark, [dict(zip(("id", "monto", "estado"), d)) for d in decided]),
-    }
+    topic = messages(spark, [dict(zip(("id", "monto", "estado"), each)) for each in decided])
+    tables = {"ledger_opening": frame(spark, rows, OPENING_LEDGER), "decision_topic": topic}
     assert result("ledger_decision_reconciliation", **tables) == [
         ("both", "status_differs", ACCEPTED, 1.0, "aceptada", 2.0, 1),
         ("lone", "no_decision", ACCEPTED, 1.0, None, None, 0),
