@@ -6,7 +6,7 @@ text can hide one under the other, so its fixed-size chunks are tested too.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
 from typing import NamedTuple
 
@@ -21,6 +21,7 @@ from paysieve.llm.expressions import text_bytes
 
 _SYMBOLS = b"#*$%&|<>"
 _SPACES = b" \t\n\v\f\r"
+_MIN_BAND_TEXTS = 50
 
 _ASSESSMENT = pa.struct(
     {
@@ -111,6 +112,34 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     return docs.withColumns({field.name: assessment[field.name] for field in _ASSESSMENT})
 
 
+def fit_bands(
+    trusted: DataFrame, rules: QualityRules = QualityRules(), margin: float = 0.02
+) -> QualityRules:
+    """Rules with bands drawn tightly around texts that are known to be good.
+
+    Each doubling of size gets the band that holds 99% of its texts, widened by `margin`. Below and
+    above the sizes that have enough texts to tell, the bands of `rules` stay.
+    """
+    size = F.octet_length("text")
+    ratios = F.percentile_approx("ratio", [0.005, 0.995])
+    bands = (
+        assess_quality(trusted.select("text"), rules)
+        .where(~F.col("base_failed") & (size > 0))
+        .groupBy(F.round(F.log2(size)).alias("octave"))
+        .agg(F.count("*").alias("texts"), ratios.alias("ratios"))
+        .where(F.col("texts") >= _MIN_BAND_TEXTS)
+        .collect()
+    )
+    fitted = [
+        Band(int(2**octave), low * (1 - margin), high * (1 + margin))
+        for octave, _, (low, high) in sorted(bands)
+    ]
+    if not fitted:
+        return rules
+    beyond = (band for band in rules.bands if not fitted[0].size <= band.size <= fitted[-1].size)
+    return replace(rules, bands=sorted([*fitted, *beyond]))
+
+
 class _Assessor:
     """Applies the rules to the texts of one batch, with one compressor."""
 

@@ -39,12 +39,15 @@ class DisclosurePolicy:
             something once, and exact copies are no further evidence.
         general_length: A term is generalised to this many first letters and `*`, if the corpus has
             enough words that begin so for that to be safe. Otherwise it is removed.
+        everywhere: Whether such a term is masked even where it stands by no identifier.
+            That hides an entity from texts that only allude to it, but changes and shuffles more.
     """
 
     max_disclosure: float = 0.9
     context_terms: int = 10
     min_texts: int = 3
     general_length: int = 2
+    everywhere: bool = False
 
 
 def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -54,7 +57,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     first, by kind and start. Spans of kind `term` follow: each occurrence of a term that reveals an
     entity beside which it stands somewhere in that document.
 
-    A text without identifiers is left as it is, null and empty ones too, and is never shuffled.
+    Unless the policy applies `everywhere`, a text without identifiers is left as it is and is never
+    shuffled. Null and empty texts have no spans and stay null and empty.
     Every row stays, with all its columns but those of the same two names. Rows that repeat, share
     an id or have none are each treated by their own text.
     """
@@ -66,13 +70,14 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     masks = F.transform(found, _mask)
     terms = _term_spans(text, F.col(found), F.col(risky)["replacements"])
     spans = F.when(F.isnull(risky), masks).otherwise(F.concat(masks, terms))
+    is_suspect = (F.size(found) > 0) | (text.isNotNull() & policy.everywhere)
     marked = (
-        scanned.where(F.size(found) > 0)
+        scanned.where(is_suspect)
         .join(replacements, document_key() == F.col(risky)["doc_key"], "left")
         .withColumn("spans", spans)
         .withColumn("sanitised", replace_spans(text, F.col("spans")))
     )
-    clean = scanned.where(F.size(found) == 0).withColumns({"spans": masks, "sanitised": text})
+    clean = scanned.where(~is_suspect).withColumns({"spans": masks, "sanitised": text})
     return marked.drop(found, risky).union(clean.drop(found))
 
 
@@ -87,10 +92,14 @@ def _replacements_by_document(docs: DataFrame, policy: DisclosurePolicy) -> Data
     revealing = materialize(_revealing_terms(docs, mentions, policy))
     strictest = F.max_by("replacement", F.col("replacement") == REMOVED)
     entries = F.collect_list(F.struct("term", "replacement"))
+    if policy.everywhere:
+        keyed = docs.select(document_key().alias("doc_key"), "text")
+        uses = keyed.select("doc_key", _each_term()).join(broadcast_if_small(revealing), "term")
+    else:
+        nearby = mentions.select("doc_key", "entity", F.explode("context").alias("term"))
+        uses = nearby.join(revealing, ["entity", "term"])
     return materialize(
-        mentions.select("doc_key", "entity", F.explode("context").alias("term"))
-        .join(revealing, ["entity", "term"])
-        .groupBy("doc_key", "term")
+        uses.groupBy("doc_key", "term")
         .agg(strictest.alias("replacement"))
         .groupBy("doc_key")
         .agg(F.map_from_entries(entries).alias("replacements"))
@@ -139,9 +148,7 @@ def _revealing_terms(docs: DataFrame, mentions: DataFrame, policy: DisclosurePol
         .where(F.col("texts") >= policy.min_texts)
     )
     vocabulary = materialize(
-        docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
+        docs.select(_each_term()).groupBy("term").agg(F.count("*").alias("with_term"))
     )
     general = F.substring("term", 1, policy.general_length)
     classes = materialize(
@@ -170,6 +177,10 @@ def _terms(text: Column) -> Column:
     return matches(F.lower(text), _TERM)
 
 
+def _each_term() -> Column:
+    return F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")
+
+
 def _span(kind: Column, start: Column, end: Column, replacement: Column) -> Column:
     fields = {"kind": kind, "start": start, "end": end, "replacement": replacement}
     return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -77,10 +77,11 @@ def test_a_stored_index_finds_every_exact_and_near_match(spark, tmp_path, slop):
 def test_stored_documents_are_judged_as_by_a_scan(spark, history_dir):
     docs = tuples(read_table(spark, history_dir, "documents"), "doc_id", "text")
     items = tuples(read_table(spark, history_dir, "benchmark"), *ITEM)
-    expected = [
-        (*sizes, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), bad)
-        for *sizes, ids, bad in scanned(docs, items)
-    ]
+
+    def digest(ids: list[int]) -> str:
+        return hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
+
+    expected = [(*sizes, len(ids), digest(ids), bad) for *sizes, ids, bad in scanned(docs, items)]
     measured = queries.benchmark_contamination(spark, history_dir).drop("n_near_items")
     assert tuples(measured) == expected
     assert any(row[-1] for row in expected)

@@ -6,10 +6,12 @@ import re
 from collections import Counter
 
 import zstandard
+from pyspark.sql import functions as F
 
 from paysieve.llm import queries
 from paysieve.llm.corpus import read_table
-from paysieve.llm.quality import Band, QualityRules, assess_quality
+from paysieve.llm.expressions import is_held_out
+from paysieve.llm.quality import Band, QualityRules, assess_quality, fit_bands
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import dicts, tuples, values
 
@@ -85,5 +87,17 @@ def test_limits_depend_on_length_and_a_ratio_on_the_limit_passes(spark):
     assert tuples(assessed, "doc_id", "reason") == [(0, None), (1, "repetitive")]
 
 
-def test_no_documents_give_no_verdicts(spark):
+def test_fitted_bands_also_reject_held_out_text_that_is_padded_with_symbols(
+    spark, long_history_dir
+):
+    docs, labels = (read_table(spark, long_history_dir, name) for name in ("documents", "labels"))
+    labelled = docs.join(labels, "doc_id")
+    rules = fit_bands(labelled.where(~is_held_out()).where("quality = 1"))
+    judged = assess_quality(labelled.where(is_held_out()), rules).where("NOT base_failed")
+    kept = dict(tuples(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
+    assert kept[1] >= 0.98 and kept[0] <= 0.5
+
+
+def test_no_documents_give_no_verdicts_and_no_new_bands(spark):
+    assert fit_bands(documents(spark, [])) == QualityRules()
     assert assess_quality(documents(spark, [])).collect() == []

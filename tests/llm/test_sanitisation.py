@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paysieve.llm import queries
 from paysieve.llm.corpus import read_table
 from paysieve.llm.identifiers import identifier_spans
-from paysieve.llm.sanitisation import revealing_terms, sanitise
+from paysieve.llm.sanitisation import DisclosurePolicy, revealing_terms, sanitise
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import tuples, values
 
@@ -89,9 +89,13 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
         ("quillfeather", 1.0, "[REMOVED]"),
     ]
     rows = tuples(sanitise(docs), "doc_id", "sanitised", "spans.kind", "spans.start")
-    assert rows[0] == (0, "ask [REMOVED] in ba* at [EMAIL] ", ["email", "term", "term"], [32, 4, 20])
+    assert rows[0][1] == "ask [REMOVED] in ba* at [EMAIL] "
+    assert rows[0][2:] == (["email", "term", "term"], [32, 4, 20])
     assert [row[1] for row in rows[4:]] == ["Copied only, at [IP]"] * 5 + others
 
+    thorough = tuples(sanitise(docs, DisclosurePolicy(everywhere=True)), "doc_id", "sanitised")
+    assert thorough == [*(row[:2] for row in rows[:-1]), (99, "ba*")]
+
 
 def test_odd_documents(spark):
     masked = {

@@ -59,7 +59,8 @@ def test_large_equal_payloads_are_stored_once(spark, tmp_path):
 
 
 def test_payloads_come_back_in_chunks_with_running_digests(spark, tmp_path):
-    htmls = ["", "é" * 50, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", prose(30_000, lang="ру")]
+    htmls = ["", "é" * 50, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"]
+    htmls.append(prose(30_000, lang="ру"))
     rows = [(n, "http://example.org/a b\r\nWARC-Type: x", html) for n, html in enumerate(htmls)]
     settings = ArchiveSettings(chunk_bytes=333, file_bytes=1)
     archive_pages(pages(spark, rows).coalesce(1), f"{tmp_path}/out", settings)
@@ -112,7 +113,8 @@ def test_a_huge_record_is_written_and_read_in_little_memory():
     )
     tracemalloc.start()
     stored = b"".join(piece for piece, _ in gzipped_records(chunks, level=6))
-    sizes = [chunk["bytes_so_far"] for chunk in parse_chunks(gzip.open(io.BytesIO(stored)), 1 << 16)]
+    stream = gzip.open(io.BytesIO(stored))
+    sizes = [chunk["bytes_so_far"] for chunk in parse_chunks(stream, len(data))]
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert sizes[-1] == count * len(data) > 30 * peak
