@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from paysieve.llm import queries
+from paysieve.llm.__main__ import main
 from paysieve.sources.scratch import materialize
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import frame, tuples, values
@@ -61,6 +62,12 @@ def test_no_documents_give_no_blocks(spark, corpus_dir):
     assert corpus_pipeline.run(spark, corpus_dir).collect() == []
 
 
+def test_a_report_can_be_run_from_the_command_line(spark, tmp_path):
+    documents(spark, [prose(50), None]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["quality_verdicts", "--data", str(tmp_path), "--output", f"{tmp_path}/out"])
+    assert values(spark.read.parquet(f"{tmp_path}/out"), "kept") == [False, True]
+
+
 @pytest.mark.parametrize(
     "query", [queries.language_predictions, queries.quality_verdicts, queries.toxicity_scores]
 )
