@@ -5,6 +5,9 @@ works on all that the stage before it kept. All but the last return the columns
 given. Empty input gives empty output; for other odd input see the operator that a stage calls.
 """
 
+from argparse import ArgumentParser
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from paysieve.llm.mixing import cycling_weights, mix_sources
 from paysieve.llm.queries import SOURCE_WEIGHTS
 from paysieve.llm.sanitisation import sanitise
 from paysieve.llm.simhash import drop_near_duplicates
-from paysieve.sources.scratch import materialize
+from paysieve.session import build_session
+from paysieve.sources.scratch import materialize_result
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +65,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the stored documents. Each result is written as Parquet and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into shards of training text.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, which gets one subfolder per shard")
+    settings = parser.parse_args()
+    blocks = run(build_session("paysieve corpus pipeline"), settings.data)
+    blocks.write.partitionBy("shard").parquet(settings.output)
+
+
+if __name__ == "__main__":
+    main()
