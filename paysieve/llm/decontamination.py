@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from paysieve.llm.expressions import ascii_lower, document_key, unused_name
 from paysieve.llm.positional_index import PositionalIndex, index_words
-from paysieve.sources.scratch import broadcast_if_small, materialize, working_folder
+from paysieve.sources.scratch import (
+    broadcast_if_small,
+    materialize,
+    materialize_result,
+    scratch_folder,
+)
 
 
 @dataclass(frozen=True)
@@ -42,10 +47,12 @@ def measure_contamination(
     """
     windows = materialize(_windows(benchmark, rule.window_words))
     phrases = materialize(windows.select("phrase_id", "words").distinct())
-    with working_folder(docs.sparkSession) as folder:
-        index = PositionalIndex.build(docs, f"{folder}/postings", for_phrases=phrases)
-        found = materialize(index.search(phrases, rule.slop))
 
+    def search() -> DataFrame:
+        path = f"{scratch_folder(docs.sparkSession, 'index')}/postings"
+        return PositionalIndex.build(docs, path, for_phrases=phrases).search(phrases, rule.slop)
+
+    found = materialize_result(docs.sparkSession, search)
     sized = docs.select(
         "doc_id",
         document_key().alias("doc_key"),

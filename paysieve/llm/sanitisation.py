@@ -94,7 +94,7 @@ def _replacements_by_document(docs: DataFrame, policy: DisclosurePolicy) -> Data
     entries = F.collect_list(F.struct("term", "replacement"))
     if policy.everywhere:
         keyed = docs.select(document_key().alias("doc_key"), "text")
-        uses = keyed.select("doc_key", _each_term()).join(broadcast_if_small(revealing), "term")
+        uses = keyed.select("doc_key", _each_term()).join(revealing, "term")
     else:
         nearby = mentions.select("doc_key", "entity", F.explode("context").alias("term"))
         uses = nearby.join(revealing, ["entity", "term"])

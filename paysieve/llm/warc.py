@@ -153,8 +153,9 @@ def list_records(chunks: DataFrame) -> DataFrame:
         .groupBy(F.col("record_id").alias("response_id"))
         .agg(F.max("stored").alias("stored"))
     )
-    revisits = records.where(is_revisit).drop("stored").join(responses, "response_id", "left")
-    return revisits.unionByName(records.where(~is_revisit)).select(
+    revisits = records.where(is_revisit).drop("stored")
+    resolved = revisits.join(broadcast_if_small(responses), "response_id", "left")
+    return resolved.unionByName(records.where(~is_revisit)).select(
         "page_id",
         F.col("stored.bytes_so_far").alias("payload_bytes"),
         F.col("stored.sha1_so_far").alias("payload_digest"),

@@ -42,7 +42,7 @@ def noise(words: int) -> str:
 
 def test_word_counts_match_a_plain_count_on_odd_texts(spark):
     on_the_limit = f"a b c d e {prose(40)} a b c d e"
-    texts = [None, "", " \n \n", "é \U0001fa99\x1c\x85 <#>", "a\r\na\n\na\n \n ", "x " * 6]
+    texts = [None, "", " \n \n", "é\xa0\U0001fa99\x1c\x85 <#>", "a\r\na\n\na\n \n ", "x " * 6]
     texts += [on_the_limit, on_the_limit.replace(prose(40), prose(39)), prose(100_000), "x " * 6]
     docs = with_clashing_columns(documents(spark, texts))
     found = tuples(assess_quality(docs), "doc_id", *COUNTS)

@@ -101,7 +101,7 @@ def test_odd_documents(spark):
     masked = {
         None: None,
         "": "",
-        "﻿\U0001fa99 a@b.c﻿ é": "﻿\U0001fa99 [EMAIL]﻿ é",
+        "\ufeff\U0001fa99 a@b.c\ufeff é": "\ufeff\U0001fa99 [EMAIL]\ufeff é",
         "call +1.212.155.0100 now": "call [PHONE][IP] now",
         f"{prose(50_000)} {CARD}": f"{prose(50_000)} [CARD]",
         "x 1.1.1.1 y " * 5_000: "x [IP] y " * 5_000,
