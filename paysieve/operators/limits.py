@@ -11,6 +11,7 @@ from paysieve.operators.folds import Fold, State, fold_groups
 from paysieve.operators.ordered import EarlierMax, Previous, RunningSum, over_groups
 from paysieve.operators.screening import is_rejected
 from paysieve.rules import ACCEPTED, DEFAULT_RULES, REJECTED, Rules
+from paysieve.sources.scratch import materialize
 
 CUSTOMER_DAY = ["event_date", "customer"]
 ALERT_PAUSE = 10 * MINUTE
@@ -56,7 +57,8 @@ def apply_daily_limit(
     carried = spent.select(*CUSTOMER_DAY, F.lit(0).alias("seq"), used_up)
     order_by = ["_is_new", "seq"]
     rows = _after(carried, payments)
-    summed = over_groups(rows, CUSTOMER_DAY, order_by, spent_cents=RunningSum(F.col("cents")))
+    so_far = RunningSum(F.col("cents"))
+    summed = materialize(over_groups(rows, CUSTOMER_DAY, order_by, spent_cents=so_far))
     within = summed.where(F.col("spent_cents") <= limit).withColumn("_accepted", F.lit(1))
 
     # A day's first rejection brings along what was spent until then, as another first payment.
@@ -101,10 +103,11 @@ def apply_cooldown(
     monitor, order_by = ["msg_partition"], ["_is_new", "msg_offset"]
     rows = _after(last_notified.select(alerts.columns), alerts)
     timed = rows.withColumn("_start", F.unix_micros("window_start"))
-    compared = over_groups(timed, monitor, order_by, _latest=EarlierMax(F.col("_start")))
+    latest = EarlierMax(F.col("_start"))
+    compared = materialize(over_groups(timed, monitor, order_by, _latest=latest))
     may_notify = F.coalesce(F.col("_start") > F.col("_latest"), F.lit(True))
     fold = Fold(["_start", "msg_offset"], ["_notified_start", "_notified_offset"], step)
-    folded = fold_groups(compared.where(may_notify), monitor, order_by, fold)
+    folded = materialize(fold_groups(compared.where(may_notify), monitor, order_by, fold))
 
     every = folded.unionByName(compared.where(~may_notify), allowMissingColumns=True)
     filled = over_groups(every, monitor, order_by, _before=Previous(F.col("_notified_offset")))

@@ -65,6 +65,14 @@ class Folder:
         _, *found = f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")
         return sorted(name for name in found if name.startswith(prefix))
 
+    def any_name(self) -> str:
+        """The name of one entry that is not hidden, without listing the rest; empty if none."""
+        entries = self._fs.listStatusIterator(self._location) if self.exists() else None
+        while entries is not None and entries.hasNext():
+            if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+                return name
+        return ""
+
     def move_to(self, target: "Folder") -> bool:
         """Rename the folder in one step. If the target exists, leave both and return False."""
         if self._fs.getUri().getScheme() in _COPYING_SCHEMES:

@@ -93,7 +93,7 @@ class RecordTable:
 
     def read(self, spark: SparkSession, deliveries: Sequence[Delivery] | None = None) -> DataFrame:
         """All rows, or those of some deliveries; none if nothing was written yet."""
-        wanted = self.table.deliveries(spark) if deliveries is None else deliveries
+        wanted = deliveries if Folder(spark, self.path).exists() else []
         return self.record.canonical(self.table.read(spark, wanted))
 
 

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,23 +15,28 @@ from paysieve.sources.files import Folder
 # With a few numbers per row, this is on the order of a hundred megabytes.
 MAX_BROADCAST_ROWS = 2_000_000
 
-_working_root: ContextVar[str | None] = ContextVar("working_root", default=None)
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that every executor can reach.
 
-    It lasts until the application ends, or the `materialize_result` within which it is made.
+    It lasts until the `scratch_scope` that it is made in ends, or else the application.
     """
-    root = Folder(spark, _working_root.get() or _shared_root(spark))
-    return root.temporary(f"paysieve-{purpose}").path
+    if scope := _scope.get():
+        return (scope / f"{purpose}-{uuid4().hex}").create().path
+    return Folder(spark, _shared_root(spark)).temporary(f"paysieve-{purpose}").path
 
 
 @contextmanager
-def working_folder(spark: SparkSession) -> Iterator[str]:
-    """A new shared folder for bulky intermediate tables, removed when the block ends."""
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that this thread takes within a block when the block ends."""
     with Folder(spark, _shared_root(spark)).staging() as folder:
-        yield folder.path
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,21 +45,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike `checkpoint()`, the result
     has a known size, a cheap count and columns that can be read separately.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/table"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """`materialize(compute())`, after which the scratch space that `compute` took is freed."""
-    with working_folder(spark) as folder:
-        outer = _working_root.set(folder)
-        try:
-            result = compute()
-        finally:
-            _working_root.reset(outer)
-        return materialize(result)
+    folder = scratch_folder(spark, "rows")
+    with scratch_scope(spark):
+        return _stored(compute(), folder)
 
 
 def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -73,6 +72,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/table")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

@@ -62,10 +62,9 @@ class AppendTable:
         """All rows, or those of some deliveries."""
         if deliveries is None:
             return self._load(spark.read, self.path, self._is_partitioned(spark))
-        stored = sorted(set(deliveries) & set(self.deliveries(spark)))
-        if not stored:
-            return no_rows(spark, self.schema)
-        return self._load(spark.read, [f"{self.path}/{each.folder}" for each in stored])
+        paths = (f"{self.path}/{each.folder}" for each in sorted(set(deliveries)))
+        stored = [path for path in paths if Folder(spark, path).exists()]
+        return self._load(spark.read, stored) if stored else no_rows(spark, self.schema)
 
     def stream(
         self, spark: SparkSession, max_files: int | None = None, max_bytes: int | None = None
@@ -113,7 +112,7 @@ class AppendTable:
         form of each is kept on record in the hidden folder `_withdrawn`.
         """
         spark = unwanted.sparkSession
-        if not self.deliveries(spark):
+        if not Folder(spark, self.path).any_name():
             return
         origin = F.regexp_extract("_metadata.file_path", "/delivery=([^/]+)/[^/]+$", 1)
         stored = self.read(spark).withColumn("delivery", origin)
@@ -139,8 +138,8 @@ class AppendTable:
 
     def _is_partitioned(self, spark: SparkSession) -> bool:
         """Whether folder names hold values of the rows, as `msg_partition=3` does."""
-        names = Folder(spark, self.path).names("")
-        return any("=" in name and not name.startswith("delivery=") for name in names)
+        name = Folder(spark, self.path).any_name()
+        return "=" in name and not name.startswith("delivery=")
 
     def _load(self, reader, path: str | list[str], partitioned: bool = False) -> DataFrame:
         options = {"recursiveFileLookup": not partitioned, **_FORMAT_OPTIONS[self.file_format]}

@@ -26,7 +26,7 @@ from paysieve.operators.limits import (
     daily_payments,
 )
 from paysieve.rules import DEFAULT_RULES, Rules
-from paysieve.sources.scratch import cached
+from paysieve.sources.scratch import cached, scratch_scope
 from paysieve.sources.tables import AppendTable, Delivery, SnapshotTable
 from paysieve.sources.upserts import PRIVATE, UpsertTable
 from paysieve.streaming.group import QueryGroup
@@ -67,9 +67,10 @@ class DailyLimit:
         group.start("daily-limit", daily_payments(screened), self.apply)
 
     def apply(self, payments: DataFrame, delivery: Delivery) -> None:
-        with cached(payments), cached(self.spent_before(payments)) as spent:
+        spark = payments.sparkSession
+        with scratch_scope(spark), cached(payments), cached(self.spent_before(payments)) as spent:
             self.table.append(apply_daily_limit(payments, spent, self.rules), delivery)
-        decided = self.table.read(payments.sparkSession, [delivery])
+        decided = self.table.read(spark, [delivery])
         totals = decided.groupBy(CUSTOMER_DAY).agg(F.max("spent_cents").alias("spent_cents"))
         self.state.upsert(totals, delivery)
 
@@ -113,7 +114,7 @@ class AlertCooldown:
 
     def apply(self, alerts: DataFrame, delivery: Delivery) -> None:
         spark = alerts.sparkSession
-        with cached(alerts):
+        with scratch_scope(spark), cached(alerts):
             self.table.append(apply_cooldown(alerts, self.state.read(spark), self.pause), delivery)
         notified = self.table.read(spark, [delivery]).where("notified").select(*self.state.schema)
 

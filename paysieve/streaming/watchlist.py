@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.operators.ordered import EarlierMax, RunningSum, over_groups
-from paysieve.sources.scratch import cached
+from paysieve.sources.scratch import cached, materialize, scratch_scope
 from paysieve.sources.tables import AppendTable, Delivery, SnapshotTable
 from paysieve.sources.upserts import UpsertTable
 from paysieve.streaming.group import QueryGroup
@@ -64,18 +64,18 @@ class FraudWatchlist:
 
     def apply(self, events: DataFrame, delivery: Delivery) -> None:
         spark = events.sparkSession
-        with cached(events):
+        with scratch_scope(spark), cached(events):
             transactions = events.dropna(subset=["seq"]).drop("review_id")
             arrived = events.dropna(subset=["review_id"]).select(*_REVIEW)
             reviews = self.waiting.read(spark).union(arrived)
             newest = transactions.agg(F.max(F.unix_micros("at"))).first()[0]
             is_due = F.coalesce(F.unix_micros("at") < newest, F.lit(False))
 
-            with cached(self._new_frauds(transactions, reviews.where(is_due))) as frauds:
-                with cached(self._listings(transactions, frauds)) as listings:
-                    self.table.append(_flags(transactions, listings), delivery)
-                    self.watchlist.upsert(_totals(listings, frauds), delivery)
-                self.frauds.upsert(frauds, delivery)
+            frauds = materialize(self._new_frauds(transactions, reviews.where(is_due)))
+            listings = materialize(self._listings(transactions, frauds))
+            self.table.append(_flags(transactions, listings), delivery)
+            self.watchlist.upsert(_totals(listings, frauds), delivery)
+            self.frauds.upsert(frauds, delivery)
             self.waiting.update(spark, delivery, lambda _: reviews.where(~is_due))
             self.payers.upsert(transactions.dropna(subset=["id"]), delivery)
 
@@ -86,7 +86,8 @@ class FraudWatchlist:
             {"is_review": F.isnull("seq"), "number": F.coalesce("seq", "review_id")}
         )
         last = EarlierMax(F.when(~F.col("is_review"), F.struct("seq", "customer")))
-        placed = over_groups(timeline, ["id"], ["at", "is_review", "number"], last=last)
+        order_by = ["at", "is_review", "number"]
+        placed = over_groups(materialize(timeline), ["id"], order_by, last=last)
         stored = self.payers.look_up(reviews).select("id", F.struct("seq", "customer").alias("old"))
         confirmed = (
             placed.where("is_review")
@@ -116,7 +117,7 @@ def _flags(transactions: DataFrame, listings: DataFrame) -> DataFrame:
     counted = listings.withColumnRenamed("listed_at", "at")
     timeline = flagged.unionByName(counted, allowMissingColumns=True)
     summed = over_groups(
-        timeline.withColumn("is_listing", F.isnull("seq")),
+        materialize(timeline.withColumn("is_listing", F.isnull("seq"))),
         ["customer"],
         ["at", "is_listing"],
         so_far=RunningSum(F.col("confirmed_frauds")),
