@@ -2,7 +2,7 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the stored corpus, and
 works on all that the stage before it kept. All but the last return the columns that they were
-given. Empty input gives empty output; for other odd input see the operator that a stage calls.
+given, whatever their names. Texts of any length are read whole, and no rows give no rows.
 """
 
 from argparse import ArgumentParser
@@ -23,22 +23,37 @@ from paysieve.sources.scratch import materialize_result
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no letter or fit none of the corpus's languages clearly."""
+    """Drop texts that have no letter or fit none of the corpus's languages clearly.
+
+    Null and empty texts go. A null `lang` is no reason to go, and repeated rows all stay. If no row
+    has a `lang`, every text with a letter stays.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A null id counts as the greatest, and of repeated rows one stays. Null and empty texts are
+    copies of each other.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is quoted from the benchmark."""
+    """Drop documents of which a twentieth or more is quoted from the benchmark.
+
+    Null and empty texts stay. Rows that repeat, share an id or have none go by their own text.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the terms that reveal them. `n_chars` follows a text that changes."""
+    """Mask identifiers and the terms that reveal them. `n_chars` follows a text that changes.
+
+    Every row stays, repeated ones too. Null and empty texts, and nulls in other columns, are left
+    as they are.
+    """
     whole_rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     masked = F.col("row").withField("text", F.col("sanitised"))
     if "n_chars" in docs.columns:
@@ -48,7 +63,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the words into blocks, and fill shards with them by the weights of their sources."""
+    """Pack the words into blocks, and fill shards with them by the weights of their sources.
+
+    Null is the last source. Null and empty texts give no words, and repeated rows count each time.
+    """
     return mix_sources(docs, cycling_weights(SOURCE_WEIGHTS)).blocks()
 
 
