@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import sum_or_zero, with_column_once
 from paysieve.llm.expressions import matches
+from paysieve.session import task_count
 from paysieve.sources.scratch import broadcast_if_small, materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -201,7 +202,7 @@ def _targets(sized: DataFrame, weight: Column, settings: MixSettings) -> DataFra
 
 
 def _with_quotas(targets: DataFrame, block_words: int) -> DataFrame:
-    """Add the whole words `wanted`, the `blocks` in a pass, and the `quota` of slots to be filled."""
+    """Add the whole words `wanted`, the `blocks` in a pass, and the `quota` of slots to fill."""
 
     def blocks_for(words: Column) -> Column:
         return _quotient(words + block_words - 1, block_words)
@@ -264,7 +265,8 @@ def _slots(counts: DataFrame, sources: DataFrame, block_words: int) -> DataFrame
     return (
         numbered.join(plans, "source_key")
         .where(first < end)
-        .repartition("shard")
+        # A row stands for many slots, so its bytes must not decide the number of tasks.
+        .repartition(task_count(counts.sparkSession), "shard")
         .withColumn("slot", F.explode(F.sequence(first, end - 1)))
         .withColumn("pass_key", F.xxhash64("source_key", passes))
         .select(
