@@ -103,7 +103,7 @@ LICENCE_TEMPLATES: dict[str, tuple[str, ...]] = {
 
 # Sentences that use the words of a notice but grant none of the licences above.
 NEAR_MISSES = (
-    "The driver was licensed under the laws of the state.",
+    "The dentist was licensed under the laws of the state.",
     "The museum is open to the general public, free of charge.",
     "She studied at MIT before she got her license to teach.",
     "The server runs Apache, version 2.0.",

@@ -45,7 +45,7 @@ class DisclosurePolicy:
 
     max_disclosure: float = 0.9
     context_terms: int = 10
-    min_texts: int = 3
+    min_texts: int = 2
     general_length: int = 2
     everywhere: bool = False
 
