@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import with_column_once
 from paysieve.llm.expressions import constant, document_key, let, matches
 from paysieve.llm.licence_templates import LICENCE_TEMPLATES, NEAR_MISSES
+from paysieve.llm.sampling import smallest_hashes
 from paysieve.sources.scratch import materialize
 
 UNKNOWN = "unknown"
@@ -80,7 +81,7 @@ def train_licence_model(
     for row in _features(notices, ["label", "text"], vocabulary).orderBy("text").collect():
         by_class[row.label].append(row.features)
 
-    sample = docs.select("doc_id", "text").orderBy(document_key()).limit(background_docs)
+    sample = smallest_hashes(docs.select("doc_id", "text"), document_key(), background_docs)
     background = _paragraphs(sample).select(
         F.lit(0).alias("label"), F.xxhash64("doc_key", "paragraph").alias("example"), "words"
     )
@@ -227,7 +228,7 @@ def _fit(examples: DataFrame, width: int) -> tuple[list[list[float]], list[float
 
 
 def _calibrated(model: LicenceModel, unseen: DataFrame) -> LicenceModel:
-    """Rescale the logits, and shift that of `unknown`, for the least log loss on unseen examples."""
+    """Rescale the logits and shift that of `unknown`, for the least log loss on unseen rows."""
     grid = constant(list(product(_TEMPERATURES, _UNKNOWN_SHIFTS)), "array<array<double>>")
     setting = F.col("setting")
 
