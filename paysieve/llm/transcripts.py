@@ -108,13 +108,16 @@ def parse_transcripts(
     A null id names a conversation like any other, and a null part comes first. Between equally
     likely paths, earlier `ROLES` win. Other columns are ignored.
     """
+    text = F.make_valid_utf8("text").alias("text")
+    rows = transcripts.select("conv_id", "part", text, F.xxhash64("conv_id").alias("conv_key"))
+    divided = rows.groupBy("conv_key").count().where(F.col("count") > 1)
+    divided = broadcast_if_small(materialize(divided))
     parts = materialize(
-        transcripts.groupBy("conv_id", "part")
-        .agg(F.max(F.make_valid_utf8("text")).alias("text"))
-        .withColumn("conv_key", F.xxhash64("conv_id"))
-        .withColumn("part_key", F.xxhash64("conv_key", "part"))
+        rows.join(divided, "conv_key", "left_semi")
+        .groupBy("conv_key", "conv_id", "part", F.xxhash64("conv_key", "part").alias("part_key"))
+        .agg(F.max("text").alias("text"))
     )
-    borders = broadcast_if_small(materialize(_borders(parts, model)))
+    bordered = parts.join(_borders(parts, model), "part_key")
 
     @F.arrow_udf(_TURNS)
     def turns_of(texts: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
@@ -123,7 +126,8 @@ def parse_transcripts(
         return pa.array([_decode(model, *row) for row in rows], pa.list_(turn))
 
     return (
-        parts.join(borders, "part_key", "left")
+        rows.join(divided, "conv_key", "left_anti")
+        .unionByName(bordered, allowMissingColumns=True)
         .fillna({"entry": _BEFORE_START, "is_last": True})
         .withColumn("turns", turns_of("text", "entry", "exit"))
         .select("conv_id", "part", "turns", _rendered(template).alias("rendered"))
@@ -194,16 +198,14 @@ def _smoothed(counts: np.ndarray) -> np.ndarray:
 
 
 def _borders(parts: DataFrame, model: TranscriptModel) -> DataFrame:
-    """For each part of a transcript that has several: the states in which it is entered and left."""
+    """The states in which the best path through a transcript enters and leaves each part."""
 
     @F.arrow_udf("binary")
     def summaries(texts: pa.Array) -> pa.Array:
         return pa.array([_summary(model, text).tobytes() for text in texts.to_pylist()])
 
-    divided = materialize(parts.groupBy("conv_key").count().where(F.col("count") > 1))
     return (
-        parts.join(broadcast_if_small(divided), "conv_key", "left_semi")
-        .select("conv_key", "part", "part_key", summaries("text").alias("summary"))
+        parts.select("conv_key", "part", "part_key", summaries("text").alias("summary"))
         .groupBy("conv_key")
         .applyInArrow(_chain, "part_key bigint, entry bigint, exit bigint, is_last boolean")
     )
