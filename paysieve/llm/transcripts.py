@@ -4,9 +4,9 @@ A hidden Markov model has two states per role: a line opens a turn, or continues
 its speaker marker, if it seems to have one, and a few features of its shape. The Viterbi path gives
 roles also where markers are missing, are personal names, or are imitated by a line such as "Note:".
 
-A transcript is one or more rows `(conv_id, part, text)`, cut between lines. The parts of a long one
+A transcript is one or more rows `(conv_id, part, text)`, cut between lines. Its numbered parts
 are decoded side by side and still give the best path through all of them: each part is summed up by
-its best score between any two states, and only these summaries meet in one task.
+its best score between any two states, and these summaries are combined level by level.
 """
 
 import re
@@ -27,6 +27,8 @@ ROLES = ("system", "user", "assistant", "tool")
 # State 2r opens a turn of role r, and state 2r + 1 continues it.
 _STATES = 2 * len(ROLES)
 _BEFORE_START = _STATES
+# The borders of a whole transcript, whose `exit` is free.
+_UNBORDERED = {"entry": _BEFORE_START, "is_last": True}
 
 _NAME = r"(\w[\w .'-]{0,23}?)"
 _MARKER = re.compile(
@@ -40,6 +42,11 @@ _FEATURE_STARTS = np.cumsum((0, *_FEATURE_SIZES[:-1]))
 # The last row of the emissions stands for a feature that a line lacks, and favours no state.
 _LACKING = -1
 
+# At most 2 ** 10 summaries meet in one task.
+_GROUP_BITS = 10
+
+_SUMMARY = "conv_key bigint, part bigint, summary binary"
+_BORDERS = "conv_key bigint, part bigint, entry bigint, exit bigint, is_last boolean"
 _TURNS = "array<struct<role: string, opens: boolean, text: string>>"
 
 
@@ -102,7 +109,7 @@ def parse_transcripts(
 
     A turn has a `role` and a `text` without its marker. Its `opens` is false if it carries on the
     last turn of the part before. The rendered parts, in order, make up the rendered conversation.
-    Blank lines at the edges of a turn or a part are dropped.
+    Blank lines at the edges of a turn or a part are dropped, and nothing is escaped.
 
     A null or blank text has no turns. Of rows with the same id and part, the greatest text counts.
     A null id names a conversation like any other, and a null part comes first. Between equally
@@ -114,21 +121,21 @@ def parse_transcripts(
     divided = broadcast_if_small(materialize(divided))
     parts = materialize(
         rows.join(divided, "conv_key", "left_semi")
-        .groupBy("conv_key", "conv_id", "part", F.xxhash64("conv_key", "part").alias("part_key"))
+        .groupBy("conv_key", "conv_id", "part")
         .agg(F.max("text").alias("text"))
     )
-    bordered = parts.join(_borders(parts, model), "part_key")
+    bordered = _with_borders(parts, "part", _borders(materialize(_summaries(parts, model))))
 
     @F.arrow_udf(_TURNS)
     def turns_of(texts: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), entries.to_pylist(), exits.to_pylist())
+        each = zip(texts.to_pylist(), entries.to_pylist(), exits.to_pylist())
         turn = pa.struct({"role": pa.string(), "opens": pa.bool_(), "text": pa.string()})
-        return pa.array([_decode(model, *row) for row in rows], pa.list_(turn))
+        return pa.array([_decode(model, *part) for part in each], pa.list_(turn))
 
     return (
         rows.join(divided, "conv_key", "left_anti")
         .unionByName(bordered, allowMissingColumns=True)
-        .fillna({"entry": _BEFORE_START, "is_last": True})
+        .fillna(_UNBORDERED)
         .withColumn("turns", turns_of("text", "entry", "exit"))
         .select("conv_id", "part", "turns", _rendered(template).alias("rendered"))
     )
@@ -197,39 +204,70 @@ def _smoothed(counts: np.ndarray) -> np.ndarray:
     return 0.99 * np.where(seen > 0, counts / seen.clip(min=1), even) + 0.01 * even
 
 
-def _borders(parts: DataFrame, model: TranscriptModel) -> DataFrame:
-    """The states in which the best path through a transcript enters and leaves each part."""
+def _summaries(parts: DataFrame, model: TranscriptModel) -> DataFrame:
+    """The best score through each part, from each state (rows) to each state (columns)."""
 
     @F.arrow_udf("binary")
-    def summaries(texts: pa.Array) -> pa.Array:
-        return pa.array([_summary(model, text).tobytes() for text in texts.to_pylist()])
+    def summary(texts: pa.Array) -> pa.Array:
+        return pa.array([_best_scores(model.steps(_lines(text))) for text in texts.to_pylist()])
+
+    return parts.select("conv_key", F.col("part").cast("bigint"), summary("text").alias("summary"))
+
+
+def _borders(summaries: DataFrame) -> DataFrame:
+    """The states in which the best path through a transcript enters and leaves each part.
+
+    While a transcript has too many parts for one task, groups of them act as parts a level higher.
+    """
+    crowded = summaries.groupBy("conv_key").count().where(F.col("count") > 1 << _GROUP_BITS)
+    if crowded.isEmpty():
+        constants = {"group": F.lit(0), "exit": F.lit(None).cast("bigint")}
+        groups = summaries.withColumns(constants | {k: F.lit(v) for k, v in _UNBORDERED.items()})
+    else:
+        grouped = summaries.withColumn("group", F.shiftright("part", _GROUP_BITS))
+        above = grouped.groupBy("conv_key", "group").applyInArrow(_combine, _SUMMARY)
+        groups = _with_borders(grouped, "group", _borders(materialize(above)))
+    return groups.groupBy("conv_key", "group").applyInArrow(_divide, _BORDERS)
 
-    return (
-        parts.select("conv_key", "part", "part_key", summaries("text").alias("summary"))
-        .groupBy("conv_key")
-        .applyInArrow(_chain, "part_key bigint, entry bigint, exit bigint, is_last boolean")
-    )
 
+def _with_borders(rows: DataFrame, part: str, borders: DataFrame) -> DataFrame:
+    keyed = borders.withColumnsRenamed({"conv_key": "of_conv", "part": "of_part"})
+    same = (F.col("conv_key") == F.col("of_conv")) & F.col(part).eqNullSafe(F.col("of_part"))
+    return rows.join(keyed, same).drop("of_conv", "of_part")
 
-def _summary(model: TranscriptModel, text: str | None) -> np.ndarray:
-    """The best score through a part, from each state (rows) to each state (columns)."""
+
+def _best_scores(steps: Iterable[np.ndarray]) -> bytes:
     scores = np.where(np.eye(_STATES + 1), 0.0, -np.inf)
-    for step in model.steps(_lines(text)):
-        scores[:, :_STATES] = (scores[:, :, None] + step).max(axis=1)
-        scores[:, _BEFORE_START] = -np.inf
-    return scores
+    for step in steps:
+        reached = (scores[:, :, None] + step).max(axis=1)
+        scores.fill(-np.inf)
+        scores[:, : reached.shape[1]] = reached
+    return scores.tobytes()
+
+
+def _in_order(group: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
+    parts = group.sort_by("part", null_placement="at_start")
+    packed = parts["summary"].to_pylist()
+    return parts, [np.frombuffer(scores).reshape(_STATES + 1, -1) for scores in packed]
 
 
-def _chain(parts: pa.Table) -> pa.Table:
-    ordered = parts.sort_by("part", null_placement="at_start")
-    steps = (np.frombuffer(each.as_py()).reshape(_STATES + 1, -1) for each in ordered["summary"])
-    exits = viterbi(steps, _BEFORE_START)
+def _combine(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+    _, steps = _in_order(group)
+    return pa.table({"conv_key": [key[0]], "part": [key[1]], "summary": [_best_scores(steps)]})
+
+
+def _divide(group: pa.Table) -> pa.Table:
+    """Pass the borders of a group on to its parts."""
+    parts, steps = _in_order(group)
+    entry, exit, is_last = (group[name][0].as_py() for name in ("entry", "exit", "is_last"))
+    exits = viterbi(steps, entry, exit)
     return pa.table(
         {
-            "part_key": ordered["part_key"],
-            "entry": [_BEFORE_START, *exits[:-1]],
+            "conv_key": parts["conv_key"],
+            "part": parts["part"],
+            "entry": [entry, *exits[:-1]],
             "exit": exits,
-            "is_last": np.arange(len(exits)) == len(exits) - 1,
+            "is_last": [False] * (len(exits) - 1) + [is_last],
         }
     )
 
@@ -242,8 +280,11 @@ def _decode(model: TranscriptModel, text: str | None, entry: int, exit: int | No
             turns.append((ROLES[state // 2], opens, []))
         marker = _MARKER.match(line) if opens else None
         turns[-1][-1].append(line[marker.end() :] if marker else line)
-    joined = ((role, opens, "\n".join(own).strip("\n")) for role, opens, own in turns)
-    return [{"role": role, "opens": opens, "text": own} for role, opens, own in joined if opens or own]
+    joined = (
+        {"role": role, "opens": opens, "text": "\n".join(own).strip("\n")}
+        for role, opens, own in turns
+    )
+    return [turn for turn in joined if turn["opens"] or turn["text"]]
 
 
 def _rendered(template: ChatTemplate) -> Column:

@@ -78,14 +78,15 @@ def test_unknown_speakers_get_their_roles_from_their_place(spark, model):
     ]
 
 
-def test_a_long_transcript_in_parts_is_parsed_as_if_whole(spark, model):
+@pytest.mark.parametrize("part_lines", [100, 2])
+def test_a_long_transcript_in_parts_is_parsed_as_if_whole(spark, model, part_lines):
     # Only the first and the last marker tell a role, so parts must hand theirs on.
     said = prose(15)
     lines = ["User: start", *[f"Zed: {said}", said, f"Kim: {said}"] * 2_000]
     lines.append("Assistant: end")
-    cut = ["\n".join(lines[at : at + 100]) for at in range(0, len(lines), 100)]
-    parts = [None, *cut[:5], "", *cut[5:], None]
-    rows = [(1, 0, "\n".join(lines)), *((2, n, text) for n, text in enumerate(parts))]
+    cut = ["\n".join(lines[at : at + part_lines]) for at in range(0, len(lines), part_lines)]
+    parts = enumerate([None, *cut[1:5], "", *cut[5:], None], -9)
+    rows = [(1, 0, "\n".join(lines)), (2, None, cut[0]), *((2, n, text) for n, text in parts)]
     parsed = parse_transcripts(transcripts(spark, rows).repartition(5), model, BRIEF)
     whole, *pieces = (row[-1] for row in tuples(parsed, "conv_id", "part", "rendered"))
     assert whole.count(f"<assistant>{said}\n{said}|<user>{said}|") == 2_000
