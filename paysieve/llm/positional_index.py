@@ -100,7 +100,9 @@ class PositionalIndex:
     def _by_rarity(self, terms: DataFrame) -> DataFrame:
         """Number the terms of each phrase from its rarest in the index, earlier ones first."""
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-        counted = terms.join(self.postings.groupBy("term").count(), "term", "left")
+        sought = terms.select("term").distinct()
+        counts = materialize(self.postings.groupBy("term").count().join(sought, "term"))
+        counted = terms.join(broadcast_if_small(counts), "term", "left")
         return counted.withColumn("rarity", F.row_number().over(rarest_first)).drop("count")
 
     def _starts(self, terms: DataFrame) -> DataFrame:
