@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 from uuid import uuid4
 
 from pyspark.sql import Column
@@ -19,24 +20,36 @@ _MAX_DEPTH = 16
 # A string, a stretch of scalars and punctuation, or a whole object or array.
 _TOKEN = reduce(lambda inner, _: rf"{_FLAT}|[{{\[](?:{inner})*+[}}\]]", range(_MAX_DEPTH), _FLAT)
 _NUMBER = r"(?:-?(?:(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|Infinity)|NaN)(?=\s*+[,}])"
-_OPENS_NESTED = r"[{\[]"
+# What the parser makes of a number, such as 1e2, -0 or NaN, when it reads one as text.
+_RESPELLED_NUMBER = r'\A(?:-?\d++\.\d++(?:E-?\d++)?|0|"(?:NaN|-?Infinity)")\z'
 
 
 def parse_payload(text: Column, key_types: Mapping[str, str]) -> Column:
-    """Parse a payload's keys, each as a `string` or a `variant`, for `parsed_object`.
+    """A struct of some keys' values, or null unless the payload is exactly one JSON object.
 
-    A number under a text key is kept as it was written. An object or array under a variant key
-    gives `false`, so that whatever is in it can spoil no other key.
+    Each key is read as a `string` or a `variant`. Spark resolves names without regard to case, so
+    the fields are called `_0`, `_1` and so on. A number under a text key is kept as it was written.
+    An object or array under a variant key spoils no other key, whatever is in it. Only a payload
+    that needs such care, or is broken, is parsed a second time.
     """
-    fields = ",".join(f"`{key}`:{kind}" for key, kind in {**key_types, _SEAL: "string"}.items())
-    return _parse_framed(_prepared(text, key_types), f"struct<{fields}>")
+    named = ",".join(f"`{key}`:{kind}" for key, kind in {**key_types, _SEAL: "string"}.items())
+    slots = {f"_{position}": kind for position, kind in enumerate(key_types.values())}
+    body_type = f"struct<{','.join(map(':'.join, slots.items()))},seal:string>"
 
+    def attempt(earlier: Column, is_retry: Column) -> Column:
+        texts = (earlier[slot] for slot, kind in slots.items() if kind == "string")
+        # The comparison spares every text that starts with a letter the pattern.
+        respelled = ((value < ":") & value.rlike(_RESPELLED_NUMBER) for value in texts)
+        source = F.when(is_retry, _rewritten(text, key_types)).otherwise(text)
+        body = F.transform(F.array(_parse_framed(source, f"struct<{named}>")), parsed_object)[0]
+        is_doubtful = reduce(or_, respelled, earlier.isNull())
+        return F.when(is_doubtful, body.cast(body_type)).otherwise(earlier)
 
-def parsed_object(parsed: Column) -> Column:
-    """The object in a parsed payload, or null unless the payload is exactly one JSON object.
+    return F.aggregate(F.lit([False, True]), F.lit(None).cast(body_type), attempt)
 
-    Store the parsed payload in a column first. A struct has one more field than was asked for.
-    """
+
+def parsed_object(parsed: Column) -> Column:
+    """The object in a parsed frame, or null unless the frame holds exactly one JSON object."""
     items = parsed[_SEAL]
     alone = parsed["error"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
     return F.when(alone, F.get(items, 0))
@@ -52,15 +65,12 @@ def _parse_framed(text: Column, object_type: str) -> Column:
     return F.from_json(framed, f"{_SEAL} array<{object_type}>, error string", _PARSER_OPTIONS)
 
 
-def _prepared(text: Column, key_types: Mapping[str, str]) -> Column:
-    """Rewrite the values that the parser would mistreat. A glance rules out most payloads."""
+def _rewritten(text: Column, key_types: Mapping[str, str]) -> Column:
+    """Quote the numbers under text keys, and move nested values away from variant keys."""
     texts = [key for key, kind in key_types.items() if kind == "string"]
     variants = [key for key in key_types if key not in texts]
     quoted = _rewrite_members(text, texts, _NUMBER, '"$2"')
-    rewritten = _rewrite_members(quoted, variants, _OPENS_NESTED, 'false,"":$2')
-    not_variant = "".join(f'(?<!"{key}":)' for key in variants)
-    is_suspect = text.rlike(rf":(?:\s*+{_OPENS_NESTED}|(?<!\d:){not_variant}\s*+[-\dNI])")
-    return F.when(is_suspect, rewritten).otherwise(text)
+    return _rewrite_members(quoted, variants, r"[{\[]", 'false,"":$2')
 
 
 def _rewrite_members(text: Column, keys: Sequence[str], value: str, replacement: str) -> Column:
@@ -99,7 +109,7 @@ def is_present(value: Column) -> Column:
 
 
 def parse_members(text: Column) -> Column:
-    """Like `parse_payload`, for unknown keys. The object is a map of marked keys and values.
+    """Parse unknown keys. The result's `parsed_object` is a map of marked keys and values.
 
     Values are read as text, which would make `"7"` and `7` alike, so every string is marked first.
     """

@@ -40,12 +40,8 @@ def decode(messages: DataFrame, record: Record) -> DataFrame:
         for name, key in record.fallbacks.items()
         if name in record.schema
     }
-    # Spark resolves field names without regard to case, so parsed fields go by their position.
     slots = {key: f"_{position}" for position, key in enumerate(key_types)}
     text = F.col("payload").cast("string")
-    parsed = payloads.parse_payload(text, key_types)
-    fields = ",".join(f"{slots[key]}:{kind}" for key, kind in key_types.items())
-    body = payloads.parsed_object(F.col("_parsed")).cast(f"struct<{fields},seal:string>")
 
     def raw(name: str) -> Column:
         keys = filter(None, (record.key(name), record.fallbacks.get(name)))
@@ -58,11 +54,10 @@ def decode(messages: DataFrame, record: Record) -> DataFrame:
         if _PARSED_AS[kind] == "variant"
     ]
     return (
-        with_column_once(messages, "_parsed", parsed)
-        .withColumn("_body", body)
+        with_column_once(messages, "_body", payloads.parse_payload(text, key_types))
         .withColumns({name: _CONVERTERS[kind](raw(name)) for name, kind in record.schema.items()})
         .withColumn("corrupt", reduce(or_, faults))
-        .drop("_parsed", "_body")
+        .drop("_body")
     )
 
 
