@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from paysieve.functions.columns import sum_or_zero
 from paysieve.llm.char_ngrams import CharNgrams, SparseCounts, decoded, partial_counts
 from paysieve.llm.expressions import text_bytes
+from paysieve.llm.sampling import smallest_hashes
 from paysieve.sources.scratch import materialize
 
 # Each n-gram gets this many imagined occurrences, divided between the classes by their sizes.
@@ -111,13 +112,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    verdicts = (
+    verdicts = materialize(
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("label"))
     )
     samples = (
-        verdicts.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(per_class)
+        smallest_hashes(verdicts.where(F.col("label") == label), F.xxhash64("doc_id"), per_class)
         for label in (0, 1)
     )
     # At most twice `per_class` rows.
