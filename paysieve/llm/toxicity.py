@@ -1,13 +1,19 @@
 """Toxicity scores from a linear classifier over character n-grams, scaled by naive Bayes ratios.
 
-An n-gram counts once per text, with the logarithm of how much more often it occurs in toxic than in
-clean texts. A logistic regression over these values need only correct naive Bayes where n-grams say
-the same thing twice (Wang and Manning, "Baselines and bigrams", 2012).
+The first few occurrences of an n-gram count, each with the logarithm of how many more toxic than
+clean texts have it. A logistic regression over these values need only correct naive Bayes where
+n-grams say the same thing twice (Wang and Manning, "Baselines and bigrams", 2012).
+
+Any text that is long enough holds every weak sign of toxicity by chance. A long text is therefore
+scored by passages, and its odds are the mean of theirs. That mean does not grow with the length of
+a clean text, yet one clearly toxic passage outweighs many clean ones.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +34,8 @@ from paysieve.sources.scratch import materialize
 _SMOOTHING = 2.0
 # Keeps the number of tasks in proportion to the examples, and not to the corpus they come from.
 _EXAMPLES_PER_TASK = 3_500
+# Passages share this many characters, so that a word on a cut is whole in one of them.
+_PASSAGE_OVERLAP = 32
 
 
 @dataclass(frozen=True)
@@ -37,6 +45,7 @@ class ToxicityTraining:
     Attributes:
         max_per_class: The model learns from at most this many labelled ids of each class, chosen
             by a hash. Both classes weigh the same in the fit.
+        max_repeats: Further occurrences of an n-gram in an example or a passage add nothing.
         min_evidence: An n-gram is used if its G statistic against "equally common in both classes"
             is above this. Chance passes 11 about once in a thousand times.
         min_log_ratio: It must also be this telling, since weak signs add up in a long text.
@@ -46,6 +55,7 @@ class ToxicityTraining:
 
     ngrams: CharNgrams = CharNgrams(orders=(3, 5, 8), bits=22)
     max_per_class: int = 10_000
+    max_repeats: int = 3
     min_evidence: float = 11.0
     min_log_ratio: float = 1.5
     max_features: int = 1 << 16
@@ -54,9 +64,13 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are `bias` plus the `weights` of the `features` that it has."""
+    """The log-odds of a passage are `bias` plus the `weights` of the `features` that it has.
+
+    Each counts as often as it occurs, up to `max_repeats` times.
+    """
 
     ngrams: CharNgrams
+    max_repeats: int
     features: np.ndarray
     weights: np.ndarray
     bias: float
@@ -79,38 +93,56 @@ def train_toxicity_model(
     if clean and toxic:
         features, ratios = _telling_features(examples.coalesce(tasks), training)
     if not features.size:
-        return ToxicityModel(training.ngrams, features, ratios, np.log((toxic + 1) / (clean + 1)))
+        prior = np.log((toxic + 1) / (clean + 1))
+        return ToxicityModel(training.ngrams, training.max_repeats, features, ratios, prior)
 
     balance = F.when(F.col("label") == 1, size / (2 * toxic)).otherwise(size / (2 * clean))
-    vectors = materialize(_scaled_vectors(examples, training.ngrams, features, ratios))
+    vectors = materialize(_scaled_vectors(examples, training, features, ratios))
     regression = LogisticRegression(
         regParam=training.penalty / size, standardization=False, weightCol="weight", tol=1e-4
     )
     fit = regression.fit(vectors.withColumn("weight", balance).coalesce(tasks))
     weights = fit.coefficients.toArray() * ratios
-    return ToxicityModel(training.ngrams, features, weights, fit.intercept)
+    return ToxicityModel(training.ngrams, training.max_repeats, features, weights, fit.intercept)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, passage_chars: int = 5_000) -> DataFrame:
     """Add a `score` from 0 to 1 for each whole `text`, and `predicted`: 1 from a score of 0.5 up.
 
-    A null text is scored as an empty one, by the bias alone. Every row stays, with all its columns
-    but those of the same two names. Nothing is shuffled.
+    A text of more than `passage_chars` is cut into equal passages, all of which are read. A null
+    text is scored as an empty one, by the bias alone. Every row stays, with all its columns but
+    those of the same two names. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.features, model.weights))
-    ngrams, bias = model.ngrams, model.bias
+    ngrams, max_repeats, bias = model.ngrams, model.max_repeats, model.bias
 
     @F.arrow_udf("double")
     def log_odds(texts: pa.Array) -> pa.Array:
         weights = np.zeros(ngrams.width, np.float32)
         np.put(weights, *shared.value)
-        sums = [rows.row_sums(weights[rows.features]) for rows in ngrams.matrices(decoded(texts))]
-        return pa.array(bias + np.concatenate(sums))
+        passages = (each for text in decoded(texts) for each in _passages(text, passage_chars))
+        sums = [
+            rows.row_sums(weights[rows.features] * rows.counts.clip(max=max_repeats))
+            for rows in ngrams.matrices(passages)
+        ]
+        counts = np.array([_passage_count(text, passage_chars) for text in decoded(texts)])
+        totals = np.logaddexp.reduceat(np.concatenate(sums), counts.cumsum() - counts)
+        return pa.array(bias + totals - np.log(counts))
 
     score = 1 / (1 + F.exp(-log_odds(text_bytes())))
     return docs.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
 
 
+def _passage_count(text: str, passage_chars: int) -> int:
+    return max(ceil(len(text) / passage_chars), 1)
+
+
+def _passages(text: str, passage_chars: int) -> Iterator[str]:
+    count = _passage_count(text, passage_chars)
+    cuts = (len(text) * number // count for number in range(count + 1))
+    return (text[start : end + _PASSAGE_OVERLAP] for start, end in pairwise(cuts))
+
+
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     verdicts = materialize(
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
@@ -156,16 +188,18 @@ def _telling_features(
 
 
 def _scaled_vectors(
-    examples: DataFrame, ngrams: CharNgrams, features: np.ndarray, ratios: np.ndarray
+    examples: DataFrame, training: ToxicityTraining, features: np.ndarray, ratios: np.ndarray
 ) -> DataFrame:
-    """Each example's `label`, and as its `features` the ratios of those that it has."""
-    vector_type = to_arrow_type(VectorUDT())
+    """Each example's `label`, and as its `features` its counts times their ratios."""
+    ngrams, vector_type = training.ngrams, to_arrow_type(VectorUDT())
 
     def vectors(matrix: SparseCounts, columns: np.ndarray) -> Iterator[dict]:
         used = columns[matrix.features] >= 0
         row_starts = np.searchsorted(matrix.rows[used], np.arange(1, matrix.height))
-        for indices in np.split(columns[matrix.features[used]], row_starts):
-            yield {"type": 0, "size": len(ratios), "indices": indices, "values": ratios[indices]}
+        places = columns[matrix.features[used]]
+        scaled = ratios[places] * matrix.counts[used].clip(max=training.max_repeats)
+        for indices, values in zip(np.split(places, row_starts), np.split(scaled, row_starts)):
+            yield {"type": 0, "size": len(ratios), "indices": indices, "values": values}
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = np.full(ngrams.width, -1, np.int32)

@@ -5,6 +5,7 @@ import pytest
 
 from paysieve.llm import queries
 from paysieve.llm.corpus import read_table
+from paysieve.llm.expressions import is_held_out
 from paysieve.llm.toxicity import ToxicityTraining, score_toxicity, train_toxicity_model
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import frame, tuples, values
@@ -35,6 +36,20 @@ def test_held_out_documents_are_told_apart(spark, long_history_dir):
     assert caught >= 0.85 * predicted.sum()
 
 
+def test_clean_texts_do_not_add_up_to_a_toxic_one(spark, long_history_dir):
+    docs, known = (read_table(spark, long_history_dir, name) for name in ("documents", "labels"))
+    trained = train_toxicity_model(docs, known.where(~is_held_out()))
+    clean = values(docs.join(known, "doc_id").where(is_held_out()).where("toxic = 0"), "text")
+    joined = documents(spark, ["\n".join(clean[:200]), "\n".join(clean)])
+    assert values(score_toxicity(joined, trained), "predicted") == [0, 0]
+
+
+def test_an_insult_is_caught_wherever_the_text_is_cut(spark, model):
+    texts = [f"{' ' * before}grobnitz{' ' * (192 - before)}" for before in range(193)]
+    scored = score_toxicity(documents(spark, texts), model, passage_chars=100)
+    assert values(scored, "predicted") == [1] * len(texts)
+
+
 def test_odd_texts_and_columns(spark, model):
     repeated = {"doc_id": None, "text": "You SNARFWADS!"}
     texts = [None, "", prose(50_000, 777), f"{prose(50_000, 777)} grobnitz", repeated, repeated]
@@ -47,7 +62,13 @@ def test_odd_texts_and_columns(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
-def test_a_feature_counts_once_however_often_it_occurs(spark, model):
+def test_a_repeated_insult_scores_higher(spark, model):
+    docs = documents(spark, ["grobnitz ba ke ba ke", "grobnitz ba ke ba ke grobnitz ba ke"])
+    (_, once), (_, twice) = tuples(score_toxicity(docs, model), "doc_id", "score")
+    assert once < twice
+
+
+def test_a_feature_stops_counting_however_often_it_occurs(spark, model):
     docs = documents(spark, ["grobnitz " * 3, "grobnitz " * 300])
     assert len(set(values(score_toxicity(docs, model), "score"))) == 1
 
