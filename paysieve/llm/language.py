@@ -67,16 +67,21 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, min_familiar: float = 0.2
+) -> DataFrame:
     """The rows, unchanged, whose language is identified with at least `min_score`.
 
+    The score only compares the known languages, and can be high for a text in none of them. So a
+    share `min_familiar` of its n-grams must also be likelier in its language than by pure chance.
     A model that knows no language cannot judge, and drops only the texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     prediction = _prediction(docs.sparkSession, model)
     is_language = prediction["lang_pred"] != UNDETERMINED
-    return docs.where(is_language & (prediction["score"] >= min_score))
+    is_familiar = prediction["familiar"] >= min_familiar
+    return docs.where(is_language & is_familiar & (prediction["score"] >= min_score))
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
@@ -85,22 +90,30 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     shared = spark.sparkContext.broadcast(model.log_likelihoods)
     ngrams, languages, log_priors = model.ngrams, np.array(model.languages), model.log_priors
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, familiar double")
     def predict(texts: pa.Array) -> pa.Array:
         matrices = ngrams.matrices(decoded(texts))
-        evidence = np.concatenate([_product(matrix, shared.value) for matrix in matrices])
+        evidence, familiar = np.hstack([_products(matrix, shared.value) for matrix in matrices])
         # Each order of n-grams tells of the same characters again, so their evidence is averaged.
         joint = log_priors + evidence / len(ngrams.orders)
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = np.array([any(map(str.isalpha, text)) for text in decoded(texts)])
-        best = np.where(has_letter, languages[joint.argmax(axis=1)], UNDETERMINED)
-        return pa.StructArray.from_arrays([best, posterior * has_letter], ["lang_pred", "score"])
+        best = joint.argmax(axis=1)
+        names = np.where(has_letter, languages[best], UNDETERMINED)
+        columns = [names, posterior * has_letter, familiar[np.arange(len(best)), best]]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "familiar"])
 
     return predict(text_bytes())
 
 
-def _product(matrix: SparseCounts, log_likelihoods: np.ndarray) -> np.ndarray:
-    """The log-likelihood of each text (rows) in each language (columns)."""
-    return np.column_stack(
-        [matrix.row_sums(language[matrix.features] * matrix.counts) for language in log_likelihoods]
-    )
+def _products(matrix: SparseCounts, log_likelihoods: np.ndarray) -> np.ndarray:
+    """Two matrices of texts by languages: the log-likelihood, and the share of familiar n-grams."""
+    chance = -np.log(log_likelihoods.shape[1])
+    sizes = matrix.row_sums(matrix.counts).clip(min=1)
+
+    def in_language(language: np.ndarray) -> np.ndarray:
+        each = language[matrix.features]
+        familiar = matrix.row_sums((each > chance) * matrix.counts) / sizes
+        return np.stack([matrix.row_sums(each * matrix.counts), familiar])
+
+    return np.dstack(list(map(in_language, log_likelihoods)))

@@ -70,6 +70,18 @@ def test_odd_texts_and_columns(spark, model):
     assert tuples(kept) == tuples(docs.where("doc_id IS NULL OR doc_id = 3"))
 
 
+def test_texts_in_a_script_that_the_model_has_never_seen_are_rejected(spark, model):
+    # Made-up text: the known syllables with their letters moved into other alphabets.
+    foreign = [
+        prose(200, seed).translate({code: code + shift for code in range(ord("a"), ord("z"))})
+        for seed, shift in enumerate([0x350, 0x570, 0x8B4, 0x2FE1, 0x4DA0])
+    ]
+    known = [prose(3, 50), prose(200, 51, "oo"), f"{prose(200, 52, 'ру')} {foreign[0]}"]
+    docs = documents(spark, known + foreign)
+    assert values(keep_identified(docs, model), "doc_id") == [0, 1, 2]
+    assert keep_identified(docs, model, min_familiar=0).count() > len(known)
+
+
 def test_broken_utf8_is_read_like_any_text(spark, model):
     # Deliberately corrupted bytes.
     broken = spark.range(1).select(F.lit(b"bake \xff\xc3 mito").cast("string").alias("text"))
