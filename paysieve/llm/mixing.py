@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import sum_or_zero, with_column_once
+from paysieve.llm.crowds import COPIES_PER_TASK, find_crowds, merge_crowds
 from paysieve.llm.expressions import matches
 from paysieve.session import task_count
 from paysieve.sources.scratch import broadcast_if_small, materialize
@@ -70,9 +71,10 @@ class Mix:
     Attributes:
         texts: The `text` of each `doc_key`.
         sources: Each source's `source_size` and `target` in words.
-        layout: Each document's `size` and the number of words `before` it in its source.
-        pieces: The runs of words that fill each slot: `length` words from word `first` of the
-            document `doc_key`.
+        layout: Each document's `size` and the number of words `before` it in its source. Repeated
+            rows are told apart by `copy`, and one task takes a `batch` of them.
+        pieces: The runs of words that fill each slot: `length` words from word `first` of a `copy`
+            of the document `doc_key`.
     """
 
     texts: DataFrame
@@ -82,7 +84,7 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Per input row: `doc_id`, `size`, `source_size`, `target`, `taken` words and `source`."""
-        row = ["doc_key", "before"]
+        row = ["doc_key", "copy"]
         taken = self.pieces.groupBy(*row).agg(F.sum("length").alias("taken"))
         targets = broadcast_if_small(self.sources.select("source_key", "source_size", "target"))
         used = self.layout.join(targets, "source_key").join(taken, row, "left").fillna(0, "taken")
@@ -93,10 +95,11 @@ class Mix:
 
         Words are joined by single spaces. Each shard lies in one partition, in its order.
         """
-        wanted = self.pieces.groupBy("doc_key").agg(F.collect_list(F.struct("*")).alias("pieces"))
+        batch = ["doc_key", "batch"]
+        wanted = self.pieces.groupBy(batch).agg(F.collect_list(F.struct("*")).alias("pieces"))
         # Shuffling first spares the texts a sort on the way into the shuffle.
-        texts = self.texts.repartition("doc_key").dropDuplicates(["doc_key"])
-        split = with_column_once(texts.join(wanted, "doc_key"), "words", _words())
+        texts = self._texts_by_batch().repartition(*batch).dropDuplicates(batch)
+        split = with_column_once(texts.join(wanted, batch), "words", _words())
         excerpt = F.array_join(F.slice("words", F.col("first") + 1, F.col("length")), " ")
         part = F.struct("before", "doc_id", excerpt.alias("text"))
         parts = F.sort_array(F.collect_list("part"))
@@ -113,6 +116,12 @@ class Mix:
             .sortWithinPartitions("shard", "position")
         )
 
+    def _texts_by_batch(self) -> DataFrame:
+        """Each text for each `batch` of its copies, at most `COPIES_PER_TASK` times."""
+        crowds = find_crowds(self.layout)
+        texts = merge_crowds(self.texts, crowds).join(broadcast_if_small(crowds), "doc_key", "left")
+        return texts.fillna(1, "copies").withColumn("batch", _each_batch()).drop("copies")
+
 
 def mix_sources(docs: DataFrame, weight: Column, settings: MixSettings = MixSettings()) -> Mix:
     """Plan a mix of documents by `source`, in which each source gets its target to the word.
@@ -130,10 +139,8 @@ def mix_sources(docs: DataFrame, weight: Column, settings: MixSettings = MixSett
         "doc_id", "source", "text", F.xxhash64(source_key, "doc_id", "text").alias("doc_key")
     )
     size = F.size(_words()).cast("bigint")
-    sized = materialize(texts.withColumns({"source_key": source_key, "size": size}).drop("text"))
-    lane = F.shiftright("doc_key", 64 - _LANE_BITS)
-    layout = materialize(_with_sum_before(sized, "size", "doc_key", lane))
-    sources = materialize(_with_quotas(_targets(sized, weight, settings), settings.block_words))
+    layout = _lay_out(texts.withColumns({"source_key": source_key, "size": size}).drop("text"))
+    sources = materialize(_with_quotas(_targets(layout, weight, settings), settings.block_words))
     slots = _slots(_shard_counts(sources, settings), sources, settings.block_words)
     return Mix(texts, sources, layout, _fill(slots, layout, settings.block_words))
 
@@ -162,6 +169,26 @@ def _quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def _each_batch() -> Column:
+    return F.explode(F.sequence(F.lit(0), _quotient(F.col("copies") - 1, COPIES_PER_TASK)))
+
+
+def _lay_out(sized: DataFrame) -> DataFrame:
+    """Store each row's place in its source. Repeated rows are placed as one, and parted again."""
+    distinct = materialize(sized.groupBy(sized.columns).agg(F.count("*").alias("copies")))
+    runs = distinct.withColumn("run_size", F.col("size") * F.col("copies"))
+    first = F.col("batch") * COPIES_PER_TASK
+    last = F.least(first + COPIES_PER_TASK, "copies") - 1
+    return materialize(
+        _with_sum_before(runs, "run_size", "doc_key", F.shiftright("doc_key", 64 - _LANE_BITS))
+        .withColumn("batch", _each_batch())
+        .repartition(task_count(sized.sparkSession), "doc_key", "batch")
+        .withColumn("copy", F.explode(F.sequence(first, last)))
+        .withColumn("before", F.col("before") + F.col("copy") * F.col("size"))
+        .select(*sized.columns, "batch", "copy", "before")
+    )
+
+
 def _with_sum_before(rows: DataFrame, amount: str, order: str, lane: Column) -> DataFrame:
     """Add `before`, the sum of `amount` over the source's earlier rows. Lanes rise with `order`."""
 
@@ -291,5 +318,5 @@ def _fill(slots: DataFrame, layout: DataFrame, block_words: int) -> DataFrame:
         packed.join(slots, ["source_key", "block"])
         .where(start < stop)
         .withColumns({"first": first, "length": length})
-        .select("shard", "position", "doc_key", "before", "first", "length")
+        .select("shard", "position", "doc_key", "batch", "copy", "before", "first", "length")
     )

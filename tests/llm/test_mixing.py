@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve.llm import queries
+from paysieve.llm.crowds import COPIES_PER_TASK
 from paysieve.llm.mixing import MixSettings, cycling_weights, mix_sources, named_weights, permuted
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import dicts, tuples, values
@@ -88,6 +89,17 @@ def test_blocks_hold_just_the_words_that_are_taken_from_odd_documents(spark):
     assert dicts(again.blocks()) == blocks
 
 
+def test_a_row_that_repeats_very_often_is_mixed_whole_and_in_batches(spark):
+    copies = 2 * COPIES_PER_TASK + 1
+    crowd = [{"doc_id": None, "source": "a", "text": text} for text in ("x y z", "")] * copies
+    docs = documents(spark, [*crowd, {"source": "a", "text": "other"}])
+    mix = mix_sources(docs, named_weights({"a": 1}), MixSettings(volume=2, block_words=8))
+    assert Counter(values(mix.usage(), "taken")) == {6: copies, 0: copies, 2: 1}
+    words = Counter(" ".join(values(mix.blocks(), "text")).split(" "))
+    assert words == dict.fromkeys("xyz", 2 * copies) | {"other": 2}
+    assert max(values(mix.layout.groupBy("doc_key", "batch").count(), "count")) == COPIES_PER_TASK
+
+
 def test_shards_draw_their_sources_with_multinomial_spread(spark):
     docs = documents(spark, [{"source": name, "text": prose(40_000)} for name in "abc"])
     settings = MixSettings(volume=1 / 3, block_words=8, shard_blocks=50)
