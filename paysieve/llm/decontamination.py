@@ -53,6 +53,8 @@ def measure_contamination(
         return PositionalIndex.build(docs, path, for_phrases=phrases).search(phrases, rule.slop)
 
     found = materialize_result(docs.sparkSession, search)
+    # Stored, so that the last join can broadcast it or split the partition of a repeated row.
+    hits = materialize(_matched_items(found, windows).join(_hit_words(found), "doc_key", "left"))
     sized = docs.select(
         "doc_id",
         document_key().alias("doc_key"),
@@ -60,15 +62,11 @@ def measure_contamination(
     )
     n_hit = F.coalesce("n_hit", F.lit(0))
     contaminated = (n_hit > 0) & (100 * n_hit >= rule.min_hit_percent * F.col("n_words"))
-    return (
-        sized.join(_hit_words(found), "doc_key", "left")
-        .join(_matched_items(found, windows), "doc_key", "left")
-        .select(
-            *sized.columns,
-            n_hit.alias("n_hit"),
-            *(F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "near_item_ids")),
-            contaminated.alias("contaminated"),
-        )
+    return sized.join(hits, "doc_key", "left").select(
+        *sized.columns,
+        n_hit.alias("n_hit"),
+        *(F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "near_item_ids")),
+        contaminated.alias("contaminated"),
     )
 
 
@@ -78,7 +76,7 @@ def drop_contaminated(
     """The rows, unchanged, that `measure_contamination` does not find contaminated."""
     key = unused_name(docs, "doc_key")
     measured = measure_contamination(docs, benchmark, replace(rule, slop=0))
-    keys = materialize(measured.where("contaminated").select(F.col("doc_key").alias(key)))
+    keys = materialize(measured.where("contaminated").select("doc_key").distinct().toDF(key))
     return docs.join(broadcast_if_small(keys), document_key() == F.col(key), "left_anti")
 
 

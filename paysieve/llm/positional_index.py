@@ -1,7 +1,7 @@
 """A positional inverted index of documents, stored as Parquet and searched with joins.
 
-The index is divided by document, and each part is sorted by term. Building it therefore takes no
-shuffle, and the long list of a common word is spread over all parts.
+The index is divided by document, and each part is sorted by term. No posting is therefore shuffled
+to build it, and the long list of a common word is spread over all parts.
 """
 
 from dataclasses import dataclass
@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paysieve.llm.crowds import find_crowds, merge_crowds
 from paysieve.llm.expressions import ascii_lower, document_key, matches
 from paysieve.sources.scratch import MAX_BROADCAST_ROWS, broadcast_if_small, materialize
 
@@ -39,10 +40,12 @@ class PositionalIndex:
         """Index every whole `text` into the new folder `path`.
 
         An index that is meant only `for_phrases` leaves out the words that they do not have,
-        provided that their vocabulary is small enough to broadcast.
+        provided that their vocabulary is small enough to broadcast. A crowd of rows with the same
+        id and text is indexed once, since they all have the same matches.
         """
+        keyed = docs.select(document_key().alias("doc_key"), "text")
         postings = (
-            docs.select(document_key().alias("doc_key"), "text")
+            merge_crowds(keyed, find_crowds(keyed))
             .select("doc_key", F.posexplode(index_words(F.col("text"))).alias("position", "word"))
             .select(_term(), "doc_key", "position")
         )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paysieve.llm import queries
 from paysieve.llm.corpus import read_table
+from paysieve.llm.crowds import COPIES_PER_TASK
 from paysieve.llm.decontamination import drop_contaminated, measure_contamination
 from paysieve.llm.expressions import document_key
 from paysieve.llm.positional_index import PositionalIndex
@@ -118,3 +119,13 @@ def test_an_inserted_word_leaves_a_near_match_that_decides_nothing(spark):
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     assert drop_contaminated(documents(spark, ["a"]), benchmark(spark, [])).count() == 1
+
+
+def test_a_row_that_repeats_very_often_is_indexed_once_and_judged_each_time(spark, tmp_path):
+    copies = COPIES_PER_TASK + 1
+    docs = documents(spark, [*[{"doc_id": None, "text": "a b c"}] * copies, "c b"])
+    assert PositionalIndex.build(docs, f"{tmp_path}/index").postings.count() == 5
+
+    items = frame(spark, [{"item_id": 7, "text": "b c"}], ITEM)
+    measured = measure_contamination(docs, items).groupBy("n_hit", "contaminated").count()
+    assert tuples(measured) == [(0, False, 1), (2, True, copies)]
