@@ -3,6 +3,9 @@
 Prose shrinks under Zstandard by a share that depends mostly on its length. Text that shrinks much
 more repeats itself, and text that shrinks much less is noise or encoded data. The ratio of a whole
 text can hide one under the other, so its fixed-size chunks are tested too.
+
+Bands that suit any prose are too wide to notice padding between the words. `reject_padded` draws a
+closer lower limit for each length from the corpus itself.
 """
 
 from collections.abc import Sequence
@@ -17,11 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from paysieve.llm.expressions import text_bytes
+from paysieve.llm.expressions import text_bytes, unused_name
 
 _SYMBOLS = b"#*$%&|<>"
 _SPACES = b" \t\n\v\f\r"
 _MIN_BAND_TEXTS = 50
+# Sizes fall into this many classes per doubling, and so into 250 at most.
+_CLASSES_PER_OCTAVE = 8
+# A class's limit is the median of those drawn from it and from this many classes on either side.
+_CLASS_REACH = 2
 
 _ASSESSMENT = pa.struct(
     {
@@ -33,6 +40,8 @@ _ASSESSMENT = pa.struct(
         "base_failed": pa.bool_(),
         "kept": pa.bool_(),
         "reason": pa.string(),
+        "n_bytes": pa.int64(),
+        "char_width": pa.int64(),
         "ratio": pa.float64(),
         "n_chunks": pa.int64(),
         "n_repetitive_chunks": pa.int64(),
@@ -95,6 +104,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     - `n_words`, `word_chars` (code points in words) and `n_symbols` (characters of `#*$%&|<>`);
     - `n_dup_lines`, the lines with a word that equal an earlier line, and `n_repeat_words`;
     - `base_failed`, for too few or too many repeated words;
+    - `n_bytes`, and `char_width`: the rounded mean of the bytes in a character of a word;
     - `ratio`, `n_chunks`, `n_repetitive_chunks` and `n_incompressible_chunks`;
     - `kept`, and the `reason` if not: `too_short`, `repeated_words`, `repetitive`,
       `incompressible` or `odd_chunks`, whichever applies first.
@@ -112,6 +122,43 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     return docs.withColumns({field.name: assessment[field.name] for field in _ASSESSMENT})
 
 
+def reject_padded(assessed: DataFrame, fence: float = 2.0, margin: float = 0.05) -> DataFrame:
+    """Reject as `padded` the texts that shrink far more than others of their length and script.
+
+    `assessed` is a result of `assess_quality`; store it first, since it is read twice. The limit,
+    added as `least_ratio`, lies `fence` interquartile ranges under the lower quartile of all kept
+    texts of that size class and `char_width`, and at least the share `margin` under their median.
+    Neighbouring classes outvote one that is full of copies. Names and numbers make good text shrink
+    less, so the upper limits stay wide.
+
+    A ratio on the limit passes. Where texts are too few to tell, the limit is null and rejects
+    nothing. Every row stays, with all other columns, and one that was rejected keeps its reason.
+    """
+    size_class = F.round(_CLASSES_PER_OCTAVE * F.log2("n_bytes")).cast("int")
+    # Rounded ratios have few values, so their exact quartiles are summed up before the shuffle.
+    quartiles = F.percentile(F.round("ratio", 3), [0.25, 0.5, 0.75])
+    lower, median, upper = (quartiles[place] for place in range(3))
+    least = F.least(lower - fence * (upper - lower), median * (1 - margin))
+    voters = 2 * _CLASS_REACH + 1
+    nearby = F.sequence(F.col("class") - _CLASS_REACH, F.col("class") + _CLASS_REACH)
+    is_known = (F.count("*") == voters) & (voters * F.median("texts") >= _MIN_BAND_TEXTS)
+    name = unused_name(assessed, "limit")
+    limits = (
+        assessed.where("kept")
+        .groupBy("char_width", size_class.alias("class"))
+        .agg(F.count("*").alias("texts"), least.alias("least"))
+        .withColumn("class", F.explode(nearby))
+        .groupBy("char_width", "class")
+        .agg(F.when(is_known, F.median("least")).alias("least"))
+        .select(F.struct("*").alias(name))
+    )
+    limit = F.col(name)
+    is_own = (limit["char_width"] == F.col("char_width")) & (limit["class"] == size_class)
+    reason = F.coalesce("reason", F.when(F.col("ratio") < limit["least"], "padded"))
+    verdict = {"kept": reason.isNull(), "reason": reason, "least_ratio": limit["least"]}
+    return assessed.join(F.broadcast(limits), is_own, "left").withColumns(verdict).drop(name)
+
+
 def fit_bands(
     trusted: DataFrame, rules: QualityRules = QualityRules(), margin: float = 0.02
 ) -> QualityRules:
@@ -136,8 +183,11 @@ def fit_bands(
     ]
     if not fitted:
         return rules
-    beyond = (band for band in rules.bands if not fitted[0].size <= band.size <= fitted[-1].size)
-    return replace(rules, bands=sorted([*fitted, *beyond]))
+    least, greatest = fitted[0].size, fitted[-1].size
+    below = [band for band in rules.bands if band.size < least]
+    above = [band for band in rules.bands if band.size > greatest]
+    above = above or [rules.bands[-1]._replace(size=2 * greatest)]
+    return replace(rules, bands=[*below, *fitted, *above])
 
 
 class _Assessor:
@@ -169,6 +219,7 @@ class _Assessor:
             "base_failed": faults["too_short"] or faults["repeated_words"],
             "kept": reason is None,
             "reason": reason,
+            "n_bytes": len(text),
             "ratio": ratio,
         }
 
@@ -195,9 +246,12 @@ class _Assessor:
 def _word_counts(text: bytes, repeat_window: int) -> dict[str, int]:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
+    packed = text.translate(None, _SPACES)
+    word_chars = len(packed.decode(errors="replace"))
     return {
         "n_words": len(words),
-        "word_chars": len(text.translate(None, _SPACES).decode(errors="replace")),
+        "word_chars": word_chars,
+        "char_width": round(len(packed) / max(word_chars, 1)),
         "n_symbols": len(text) - len(text.translate(None, _SYMBOLS)),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": _repeated_words(words, repeat_window),

@@ -10,12 +10,12 @@ from paysieve.llm.identifiers import IDENTIFIER_KINDS
 from paysieve.llm.language import identify_language, train_language_model
 from paysieve.llm.licences import UNKNOWN, scan_licences, train_licence_model
 from paysieve.llm.mixing import cycling_weights, mix_sources
-from paysieve.llm.quality import assess_quality
+from paysieve.llm.quality import assess_quality, reject_padded
 from paysieve.llm.sanitisation import sanitise
 from paysieve.llm.simhash import near_duplicate_groups
 from paysieve.llm.toxicity import score_toxicity, train_toxicity_model
 from paysieve.llm.warc import archive_pages, list_records, read_chunks
-from paysieve.sources.scratch import scratch_folder
+from paysieve.sources.scratch import materialize, scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -99,8 +99,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word counts and compression ratios, and whether it is kept."""
-    docs = read_table(spark, data_dir, "documents")
-    return assess_quality(docs.select("doc_id", "text")).drop("text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return reject_padded(materialize(assess_quality(docs).drop("text")))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from paysieve.llm import queries
 from paysieve.llm.corpus import read_table
 from paysieve.llm.expressions import is_held_out
-from paysieve.llm.quality import Band, QualityRules, assess_quality, fit_bands
+from paysieve.llm.quality import Band, QualityRules, assess_quality, fit_bands, reject_padded
+from paysieve.sources.scratch import materialize
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import dicts, tuples, values
 
@@ -98,6 +99,44 @@ def test_fitted_bands_also_reject_held_out_text_that_is_padded_with_symbols(
     assert kept[1] >= 0.98 and kept[0] <= 0.5
 
 
+def test_texts_longer_than_all_trusted_ones_keep_a_wide_band(spark):
+    trusted = documents(spark, [prose(100, seed) for seed in range(60)])
+    rules = fit_bands(trusted, QualityRules(bands=[Band(16, 0.1, 2.0)]))
+    assert len(rules.bands) > 1
+    assert values(assess_quality(documents(spark, [prose(20_000)]), rules), "kept") == [True]
+
+
+def test_limits_from_the_corpus_reject_most_bad_documents_without_labels(spark, long_history_dir):
+    verdicts = queries.quality_verdicts(spark, long_history_dir).where("NOT base_failed")
+    judged = verdicts.join(read_table(spark, long_history_dir, "labels"), "doc_id")
+    kept = dict(tuples(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
+    assert kept[1] >= 0.995 and kept[0] <= 0.5
+
+
+def test_padding_is_found_among_copies_and_other_scripts_are_left_alone(spark):
+    def padded(words: int) -> str:
+        return prose(words).replace(" ", "*** ")
+
+    usual = [prose(150 + seed, seed) for seed in range(700)]
+    reasons = {
+        padded(150): "padded",
+        prose(300, lang="ру"): None,
+        prose(50_000): None,
+        None: "too_short",
+        "": "too_short",
+    }
+    texts = [*reasons, *[padded(240)] * 400, *usual]
+    docs = with_clashing_columns(documents(spark, texts)).withColumn("limit", F.lit("theirs"))
+    assessed = materialize(assess_quality(docs))
+    judged = reject_padded(assessed)
+    assert judged.columns == [*assessed.columns, "least_ratio"]
+    expected = [*reasons.values(), *["padded"] * 400, *[None] * len(usual)]
+    assert tuples(judged, "doc_id", "reason", "kept") == [
+        (n, reason, reason is None) for n, reason in enumerate(expected)
+    ]
+
+
 def test_no_documents_give_no_verdicts_and_no_new_bands(spark):
     assert fit_bands(documents(spark, [])) == QualityRules()
     assert assess_quality(documents(spark, [])).collect() == []
+    assert reject_padded(assess_quality(documents(spark, []))).collect() == []
