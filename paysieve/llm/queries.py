@@ -97,10 +97,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's word counts and compression ratios, judged by the fixed bands alone."""
+    docs = read_table(spark, data_dir, "documents")
+    return assess_quality(docs.select("doc_id", "text")).drop("text")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's word counts and compression ratios, and whether it is kept."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return reject_padded(materialize(assess_quality(docs).drop("text")))
+    """Every document's measures, and whether it is kept when compared with the whole corpus."""
+    return reject_padded(materialize(quality_measures(spark, data_dir)))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

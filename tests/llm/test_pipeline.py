@@ -69,10 +69,17 @@ def test_a_report_can_be_run_from_the_command_line(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.language_predictions, queries.quality_verdicts, queries.toxicity_scores]
+    "query", [queries.language_predictions, queries.quality_measures, queries.toxicity_scores]
 )
 def test_scoring_is_one_pass_through_python_without_a_shuffle(spark, history_dir, capsys, query):
     query(spark, history_dir).explain()
     plan = capsys.readouterr().out
     assert re.search(r"ArrowEvalPython \[.*\], \[pythonUDF0#\d+\]", plan)
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
+def test_quality_limits_shuffle_only_summaries_and_need_no_python(spark, history_dir, capsys):
+    queries.quality_verdicts(spark, history_dir).explain()
+    rows, broadcast, limits = capsys.readouterr().out.partition("BroadcastExchange")
+    assert broadcast and "Exchange" not in rows and "Python" not in rows + limits
+    assert "partial_percentile" in limits
