@@ -8,7 +8,7 @@ Bands that suit any prose are too wide to notice padding between the words. `rej
 closer lower limit for each length from the corpus itself.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import islice
 from typing import NamedTuple
@@ -16,19 +16,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from paysieve.llm.expressions import text_bytes, unused_name
+from paysieve.llm.expressions import constant, text_bytes, unused_name
+from paysieve.sources.scratch import materialize
 
 _SYMBOLS = b"#*$%&|<>"
 _SPACES = b" \t\n\v\f\r"
 _MIN_BAND_TEXTS = 50
 # Sizes fall into this many classes per doubling, and so into 250 at most.
 _CLASSES_PER_OCTAVE = 8
+_CLASSES = 250
 # A class's limit is the median of those drawn from it and from this many classes on either side.
 _CLASS_REACH = 2
+_VOTERS = 2 * _CLASS_REACH + 1
+# The ratios of a corpus may fall faster than the bands do, by this share for each doubling of size.
+_DRIFT_PER_OCTAVE = 0.02
 
 _ASSESSMENT = pa.struct(
     {
@@ -131,29 +136,27 @@ def reject_padded(assessed: DataFrame, fence: float = 2.0, margin: float = 0.05)
     Neighbouring classes outvote one that is full of copies. Names and numbers make good text shrink
     less, so the upper limits stay wide.
 
-    A ratio on the limit passes. Where texts are too few to tell, the limit is null and rejects
-    nothing. Every row stays, with all other columns, and one that was rejected keeps its reason.
+    Every length has a limit: where texts are few, those of the nearest lengths are pooled. It is
+    null only for an empty text and for a `char_width` of which no text is kept. A ratio on the
+    limit passes. Every row stays, with all other columns, and a rejected one keeps its reason.
     """
+
+    def least(ratio: Column, frequency: Column) -> Column:
+        quartiles = F.percentile(ratio, [0.25, 0.5, 0.75], frequency)
+        lower, median, upper = (quartiles[place] for place in range(3))
+        return F.least(lower - fence * (upper - lower), median * (1 - margin))
+
     size_class = F.round(_CLASSES_PER_OCTAVE * F.log2("n_bytes")).cast("int")
-    # Rounded ratios have few values, so their exact quartiles are summed up before the shuffle.
-    quartiles = F.percentile(F.round("ratio", 3), [0.25, 0.5, 0.75])
-    lower, median, upper = (quartiles[place] for place in range(3))
-    least = F.least(lower - fence * (upper - lower), median * (1 - margin))
-    voters = 2 * _CLASS_REACH + 1
-    nearby = F.sequence(F.col("class") - _CLASS_REACH, F.col("class") + _CLASS_REACH)
-    is_known = (F.count("*") == voters) & (voters * F.median("texts") >= _MIN_BAND_TEXTS)
-    name = unused_name(assessed, "limit")
-    limits = (
+    # Rounded ratios have few values, so they are counted before the shuffle.
+    histogram = materialize(
         assessed.where("kept")
-        .groupBy("char_width", size_class.alias("class"))
-        .agg(F.count("*").alias("texts"), least.alias("least"))
-        .withColumn("class", F.explode(nearby))
-        .groupBy("char_width", "class")
-        .agg(F.when(is_known, F.median("least")).alias("least"))
-        .select(F.struct("*").alias(name))
+        .groupBy("char_width", size_class.alias("class"), F.round("ratio", 3).alias("ratio"))
+        .count()
     )
+    name = unused_name(assessed, "limit")
+    limits = _limits(histogram, least).select(F.struct("*").alias(name))
     limit = F.col(name)
-    is_own = (limit["char_width"] == F.col("char_width")) & (limit["class"] == size_class)
+    is_own = (limit["char_width"] == F.col("char_width")) & (limit["target"] == size_class)
     reason = F.coalesce("reason", F.when(F.col("ratio") < limit["least"], "padded"))
     verdict = {"kept": reason.isNull(), "reason": reason, "least_ratio": limit["least"]}
     return assessed.join(F.broadcast(limits), is_own, "left").withColumns(verdict).drop(name)
@@ -190,6 +193,50 @@ def fit_bands(
     return replace(rules, bands=[*below, *fitted, *above])
 
 
+def _limits(histogram: DataFrame, least: Callable[[Column, Column], Column]) -> DataFrame:
+    """The `least` ratio for each `char_width` and `target` class, by a vote or else from a pool.
+
+    A pool takes in the nearest classes until it has enough texts. No class weighs more in it than a
+    voter needs, so one that is full of copies neither fills the pool nor sets its quartiles.
+    """
+    source, target = ["char_width", "class"], ["char_width", "target"]
+    ratio, count = F.col("ratio"), F.col("count")
+    neighbours = (
+        histogram.groupBy(source)
+        .agg(F.sum(count).alias("texts"), least(ratio, count).alias("least"))
+        .withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(_CLASSES - 1))))
+        .withColumn("distance", F.abs(F.col("class") - F.col("target")))
+    )
+    is_voter = F.col("distance") <= _CLASS_REACH
+    is_known = (F.count("*") == _VOTERS) & (_VOTERS * F.median("texts") >= _MIN_BAND_TEXTS)
+    vote = F.when(is_known, F.median("least"))
+    voted = neighbours.where(is_voter).groupBy(target).agg(vote.alias("voted"))
+
+    weight = F.least("texts", F.lit(_MIN_BAND_TEXTS // _VOTERS))
+    by_distance = Window.partitionBy(target).orderBy("distance")
+    nearer = F.sum(weight).over(by_distance.rangeBetween(Window.unboundedPreceding, -1))
+    # Frequencies are whole numbers, so they count thousandths of a text.
+    frequency = F.ceil(1_000 * count * weight / F.col("texts"))
+    pooled = (
+        neighbours.withColumn("nearer", F.coalesce(nearer, F.lit(0)))
+        .where(is_voter | (F.col("nearer") < _MIN_BAND_TEXTS))
+        .join(F.broadcast(histogram), source)
+        .groupBy(target)
+        .agg(least(ratio * _length_factor(), frequency).alias("pooled"))
+    )
+    either = F.coalesce("voted", "pooled").alias("least")
+    return pooled.join(voted, target, "left").select(*target, either)
+
+
+def _length_factor() -> Column:
+    """Carries a ratio from its `class` to the `target` along the upper band, erring downwards."""
+    sizes, _, highs = np.array(PROSE_BANDS).T
+    octaves = np.arange(_CLASSES) / _CLASSES_PER_OCTAVE
+    trend = constant(np.interp(octaves, np.log2(sizes), highs).tolist(), "array<double>")
+    allowance = F.pow(1 - _DRIFT_PER_OCTAVE, F.col("distance") / _CLASSES_PER_OCTAVE)
+    return trend[F.col("target")] / trend[F.col("class")] * allowance
+
+
 class _Assessor:
     """Applies the rules to the texts of one batch, with one compressor."""
 

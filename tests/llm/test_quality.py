@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 import zstandard
 from pyspark.sql import functions as F
 
@@ -136,6 +137,29 @@ def test_padding_is_found_among_copies_and_other_scripts_are_left_alone(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("corpus", "min_bytes", "padded"),
+    [
+        ("history_dir", 7_200, [568, 601, 825, 981]),
+        ("long_history_dir", 22_200, [1439, 2021, 4314, 6285, 8260]),
+    ],
+)
+def test_padding_is_found_in_the_longest_documents(spark, request, corpus, min_bytes, padded):
+    verdicts = queries.quality_verdicts(spark, request.getfixturevalue(corpus))
+    longest = verdicts.where(F.col("n_bytes") > min_bytes)
+    assert values(longest.where("reason = 'padded'"), "doc_id") == padded
+    assert verdicts.where("kept AND least_ratio IS NULL").isEmpty()
+
+
+def test_a_small_corpus_has_limits_that_withstand_copies_and_spare_rare_lengths(spark):
+    # The padded text is made up for the test.
+    copies = [prose(150).replace(" ", "*** ")] * 100
+    good = [prose(12), prose(50_000), *(prose(100 + 5 * seed, seed) for seed in range(40))]
+    judged = reject_padded(materialize(assess_quality(documents(spark, copies + good))))
+    expected = ["padded"] * len(copies) + [None] * len(good)
+    assert tuples(judged, "doc_id", "reason") == list(enumerate(expected))
+
+
 def test_no_documents_give_no_verdicts_and_no_new_bands(spark):
     assert fit_bands(documents(spark, [])) == QualityRules()
     assert assess_quality(documents(spark, [])).collect() == []
