@@ -1,24 +1,25 @@
 """Mask personal identifiers, and the words from which a reader could infer them.
 
 The protected entities are the identifiers that occur in the corpus. Masking one is of little use if
-a word beside it, such as a surname, hardly occurs anywhere else. How much a term t tells about an
+a word in its text, such as a surname, hardly occurs anywhere else. How much a term t tells about an
 entity c is their pointwise mutual information, taken as a share of all there is to know about c:
 
     disclosure = log(P(c | t) / P(c)) / -log P(c)
 
 It is 0 for an unrelated term and 1 for a term that never occurs without the entity (Sánchez and
 Batet, "C-sanitized: a privacy model for document redaction and sanitization", 2016). The
-probabilities are shares of all documents.
+probabilities are shares of all documents. A document's terms are all those outside its identifiers,
+which is what a reader still sees once these are masked.
 """
 
 from dataclasses import dataclass
-from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import with_column_once
-from paysieve.llm.expressions import document_key, let, matches, running, unused_name
+from paysieve.llm.expressions import document_key, let, matches, unused_name
 from paysieve.llm.identifiers import identifier_spans
 from paysieve.llm.spans import by_start, gaps, pattern_spans, replace_spans
 from paysieve.sources.scratch import broadcast_if_small, materialize
@@ -34,28 +35,40 @@ class DisclosurePolicy:
 
     Attributes:
         max_disclosure: A term that discloses more of an entity is generalised or removed.
-        context_terms: A term co-occurs with a mention if it is among this many on either side.
-        min_texts: They must co-occur in this many different texts. Any rare word stands next to
-            something once, and exact copies are no further evidence.
+        min_texts: They must co-occur in this many different texts. Any rare word shares a text
+            with something once, and exact copies are no further evidence.
         general_length: A term is generalised to this many first letters and `*`, if the corpus has
             enough words that begin so for that to be safe. Otherwise it is removed.
-        everywhere: Whether such a term is masked even where it stands by no identifier.
+        everywhere: Whether such a term is masked even in documents that do not hold the entity.
             That hides an entity from texts that only allude to it, but changes and shuffles more.
     """
 
     max_disclosure: float = 0.9
-    context_terms: int = 10
     min_texts: int = 2
     general_length: int = 2
     everywhere: bool = False
 
 
+class _Evidence(NamedTuple):
+    """What a corpus shows of its entities.
+
+    Attributes:
+        holders: The `doc_key` and `text_key` of each row that has an identifier.
+        vocabulary: Each `term`, and the number of rows `with_term`.
+        pairs: Each `entity` and `term` that share a text and could pass the policy, once per text.
+    """
+
+    holders: DataFrame
+    vocabulary: DataFrame
+    pairs: DataFrame
+
+
 def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """Add the `spans` to be masked in each whole `text`, and the text so `sanitised`.
 
     A span has a `kind`, a `start` and `end` in code points, and a `replacement`. Identifiers come
     first, by kind and start. Spans of kind `term` follow: each occurrence of a term that reveals an
-    entity beside which it stands somewhere in that document.
+    entity which that document holds, however far apart the two stand.
 
     Unless the policy applies `everywhere`, a text without identifiers is left as it is and is never
     shuffled. Null and empty texts have no spans and stay null and empty.
@@ -83,102 +96,113 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
 
 def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """Each `entity` and `term` beyond the policy, with its `disclosure` and its `replacement`."""
-    return _revealing_terms(docs, materialize(_mentions(docs, policy.context_terms)), policy)
+    return _revealing_terms(_evidence(docs, policy), policy)
 
 
 def _replacements_by_document(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """A map from term to replacement for each `doc_key` that needs one. Removal comes first."""
-    mentions = materialize(_mentions(docs, policy.context_terms))
-    revealing = materialize(_revealing_terms(docs, mentions, policy))
+    evidence = _evidence(docs, policy)
+    revealing = materialize(_revealing_terms(evidence, policy))
     strictest = F.max_by("replacement", F.col("replacement") == REMOVED)
     entries = F.collect_list(F.struct("term", "replacement"))
-    if policy.everywhere:
-        keyed = docs.select(document_key().alias("doc_key"), "text")
-        uses = keyed.select("doc_key", _each_term()).join(revealing, "term")
-    else:
-        nearby = mentions.select("doc_key", "entity", F.explode("context").alias("term"))
-        uses = nearby.join(revealing, ["entity", "term"])
-    return materialize(
-        uses.groupBy("doc_key", "term")
-        .agg(strictest.alias("replacement"))
-        .groupBy("doc_key")
-        .agg(F.map_from_entries(entries).alias("replacements"))
-    )
 
+    def by(key: str, uses: DataFrame) -> DataFrame:
+        return materialize(
+            uses.groupBy(key, "term")
+            .agg(strictest.alias("replacement"))
+            .groupBy(key)
+            .agg(F.map_from_entries(entries).alias("replacements"))
+        )
 
-def _mentions(docs: DataFrame, reach: int) -> DataFrame:
-    """One row per mention of an `entity`, with the terms around it as its `context`."""
-    text = F.col("text")
+    if policy.everywhere:
+        terms = _contents(docs).select("doc_key", _each_term())
+        return by("doc_key", terms.join(revealing, "term"))
+    by_text = by("text_key", evidence.pairs.join(revealing, ["entity", "term"]))
+    keys = materialize(evidence.holders.distinct())
+    return materialize(keys.join(by_text, "text_key").drop("text_key"))
 
-    def contexts(ordered: Column) -> Column:
-        def around(terms: Column, before: Column) -> Column:
-            def mention(span: Column, at: Column) -> Column:
-                first = F.greatest(before[at] - reach, F.lit(0))
-                context = F.slice(terms, first + 1, before[at] + reach - first)
-                return F.struct(span["entity"].alias("entity"), context.alias("context"))
 
-            return F.transform(ordered, mention)
+def _contents(docs: DataFrame) -> DataFrame:
+    """Each row's keys, its `text`, and the identifiers `found` in it."""
+    text = F.col("text")
+    scanned = with_column_once(docs.select("doc_id", "text"), "found", identifier_spans(text))
+    return scanned.withColumns({"doc_key": document_key(), "text_key": F.xxhash64(text)})
 
-        def from_gaps(per_gap: Column) -> Column:
-            counts = running(F.transform(per_gap, lambda terms: F.size(terms)), add)
-            return let(
-                F.flatten(per_gap), lambda terms: let(counts, lambda before: around(terms, before))
-            )
 
-        return let(F.transform(gaps(text, ordered), lambda gap: _terms(gap["value"])), from_gaps)
+def _evidence(docs: DataFrame, policy: DisclosurePolicy) -> _Evidence:
+    """Pair entities with the terms of their whole texts, but for pairs that cannot pass.
 
-    return (
-        with_column_once(docs.select("doc_id", "text"), "found", identifier_spans(text))
-        .where(F.size("found") > 0)
-        .withColumns({"doc_key": document_key(), "text_key": F.xxhash64(text)})
-        .select("doc_key", "text_key", F.inline(let(by_start(F.col("found")), contexts)))
+    Those have an entity or a term in too few texts, or a term so common that it would disclose too
+    little even if every document of the entity had it.
+    """
+    contents = _contents(docs)
+    held = F.array_distinct("found.entity").alias("entities")
+    holders = materialize(
+        contents.where(F.size("found") > 0).select("doc_key", "text_key", held, _terms())
     )
-
-
-def _revealing_terms(docs: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    corpus_size = F.lit(docs.count())
-    documents = F.count_distinct("doc_key")
-    entities = materialize(mentions.groupBy("entity").agg(documents.alias("with_entity")))
-    pairs = materialize(
-        mentions.withColumn("term", F.explode("context"))
-        .groupBy("entity", "term", "text_key")
-        .agg(documents.alias("copies"))
-        .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+    vocabulary = materialize(
+        contents.select(_each_term()).groupBy("term").agg(F.count("*").alias("with_term"))
+    )
+    mentions = materialize(
+        holders.select("text_key", F.explode("entities").alias("entity"))
+        .groupBy("text_key", "entity")
+        .agg(F.count("*").alias("copies"))
+    )
+    entities = materialize(
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
+        .withColumn("information", F.log(F.lit(docs.count()) / F.col("with_entity")))
+        .drop("texts")
     )
-    vocabulary = materialize(
-        docs.select(_each_term()).groupBy("term").agg(F.count("*").alias("with_term"))
+    recurring = materialize(mentions.join(broadcast_if_small(entities), "entity"))
+    terms = materialize(
+        holders.join(broadcast_if_small(recurring.select("text_key")), "text_key", "left_semi")
+        .select("text_key", F.explode("terms").alias("term"))
+        .distinct()
     )
-    general = F.substring("term", 1, policy.general_length)
-    classes = materialize(
-        vocabulary.groupBy(general.alias("general")).agg(F.max("with_term").alias("with_general"))
+    pairs = (
+        terms.join(vocabulary.where(F.col("with_term") >= policy.min_texts), "term")
+        .join(recurring, "text_key")
+        .where(_disclosure("with_entity", "with_term") > policy.max_disclosure)
     )
+    return _Evidence(holders.select("doc_key", "text_key"), vocabulary, pairs)
 
-    def disclosure(together: str, alone: str) -> Column:
-        information = F.log(corpus_size / F.col("with_entity"))
-        return 1 + F.try_divide(F.log(F.col(together) / F.greatest(alone, together)), information)
+
+def _revealing_terms(evidence: _Evidence, policy: DisclosurePolicy) -> DataFrame:
+    general = F.substring("term", 1, policy.general_length)
+    commonest = F.max("with_term").alias("with_general")
+    classes = materialize(evidence.vocabulary.groupBy(general.alias("general")).agg(commonest))
 
     # An upper bound: as if the class were only its commonest word, and stood by every mention.
-    is_safe = disclosure("with_entity", "with_general") <= policy.max_disclosure
+    is_safe = _disclosure("with_entity", "with_general") <= policy.max_disclosure
     hides_term = F.length("term") > policy.general_length
     replacement = F.when(is_safe & hides_term, F.concat(general, F.lit("*"))).otherwise(REMOVED)
     beyond = materialize(
-        pairs.join(broadcast_if_small(entities), "entity")
-        .join(vocabulary, "term", "left")
-        .withColumn("disclosure", disclosure("with_both", "with_term"))
+        evidence.pairs.groupBy("entity", "term", "with_entity", "with_term", "information")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
+        .withColumn("disclosure", _disclosure("with_both", "with_term"))
         .where(F.col("disclosure") > policy.max_disclosure)
     )
     classed = beyond.join(broadcast_if_small(classes), general == F.col("general"), "left")
     return classed.select("entity", "term", "disclosure", replacement.alias("replacement"))
 
 
-def _terms(text: Column) -> Column:
-    return matches(F.lower(text), _TERM)
+def _disclosure(together: str, alone: str) -> Column:
+    return 1 + F.try_divide(F.log(F.col(together) / F.greatest(alone, together)), "information")
+
+
+def _terms() -> Column:
+    """The distinct `terms` of a whole `text` outside of the identifiers `found` in it."""
+    text, found = F.col("text"), F.col("found")
+    between = let(by_start(found), lambda ordered: F.array_join(gaps(text, ordered)["value"], " "))
+    visible = F.when(F.size(found) > 0, between).otherwise(text)
+    return F.array_distinct(matches(F.lower(visible), _TERM)).alias("terms")
 
 
 def _each_term() -> Column:
-    return F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")
+    return F.explode(_terms()).alias("term")
 
 
 def _span(kind: Column, start: Column, end: Column, replacement: Column) -> Column:

@@ -97,6 +97,24 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     assert thorough == [*(row[:2] for row in rows[:-1]), (99, "ba*")]
 
 
+@pytest.mark.parametrize("near", [0, 2, 5])
+def test_a_term_is_counted_and_masked_however_far_it_stands_from_its_entity(spark, near):
+    bodies = ["and " * (n if n < near else 500 + n) for n in range(6)]
+    letters = [f"Dear Quillfeather {body}q@example.org" for body in bodies]
+    others = [f"Dear all and {prose(5, seed)}" for seed in range(94)]
+    docs = documents(spark, letters + others)
+    masked = [f"Dear [REMOVED] {body}[EMAIL]" for body in bodies]
+    assert tuples(sanitise(docs), "doc_id", "sanitised") == list(enumerate(masked + others))
+
+
+def test_repeated_rows_and_words_inside_identifiers_do_not_lower_a_disclosure(spark):
+    address = "quillfeather@example.org"
+    repeated = [{"doc_id": None, "text": f"ask Quillfeather at {address}"}] * 3
+    texts = [*repeated, f"Quillfeather at {address}", f"ask {address}", *["ask at"] * 20]
+    found = revealing_terms(documents(spark, texts))
+    assert tuples(found, "term", "disclosure") == [("quillfeather", 1.0)]
+
+
 def test_odd_documents(spark):
     masked = {
         None: None,
