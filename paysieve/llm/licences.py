@@ -3,12 +3,14 @@
 A multinomial logistic regression over the words and word pairs of the templates names the family of
 a paragraph, or calls it unknown. Its probabilities are calibrated on examples that it has not seen.
 A prediction is confirmed if the paragraph also holds most of one of that family's templates.
+The rest of the paragraph is then classified again, until no further family is named.
 """
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
+from math import inf
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -100,7 +102,7 @@ def train_licence_model(
 
 
 def classify_paragraphs(docs: DataFrame, model: LicenceModel, min_match: float = 0.6) -> DataFrame:
-    """The paragraphs of all whole texts whose likeliest class is not `unknown`.
+    """One row for each family that is named in a paragraph of a whole text.
 
     Returns `doc_key`, `paragraph` (from 0), `family`, `probability`, `template_match` (how much of
     the family's nearest template it has, from 0 to 1) and whether that is `confirmed`.
@@ -108,18 +110,10 @@ def classify_paragraphs(docs: DataFrame, model: LicenceModel, min_match: float =
     dropped where it is read.
     """
     featured = _features(_paragraphs(docs), ["doc_key", "paragraph"], model.vocabulary)
-    best = F.array_max("probabilities")
-    label = (F.array_position("probabilities", best) - 1).cast("int")
+    family = F.lit(model.classes)[F.col("label")].alias("family")
     return (
-        with_column_once(featured, "probabilities", _softmax(_logits(model)))
-        .where(label > 0)
-        .select(
-            "doc_key",
-            "paragraph",
-            F.lit(model.classes)[label].alias("family"),
-            best.alias("probability"),
-            _template_match(model.templates, label).alias("template_match"),
-        )
+        featured.select("doc_key", "paragraph", F.inline(_notices(model, min_match)))
+        .select("doc_key", "paragraph", family, "probability", "template_match")
         .withColumn("confirmed", F.col("template_match") >= min_match)
     )
 
@@ -142,6 +136,56 @@ def scan_licences(docs: DataFrame, model: LicenceModel, min_match: float = 0.6)
     return keyed.join(per_document, "doc_key", "left").select("doc_id", *lists)
 
 
+def _notices(model: LicenceModel, min_match: float) -> Column:
+    """The `label`, `probability` and `template_match` of each family among the `features`."""
+
+    def state(features: Column, notices: Column) -> Column:
+        return F.struct(features.alias("features"), notices.alias("notices"))
+
+    def name_next(so_far: Column, _: Column) -> Column:
+        features, notices = so_far["features"], so_far["notices"]
+
+        def unless_named(logit: Column, label: Column) -> Column:
+            return F.when(F.array_contains(notices["label"], label), -inf).otherwise(logit)
+
+        def likeliest(probabilities: Column) -> Column:
+            best = F.array_max(probabilities)
+            label = (F.array_position(probabilities, best) - 1).cast("int")
+            match = _template_match(model.templates, label, features).alias("template_match")
+            return F.struct(label.alias("label"), best.alias("probability"), match)
+
+        def advance(notice: Column) -> Column:
+            named = F.concat(notices, F.array(notice))
+            onward = state(_unexplained(model.templates, named["label"], min_match), named)
+            return F.when(notice["label"] > 0, onward).otherwise(state(F.array(), notices))
+
+        notice = let(_softmax(F.transform(_logits(model, features), unless_named)), likeliest)
+        return F.when(F.size(features) > 0, let(notice, advance)).otherwise(so_far)
+
+    none = constant([], "array<struct<label: int, probability: double, template_match: double>>")
+    start = state(F.col("features").cast("array<int>"), none)
+    turns = F.sequence(F.lit(1), F.lit(len(model.classes) - 1))
+    return F.aggregate(turns, start, name_next)["notices"]
+
+
+def _unexplained(templates: list[list[list[int]]], labels: Column, min_match: float) -> Column:
+    """A paragraph's `features` without those of the families in `labels`.
+
+    Two notices may share words, such as "licensed under the". These stay for a template of which
+    the paragraph holds the other part too.
+    """
+    by_class = constant(templates, "array<array<array<int>>>")
+
+    def without(explained: Column) -> Column:
+        def is_present(template: Column) -> Column:
+            return _share(templates, F.array_except(template, explained), "features") >= min_match
+
+        shared = F.flatten(F.filter(F.flatten(by_class), is_present))
+        return F.array_except("features", F.array_except(explained, shared))
+
+    return let(F.flatten(F.transform(labels, lambda label: F.flatten(by_class[label]))), without)
+
+
 def _words(text: Column) -> Column:
     return matches(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), _WORD)
 
@@ -252,10 +296,10 @@ def _calibrated(model: LicenceModel, unseen: DataFrame) -> LicenceModel:
     return replace(model, weights=weights, intercepts=intercepts)
 
 
-def _logits(model: LicenceModel) -> Column:
+def _logits(model: LicenceModel, features: Column | str = "features") -> Column:
     weights = constant(model.weights, "array<array<double>>")
     return F.aggregate(
-        "features",
+        features,
         constant(model.intercepts, "array<double>"),
         lambda sums, feature: F.zip_with(sums, weights[feature], lambda a, b: a + b),
     )
@@ -272,18 +316,23 @@ def _softmax(logits: Column) -> Column:
     return let(let(logits, relative), normalised)
 
 
-def _template_match(templates: list[list[list[int]]], label: Column) -> Column:
-    """The greatest share of one of a class's templates that is among a paragraph's `features`.
+def _template_match(
+    templates: list[list[list[int]]], label: Column, features: Column | str = "features"
+) -> Column:
+    """The greatest share of one of a class's templates that is among a paragraph's `features`."""
+    own = constant(templates, "array<array<array<int>>>")[label]
+    return F.array_max(F.transform(own, lambda template: _share(templates, template, features)))
+
+
+def _share(templates: list[list[list[int]]], wanted: Column, features: Column | str) -> Column:
+    """The share of the `wanted` n-grams that is among `features`; null if none is wanted.
 
     An n-gram weighs less the more families use it, so "licensed under the" alone confirms nothing.
     """
     families = Counter(feature for own in templates for feature in set().union(*own))
     weights = constant([1 / count for _, count in sorted(families.items())], "array<double>")
 
-    def weight(features: Column) -> Column:
-        return F.aggregate(features, F.lit(0.0), lambda total, feature: total + weights[feature])
-
-    def share(template: Column) -> Column:
-        return F.try_divide(weight(F.array_intersect(template, "features")), weight(template))
+    def weight(ngrams: Column) -> Column:
+        return F.aggregate(ngrams, F.lit(0.0), lambda total, feature: total + weights[feature])
 
-    return F.array_max(F.transform(constant(templates, "array<array<array<int>>>")[label], share))
+    return F.try_divide(weight(F.array_intersect(wanted, features)), weight(wanted))

@@ -4,6 +4,7 @@ import pytest
 
 from paysieve.llm import queries
 from paysieve.llm.corpus import read_table
+from paysieve.llm.licence_templates import LICENCE_TEMPLATES
 from paysieve.llm.licences import scan_licences, train_licence_model
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import tuples
@@ -45,6 +46,29 @@ def test_a_prediction_stands_only_if_a_template_confirms_it(spark, model):
     assert tuples(scan_licences(docs, model, min_match=0.3), "licences") == [(["MIT"],)]
 
 
+def test_every_notice_of_a_paragraph_is_reported(spark, model):
+    reserved, gnu = "all-rights-reserved", "Licensed under the GNU {}General Public License, v3. "
+    tags = [f"// SPDX-License-Identifier: {name}" for name in ("MIT", "Apache-2.0", "ISC")]
+    expected = {
+        "All rights reserved. Licensed under the Apache License, Version 2.0": ["Apache", reserved],
+        "\n".join(tags[:2]): ["Apache", "MIT"],
+        "\n".join(tags): ["Apache", "ISC", "MIT"],
+        gnu.format("") + gnu.format("Lesser "): ["GPL", "LGPL"],
+        "All rights reserved. Permission is hereby granted, free of charge, to any person": [
+            reserved
+        ],
+    }
+    rows = tuples(scan_licences(documents(spark, expected), model))
+    assert [licences for _, licences, _ in rows] == list(expected.values())
+    assert [found["family"] for found in rows[-1][2] if not found["confirmed"]] == ["MIT"]
+
+
+def test_a_single_notice_names_no_related_family(spark, model):
+    expected = {text: [family] for family, texts in LICENCE_TEMPLATES.items() for text in texts}
+    rows = tuples(scan_licences(documents(spark, expected), model), "doc_id", "findings.family")
+    assert dict(zip(expected, (families for _, families in rows))) == expected
+
+
 def test_odd_documents(spark, model):
     both = f"Released under the MIT License.\n{prose(60_000)}\n\nAll rights reserved."
     repeated = {"doc_id": None, "text": "All rights reserved."}
