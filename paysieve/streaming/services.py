@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paysieve.functions.times import parse_instant, utc_text
@@ -159,17 +159,20 @@ class LedgerKeeper:
         group.start("ledger-keeper", arriving_now(dated, F.col("seq")), self._take_in)
 
     def _take_in(self, batch: DataFrame, delivery: Delivery) -> None:
-        self.ledger.upsert(batch, delivery)
         if not self.audit:
+            self.ledger.upsert(batch, delivery)
             return
-        spark = batch.sparkSession
+        # The batch is measured while it is written, as each further use would read all of it again.
+        spark, intake = batch.sparkSession, Observation()
+        last = F.unix_micros(F.max("received_at")).alias("last")
+        self.ledger.upsert(batch.observe(intake, last, F.count("*").alias("rows")), delivery)
         counts = self.ledger.read(spark).agg(
             F.count("*").alias("ledger_rows"), F.count_if(is_rejected()).alias("rejected_count")
         )
         figures = {
-            "last_arrival": batch.agg(F.max("received_at")).scalar(),
+            "last_arrival": F.timestamp_micros(F.lit(intake.get["last"])),
             "batch": F.lit(delivery.number),
-            "batch_rows": batch.groupBy().count().scalar(),
+            "batch_rows": F.lit(intake.get["rows"]),
             "stored_rows": self.ledger.table.stored(spark).groupBy().count().scalar(),
         }
         self.audit_table.append(counts.withColumns(figures), delivery)

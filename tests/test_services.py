@@ -2,13 +2,19 @@
 
 import math
 from datetime import timedelta
+from unittest.mock import patch
+
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from paysieve.records import MESSAGE
 from paysieve.sources.dataset import ARCHIVE
+from paysieve.sources.outputs import Ledger
 from paysieve.sources.tables import AppendTable, Delivery
 from paysieve.sources.topics import FolderTopic
+from paysieve.sources.upserts import Upkeep
 from paysieve.streaming.group import QueryGroup, run_once
-from paysieve.streaming.services import AlertService, Bridge, LiveFeed, Publisher
+from paysieve.streaming.services import AlertService, Bridge, LedgerKeeper, LiveFeed, Publisher
 from paysieve.streaming.system import System
 from tests.support import archive, at, bodies, payment, tuples, values
 
@@ -101,3 +107,35 @@ def test_a_running_system_carries_new_rows_through_to_alerts_and_feed(spark, che
 
     assert values(system.alert_service.table.read(spark), "window_start") == [at("09:00")]
     assert values(system.live_feed.table.read(spark), "amount_text") == ["1.00", "20000.00"]
+
+
+@pytest.fixture
+def keeper(tmp_path) -> LedgerKeeper:
+    return LedgerKeeper(
+        source=AppendTable(f"{tmp_path}/table", ARCHIVE),
+        ledger=Ledger(f"{tmp_path}/ledger", upkeep=Upkeep(compact_after=1, grace=timedelta(0))),
+        audit=f"{tmp_path}/audit",
+    )
+
+
+def test_an_audited_ledger_reads_each_batch_once(spark, keeper, checkpoint):
+    last = payment(None, None, 20_000.0, arrived_at=at("23:59:59.999999"))
+    rows = [payment("a", None, 20_000.0), payment("a", None), last, payment(None, None, None)]
+    keeper.source.append(archive(spark, rows), Delivery("load"))
+    with QueryGroup(spark, checkpoint) as group:
+        keeper.start(group)
+
+    assert sum(batch.numInputRows for batch in group.queries["ledger-keeper"].recentProgress) == 4
+    assert tuples(keeper.audit_table.read(spark)) == [(last["arrived_at"], 0, 4, 3, 1, 3)]
+
+
+def test_a_repeated_batch_and_an_empty_one_are_audited_too(spark, keeper, checkpoint):
+    keeper.source.append(archive(spark, [payment("a", None)] * 2), Delivery("load"))
+    with patch.object(Ledger, "read", side_effect=OSError), pytest.raises(StreamingQueryException):
+        run_once(spark, keeper, checkpoint)
+    run_once(spark, keeper, checkpoint)
+    archive(spark, []).write.parquet(f"{keeper.source.path}/{Delivery('load', 1).folder}")
+    run_once(spark, keeper, checkpoint)
+
+    audited = tuples(keeper.audit_table.read(spark))
+    assert audited == [(None, 1, 0, 1, 0, 1), (at("12:00"), 0, 2, 1, 0, 1)]
