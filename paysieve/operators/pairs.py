stream_cross_topic_match: find the crowded ids once per batch

Symptom: The search for crowded ids ran once for each side of the join, and both topics were shuffled an extra time only to meet its result.
Evidence: On 700,000 messages, two equal stages each shuffled 808,488 keys, each topic was shuffled twice, and six scans raced to fill the batch's cache, parsing 37,501 messages again.
Fix: Crowded keys are counted once, by hash, from a cache that is already filled, and both sides join that small stored list; pairs are still joined by the exact id. The list lies in spark.checkpoint.dir for the length of the batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 695 -> 428 s, shuffle 1.84 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 3.21 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 218 -> 101 MB; at 6 GB of input CPU 2455 -> 1580 s, shuffle 10.99 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 36.34 -> 19.22 GB, longest task 47 -> 23 s, peak JVM execution memory of a task 252 -> 369 MB; with hot keys, at 1 GB of input CPU 784 -> 635 s, shuffle 1.84 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 3.21 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 218 -> 101 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.session import task_count
+from paysieve.sources.scratch import broadcast_if_small, materialize
 
 # A cell has about this many rows of each side, and so about a million pairs.
 CELL_ROWS = 1_000
@@ -19,20 +20,25 @@ def join_in_cells(
     A key's pairs form a grid. Each side is dealt into as many strips as its size calls for, and
     each row is sent to every cell of its strip, so that every pair meets in exactly one cell.
     Adaptive execution cannot do this, as it judges by the size of the input and not of the output.
+
+    The crowded keys are found at once and stored for both sides. They are told by their hashes,
+    which decide only how the work is divided; rows are joined by the keys themselves.
     """
     strips = ["_left_strip", "_right_strip"]
     sides = left.select(*keys, F.lit(0).alias("_side")).union(right.select(*keys, F.lit(1)))
     counts = (F.ceil(F.count_if(F.col("_side") == side) / cell_rows) for side in (0, 1))
-    crowded = sides.groupBy(*keys).agg(F.array(*counts).alias("_strips"))
+    key_hash = F.xxhash64(*(F.col(key).cast(sides.schema[key].dataType) for key in keys))
+    crowded = sides.groupBy(key_hash.alias("_hash")).agg(F.array(*counts).alias("_strips"))
     crowded = crowded.where((F.array_max("_strips") > 1) & (F.array_min("_strips") > 0))
+    crowded = broadcast_if_small(materialize(crowded))
 
     def in_cells(rows: DataFrame, side: int) -> DataFrame:
         own, other = (F.coalesce(F.col("_strips")[each], F.lit(1)) for each in (side, 1 - side))
         return (
-            rows.join(crowded, list(keys), "left")
+            rows.join(crowded, key_hash == F.col("_hash"), "left")
             .withColumn(strips[side], F.pmod(F.xxhash64(*rows.columns), own))
             .withColumn(strips[1 - side], F.explode(F.sequence(F.lit(0), other - 1)))
-            .drop("_strips")
+            .drop("_hash", "_strips")
             .repartition(task_count(rows.sparkSession), *keys, *strips)
         )
 

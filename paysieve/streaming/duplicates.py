@@ -15,7 +15,7 @@ from paysieve.operators.quality import by_topic
 from paysieve.operators.screening import classify
 from paysieve.records import ARRIVAL, DIALECTS, LEDGER_ROW, MESSAGE_KEY, TRANSACTION
 from paysieve.rules import DEFAULT_RULES, Rules
-from paysieve.sources.scratch import cached
+from paysieve.sources.scratch import cached, scratch_scope
 from paysieve.sources.tables import AppendTable, Delivery, SnapshotTable
 from paysieve.streaming.group import QueryGroup
 
@@ -106,11 +106,13 @@ class CrossTopicMatcher:
 
     def apply(self, arrivals: DataFrame, delivery: Delivery) -> None:
         spark = arrivals.sparkSession
-        with cached(arrivals):
+        with scratch_scope(spark), cached(arrivals):
             stored = self.state.read(spark).withColumn("is_new", F.lit(False))
             known = stored.unionByName(arrivals.withColumn("is_new", F.lit(True)))
+            # This scan comes first to fill the cache, or the join's scans would race to do it.
+            waiting = self._still_waiting(known)
             self.table.append(self._new_pairs(known), delivery)
-            self.state.update(spark, delivery, lambda _: self._still_waiting(known))
+            self.state.update(spark, delivery, lambda _: waiting)
 
     def _new_pairs(self, known: DataFrame) -> DataFrame:
         def side(name: str, period: Column) -> DataFrame:
@@ -135,7 +137,7 @@ class CrossTopicMatcher:
 
     def _still_waiting(self, known: DataFrame) -> DataFrame:
         """The messages that either topic has yet to move past by more than the tolerance."""
-        newest = known.groupBy("topic").agg(F.max("arrived_at").alias("newest"))
-        reached = newest.agg(F.when(F.count("*") == len(DIALECTS), F.min("newest"))).scalar()
-        last_chance = shifted("arrived_at", self.tolerance + self.disorder)
-        return known.where(F.coalesce(last_chance >= reached, F.lit(True)))
+        newest = known.groupBy("topic").agg(F.max(F.unix_micros("arrived_at")).alias("newest"))
+        (reached,) = newest.agg(F.when(F.count("*") == len(DIALECTS), F.min("newest"))).first()
+        last_chance = F.unix_micros(shifted("arrived_at", self.tolerance + self.disorder))
+        return known.where(F.coalesce(last_chance >= F.lit(reached), F.lit(True)))

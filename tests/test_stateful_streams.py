@@ -128,6 +128,43 @@ def test_the_pairs_of_a_flooding_key_come_from_several_tasks(spark):
     assert max(Counter(row[2] for row in found).values()) < len(flood) / 2
 
 
+def test_pairs_are_made_with_one_scan_and_one_shuffle_of_each_side(spark, capsys):
+    left, right = (spark.range(size).select((F.col("id") % 7).alias("key")) for size in (62, 32))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        join_in_cells(left, right, ["key"], cell_rows=5).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Range (") == len(re.findall(r"\bExchange\b", plan)) == 2
+
+
+@pytest.mark.parametrize("hashes", ["usual", "equal"])
+def test_cells_give_the_pairs_of_a_plain_join_whatever_the_keys(spark, monkeypatch, hashes):
+    if hashes == "equal":
+        monkeypatch.setattr(F, "xxhash64", lambda *columns: F.pmod(F.hash(*columns), F.lit(2)))
+    keys = [None] * 5 + [1] * 7 + [2, 2, 3]
+    left, right = (
+        frame(spark, [{"key": key, name: n // 2} for n, key in enumerate([*keys, lone])], schema)
+        for name, lone, schema in (
+            ("one", 4, {"key": "int", "one": "int"}),
+            ("other", 5, {"key": "bigint", "other": "int"}),
+        )
+    )
+    for side in (right, right.limit(0)):
+        assert tuples(join_in_cells(left, side, ["key"], 3)) == tuples(left.join(side, "key"))
+
+
+def test_all_messages_wait_while_one_topic_is_silent(spark, tmp_path):
+    job = CrossTopicMatcher(str(tmp_path))
+    english = [
+        {"topic": "en", "arrived_at": moment, "msg_offset": offset, "id": "a"}
+        for offset, moment in enumerate([at("09:00"), at("09:00"), at("18:00"), None])
+    ]
+    spanish = [{"topic": "es", "arrived_at": at("09:10"), "msg_offset": 0, "id": "a"}]
+    for number, arrivals in enumerate([[], english, spanish]):
+        job.apply(frame(spark, arrivals, job.state.schema), Delivery("stream", number))
+    assert tuples(job.table.read(spark), "en_offset", "es_offset") == [(0, 0), (1, 0)]
+    assert job.state.read(spark).count() == 5
+
+
 def test_messages_without_an_id_leave_no_state(spark, sender, checkpoint, tmp_path):
     job = ResendFilter(f"{tmp_path}/passed")
     moved_null = [{"id": "a", side: "X"} for side in ("source_entity", "destination_entity")]
