@@ -73,3 +73,11 @@ def test_global_summaries_keep_the_splits_of_their_scan_and_merge_by_bucket(
         plan = capsys.readouterr().out
         assert "Coalesce" not in plan
         assert re.search(r"Exchange hashpartitioning\(.*bucket", plan)
+
+
+def test_a_table_without_rows_drops_out_of_joins_and_unions(spark, awkward_dir, capsys):
+    table = Dataset(awkward_dir).archive
+    stored, empty = table.read(spark), no_rows(spark, table.schema)
+    assert empty.schema == stored.schema
+    stored.unionByName(empty).join(empty, "id", "left_anti").explain()
+    assert not re.search("Join|Union", capsys.readouterr().out)
